@@ -1,0 +1,82 @@
+"""Typed values from the tagged ``answers`` and ``variables`` of a form response.
+
+An entry's ``type`` names the member that holds its value. Nothing is converted between types, so
+a BMI sent as the text "26" is not a number. If a name is given twice, its last entry counts.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from funnelworks.functions.rules import holds
+
+# One entry of a list, as a function from a member's dotted path to its value.
+Entry = Callable[[str], Column]
+
+
+def last_entry(entries: str, name_member: str, name: str) -> Entry:
+    """The last entry with that name in the list column ``entries``.
+
+    Members are picked one by one, so that the scan skips the others, such as long free text.
+    """
+    from_end = F.array_position(F.reverse(f"{entries}.{name_member}"), name).cast("int")
+    index = -F.nullifzero(from_end)
+    return lambda member: F.try_element_at(f"{entries}.{member}", index)
+
+
+def tagged(entry: Entry, tag: str, member: str | None = None) -> Column:
+    """The entry's value if it has that tag, else null."""
+    return F.when(entry("type") == tag, entry(member or tag))
+
+
+def answer_value(entry: Entry) -> Column:
+    """An answer as a struct with its tag and at most one filled value."""
+    return F.struct(
+        entry("type").alias("tag"),
+        tagged(entry, "boolean").alias("bool_value"),
+        tagged(entry, "number").alias("number_value"),
+        tagged(entry, "choice", "choice.label").alias("text_value"),
+        tagged(entry, "choices", "choices.labels").alias("labels"),
+    )
+
+
+def variable_value(entry: Entry) -> Column:
+    """A computed variable, in the same shape as :func:`answer_value`."""
+    return F.struct(
+        entry("type").alias("tag"),
+        F.expr("CAST(NULL AS boolean) AS bool_value"),
+        tagged(entry, "number").alias("number_value"),
+        tagged(entry, "text").alias("text_value"),
+        F.expr("CAST(NULL AS array<string>) AS labels"),
+    )
+
+
+def decode_answer(ref: str, tag: str | None = None) -> Column:
+    """The answer to one question: its value if it has ``tag``, or without a tag the whole struct."""
+    entry = last_entry("answers", "field.ref", ref)
+    return tagged(entry, tag) if tag else answer_value(entry)
+
+
+def decode_variable(key: str, tag: str) -> Column:
+    """The value of one computed variable if it has ``tag``, else null."""
+    return tagged(last_entry("variables", "key", key), tag)
+
+
+def has_real_selection(answer: Column, none_markers: Sequence[str]) -> Column:
+    """Whether a decoded answer picks anything other than a "none of these" option.
+
+    A true boolean, a non-zero number and a null label in a list all count as picking something.
+    """
+
+    def is_real(label: Column) -> Column:
+        return ~holds(reduce(or_, (label.contains(marker) for marker in none_markers)))
+
+    return holds(
+        answer["bool_value"]
+        | (answer["number_value"] != 0)
+        | ((answer["text_value"] != "") & is_real(answer["text_value"]))
+        | F.exists(answer["labels"], is_real)
+    )

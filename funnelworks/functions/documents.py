@@ -1,0 +1,74 @@
+"""Strict, schema-led reading of JSON text.
+
+On its own ``from_json`` is too lenient for replies of outside services: it ignores whatever
+follows the first value, reads any token as a string, and drops a whole list over one bad entry.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StructField, StructType
+
+_SEAL = "_end_of_text"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'misfit')"""
+
+# For each scalar type, the test that schema_of_variant must pass for a JSON value to be read as it.
+_SCALARS = {
+    "string": "= 'STRING'",
+    "boolean": "= 'BOOLEAN'",
+    "bigint": "= 'BIGINT'",
+    "double": "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'",
+}
+
+
+def parse_object(text_column: str, schema: str) -> Column:
+    """The named text column as a struct, or null unless it is exactly one JSON object.
+
+    A member or list entry that is missing or of another type than ``schema`` declares is null,
+    and its neighbours are kept. Text that fits the schema is parsed once; only misfits are parsed
+    again, as a variant. To tell that the text was read to its end, its own hash is appended as a
+    second object, which must come back.
+    """
+    declared = StructType.fromDDL(schema)
+    pair = ArrayType(StructType([*declared.fields, StructField(_SEAL, LongType())]))
+    seal = f"xxhash64(`{text_column}`)"
+    sealed = f"""concat('{{"pair":[', `{text_column}`, ',{{"{_SEAL}":', {seal}, '}}]}}')"""
+
+    quick = f"from_json({sealed}, 'pair {_loosen(pair, {'string'})}, misfit string', {_OPTIONS})"
+    careful = f"try_variant_get(try_parse_json({sealed}), '$.pair', '{_loosen(pair, {*_SCALARS})}')"
+    parsed = f"""transform(array({quick}), attempt -> IF(attempt.misfit IS NULL,
+        {_tighten("attempt.pair", pair, {"string"})}, {_tighten(careful, pair, {*_SCALARS})}))"""
+    members = ", ".join(f"'{name}', pair[0].`{name}`" for name in declared.names)
+    return F.expr(f"""transform({parsed}, pair -> IF(
+        size(pair) = 2 AND get(pair, 0) IS NOT NULL AND get(pair, 1).{_SEAL} = {seal},
+        named_struct({members}), NULL))[0]""")
+
+
+def _loosen(kind: DataType, scalars: set[str]) -> str:
+    """The type's DDL, with variant in place of the given scalar types."""
+    if isinstance(kind, StructType):
+        fields = (f"`{field.name}`: {_loosen(field.dataType, scalars)}" for field in kind)
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_loosen(kind.elementType, scalars)}>"
+    if isinstance(kind, MapType):
+        return f"map<string, {_loosen(kind.valueType, scalars)}>"
+    return "variant" if kind.simpleString() in scalars else kind.simpleString()
+
+
+def _tighten(value: str, kind: DataType, scalars: set[str]) -> str:
+    """SQL that turns a value of the loosened type into ``kind``, with null for mistyped scalars."""
+    if _loosen(kind, scalars) == _loosen(kind, set()):
+        return value
+    if isinstance(kind, StructType):
+        fields = (
+            f"'{field.name}', {_tighten(f'{value}.`{field.name}`', field.dataType, scalars)}"
+            for field in kind
+        )
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, item -> {_tighten('item', kind.elementType, scalars)})"
+    if isinstance(kind, MapType):
+        return f"transform_values({value}, (_, item) -> {_tighten('item', kind.valueType, scalars)})"
+    name = kind.simpleString()
+    return f"IF(schema_of_variant({value}) {_SCALARS[name]}, try_cast({value} AS {name}), NULL)"

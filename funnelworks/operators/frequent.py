@@ -1,0 +1,30 @@
+"""Finding the few values that make up a large share of a table, without shuffling the table."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The sketches of the input tasks are merged in this many independent groups.
+MERGE_GROUPS = 64
+
+# A frequent-items sketch with m counters overcounts by less than 3.5 / m of the rows it has seen.
+_COUNTERS_PER_VALUE = 8
+
+
+def frequent_candidates(rows: DataFrame, value: str, share: float) -> DataFrame:
+    """Sketch a column; one row per merge group, with its ``total`` rows and its ``candidates``.
+
+    A candidate is a struct of an ``item`` and its estimated ``count``, which is never too low.
+    A value that has ``share`` of all rows has that share in at least one group, so it is always
+    listed. There are at most ``MERGE_GROUPS * 2 / share`` candidates, whatever the table's size.
+    """
+    most = math.ceil(1 / share)
+    sketched = rows.select(value, (F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
+    summaries = sketched.groupBy("_group").agg(
+        F.expr("count(*) AS total"),
+        F.expr(f"approx_top_k(`{value}`, {2 * most}, {_COUNTERS_PER_VALUE * most}) AS top"),
+    )
+    return summaries.selectExpr(
+        "total", f"filter(top, entry -> entry.count * {most} >= total) AS candidates"
+    )

@@ -1,0 +1,54 @@
+"""Comparing Spark results with DuckDB's over the same folder of tables."""
+
+import math
+from collections.abc import Iterable
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from funnelworks.sources.schemas import SCHEMAS
+
+
+def run_duckdb(folder: str, statement: str) -> pa.Table:
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return pa.table(connection.sql(statement))
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, in an order that does not depend on the engine."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows, each as often, in any order; doubles may differ by rounding."""
+    got, wanted = rows_of(actual), _in_order(expected)
+    different = [(a, b) for a, b in zip(got, wanted) if a != b and not _close(a, b)]
+    assert not different, f"{len(different)} rows differ; got and wanted: {different[:3]}"
+    assert len(got) == len(wanted), f"unmatched rows: {(got[len(wanted) :] or wanted[len(got) :])[:3]}"
+
+
+def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
+    expected = run_duckdb(folder, statement)
+    assert actual.columns == expected.column_names
+    assert_rows(actual, rows_of(expected))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, int | float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(a) and math.isnan(b))
+    return a == b
+
+
+def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+    def key(value) -> tuple:
+        if isinstance(value, int | float) and value == value:
+            return (1, round(value, 6))
+        return (0, str(value))
+
+    return sorted(map(tuple, rows), key=lambda row: tuple(map(key, row)))
