@@ -1,4 +1,4 @@
-"""The dashboards: their blocks, the checks that protect them, and the daily run that publishes them.
+"""The dashboards: their blocks, the checks that protect them, and the run that publishes them.
 
 Every frame here has a ``segment`` that names its dashboard, so one plan serves one dashboard or
 millions of them.

@@ -1,154 +1,193 @@
-"""The metric blocks of a dashboard, from its fresh totals and its last snapshot.
+"""The metric blocks of a dashboard, each a projection of its one row of fresh totals.
 
 ``totals`` comes from :func:`funnelworks.dashboard.figures.combine_totals`. A value is null where
 a source that it needs is down, and the merge into the snapshot then keeps the last one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.dashboard.layout import FUNNEL_STAGES, GUARDED_STAGES, KEPT_BY_HAND, QUIZ_SLICES
-from funnelworks.dashboard.quality import sanity_guard
-from funnelworks.dashboard.snapshots import published_stages
+from funnelworks.dashboard.layout import (
+    FUNNEL_STAGES,
+    GUARDED_STAGES,
+    KEPT_BY_HAND,
+    METRIC_KEY,
+    QUIZ_SLICES,
+)
+from funnelworks.dashboard.quality import guard_reason, guarded
 from funnelworks.functions.numbers import rate_pct, residual
-from funnelworks.operators.aggregates import stack
+from funnelworks.functions.rules import any_of
+from funnelworks.launch import SIDES
+from funnelworks.operators.frames import to_rows, union_all
 from funnelworks.plans.accounts import STAGES
-from funnelworks.plans.comparisons import SIDES
 from funnelworks.plans.consults import VERDICT_CELLS
 from funnelworks.plans.traffic import STEP_MEASURES
 from funnelworks.plans.trials import COHORT_COUNTS
 
 # Each step as the totals that start and finish it. Registration ends with an account.
 _STEPS = {
-    "quiz": ("opens_opened", "leads_completed"),
-    "registration": ("traffic_reg_started", "funnel_accounts"),
-    "otp": ("traffic_otp_sent", "traffic_otp_verified"),
-    "name": ("traffic_name_started", "traffic_name_completed"),
+    "quiz": ("opens.opened", "leads.completed"),
+    "registration": ("traffic.reg_started", "funnel.accounts"),
+    "otp": ("traffic.otp_sent", "traffic.otp_verified"),
+    "name": ("traffic.name_started", "traffic.name_completed"),
 }
 
 # Each rate as its numerator and denominator.
 _RATES = {
-    "form": ("leads_completed", "opens_opened"),
-    "activation": ("funnel_trials", "leads_eligible"),
-    "booking": ("funnel_booked", "leads_eligible"),
-    "app": ("funnel_installed", "leads_eligible"),
+    "form": ("leads.completed", "opens.opened"),
+    "activation": ("funnel.trials", "leads.eligible"),
+    "booking": ("funnel.booked", "leads.eligible"),
+    "app": ("funnel.installed", "leads.eligible"),
 }
 
 
-def cohort_tree(totals: DataFrame, snapshot: DataFrame) -> DataFrame:
+def with_last_values(totals: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add ``last``, a map of the few published values that the tree and the funnel fall back on."""
+    wanted = snapshot.where(
+        F.col("block").isin("cohort", "funnel")
+        & F.col("metric").isin(*FUNNEL_STAGES, *VERDICT_CELLS, *KEPT_BY_HAND)
+        & F.col("side").isin(*SIDES)
+    )
+    entry = F.struct(F.concat_ws("/", *METRIC_KEY), "metric_value")
+    last = wanted.groupBy("segment").agg(F.map_from_entries(F.collect_list(entry)).alias("last"))
+    return totals.join(last, "segment", "left")
+
+
+def cohort_tree(totals: DataFrame) -> DataFrame:
     """The trial tree: sixteen fresh counts, and four values that are ``carried`` over.
 
     The six verdict cells are carried over too if there are no verdicts to count. A carried value
-    that was never published is 0.
+    that was never published is 0. This needs :func:`with_last_values`.
     """
-    no_verdicts = "cohort_trials IS NOT NULL AND coalesce(outcomes_reached, 0) = 0"
     cells = [
-        *(f"'{name}', 'new', cohort_{name}, false" for name in COHORT_COUNTS),
-        *(f"'{name}', 'new', outcomes_{name}, {no_verdicts}" for name in VERDICT_CELLS),
-        *(f"'{name}', '{side}', 0L, true" for name in KEPT_BY_HAND for side in SIDES),
+        *({"metric": name, "side": "new", "n": F.col(f"cohort.{name}")} for name in COHORT_COUNTS),
+        *({"metric": c, "side": "new", "n": F.col(f"outcomes.{c}")} for c in VERDICT_CELLS),
+        *({"metric": name, "side": side, "n": 0} for name in KEPT_BY_HAND for side in SIDES),
     ]
-    keys = ["segment", "metric", "side"]
-    fresh = totals.selectExpr("segment", f"stack({len(cells)}, {', '.join(cells)}) AS (metric, side, fresh, carried)")
-    previous = snapshot.where("block = 'cohort'").selectExpr(*keys, "metric_value AS previous")
-    return fresh.join(previous, keys, "left").selectExpr(
-        *keys, "IF(carried, coalesce(previous, 0), fresh) AS metric_value", "carried", "fresh IS NULL AS kept"
+    metric, fresh = F.col("metric"), F.col("n")
+    no_verdicts = F.expr("cohort.trials IS NOT NULL AND coalesce(outcomes.reached, 0) = 0")
+    carried = metric.isin(*KEPT_BY_HAND) | (metric.isin(*VERDICT_CELLS) & no_verdicts)
+    previous = F.zeroifnull(_last("cohort", metric, F.col("side")))
+    return to_rows(totals, totals.columns, cells).select(
+        "segment",
+        "metric",
+        "side",
+        F.when(carried, previous).otherwise(fresh).alias("metric_value"),
+        carried.alias("carried"),
+        fresh.alias("fresh"),
     )
 
 
-def full_funnel(totals: DataFrame, snapshot: DataFrame) -> DataFrame:
+def full_funnel(totals: DataFrame) -> DataFrame:
     """The nineteen stages. A headline count that looks broken is ``held`` at its last value.
 
     ``not_eligible`` follows from the guarded counts, so it can be negative. ``qualified`` stays as
-    it was while nobody has reached a consult.
+    it was while nobody has reached a consult. This needs :func:`with_last_values`.
     """
-    sources = {
-        "opened": _only_with("leads_completed", "opens_opened"),
-        "completed": "leads_completed",
-        "eligible": "leads_eligible",
-        "not_eligible": "leads_completed - leads_eligible",
-        **{step: f"traffic_{step}" for step in STEP_MEASURES},
-        "skipped_otp": "skipped_otp",
-        **{stage: f"funnel_{stage}" for stage in STAGES},
-        "qualified": "outcomes_qualified",
+    counts = {
+        "opened": _given(["leads.completed"], "opens.opened"),
+        "completed": F.col("leads.completed"),
+        "eligible": F.col("leads.eligible"),
+        "not_eligible": residual("leads.completed", "leads.eligible"),
+        **{step: F.col(f"traffic.{step}") for step in STEP_MEASURES},
+        "skipped_otp": residual("traffic.reg_completed", "traffic.otp_verified", floor=0),
+        **{stage: F.col(f"funnel.{stage}") for stage in STAGES},
+        "qualified": F.col("outcomes.qualified"),
     }
-    stages = _numbered_rows(
-        totals.withColumn("skipped_otp", residual("traffic_reg_completed", "traffic_otp_verified", floor=0)),
-        "stage",
-        ["fresh", "reached"],
-        {stage: (sources[stage], "outcomes_reached") for stage in FUNNEL_STAGES},
-    )
-    guarded = sanity_guard(stages, published_stages(snapshot, "previous"), F.col("stage").isin(*GUARDED_STAGES))
-    dashboard = Window.partitionBy("segment")
-    completed, eligible = (
-        F.expr(f"max(IF(stage = '{stage}', published, NULL))").over(dashboard) for stage in ("completed", "eligible")
-    )
+    stages = _numbered(totals, "stage", {name: {"fresh": counts[name]} for name in FUNNEL_STAGES})
+
+    stage, fresh = F.col("stage"), F.col("fresh")
+    previous = _last("funnel", stage)
+    completed = guarded(counts["completed"], _last("funnel", "completed"))
+    eligible = guarded(counts["eligible"], _last("funnel", "eligible"))
+    held = stage.isin(*GUARDED_STAGES) & guard_reason(fresh, previous).isNotNull()
     value = (
-        F.when(F.expr("stage = 'not_eligible'"), residual(completed, eligible))
-        .when(F.expr("stage = 'qualified' AND reached = 0"), F.col("previous"))
-        .otherwise(F.col("published"))
+        F.when(held, guarded(fresh, previous))
+        .when(stage == "not_eligible", residual(completed, eligible))
+        .when((stage == "qualified") & (F.col("outcomes.reached") == 0), previous)
+        .otherwise(fresh)
     )
-    return guarded.withColumn("metric_value", value).selectExpr(
-        "segment", "position", "stage", "metric_value", "reason IS NOT NULL AS held", "fresh"
+    return stages.select(
+        "segment", "position", "stage", value.alias("metric_value"), held.alias("held"), "fresh"
     )
 
 
 def step_completion(totals: DataFrame) -> DataFrame:
-    """How many started and finished each onboarding step. The two are only ever refreshed together."""
-    pairs = {step: (_only_with(end, start), _only_with(start, end)) for step, (start, end) in _STEPS.items()}
-    return _numbered_rows(totals, "step", ["started", "finished"], pairs)
+    """How many started and finished each onboarding step. The two only ever refresh together."""
+    steps = {
+        step: {"started": _given([end], start), "finished": _given([start], end)}
+        for step, (start, end) in _STEPS.items()
+    }
+    rows = _numbered(totals, "step", steps)
+    return rows.select("segment", "position", "step", "started", "finished")
 
 
 def conversion_rates(totals: DataFrame) -> DataFrame:
-    """The four headline percentages, from unguarded counts. They are only ever refreshed together."""
-    needed = "funnel_accounts + leads_completed + opens_opened"
-    ratios = {rate: (_only_with(needed, part), whole) for rate, (part, whole) in _RATES.items()}
-    rates = _numbered_rows(totals, "rate", ["numerator", "denominator"], ratios)
-    return rates.drop("position").withColumn("pct", rate_pct("numerator", "denominator"))
+    """The four headline percentages, from unguarded counts. They only ever refresh together."""
+    needed = ["funnel.accounts", "leads.completed", "opens.opened"]
+    ratios = (
+        {"rate": rate, "numerator": F.col(part), "denominator": F.col(whole)}
+        for rate, (part, whole) in _RATES.items()
+    )
+    pct = rate_pct(_given(needed, "numerator"), "denominator").alias("pct")
+    rates = to_rows(totals, totals.columns, ratios)
+    return rates.select("segment", "rate", "numerator", "denominator", pct)
 
 
 def eligibility_breakdown(totals: DataFrame) -> DataFrame:
-    """The six slices of the eligibility chart. Leads in none of them still count in the ``total``."""
-    slices = {bucket: (f"leads_{bucket}", "leads_completed") for bucket in QUIZ_SLICES}
-    return _numbered_rows(totals, "bucket", ["leads", "total"], slices)
+    """The six slices of the eligibility chart. Leads in none of them still count in ``total``."""
+    slices = {bucket: {"n": F.col(f"leads.{bucket}")} for bucket in QUIZ_SLICES}
+    return _numbered(totals, "bucket", slices).selectExpr(
+        "segment", "position", "bucket", "n AS leads", "leads.completed AS total"
+    )
 
 
-def metric_updates(totals: DataFrame, snapshot: DataFrame, funnel: DataFrame) -> DataFrame:
-    """All blocks in the long form of the metrics table, given the result of :func:`full_funnel`."""
+def metric_updates(totals: DataFrame, funnel: DataFrame) -> DataFrame:
+    """All blocks in the long form of the metrics table, given the result of :func:`full_funnel`.
+
+    ``kept`` marks the values that could not be refreshed because a source is down.
+    """
 
-    def block(rows: DataFrame, name: str, metric: str, value: str, fresh: str | None = None) -> DataFrame:
+    def block(rows: DataFrame, name: str, metric: str, value: str) -> DataFrame:
         return rows.selectExpr(
             "segment",
             f"'{name}' AS block",
             f"{metric} AS metric",
-            "'new' AS side",
-            f"CAST({value} AS double) AS metric_value",
-            f"{fresh or value} IS NULL AS kept",
+            "side" if "side" in rows.columns else "'new' AS side",
+            f"double({value}) AS metric_value",
+            f"{'fresh' if 'fresh' in rows.columns else value} IS NULL AS kept",
         )
 
     steps = step_completion(totals)
-    return stack(
+    return union_all(
         [
-            block(funnel, "funnel", "stage", "metric_value", "fresh"),
-            cohort_tree(totals, snapshot).drop("carried").withColumn("block", F.lit("cohort")),
+            block(cohort_tree(totals), "cohort", "metric", "metric_value"),
+            block(funnel, "funnel", "stage", "metric_value"),
             block(steps, "step_started", "step", "started"),
             block(steps, "step_finished", "step", "finished"),
             block(conversion_rates(totals), "rates", "rate", "pct"),
             block(eligibility_breakdown(totals), "quiz", "bucket", "leads"),
-            block(totals, "quiz", "'total'", "leads_completed"),
+            block(totals, "quiz", "'total'", "leads.completed"),
         ]
     )
 
 
-def _only_with(needed: str, value: str) -> str:
-    return f"IF({needed} IS NULL, NULL, {value})"
+def _last(block: str, metric: Column | str, side: Column | str = "new") -> Column:
+    """A last published value, null if there is none. The key's parts are Columns or plain text."""
+    return F.col("last")[F.concat_ws("/", F.lit(block), F.lit(metric), F.lit(side))]
 
 
-def _numbered_rows(
-    totals: DataFrame, label: str, columns: Sequence[str], rows: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """For each dashboard, one row per label, with its ``position`` and the SQL values of ``columns``."""
-    cells = ", ".join(f"{n}, '{name}', {', '.join(values)}" for n, (name, values) in enumerate(rows.items(), 1))
-    names = ", ".join(["position", label, *columns])
-    return totals.selectExpr("segment", f"stack({len(rows)}, {cells}) AS ({names})")
+def _given(needed: list[str], value: str) -> Column:
+    """The column ``value``, provided that all ``needed`` totals are known."""
+    return F.when(~any_of(map(F.isnull, needed)), F.col(value))
+
+
+def _numbered(totals: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Repeat each dashboard's totals per entry of ``rows``, with its ``position`` and values."""
+    records = (
+        {"position": position, label: name, **values}
+        for position, (name, values) in enumerate(rows.items(), start=1)
+    )
+    return to_rows(totals, totals.columns, records)

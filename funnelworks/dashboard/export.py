@@ -6,10 +6,11 @@ catalog or the list of metrics, and not by the data.
 
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import stack
+from funnelworks.operators.frames import union_all
+from funnelworks.sources.files import STRICT_FILES
 
 # The order of a side's measures, and the short member names of a campaign, as the page reads them.
 SIDE_MEMBERS = ("op", "ld", "el", "ac", "acr", "tr", "bk", "md", "rx", "web")
@@ -30,27 +31,36 @@ SHARDS = 16
 
 
 def trend_payloads(trend: DataFrame) -> DataFrame:
-    """Per dashboard, its days in order, each with its old and new side or null for a missing one."""
-    side = _json(f"struct({', '.join(SIDE_MEMBERS)})")
-    days = trend.groupBy("segment", "trend_date").agg(
-        *(F.expr(f"coalesce(max({side}) FILTER (WHERE side = '{name}'), 'null') AS {name}") for name in ("old", "new"))
+    """Per dashboard, its days in order, each with its old and new side, null for a missing one."""
+
+    def side(name: str) -> Column:
+        values = (f"max(IF(side = '{name}', {m}, NULL)) AS {m}" for m in SIDE_MEMBERS)
+        return F.when(F.bool_or(F.col("side") == name), F.struct(*map(F.expr, values)))
+
+    days = trend.repartition("segment").groupBy("segment", F.col("trend_date").alias("place"))
+    entries = days.agg(side("old").alias("o"), side("new").alias("n")).selectExpr(
+        "segment", "'trend' AS block", "place", "struct(string(place) AS d, o, n) AS entry"
     )
-    entry = """concat('{"d":"', trend_date, '","o":', old, ',"n":', new, '}')"""
-    return _arrays(days.selectExpr("segment", "'trend' AS block", "trend_date AS place", f"{entry} AS entry"))
+    return _arrays(entries)
 
 
 def email_payloads(report: DataFrame, dashboards: DataFrame) -> DataFrame:
-    """Per dashboard, its campaigns in journey order."""
-    entry = _json(f"struct({', '.join(f'{column} AS {name}' for name, column in CAMPAIGN_MEMBERS.items())})")
-    entries = report.selectExpr("segment", "struct(journey_position, campaign_id) AS place", f"{entry} AS entry")
-    return _arrays(stack([entries, dashboards]).withColumn("block", F.lit("email")))
+    """Per dashboard, its campaigns in journey order; an empty array if none is configured."""
+    members = (F.col(column).alias(name) for name, column in CAMPAIGN_MEMBERS.items())
+    place = F.struct("journey_position", "campaign_id")
+    entries = report.select("segment", place.alias("place"), F.struct(*members).alias("entry"))
+    return _arrays(union_all([entries, dashboards]).withColumn("block", F.lit("email")))
 
 
 def metric_payloads(metrics: DataFrame) -> DataFrame:
     """Per dashboard and block of the metrics table, its values by metric and side."""
-    entry = _json("struct(metric, side, metric_value AS value)")
-    values = metrics.where("block <> 'marker'")
-    return _arrays(values.selectExpr("segment", "block", "struct(metric, side) AS place", f"{entry} AS entry"))
+    entries = metrics.where("block <> 'marker'").selectExpr(
+        "segment",
+        "block",
+        "struct(metric, side) AS place",
+        "struct(metric, side, metric_value AS value) AS entry",
+    )
+    return _arrays(entries)
 
 
 def write_payloads(payloads: DataFrame, folder: str, shards: int = SHARDS) -> None:
@@ -58,29 +68,32 @@ def write_payloads(payloads: DataFrame, folder: str, shards: int = SHARDS) -> No
 
     A segment lies in ``shard=<CRC-32 of its name, modulo shards>``.
     """
-    head = _json("struct(segment, block, entries)")
-    line = f"""concat(trim(TRAILING '}}' FROM {head}), ',"payload":', payload, '}}') AS line"""
-    lines = payloads.selectExpr(f"crc32(segment) % {shards} AS shard", "segment", "block", line)
-    in_order = lines.hint("rebalance", "shard").sortWithinPartitions("shard", "segment", "block")
-    in_order.select("shard", "line").write.partitionBy("shard").text(folder)
+    open_head = F.rtrim(_json(F.struct("segment", "block", "entries")), F.lit("}"))
+    line = F.concat(open_head, F.lit(',"payload":'), "payload", F.lit("}")).alias("line")
+    sharded = payloads.withColumn("shard", F.crc32("segment") % shards)
+    in_order = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "segment", "block")
+    in_order.select("shard", line).write.partitionBy("shard").text(folder)
 
 
-def read_payloads(spark: SparkSession, folder: str, segment: str | None = None, shards: int = SHARDS) -> DataFrame:
+def read_payloads(
+    spark: SparkSession, folder: str, segment: str | None = None, shards: int = SHARDS
+) -> DataFrame:
     """The payloads in an export, exactly as written; for one segment, from its shard alone."""
-    lines = spark.read.schema("segment string, block string, entries bigint, payload string, shard bigint")
-    rows = lines.json(folder)
+    schema = "segment string, block string, entries bigint, payload string, shard bigint"
+    rows = spark.read.schema(schema).options(**STRICT_FILES).json(folder, mode="FAILFAST")
     if segment is not None:
-        rows = rows.where((F.col("shard") == zlib.crc32(segment.encode()) % shards) & (F.col("segment") == segment))
+        shard = zlib.crc32(segment.encode()) % shards
+        rows = rows.where((F.col("shard") == shard) & (F.col("segment") == segment))
     return rows.drop("shard")
 
 
-def _json(value: str) -> str:
-    return f"to_json({value}, map('ignoreNullFields', 'false'))"
+def _json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "false"})
 
 
 def _arrays(entries: DataFrame) -> DataFrame:
-    """Join the JSON texts ``entry`` of each segment and block into an array, ordered by ``place``."""
-    ordered = "sort_array(collect_list(struct(place, entry))).entry"
-    return entries.groupBy("segment", "block").agg(
-        F.expr("count(entry) AS entries"), F.expr(f"concat('[', array_join({ordered}, ','), ']') AS payload")
-    )
+    """Each segment's and block's structs ``entry`` as one JSON array, ordered by ``place``."""
+    placed = F.when(F.col("entry").isNotNull(), F.struct("place", "entry"))
+    ordered = F.sort_array(F.collect_list(placed))["entry"]
+    blocks = entries.groupBy("segment", "block")
+    return blocks.agg(F.count("entry").alias("entries"), _json(ordered).alias("payload"))

@@ -1,50 +1,47 @@
 """The fresh figures of a run. Each builder reads its own sources, so it can fail by itself."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelworks.dashboard.quality import failed_pull_notes
-from funnelworks.launch import OVERALL, Launch
-from funnelworks.operators.aggregates import add_up, listed, stack
-from funnelworks.plans import accounts, campaigns, consults, leads, traffic, trials
+from funnelworks.dashboard.notes import failed_pull_notes
+from funnelworks.dashboard.scope import Scope
+from funnelworks.launch import Launch
+from funnelworks.operators.aggregates import add_up
+from funnelworks.plans.accounts import STAGES, account_funnel
+from funnelworks.plans.campaigns import campaign_report, catalog_per_dashboard
+from funnelworks.plans.consults import OUTCOME_COUNTS, consult_outcomes
+from funnelworks.plans.leads import BUCKETS, bucket_counts, classify_leads
+from funnelworks.plans.milestones import milestone_counts
 from funnelworks.plans.population import flow_population
+from funnelworks.plans.services import form_opens
+from funnelworks.plans.traffic import MEASURES, STEP_MEASURES, Measure, daily_traffic
+from funnelworks.plans.trials import COHORT_COUNTS, trial_cohort, trial_members
+from funnelworks.runtime import checkpoint, concurrently, materialize, once
+from funnelworks.sources.schemas import FACT_TABLES
 from funnelworks.sources.tables import Sources
 
-FACT_TABLES = ("subscriptions", "meetings", "prescriptions", "device_tokens")
+logger = logging.getLogger(__name__)
+
+# How a source shows that it cannot be opened or read.
+SOURCE_ERRORS = (OSError, PySparkException, Py4JJavaError)
 
 # The counts that each builder adds to a dashboard's totals.
 _TOTALS = {
-    "cohort": tuple(trials.COHORT_COUNTS),
-    "outcomes": tuple(consults.OUTCOME_COUNTS),
-    "funnel": accounts.STAGES,
+    "cohort": tuple(COHORT_COUNTS),
+    "outcomes": tuple(OUTCOME_COUNTS),
+    "funnel": STAGES,
     "opens": ("opened",),
-    "leads": ("completed", *leads.BUCKETS),
-    "traffic": tuple(traffic.STEP_MEASURES),
+    "leads": ("completed", *BUCKETS),
+    "traffic": tuple(STEP_MEASURES),
 }
 
 
-class Scope(Enum):
-    """Which dashboards a run covers: the overall one, or that of every segment."""
-
-    OVERALL = "overall"
-    SEGMENTS = "segments"
-
-    def own(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to the dashboards of this scope."""
-        is_overall = F.col("segment") == OVERALL
-        return rows.where(is_overall if self is Scope.OVERALL else ~is_overall)
-
-    def dashboards(self, spark: SparkSession, *tables: DataFrame) -> DataFrame:
-        """One row per dashboard; for segments, each that is named in any of the tables."""
-        if self is Scope.OVERALL:
-            return listed(spark, "segment", [OVERALL])
-        return self.own(stack(table.select("segment") for table in tables)).distinct()
-
-
 @dataclass(frozen=True)
 class Builders:
     """One method per builder, each returning an aggregate with a ``segment``.
@@ -58,80 +55,117 @@ class Builders:
     scope: Scope
     dashboards: DataFrame
 
-    NAMES = (*_TOTALS, "milestones", "campaigns", "pull_notes")
-
-    def build(self, *names: str) -> dict[str, DataFrame]:
-        """The plans of the named builders."""
-        return {name: getattr(self, name)() for name in names}
-
-    def cohort(self) -> DataFrame:
+    def everything(self) -> dict[str, Callable[[], DataFrame]]:
+        """All builders of a daily run by name. The two that need the trial members share them."""
+        members = once(lambda: materialize(self.members()))
+        return {
+            "cohort": lambda: self.cohort(members()),
+            "outcomes": lambda: self.outcomes(members()),
+            "funnel": self.funnel,
+            "milestones": self.milestones,
+            "leads": self.leads,
+            "traffic": self.traffic,
+            "opens": self.opens,
+            "campaigns": self.campaigns,
+            "pull_notes": self.pull_notes,
+        }
+
+    def members(self) -> DataFrame:
+        """The trial members, in the columns that the tree and the verdicts are counted from."""
+        sources = self.tables.several("users", "subscriptions", "meetings")
+        members = trial_members(**sources, launch=self.launch, by=self.scope.by)
+        return members.select(*self.scope.by, "user_id", "active", "bucket", "stuck_reason")
+
+    def cohort(self, members: DataFrame) -> DataFrame:
         """The ten counts of the trial tree."""
-        return self._labelled(trials.trial_cohort(self._members(), self._by))
+        return self.scope.label(trial_cohort(members, self.scope.by))
 
-    def outcomes(self) -> DataFrame:
+    def outcomes(self, members: DataFrame) -> DataFrame:
         """The doctor's verdicts."""
-        return self._labelled(consults.consult_outcomes(self._members(), self.tables.health_profiles, self._by))
+        counts = consult_outcomes(members, self.tables.health_profiles, self.scope.by)
+        return self.scope.label(counts)
 
     def funnel(self, facts: Sequence[str] = FACT_TABLES) -> DataFrame:
         """The stages of the account funnel that the named tables tell of."""
-        sources = {name: self.tables.read(name) for name in facts}
-        return self._labelled(accounts.account_funnel(self._accounts(), self.launch, by=self._by, **sources))
+        sources = self.tables.several(*facts)
+        counts = account_funnel(self._accounts(), self.launch, by=self.scope.by, **sources)
+        return self.scope.label(counts)
 
-    def opens(self) -> DataFrame:
-        """Form opens, as the form service counts them for each dashboard."""
-        return leads.form_opens(self.scope.own(self.tables.api_pulls))
+    def milestones(self) -> DataFrame:
+        """The five database measures, as sparse rows that add up per day."""
+        sources = self.tables.several("subscriptions", "meetings", "prescriptions")
+        counts = milestone_counts(self._accounts(), self.launch, by=self.scope.by, **sources)
+        return self.scope.label(counts)
 
     def leads(self) -> DataFrame:
         """Leads per day and bucket. Undated leads have a null day."""
-        classified = leads.classify_leads(self.tables.form_responses, self.launch)
-        return self._labelled(leads.bucket_counts(classified, [*self._by, "day"]))
+        classified = classify_leads(self.tables.form_responses, self.launch)
+        return self.scope.label(bucket_counts(classified, [*self.scope.by, "day"]))
 
-    def traffic(self, measures: Mapping[str, traffic.Measure] = traffic.MEASURES) -> DataFrame:
+    def traffic(self, measures: Mapping[str, Measure] = MEASURES) -> DataFrame:
         """Form views, site visitors and the onboarding steps per day."""
-        return self._labelled(traffic.daily_traffic(self.tables.product_events, self.launch, measures, self._by))
+        counts = daily_traffic(self.tables.product_events, self.launch, measures, self.scope.by)
+        return self.scope.label(counts)
 
-    def milestones(self) -> DataFrame:
-        """The five database measures on every day."""
-        facts = (self.tables.subscriptions, self.tables.meetings, self.tables.prescriptions)
-        groups = self.dashboards if self._by else None
-        return self._labelled(accounts.daily_milestones(self._accounts(), *facts, self.launch, groups))
+    def opens(self) -> DataFrame:
+        """Form opens, as the form service counts them for each dashboard."""
+        return form_opens(self.scope.own(self.tables.api_pulls))
 
     def campaigns(self) -> DataFrame:
         """The totals of every configured campaign."""
-        catalog = campaigns.catalog_per_dashboard(self.dashboards, self.tables.campaigns)
-        return campaigns.campaign_report(catalog, self.scope.own(self.tables.api_pulls))
+        catalog = catalog_per_dashboard(self.dashboards, self.tables.campaigns)
+        return campaign_report(catalog, self.scope.own(self.tables.api_pulls))
 
     def pull_notes(self) -> DataFrame:
         """Notes on the services whose newest pulls failed."""
-        return failed_pull_notes(self.scope.own(self.tables.api_pulls))
-
-    @property
-    def _by(self) -> list[str]:
-        return ["segment"] if self.scope is Scope.SEGMENTS else []
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return self.scope.own(rows) if self._by else rows.withColumn("segment", F.lit(OVERALL))
+        notes = failed_pull_notes(self.scope.own(self.tables.api_pulls))
+        return notes.join(self.dashboards, "segment", "left_semi")
 
     def _accounts(self) -> DataFrame:
         return flow_population(self.tables.users, self.launch)
 
-    def _members(self) -> DataFrame:
-        tables = self.tables
-        return trials.trial_members(tables.users, tables.subscriptions, tables.meetings, self.launch, self._by)
+
+def build_in_isolation(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Run the builders side by side; return the results of the good ones and the others' errors.
+
+    Plans are lazy, so each is computed to a checkpoint here. A source that fails halfway through
+    being read then fails its own builders and not the writes that come later.
+    """
+
+    def attempt(name: str) -> DataFrame | str:
+        try:
+            return checkpoint(builders[name]())
+        except SOURCE_ERRORS as error:
+            message = _describe(error)
+            logger.warning("builder %s failed: %s", name, message)
+            return message
+
+    outcomes = concurrently(spark, {name: partial(attempt, name) for name in builders})
+    errors = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)}
+    return {name: outcome for name, outcome in outcomes.items() if name not in errors}, errors
 
 
-def combine_totals(dashboards: DataFrame, fresh: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per dashboard, with every total of the builders in a column ``<builder>_<count>``.
+def combine_totals(dashboards: DataFrame, **fresh: DataFrame) -> DataFrame:
+    """One row per dashboard, with a struct of totals for each builder, as in ``funnel.trials``.
 
-    A total is 0 for a dashboard without data, and null if it is not in ``fresh`` at all: a source
-    that is down is not an empty one.
+    A total is 0 for a dashboard without data, and null if it is not among the ``fresh`` results at
+    all: a source that is down is not an empty one.
     """
     parts = [dashboards.selectExpr("segment", "1 AS listed")]
-    for builder, rows in fresh.items():
-        if counts := [name for name in _TOTALS.get(builder, ()) if name in rows.columns]:
-            parts.append(rows.selectExpr("segment", *(f"{name} AS {builder}_{name}" for name in counts)))
-    totals = add_up(parts, ["segment"]).where("listed > 0")
-    names = (f"{builder}_{name}" for builder, counts in _TOTALS.items() for name in counts)
-    return totals.selectExpr(
-        "segment", *(name if name in totals.columns else f"CAST(NULL AS bigint) AS {name}" for name in names)
-    )
+    structs = []
+    for builder, names in _TOTALS.items():
+        built = [name for name in names if builder in fresh and name in fresh[builder].columns]
+        if built:
+            prefixed = (f"{name} AS {builder}_{name}" for name in built)
+            parts.append(fresh[builder].selectExpr("segment", *prefixed))
+        values = {name: f"{builder}_{name}" if name in built else "bigint(NULL)" for name in names}
+        fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        structs.append(f"struct({fields}) AS {builder}")
+    return add_up(parts, ["segment"]).where("listed > 0").selectExpr("segment", *structs)
+
+
+def _describe(error: Exception) -> str:
+    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return (text or type(error).__name__).strip().partition("\n")[0]

@@ -1,6 +1,4 @@
-"""The checks of a run. They keep the last good value or leave a note, and never stop publishing."""
-
-from collections.abc import Mapping
+"""The checks of a run. They keep the last good value or warn, and never stop publishing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,107 +7,81 @@ from funnelworks.dashboard.layout import STAGE_OF_MEASURE
 from funnelworks.dashboard.trend import range_totals
 from funnelworks.functions.rules import first_match
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import latest_per_key, to_rows
-from funnelworks.plans.campaigns import CAMPAIGN_KEY
-from funnelworks.sources.pulls import CAMPAIGN_TOTALS, ERROR_LENGTH, PULL_ORDER, short_error, with_reply
+from funnelworks.sources.pulls import CAMPAIGN_KEY, CAMPAIGN_TOTALS
 
-NOTE_SCHEMA = """segment string, kind string, subject string, observed double, expected double,
-    error string, message string"""
+# A running total is taken to be broken if it falls below the floor or loses more than this share.
+FLOOR = 1
+MAX_DROP = 0.5
 
-# The endpoints whose replies go straight onto a dashboard.
-WATCHED_ENDPOINTS = ("form_insights", "campaign_metrics")
+# A daily series may differ from its funnel total by this much, or by this share of the total.
+ABSOLUTE_TOLERANCE = 2
+RELATIVE_TOLERANCE = 0.02
 
 
-def sanity_guard(
-    counts: DataFrame, last: DataFrame, applies: Column | None = None, floor: int = 1, max_drop: float = 0.5
-) -> DataFrame:
-    """Compare each ``fresh`` count with the ``previous`` value of the same key in ``last``.
+def is_steep_drop(fresh: Column, previous: Column, max_drop: float = MAX_DROP) -> Column:
+    """Whether a positive value has lost more than ``max_drop`` of itself; just that much passes."""
+    return (previous > 0) & (fresh < previous * (1 - max_drop))
+
+
+def guard_reason(
+    fresh: Column, previous: Column, floor: int = FLOOR, max_drop: float = MAX_DROP
+) -> Column:
+    """Why a fresh count is not believed: "zero" or "drop". Null if it is, or if either is null."""
+    reasons = {
+        "zero": (fresh < floor) & (previous >= floor),
+        "drop": is_steep_drop(fresh, previous, max_drop),
+    }
+    return first_match(reasons)
+
+
+def guarded(fresh: Column, previous: Column, **limits: float) -> Column:
+    """The fresh count if it is believed, or else the previous value cut to a whole number."""
+    believed = guard_reason(fresh, previous, **limits).isNull()
+    return F.when(believed, fresh).otherwise(previous - previous % 1)
 
-    If the count fell below ``floor`` or by more than ``max_drop``, ``reason`` says so and
-    ``published`` is the previous value, cut to a whole number. Otherwise, and in rows where
-    ``applies`` is false, it is the fresh count.
+
+def sanity_guard(counts: DataFrame, last: DataFrame, **limits: float) -> DataFrame:
+    """Set each ``fresh`` count beside the ``previous`` value of the same key in ``last``.
+
+    This adds the value to be ``published`` and, if that is not the fresh one, the ``reason``.
     """
     fresh, previous = F.col("fresh"), F.col("previous")
-    reason = first_match(
-        {"zero": (fresh < floor) & (previous >= floor), "drop": is_steep_drop(fresh, previous, max_drop)}
-    )
-    if applies is not None:
-        reason = F.when(applies, reason)
-    published = F.when(reason.isNull(), fresh).otherwise(previous - previous % 1)
+    verdict = {
+        "published": guarded(fresh, previous, **limits),
+        "reason": guard_reason(fresh, previous, **limits),
+    }
     keys = [name for name in last.columns if name != "previous"]
-    return counts.join(last, keys, "left").withColumns({"published": published, "reason": reason})
-
-
-def is_steep_drop(fresh: Column, previous: Column, max_drop: float = 0.5) -> Column:
-    """Whether a positive value has lost more than ``max_drop`` of itself; exactly that much passes."""
-    return (previous > 0) & (fresh < previous * (1 - max_drop))
+    return counts.join(last, keys, "left").withColumns(verdict)
 
 
 def reconcile_totals(
-    trend: DataFrame, stages: DataFrame, launch: Launch, abs_tol: float = 2, rel_tol: float = 0.02
+    trend: DataFrame,
+    stages: DataFrame,
+    launch: Launch,
+    absolute: float = ABSOLUTE_TOLERANCE,
+    relative: float = RELATIVE_TOLERANCE,
 ) -> DataFrame:
-    """Set each daily measure's sum beside the ``total`` of its funnel ``stage``, where that is known.
+    """Set each daily measure's sum beside the ``total`` of its funnel ``stage``, if that is known.
 
     ``warn`` is true if they differ by more than both tolerances.
     """
-    measure = first_match({name: F.col("stage") == stage for name, stage in STAGE_OF_MEASURE.items()})
-    totals = stages.select("segment", measure.alias("measure"), "stage", "total").dropna()
+    stage = F.col("stage")
+    measure = first_match({name: stage == paired for name, paired in STAGE_OF_MEASURE.items()})
+    totals = stages.where(stage.isin(*STAGE_OF_MEASURE.values()) & F.col("total").isNotNull())
     sums = range_totals(trend, launch.start, list(STAGE_OF_MEASURE))
-    allowed = F.greatest(F.lit(abs_tol), F.col("total") * rel_tol)
+    allowed = F.greatest(F.lit(absolute), F.col("total") * relative)
     return (
-        totals.join(sums, ["segment", "measure"], "left")
+        totals.withColumn("measure", measure)
+        .join(sums, ["segment", "measure"], "left")
         .selectExpr("segment", "measure", "stage", "coalesce(daily_sum, 0) AS daily_sum", "total")
         .withColumn("warn", F.expr("abs(daily_sum - total)") > allowed)
     )
 
 
-def keep_last_good_campaigns(report: DataFrame | None, published: DataFrame) -> DataFrame:
-    """The campaign report with the published totals in place of a bad pull's zeros, or of no report."""
-    if report is None:
-        return published
+def keep_last_good_campaigns(report: DataFrame, published: DataFrame) -> DataFrame:
+    """The campaign report, with the published totals in place of a bad pull's zeros."""
     last = published.select(*CAMPAIGN_KEY, F.struct(*CAMPAIGN_TOTALS).alias("last"))
-    totals = {name: F.expr(f"IF(ok OR last IS NULL, {name}, last.{name})") for name in CAMPAIGN_TOTALS}
+    totals = {
+        name: F.expr(f"IF(ok OR last IS NULL, {name}, last.{name})") for name in CAMPAIGN_TOTALS
+    }
     return report.join(last, list(CAMPAIGN_KEY), "left").withColumns(totals).select(*report.columns)
-
-
-def failed_pull_notes(pulls: DataFrame) -> DataFrame:
-    """A SOURCE note for each dashboard and endpoint that has a newest pull which is not usable."""
-    watched = pulls.where(F.col("endpoint").isin(*WATCHED_ENDPOINTS))
-    newest = latest_per_key(watched, ["segment", "endpoint", "campaign_id"], PULL_ORDER)
-    failed = with_reply(newest).where("reply IS NULL").groupBy("segment", "endpoint").agg(
-        F.count("*").alias("failed"), F.max_by(short_error(), F.struct(*PULL_ORDER)).alias("error")
-    )
-    return _notes(failed, "SOURCE", "endpoint", "failed", "0", "%s: %.0f of the newest pulls failed", "error")
-
-
-def failed_builder_notes(dashboards: DataFrame, errors: Mapping[str, str]) -> DataFrame:
-    """A SOURCE note on every dashboard for each of the builders that could not run."""
-    records = ({"builder": name, "error": error[:ERROR_LENGTH]} for name, error in errors.items())
-    failed = to_rows(dashboards, ["segment"], records)
-    return _notes(failed, "SOURCE", "builder", "1", "0", "%s: could not be built; kept the last values", "error")
-
-
-def sanity_notes(funnel: DataFrame) -> DataFrame:
-    """A SANITY note for each stage of the funnel that the guard held."""
-    wording = "%s: counted only %.0f; kept %.0f"
-    return _notes(funnel.where("held"), "SANITY", "stage", "fresh", "metric_value", wording)
-
-
-def invariant_notes(funnel: DataFrame, trend: DataFrame, launch: Launch) -> DataFrame:
-    """An INVARIANT note for each stage of the funnel to which its daily measure does not add up."""
-    apart = reconcile_totals(trend, funnel.withColumnRenamed("metric_value", "total"), launch).where("warn")
-    return _notes(apart, "INVARIANT", "stage", "daily_sum", "total", "%s: the days add up to %.0f, not %.0f")
-
-
-def _notes(
-    rows: DataFrame, kind: str, subject: str, observed: str, expected: str, wording: str, error: str = "NULL"
-) -> DataFrame:
-    notes = rows.selectExpr(
-        "segment",
-        f"'{kind}' AS kind",
-        f"{subject} AS subject",
-        f"CAST({observed} AS double) AS observed",
-        f"CAST({expected} AS double) AS expected",
-        f"CAST({error} AS string) AS error",
-    )
-    return notes.withColumn("message", F.format_string(wording, "subject", "observed", "expected"))

@@ -6,15 +6,19 @@ a job publishes to; without one, it takes a new folder in the cluster's shared f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.dashboard import blocks, export, quality, snapshots, trend
-from funnelworks.dashboard.figures import Builders, Scope, combine_totals
+from funnelworks.dashboard import blocks, export, notes, quality, snapshots, trend
+from funnelworks.dashboard.figures import Builders, combine_totals
 from funnelworks.dashboard.layout import GUARDED_STAGES
-from funnelworks.dashboard.refresh import refresh_and_read
+from funnelworks.dashboard.refresh import refresh
 from funnelworks.dashboard.replay import replay_opens_guard
+from funnelworks.dashboard.scope import Scope
+from funnelworks.dashboard.store import DashboardStore
+from funnelworks.functions.times import instant
 from funnelworks.launch import DEFAULT, Launch
-from funnelworks.operators.aggregates import add_up, stack
+from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.frames import union_all
 from funnelworks.plans.traffic import PAGE_MEASURES, STEP_MEASURES
-from funnelworks.runtime import checkpoint, new_folder
+from funnelworks.runtime import checkpoint, materialize, new_folder
 from funnelworks.sources.stored import StoredTable
 from funnelworks.sources.tables import Location, Sources
 
@@ -22,19 +26,29 @@ from funnelworks.sources.tables import Location, Sources
 
 
 def daily_refresh(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None, **elsewhere: Location
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    store: str | None = None,
+    **elsewhere: Location,
 ) -> DataFrame:
     """Rebuild, guard, merge and publish the overall dashboard, and return its published metrics."""
-    store = store or new_folder(spark, "dashboards")
-    return refresh_and_read(Sources(spark, folder, **elsewhere), store, launch, Scope.OVERALL).drop("segment")
+    tables = Sources(spark, folder, **elsewhere)
+    runs = DashboardStore(spark, store or new_folder(spark, "dashboards"), history=tables)
+    return refresh(tables, runs, launch).values().drop("segment")
 
 
 def segment_refresh(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None, **elsewhere: Location
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    store: str | None = None,
+    **elsewhere: Location,
 ) -> DataFrame:
-    """The daily run for the dashboards of all segments at once, each against its own last snapshot."""
-    store = store or new_folder(spark, "dashboards")
-    return refresh_and_read(Sources(spark, folder, **elsewhere), store, launch, Scope.SEGMENTS)
+    """The daily run for all segments' dashboards at once, each against its own last snapshot."""
+    tables = Sources(spark, folder, **elsewhere)
+    runs = DashboardStore(spark, store or new_folder(spark, "dashboards"), history=tables)
+    return refresh(tables, runs, launch, Scope.SEGMENTS).values()
 
 
 # Blocks
@@ -42,91 +56,120 @@ def segment_refresh(
 
 def cohort_tree(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """The trial tree: fresh counts and verdicts beside the comparison values kept by hand."""
-    builders = _overall(spark, folder, launch)
-    totals = combine_totals(builders.dashboards, builders.build("cohort", "outcomes"))
-    return blocks.cohort_tree(totals, _snapshot(builders)).drop("segment", "kept")
+    build = _overall(spark, folder, launch)
+    members = materialize(build.members())
+    totals = _beside_last(build, cohort=build.cohort(members), outcomes=build.outcomes(members))
+    return blocks.cohort_tree(totals).drop("segment", "fresh")
 
 
-def full_funnel(spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None) -> DataFrame:
-    """The nineteen stages across forms, events and databases. Each held stage is noted in ``store``."""
-    builders = _overall(spark, folder, launch)
-    fresh = builders.build("opens", "leads", "funnel", "outcomes") | {"traffic": builders.traffic(STEP_MEASURES)}
-    funnel = checkpoint(blocks.full_funnel(combine_totals(builders.dashboards, fresh), _snapshot(builders)))
-    StoredTable(spark, store or new_folder(spark, "notes")).replace(quality.sanity_notes(funnel))
+def full_funnel(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
+    """The nineteen stages across forms, events and databases; held stages are noted in a log."""
+    build = _overall(spark, folder, launch)
+    totals = _beside_last(
+        build,
+        opens=build.opens(),
+        leads=build.leads(),
+        traffic=build.traffic(STEP_MEASURES),
+        funnel=build.funnel(),
+        outcomes=build.outcomes(build.members()),
+    )
+    funnel = checkpoint(blocks.full_funnel(totals))
+    _store_notes(notes.sanity_notes(funnel), launch, store)
     return funnel.drop("segment", "fresh")
 
 
 def step_completion(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """How many people started and finished each of the four onboarding steps."""
-    builders = _overall(spark, folder, launch)
-    fresh = builders.build("opens", "leads")
-    fresh |= {"traffic": builders.traffic(STEP_MEASURES), "funnel": builders.funnel(facts=[])}
-    return blocks.step_completion(combine_totals(builders.dashboards, fresh)).drop("segment")
+    build = _overall(spark, folder, launch)
+    totals = combine_totals(
+        build.dashboards,
+        opens=build.opens(),
+        leads=build.leads(),
+        traffic=build.traffic(STEP_MEASURES),
+        funnel=build.funnel(facts=[]),
+    )
+    return blocks.step_completion(totals).drop("segment")
 
 
 def conversion_rates(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """The four headline percentages by which the flow is judged."""
-    builders = _overall(spark, folder, launch)
-    fresh = builders.build("opens", "leads")
-    fresh["funnel"] = builders.funnel(["subscriptions", "meetings", "device_tokens"])
-    return blocks.conversion_rates(combine_totals(builders.dashboards, fresh)).drop("segment")
+    build = _overall(spark, folder, launch)
+    totals = combine_totals(
+        build.dashboards,
+        opens=build.opens(),
+        leads=build.leads(),
+        funnel=build.funnel(["subscriptions", "meetings", "device_tokens"]),
+    )
+    return blocks.conversion_rates(totals).drop("segment")
 
 
 def eligibility_breakdown(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """The eligibility chart: six ordered slices and the total of completed forms."""
-    builders = _overall(spark, folder, launch)
-    return blocks.eligibility_breakdown(combine_totals(builders.dashboards, builders.build("leads"))).drop("segment")
+    build = _overall(spark, folder, launch)
+    totals = combine_totals(build.dashboards, leads=build.leads())
+    return blocks.eligibility_breakdown(totals).drop("segment")
 
 
-def daily_trend(spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None) -> DataFrame:
+def daily_trend(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
     """Merge nine fresh daily measures into the published trend and store it as a new version."""
-    builders = _overall(spark, folder, launch)
-    return _store_trend(builders, Scope.OVERALL.own(builders.tables.published_trend), store).drop("segment")
+    build = _overall(spark, folder, launch)
+    return _store_trend(build, build.scope.own(build.tables.published_trend), store).drop("segment")
 
 
 def segment_trend_upsert(
     spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
 ) -> DataFrame:
-    """Merge fresh series into every segment's trend. The new version carries the overall one over."""
-    tables = Sources(spark, folder)
-    segments = Scope.SEGMENTS.dashboards(spark, tables.users, tables.published_trend)
-    return _store_trend(Builders(tables, launch, Scope.SEGMENTS, segments), tables.published_trend, store)
+    """Merge fresh series into every segment's trend, carrying the overall one over unchanged."""
+    build = _segments(spark, folder, launch, "users", "published_trend")
+    return _store_trend(build, build.tables.published_trend, store)
+
+
+def segment_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaign table of every segment's dashboard, with zeros where no good pull is newest."""
+    return _segments(spark, folder, DEFAULT, "users", "api_pulls").campaigns()
 
 
 def dashboard_json_export(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Write every trend and the overall campaign table as JSON, to ``store``, a new folder."""
-    builders = _overall(spark, folder, DEFAULT)
-    trends = export.trend_payloads(builders.tables.published_trend)
+    build = _overall(spark, folder, DEFAULT)
+    trends = export.trend_payloads(build.tables.published_trend)
+    emails = export.email_payloads(build.campaigns(), build.dashboards)
     target = store or new_folder(spark, "export")
-    export.write_payloads(stack([trends, export.email_payloads(builders.campaigns(), builders.dashboards)]), target)
+    export.write_payloads(trends.union(emails), target)
     return export.read_payloads(spark, target)
 
 
 # Checks
 
 
-def refresh_notes(spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None) -> DataFrame:
+def refresh_notes(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
     """Store and return the quality log: failed pulls, held counts, and sums that disagree."""
-    builders = _overall(spark, folder, launch)
-    fresh = builders.build("opens", "leads", "milestones")
-    fresh["funnel"] = builders.funnel(["subscriptions", "meetings", "prescriptions"])
-    funnel = checkpoint(blocks.full_funnel(combine_totals(builders.dashboards, fresh), _snapshot(builders)))
-    published = Scope.OVERALL.own(builders.tables.published_trend)
-    merged = trend.upsert_trend(published, trend.fresh_series(fresh), builders.dashboards)
-    notes = [builders.pull_notes(), quality.sanity_notes(funnel), quality.invariant_notes(funnel, merged, launch)]
-    log = StoredTable(spark, store or new_folder(spark, "notes"))
-    log.replace(stack(notes))
-    return log.read().drop("segment")
+    return _quality_log(_overall(spark, folder, launch), store).drop("segment")
+
+
+def segment_refresh_notes(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
+    """The quality log of every segment's dashboard, as a dry run that publishes no figures."""
+    build = _segments(spark, folder, launch, "users", "published_metrics", "published_trend")
+    return _quality_log(build, store)
 
 
 def segment_sanity_guard(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
-    """Each segment's fresh headline counts, held at the last published ones after a zero or a drop."""
-    tables = Sources(spark, folder)
-    segments = Scope.SEGMENTS.dashboards(spark, tables.users, tables.published_metrics)
-    builders = Builders(tables, launch, Scope.SEGMENTS, segments)
-    counts = add_up([segments, builders.funnel(["subscriptions", "meetings"])], ["segment"])
-    fresh = counts.unpivot("segment", [name for name in counts.columns if name in GUARDED_STAGES], "stage", "fresh")
-    return quality.sanity_guard(fresh, snapshots.published_stages(_snapshot(builders), "previous"))
+    """Each segment's headline counts, held at the last published ones after a zero or a drop."""
+    build = _segments(spark, folder, launch, "users", "published_metrics")
+    counts = add_up([build.dashboards, build.funnel(["subscriptions", "meetings"])], ["segment"])
+    headlines = [stage for stage in GUARDED_STAGES if stage in counts.columns]
+    return quality.sanity_guard(
+        counts.unpivot("segment", headlines, "stage", "fresh"),
+        snapshots.published_stages(_snapshot(build), "previous"),
+    )
 
 
 def opens_guard_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,18 +191,28 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The required keys that a dashboard's last snapshot lacks or doubles. No rows means all is well."""
+    """The required keys that a dashboard's last snapshot lacks or doubles; none if all is well."""
     return snapshots.check_required_keys(Sources(spark, folder).published_metrics)
 
 
-def snapshot_reconciliation(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def snapshot_reconciliation(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Whether each dashboard's daily series still add up to its published funnel."""
     tables = Sources(spark, folder)
     totals = snapshots.published_stages(snapshots.last_snapshot(tables.published_metrics), "total")
     return quality.reconcile_totals(tables.published_trend, totals, launch)
 
 
-def trend_period_comparison(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def dashboard_freshness(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+    """How stale each dashboard is, and how many of its runs have stopped early since."""
+    tables = Sources(spark, folder)
+    return snapshots.freshness(tables.published_metrics, tables.published_trend, launch)
+
+
+def trend_period_comparison(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Monthly totals of every trend measure, the new flow beside the baseline."""
     return trend.period_comparison(Sources(spark, folder).published_trend, launch)
 
@@ -173,14 +226,55 @@ def _overall(spark: SparkSession, folder: str, launch: Launch) -> Builders:
     return Builders(Sources(spark, folder), launch, Scope.OVERALL, Scope.OVERALL.dashboards(spark))
 
 
-def _snapshot(builders: Builders) -> DataFrame:
-    return snapshots.last_snapshot(builders.scope.own(builders.tables.published_metrics))
+def _segments(spark: SparkSession, folder: str, launch: Launch, *named_in: str) -> Builders:
+    tables = Sources(spark, folder)
+    dashboards = Scope.SEGMENTS.dashboards(spark, *map(tables.read, named_in))
+    return Builders(tables, launch, Scope.SEGMENTS, dashboards)
+
+
+def _snapshot(build: Builders) -> DataFrame:
+    return snapshots.last_snapshot(build.scope.own(build.tables.published_metrics))
+
+
+def _beside_last(build: Builders, **fresh: DataFrame) -> DataFrame:
+    return blocks.with_last_values(combine_totals(build.dashboards, **fresh), _snapshot(build))
+
+
+def _merge_trend(build: Builders, published: DataFrame, **fresh: DataFrame) -> DataFrame:
+    series = trend.fresh_series(fresh, build.dashboards, build.launch)
+    return trend.upsert_trend(published, series, build.dashboards)
 
 
-def _store_trend(builders: Builders, initial: DataFrame, store: str | None) -> DataFrame:
-    spark = builders.tables.spark
+def _store_trend(build: Builders, initial: DataFrame, store: str | None) -> DataFrame:
+    spark = build.tables.spark
     table = StoredTable(spark, store or new_folder(spark, "trend"))
-    fresh = builders.build("leads", "milestones") | {"traffic": builders.traffic(PAGE_MEASURES)}
-    last = table.read() if table.version else initial
-    table.replace(trend.upsert_trend(last, trend.fresh_series(fresh), builders.dashboards))
-    return builders.scope.own(table.read())
+    merged = _merge_trend(
+        build,
+        table.read() if table.version else initial,
+        traffic=build.traffic(PAGE_MEASURES),
+        leads=build.leads(),
+        milestones=build.milestones(),
+    )
+    table.replace(merged.drop("changed"))
+    return build.scope.own(table.read())
+
+
+def _quality_log(build: Builders, store: str | None) -> DataFrame:
+    leads = checkpoint(build.leads().select("segment", "day", "completed", "eligible"))
+    accounts = build.funnel(["subscriptions", "meetings", "prescriptions"])
+    totals = _beside_last(build, opens=build.opens(), leads=leads, funnel=accounts)
+    funnel = checkpoint(blocks.full_funnel(totals))
+    published = build.scope.own(build.tables.published_trend)
+    merged = _merge_trend(build, published, leads=leads, milestones=build.milestones())
+    log = [
+        build.pull_notes(),
+        notes.sanity_notes(funnel),
+        notes.invariant_notes(funnel, merged, build.launch),
+    ]
+    return _store_notes(union_all(log), build.launch, store).read().drop("refreshed_at")
+
+
+def _store_notes(rows: DataFrame, launch: Launch, store: str | None) -> StoredTable:
+    log = StoredTable(rows.sparkSession, store or new_folder(rows.sparkSession, "notes"))
+    log.replace(rows.withColumn("refreshed_at", instant(launch.as_of)))
+    return log

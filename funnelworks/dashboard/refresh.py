@@ -1,123 +1,127 @@
-"""The daily run: build fresh figures, guard them, merge them into the last run, check and publish."""
+"""The daily run: build fresh figures, guard them, merge them into the last run, check, publish."""
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.dashboard import blocks, export, quality, snapshots
-from funnelworks.dashboard.figures import Builders, Scope, combine_totals
-from funnelworks.dashboard.layout import BLOCK_MARKERS, METRIC_KEY
+from funnelworks.dashboard import blocks, export, notes, quality, snapshots
+from funnelworks.dashboard.figures import Builders, build_in_isolation, combine_totals
+from funnelworks.dashboard.layout import BLOCK_MARKERS
+from funnelworks.dashboard.scope import Scope
 from funnelworks.dashboard.store import DashboardStore, Run, with_stamps
 from funnelworks.dashboard.trend import fresh_series, upsert_trend
 from funnelworks.functions.times import instant
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import stack
+from funnelworks.operators.frames import union_all
 from funnelworks.operators.joins import attach_flags
-from funnelworks.runtime import checkpoint, concurrently
+from funnelworks.runtime import checkpoint, concurrently, temporary_intermediates
 from funnelworks.sources.tables import Sources
 
-logger = logging.getLogger(__name__)
-
-# How a source shows that it cannot be opened or read.
-SOURCE_ERRORS = (OSError, PySparkException, Py4JJavaError)
+_MERGED_TABLES = ("metrics", "trend", "campaigns")
+_PROBLEMS_SHOWN = 5
 
 
 class IncompleteRunError(RuntimeError):
     """A run lacked or doubled a required key, and was not published."""
 
 
-def refresh(tables: Sources, store: DashboardStore, launch: Launch, scope: Scope = Scope.OVERALL) -> Run:
-    """Refresh the overall dashboard, or those of all segments at once, and return the published run.
+@dataclass(frozen=True)
+class _Draft:
+    """What a run is about to publish: its merged tables, its funnel, and the notes so far."""
+
+    tables: dict[str, DataFrame]
+    funnel: DataFrame
+    notes: list[DataFrame]
+
+
+def refresh(
+    tables: Sources, store: DashboardStore, launch: Launch, scope: Scope = Scope.OVERALL
+) -> Run:
+    """Refresh the overall dashboard, or all segments' at once, and return the published run.
 
     Whatever depends on a source that cannot be read keeps its last values, and a note says so.
     Everything is recomputed from the launch on, so late data simply restates past days.
+
+    Raises:
+        IncompleteRunError: If the new run fails the check of its required keys.
+        FileExistsError: If another run was published in the meantime.
     """
-    spark = tables.spark
     run = store.begin(scope)
-    last = {table: store.current(table, scope) for table in ("metrics", "trend", "campaigns")}
-    dashboards = _find_dashboards(tables, scope, last)
-
-    builders = Builders(tables, launch, scope, dashboards)
-    fresh, errors = build_in_isolation(spark, {name: getattr(builders, name) for name in builders.NAMES})
-    last["metrics"] = snapshot = checkpoint(snapshots.last_snapshot(last["metrics"]))
-    totals = checkpoint(combine_totals(dashboards, fresh))
-    funnel = blocks.full_funnel(totals, snapshot)
-
+    last = {table: store.current(table, scope) for table in _MERGED_TABLES}
     stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
-    values = snapshots.upsert_metrics(snapshot, blocks.metric_updates(totals, snapshot, funnel))
-    merged = {
-        "metrics": stack([values, _block_markers(dashboards)]).withColumns(stamp),
-        "trend": upsert_trend(last["trend"], fresh_series(fresh), dashboards),
-        "campaigns": quality.keep_last_good_campaigns(fresh.get("campaigns"), last["campaigns"]),
-    }
-    written = concurrently(spark, {table: partial(store.write, run, table, rows) for table, rows in merged.items()})
 
-    notes = [quality.sanity_notes(funnel), quality.invariant_notes(funnel, written["trend"], launch)]
-    if "pull_notes" in fresh:
-        notes.append(fresh["pull_notes"].join(dashboards, "segment", "left_semi"))
-    if errors:
-        notes.append(quality.failed_builder_notes(dashboards, errors))
-    stamps = dashboards.withColumns(stamp)
-    finishing = {
-        "notes": lambda: store.write(run, "notes", stack(notes)),
-        "export": lambda: _export(written, dashboards, run.export_folder),
-        "keys": lambda: _require_keys(with_stamps(written["metrics"], stamps)),
-        "stamps": lambda: checkpoint(_flag_changes(stamps, last, written)),
-    }
-    store.write(run, "stamps", concurrently(spark, finishing)["stamps"])
+    with temporary_intermediates(tables.spark):
+        dashboards = _find_dashboards(tables, scope, last)
+        draft = _draft(Builders(tables, launch, scope, dashboards), last, stamp)
+        writes = {name: partial(store.write, run, name, draft.tables[name]) for name in last}
+        written = concurrently(tables.spark, writes)
+
+        log = [*draft.notes, notes.invariant_notes(draft.funnel, written["trend"], launch)]
+        stamps = dashboards.withColumns(stamp)
+        finishing = {
+            "keys": lambda: _require_keys(with_stamps(written["metrics"], stamps)),
+            "notes": lambda: store.write(run, "notes", union_all(log)),
+            "export": lambda: _export(written, dashboards, run.export_folder),
+            "stamps": lambda: store.write(run, "stamps", _flag_changes(stamps, last, written)),
+        }
+        concurrently(tables.spark, finishing)
+
     store.commit(run)
     return run
 
 
-def refresh_and_read(tables: Sources, root: str, launch: Launch, scope: Scope) -> DataFrame:
-    """Refresh a store that carries on from the sources' published tables, and read the values back."""
-    run = refresh(tables, DashboardStore(tables.spark, root, history=tables), launch, scope)
-    return run.read("metrics").where("block <> 'marker'").select("segment", *METRIC_KEY, "metric_value")
-
-
-def build_in_isolation(
-    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]
-) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Run the builders side by side; return the results of those that worked, and the others' errors.
-
-    Plans are lazy, so each is computed to a checkpoint here. A source that fails halfway through
-    being read then fails its own builders and not the writes that come later.
-    """
-
-    def attempt(name: str) -> DataFrame | str:
-        try:
-            return checkpoint(builders[name]())
-        except SOURCE_ERRORS as error:
-            message = _describe(error)
-            logger.warning("builder %s failed: %s", name, message)
-            return message
+def _find_dashboards(tables: Sources, scope: Scope, last: Mapping[str, DataFrame]) -> DataFrame:
+    spark = tables.spark
+    if scope is Scope.OVERALL:
+        return scope.dashboards(spark)
+    # If the users cannot be read, their builders say so, and the known dashboards carry on.
+    found, _ = build_in_isolation(spark, {"users": lambda: scope.dashboards(spark, tables.users)})
+    return checkpoint(scope.dashboards(spark, last["metrics"], last["trend"], *found.values()))
 
-    outcomes = concurrently(spark, {name: partial(attempt, name) for name in builders})
-    errors = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)}
-    return {name: outcome for name, outcome in outcomes.items() if name not in errors}, errors
 
+def _draft(builders: Builders, last: Mapping[str, DataFrame], stamp: dict[str, Column]) -> _Draft:
+    spark, dashboards = builders.tables.spark, builders.dashboards
+    reads = {
+        "fresh": lambda: build_in_isolation(spark, builders.everything()),
+        "snapshot": lambda: checkpoint(snapshots.last_snapshot(last["metrics"])),
+    }
+    (fresh, errors), snapshot = concurrently(spark, reads).values()
+
+    totals = checkpoint(blocks.with_last_values(combine_totals(dashboards, **fresh), snapshot))
+    funnel = blocks.full_funnel(totals)
+    values = snapshots.upsert_metrics(snapshot, blocks.metric_updates(totals, funnel))
+    series = fresh_series(fresh, dashboards, builders.launch)
+    campaigns = last["campaigns"]
+    if "campaigns" in fresh:
+        campaigns = quality.keep_last_good_campaigns(fresh["campaigns"], campaigns)
+    merged = {
+        "metrics": union_all([values, _block_markers(dashboards)]).withColumns(stamp),
+        "trend": upsert_trend(last["trend"], series, dashboards),
+        "campaigns": campaigns,
+    }
 
-def _describe(error: Exception) -> str:
-    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return (text or type(error).__name__).strip().partition("\n")[0]
+    log = [notes.sanity_notes(funnel)]
+    if "pull_notes" in fresh:
+        log.append(fresh["pull_notes"])
+    if errors:
+        log.append(notes.failed_builder_notes(dashboards, errors))
+    return _Draft(merged, funnel, log)
 
 
-def _find_dashboards(tables: Sources, scope: Scope, last: Mapping[str, DataFrame]) -> DataFrame:
-    if scope is Scope.OVERALL:
-        return scope.dashboards(tables.spark)
-    # If the users cannot be read, their builders say so, and the known dashboards carry on.
-    of_users, _ = build_in_isolation(tables.spark, {"segments": lambda: tables.users.select("segment").distinct()})
-    return checkpoint(scope.dashboards(tables.spark, last["metrics"], last["trend"], *of_users.values()))
+def _block_markers(dashboards: DataFrame) -> DataFrame:
+    markers = dashboards.withColumn("metric", F.explode(F.lit(list(BLOCK_MARKERS))))
+    return markers.selectExpr(
+        "*", "'marker' AS block", "'new' AS side", "false AS kept", "false AS changed"
+    )
 
 
-def _block_markers(dashboards: DataFrame) -> DataFrame:
-    rows = dashboards.withColumn("metric", F.explode(F.lit(list(BLOCK_MARKERS))))
-    return rows.selectExpr("*", "'marker' AS block", "'new' AS side", "false AS kept")
+def _require_keys(metrics: DataFrame) -> None:
+    if problems := snapshots.check_required_keys(metrics).take(_PROBLEMS_SHOWN):
+        found = (f"{p.segment} has {p.block}/{p.metric} {p.found} times" for p in problems)
+        raise IncompleteRunError(f"nothing was published: {'; '.join(found)}")
 
 
 def _export(written: Mapping[str, DataFrame], dashboards: DataFrame, folder: str) -> None:
@@ -126,20 +130,17 @@ def _export(written: Mapping[str, DataFrame], dashboards: DataFrame, folder: str
         export.trend_payloads(written["trend"]),
         export.email_payloads(written["campaigns"], dashboards),
     ]
-    export.write_payloads(stack(payloads), folder)
-
-
-def _require_keys(metrics: DataFrame) -> None:
-    if examples := snapshots.check_required_keys(metrics).take(5):
-        found = "; ".join(f"{row.segment} has {row.block}/{row.metric} {row.found} times" for row in examples)
-        raise IncompleteRunError(f"nothing was published: {found}")
+    export.write_payloads(union_all(payloads), folder)
 
 
-def _flag_changes(stamps: DataFrame, last: Mapping[str, DataFrame], written: Mapping[str, DataFrame]) -> DataFrame:
+def _flag_changes(
+    stamps: DataFrame, last: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
+) -> DataFrame:
     """Add ``data_changed`` to each dashboard's stamp. Run ids and refresh times are not data."""
-    values = written["metrics"].where("block <> 'marker'").select("segment", *METRIC_KEY, "metric_value")
     changes = [
-        snapshots.changed_rows(last[table], rows).selectExpr("segment", "true AS data_changed")
-        for table, rows in {**written, "metrics": values}.items()
+        written["metrics"].where("changed"),
+        written["trend"].where("changed"),
+        snapshots.changed_rows(last["campaigns"], written["campaigns"]),
     ]
-    return attach_flags(stamps, changes, "segment")
+    flags = [rows.selectExpr("segment", "true AS data_changed") for rows in changes]
+    return attach_flags(stamps, flags, "segment")

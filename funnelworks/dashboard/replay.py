@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.dashboard.quality import is_steep_drop
 from funnelworks.functions.rules import first_match
-from funnelworks.operators.timelines import running_fold
+from funnelworks.operators.folds import running_fold
 from funnelworks.runtime import materialize
 from funnelworks.sources.pulls import PULL_ORDER, read_form_opens
 
@@ -19,18 +19,19 @@ def replay_opens_guard(pulls: DataFrame) -> DataFrame:
     is summed up by its peak and by what it would leave published on its own, and stretches can be
     replayed independently.
     """
+    on_its_own = F.expr("IF(opened IS NULL, NULL, struct(opened AS peak, opened AS published))")
+    history = materialize(read_form_opens(pulls)).withColumn("stretch", on_its_own)
+    refusals = {"failed": F.expr("pulled IS NULL"), "held": F.expr("pulled <> published")}
+    return (
+        running_fold(history, ["segment"], PULL_ORDER, "stretch", _followed_by)
+        .selectExpr("pull_id", "segment", "opened AS pulled", "stretch.published")
+        .withColumn("status", first_match(refusals, "accepted"))
+    )
 
-    def followed_by(earlier: Column, later: Column) -> Column:
-        held = is_steep_drop(later["peak"], earlier["published"])
-        return F.struct(
-            F.greatest(earlier["peak"], later["peak"]).alias("peak"),
-            F.when(held, earlier["published"]).otherwise(later["published"]).alias("published"),
-        )
 
-    single = F.expr("IF(opened IS NULL, NULL, struct(opened AS peak, opened AS published))")
-    history = materialize(read_form_opens(pulls)).withColumn("stretch", single)
-    replayed = running_fold(history, ["segment"], PULL_ORDER, "stretch", followed_by)
-    status = first_match({"failed": F.expr("pulled IS NULL"), "held": F.expr("pulled <> published")}, "accepted")
-    return replayed.selectExpr("pull_id", "segment", "opened AS pulled", "stretch.published").withColumn(
-        "status", status
+def _followed_by(earlier: Column, later: Column) -> Column:
+    held = is_steep_drop(later["peak"], earlier["published"])
+    return F.struct(
+        F.greatest(earlier["peak"], later["peak"]).alias("peak"),
+        F.when(held, earlier["published"]).otherwise(later["published"]).alias("published"),
     )

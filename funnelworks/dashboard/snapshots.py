@@ -1,21 +1,30 @@
 """Reading and comparing published runs. A segment's run is finished only if it has a stamp."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.dashboard.layout import METRIC_KEY, REQUIRED_KEYS, STAMP
 from funnelworks.functions.numbers import finite
-from funnelworks.operators.aggregates import add_up, conditional_counts, latest_per_key, to_rows
+from funnelworks.functions.times import HOUR, elapsed, instant
+from funnelworks.launch import Launch
+from funnelworks.operators.aggregates import add_up, conditional_counts, latest_per_key
+from funnelworks.operators.frames import to_rows, union_all
+from funnelworks.operators.joins import lookup
+from funnelworks.operators.timelines import Nearest, along_timelines
 
 _RUN = ["segment", "run_id"]
 _IS_STAMP = f"block = 'marker' AND metric = '{STAMP}'"
 
 
+def last_finished_runs(metrics: DataFrame) -> DataFrame:
+    """Each segment's highest finished ``run_id``, with the latest time among its stamps."""
+    stamps = metrics.where(_IS_STAMP).select(*_RUN, "refreshed_at")
+    return latest_per_key(stamps, ["segment"], ["run_id", "refreshed_at"])
+
+
 def last_snapshot(metrics: DataFrame) -> DataFrame:
     """The values of each segment's last finished run. Other runs never fill in a missing key."""
-    stamps = metrics.where(_IS_STAMP).select(*_RUN, "refreshed_at")
-    last_runs = latest_per_key(stamps, ["segment"], ["run_id", "refreshed_at"])
-    values = _run_values(metrics).join(last_runs, _RUN)
+    values = _run_values(metrics).join(last_finished_runs(metrics), _RUN)
     return values.select("segment", *METRIC_KEY, "run_id", "metric_value", "refreshed_at")
 
 
@@ -28,22 +37,29 @@ def published_stages(snapshot: DataFrame, name: str) -> DataFrame:
 def upsert_metrics(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite or add the updated keys. All others stay, as do those whose update is null.
 
-    ``kept`` marks the values that should have been refreshed but whose source was down.
+    ``changed`` marks the keys that are new or have another value than before.
     """
     keys = ["segment", *METRIC_KEY]
-    merged = updates.join(snapshot.selectExpr(*keys, "metric_value AS previous"), keys, "full")
-    return merged.selectExpr(
-        *keys, "coalesce(metric_value, previous) AS metric_value", "coalesce(kept, false) AS kept"
+    before = snapshot.selectExpr(*keys, "metric_value AS previous", "true AS existed")
+    value = F.coalesce("metric_value", "previous")
+    return updates.join(before, keys, "full").select(
+        *keys,
+        value.alias("metric_value"),
+        F.expr("coalesce(kept, false) AS kept"),
+        (F.col("existed").isNull() | ~value.eqNullSafe(F.col("previous"))).alias("changed"),
     )
 
 
 def run_changes(metrics: DataFrame) -> DataFrame:
     """For every finished run, how many keys it added, removed and changed since the one before."""
-    in_order = Window.partitionBy("segment").orderBy("run_id")
-    runs = metrics.where(_IS_STAMP).select(*_RUN).distinct().withColumns(
-        {"previous_run_id": F.lag("run_id").over(in_order), "next_run_id": F.lead("run_id").over(in_order)}
-    )
-    # Wrapped in a struct, a key with a null value differs from a key that is absent.
+    neighbours = {
+        "previous_run_id": Nearest("run_id", after=False),
+        "next_run_id": Nearest("run_id", after=True),
+    }
+    stamps = metrics.where(_IS_STAMP).select(*_RUN)
+    runs = along_timelines(stamps, ["segment"], ["run_id"], neighbours)
+
+    # Each value takes part in two comparisons. In a struct, a null value differs from no value.
     value = F.struct("metric_value")
     roles = [
         {"run_id": F.col("run_id"), "now": value, "before": None},
@@ -51,33 +67,62 @@ def run_changes(metrics: DataFrame) -> DataFrame:
     ]
     pairs = (
         to_rows(_run_values(metrics).join(runs, _RUN), ["segment", *METRIC_KEY], roles)
+        .where("run_id IS NOT NULL")
         .groupBy(*_RUN, *METRIC_KEY)
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .agg(
+            F.expr("count(before) = 0 AS added"),
+            F.expr("count(now) = 0 AS removed"),
+            F.expr("max(now.metric_value) <=> max(before.metric_value) AS same"),
+        )
     )
-    kinds = {"added": "before IS NULL", "removed": "now IS NULL", "changed": "now <> before"}
+    kinds = {"added": "added", "removed": "removed", "changed": "NOT (added OR removed OR same)"}
     counts = runs.drop("next_run_id").join(conditional_counts(pairs, kinds, _RUN), _RUN, "left")
-    return counts.fillna(0, list(kinds)).withColumn("data_changed", F.expr("added + removed + changed > 0"))
+    any_change = F.expr("added + removed + changed > 0")
+    return counts.fillna(0, list(kinds)).withColumn("data_changed", any_change)
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows, in the columns of ``after``, that two versions of a table do not hold equally often."""
-    versions = [before.selectExpr(*after.columns, "-1 AS gained"), after.selectExpr("*", "1 AS gained")]
+    """The rows that two versions of a table do not hold equally often."""
+    versions = [
+        before.selectExpr(*after.columns, "-1 AS gained"),
+        after.selectExpr(*after.columns, "1 AS gained"),
+    ]
     return add_up(versions, after.columns).where("gained <> 0")
 
 
 def check_required_keys(metrics: DataFrame) -> DataFrame:
     """The required keys that a segment's last finished run does not hold exactly once."""
-    last_runs = metrics.groupBy("segment").agg(F.expr(f"max(run_id) FILTER (WHERE {_IS_STAMP}) AS run_id"))
+    last_run = F.expr(f"max(run_id) FILTER (WHERE {_IS_STAMP}) AS run_id")
     blocks = ({"block": block, "metric": list(names)} for block, names in REQUIRED_KEYS.items())
-    required = to_rows(last_runs, _RUN, blocks).withColumn("metric", F.explode("metric"))
-    found = metrics.where("side = 'new'").groupBy(*required.columns).count()
+    required = to_rows(metrics.groupBy("segment").agg(last_run), _RUN, blocks)
+    required = required.withColumn("metric", F.explode("metric"))
+    live = metrics.where((F.col("side") == "new") & F.col("block").isin(*REQUIRED_KEYS))
     return (
-        required.join(found, required.columns, "left")
+        required.join(live.groupBy(*required.columns).count(), required.columns, "left")
         .selectExpr("segment", "block", "metric", "coalesce(count, 0) AS found", "1L AS expected")
         .where("found <> expected")
     )
 
 
+def freshness(metrics: DataFrame, trend: DataFrame, launch: Launch) -> DataFrame:
+    """How old each dashboard's figures are, and how many runs have stopped early since."""
+    runs = metrics.select(*_RUN).distinct()
+    finished = last_finished_runs(metrics).withColumnRenamed("run_id", "last_run_id")
+    stopped = "run_id IS NOT NULL AND (last_run_id IS NULL OR run_id > last_run_id)"
+    days = trend.where("side = 'new'").select("segment", "trend_date")
+    return (
+        union_all([lookup(runs, finished, ["segment"], "left"), days])
+        .groupBy("segment")
+        .agg(
+            F.max("last_run_id").alias("last_run_id"),
+            F.max("refreshed_at").alias("refreshed_at"),
+            elapsed(F.max("refreshed_at"), instant(launch.as_of), HOUR).alias("hours_old"),
+            F.count_if(F.expr(stopped)).alias("stopped_runs_since"),
+            F.datediff(F.lit(launch.today), F.max("trend_date")).alias("trend_days_behind"),
+        )
+    )
+
+
 def _run_values(metrics: DataFrame) -> DataFrame:
     """Each key of each run once. Where hand edits doubled it, its greatest finite value counts."""
     keys = metrics.where("block <> 'marker'").groupBy(*_RUN, *METRIC_KEY)

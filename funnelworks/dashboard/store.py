@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelworks.dashboard.figures import Scope
-from funnelworks.dashboard.layout import STAMP
-from funnelworks.dashboard.quality import NOTE_SCHEMA
-from funnelworks.operators.aggregates import no_rows, stack
-from funnelworks.sources.files import CommitLog
+from funnelworks.dashboard.layout import METRIC_KEY, STAMP
+from funnelworks.dashboard.notes import NOTE_SCHEMA
+from funnelworks.dashboard.scope import Scope
+from funnelworks.operators.frames import no_rows, union_all
+from funnelworks.sources.files import STRICT_FILES, CommitLog
 from funnelworks.sources.pulls import CAMPAIGN_TOTALS
 from funnelworks.sources.schemas import SCHEMAS
-from funnelworks.sources.tables import STRICT_FILES, Sources
+from funnelworks.sources.tables import Sources
 
+_TOTALS = ", ".join(f"{name} bigint" for name in CAMPAIGN_TOTALS)
 RUN_TABLES = {
-    "metrics": f"{SCHEMAS['published_metrics']}, kept boolean",
-    "trend": SCHEMAS["published_trend"],
-    "campaigns": ", ".join(
-        ["segment string", SCHEMAS["campaigns"], *(f"{name} bigint" for name in CAMPAIGN_TOTALS), "ok boolean"]
-    ),
+    "metrics": f"{SCHEMAS['published_metrics']}, kept boolean, changed boolean",
+    "trend": f"{SCHEMAS['published_trend']}, changed boolean",
+    "campaigns": f"segment string, {SCHEMAS['campaigns']}, {_TOTALS}, ok boolean",
     "notes": NOTE_SCHEMA,
     "stamps": "run_id bigint, segment string, refreshed_at timestamp_ntz, data_changed boolean",
 }
@@ -52,6 +51,11 @@ class Run:
         """One of :data:`RUN_TABLES`."""
         return _read(self.spark, table, [self])
 
+    def values(self) -> DataFrame:
+        """The figures that the run put on its dashboards."""
+        figures = self.read("metrics").where("block <> 'marker'")
+        return figures.select("segment", *METRIC_KEY, "metric_value")
+
     def data_changed(self) -> bool:
         """Whether the run changed more than the stamp of any dashboard."""
         return not self.read("stamps").where("data_changed").isEmpty()
@@ -65,35 +69,38 @@ class DashboardStore:
 
     def __init__(self, spark: SparkSession, root: str, history: Sources | None = None) -> None:
         self._spark = spark
-        self._root = root
+        self._root = str(root)
         self._history = history
         self._log = CommitLog(spark, root)
 
     def runs(self) -> Iterator[Run]:
         """The finished runs, newest first."""
         for entry in self._log.newest_first():
-            yield Run(self._spark, self._root, entry["name"], Scope(entry["scope"]), entry["run_id"], entry["version"])
+            yield Run(self._spark, self._root, **entry | {"scope": Scope(entry["scope"])})
 
     def current(self, table: str, scope: Scope) -> DataFrame:
         """What the scope's dashboards show now. Metrics come with their stamp rows."""
         run = next((run for run in self.runs() if run.scope is scope), None)
         if run is None:
             return scope.own(self._inherited(table))
-        return with_stamps(run.read(table), run.read("stamps")) if table == "metrics" else run.read(table)
+        if table == "metrics":
+            return with_stamps(run.read(table), run.read("stamps"))
+        return run.read(table)
 
     def metric_history(self) -> DataFrame:
         """The metrics of the history and of all finished runs, as one table."""
         runs = list(self.runs())
-        published = with_stamps(_read(self._spark, "metrics", runs), _read(self._spark, "stamps", runs))
-        return stack([published, self._inherited("metrics")])
+        metrics, stamps = (_read(self._spark, table, runs) for table in ("metrics", "stamps"))
+        return union_all([with_stamps(metrics, stamps), self._inherited("metrics")])
 
     def begin(self, scope: Scope) -> Run:
         """Start an attempt in a folder of its own, whatever earlier attempts left behind."""
-        last = self._log.newest()
-        if last is None:
-            last = {"version": 0, "run_id": self._inherited("metrics").agg(F.max("run_id")).first()[0] or 0}
-        run_id = last["run_id"] + 1
-        return Run(self._spark, self._root, f"{run_id}-{uuid.uuid4().hex}", scope, run_id, last["version"] + 1)
+        if last := next(self.runs(), None):
+            run_id, version = last.run_id + 1, last.version + 1
+        else:
+            inherited = self._inherited("metrics").agg(F.max("run_id")).first()[0]
+            run_id, version = (inherited or 0) + 1, 1
+        return Run(self._spark, self._root, f"{run_id}-{uuid.uuid4().hex}", scope, run_id, version)
 
     def write(self, run: Run, table: str, rows: DataFrame) -> DataFrame:
         """Write one table of an attempt and return it as read back."""
@@ -113,10 +120,11 @@ class DashboardStore:
 def with_stamps(metrics: DataFrame, stamps: DataFrame) -> DataFrame:
     """The metrics, with the marker row that finishes each segment's run."""
     marker = ("'marker' AS block", f"'{STAMP}' AS metric", "'new' AS side")
-    return stack([metrics, stamps.selectExpr("run_id", "segment", "refreshed_at", *marker)])
+    return union_all([metrics, stamps.selectExpr("run_id", "segment", "refreshed_at", *marker)])
 
 
 def _read(spark: SparkSession, table: str, runs: list[Run]) -> DataFrame:
     if not runs:
         return no_rows(spark, RUN_TABLES[table])
-    return spark.read.schema(RUN_TABLES[table]).options(**STRICT_FILES).parquet(*(run.path(table) for run in runs))
+    reader = spark.read.schema(RUN_TABLES[table]).options(**STRICT_FILES)
+    return reader.parquet(*(run.path(table) for run in runs))

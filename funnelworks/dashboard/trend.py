@@ -1,30 +1,37 @@
 """The daily trend: one row per dashboard, date and side, with ten measures.
 
-A dashboard has no more rows than twice the days of its calendar, which bounds the windows here.
+However busy a segment is, its dashboard has only a few rows per day of the calendar, so the jobs
+here can partition by segment.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.dashboard.layout import LIVE_MEASURES, TREND_MEASURES
 from funnelworks.functions.numbers import percent
 from funnelworks.functions.rules import first_match
 from funnelworks.functions.times import first_day_of
-from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, stack
-from funnelworks.plans.accounts import DAILY_MEASURES
+from funnelworks.launch import SIDES, Launch
+from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.frames import computed_once, to_rows, union_all
+from funnelworks.operators.series import date_spine
+from funnelworks.plans.milestones import DAILY_MEASURES
 
 TREND_KEY = ("segment", "trend_date", "side")
 
+# A cell is compared with the median of this many days before it, if enough of them have a value,
+# and differences up to the allowance are never flagged.
 BASELINE_DAYS = 14
 MIN_BASELINE_VALUES = 7
 NOISE_ALLOWANCE = 2
 
 
-def fresh_series(fresh: Mapping[str, DataFrame]) -> list[DataFrame]:
+def fresh_series(
+    fresh: Mapping[str, DataFrame], dashboards: DataFrame, launch: Launch
+) -> list[DataFrame]:
     """The daily series among the results of the builders, under the trend's names."""
     series = []
     if "traffic" in fresh:
@@ -33,44 +40,57 @@ def fresh_series(fresh: Mapping[str, DataFrame]) -> list[DataFrame]:
         dated = fresh["leads"].where("day IS NOT NULL")
         series.append(dated.selectExpr("segment", "day", "completed AS ld", "eligible AS el"))
     if "milestones" in fresh:
-        series.append(fresh["milestones"])
+        zeros = dict.fromkeys(DAILY_MEASURES, F.lit(0))
+        calendar = date_spine(dashboards, launch.start, launch.today).withColumns(zeros)
+        series += [fresh["milestones"], calendar]
     return series
 
 
-def upsert_trend(published: DataFrame, series: Sequence[DataFrame], dashboards: DataFrame) -> DataFrame:
+def upsert_trend(
+    published: DataFrame, series: Sequence[DataFrame], dashboards: DataFrame
+) -> DataFrame:
     """Merge the dashboards' fresh daily series into the published trend, cell by cell.
 
     A day that any series has gets its missing sides as zeros. On its new side, the database
     measures are restated where their series has that day. The others are restated, with 0 for a
     gap, unless they are nowhere above 0: a series that vanished altogether is taken to be broken.
-    Nothing else changes and nothing is deleted.
+    Nothing else is touched or deleted. ``changed`` marks the rows that are new or differ.
     """
     if not series:
-        return published
-    rows = stack(series)
+        return published.select(*TREND_KEY, *TREND_MEASURES, F.lit(False).alias("changed"))
+    rows = union_all(series)
     measures = [name for name in TREND_MEASURES if name in rows.columns]
-    days = rows.groupBy("segment", "day").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
 
-    def restated(name: str) -> str:
+    def restated(name: str) -> Column:
         if name in DAILY_MEASURES:
-            return name
-        return f"IF(max({name}) OVER (PARTITION BY segment) > 0, coalesce({name}, 0), NULL) AS {name}"
-
-    updates = (
-        days.join(dashboards, "segment", "left_semi")
-        .selectExpr("segment", "day AS trend_date", f"struct({', '.join(map(restated, measures))}) AS fresh")
-        .selectExpr("segment", "trend_date", "stack(2, 'new', fresh, 'old', NULL) AS (side, fresh)")
-    )
+            return F.col(name)
+        is_alive = F.max(name).over(Window.partitionBy("segment")) > 0
+        return F.when(is_alive, F.zeroifnull(name)).alias(name)
 
     def merged(name: str) -> str:
         fresh = f"fresh.{name}" if name in measures else "NULL"
-        return f"coalesce({fresh}, IF(stored, {name}, 0)) AS {name}"
+        return f"coalesce({fresh}, IF(stored IS NULL, 0, stored.{name})) AS {name}"
 
-    both = published.withColumn("stored", F.lit(True)).join(updates, list(TREND_KEY), "full")
-    return both.selectExpr(*TREND_KEY, *map(merged, TREND_MEASURES))
+    updates = (
+        rows.repartition("segment")
+        .groupBy("segment", F.col("day").alias("trend_date"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .join(dashboards, "segment", "left_semi")
+        .withColumn("fresh", F.struct(*map(restated, measures)))
+        .selectExpr("segment", "trend_date", "stack(2, 'new', fresh, 'old', NULL) AS (side, fresh)")
+    )
+    return (
+        published.select(*TREND_KEY, F.struct(*TREND_MEASURES).alias("stored"))
+        .join(updates, list(TREND_KEY), "full")
+        .selectExpr(*TREND_KEY, *map(merged, TREND_MEASURES), "stored")
+        .withColumn("changed", ~F.struct(*TREND_MEASURES).eqNullSafe(F.col("stored")))
+        .drop("stored")
+    )
 
 
-def range_totals(trend: DataFrame, since: date, measures: Sequence[str] = TREND_MEASURES) -> DataFrame:
+def range_totals(
+    trend: DataFrame, since: date, measures: Sequence[str] = TREND_MEASURES
+) -> DataFrame:
     """Per dashboard and ``measure``, the ``daily_sum`` of the new side from a date on."""
     sums = add_up([_live(trend, since).select("segment", *measures)], ["segment"])
     return sums.unpivot("segment", list(measures), "measure", "daily_sum")
@@ -78,40 +98,51 @@ def range_totals(trend: DataFrame, since: date, measures: Sequence[str] = TREND_
 
 def period_comparison(trend: DataFrame, launch: Launch) -> DataFrame:
     """Every measure's monthly total on the new side beside the old, and the change in percent."""
-    keys = ["segment", "month_start"]
     sums = (
         F.expr(f"coalesce(sum(IF(side = '{side}', {name}, 0)), 0) AS {side}_{name}")
         for name in TREND_MEASURES
-        for side in ("new", "old")
+        for side in SIDES
     )
-    cells = ", ".join(f"'{name}', new_{name}, old_{name}" for name in TREND_MEASURES)
-    return (
-        trend.where((F.col("trend_date") >= launch.start) & F.col("side").isin("new", "old"))
+    months = (
+        trend.where((F.col("trend_date") >= launch.start) & F.col("side").isin(*SIDES))
         .groupBy("segment", first_day_of("month", "trend_date").alias("month_start"))
         .agg(*sums)
-        .selectExpr(*keys, f"stack({len(TREND_MEASURES)}, {cells}) AS (measure, new_total, old_total)")
-        .withColumn("change_pct", percent(F.expr("new_total - old_total"), "old_total"))
     )
+    measures = (
+        {"measure": name, "new_total": F.col(f"new_{name}"), "old_total": F.col(f"old_{name}")}
+        for name in TREND_MEASURES
+    )
+    change = percent(F.col("new_total") - F.col("old_total"), "old_total")
+    return to_rows(months, ["segment", "month_start"], measures).withColumn("change_pct", change)
 
 
 def anomalies(trend: DataFrame, launch: Launch) -> DataFrame:
     """The cells that are below half, or above twice, the median of the two weeks before them."""
-    before = Window.partitionBy("segment").orderBy(F.unix_date("trend_date")).rangeBetween(-BASELINE_DAYS, -1)
-    cells = ", ".join(f"'{name}', {name}, past.{name}" for name in LIVE_MEASURES)
-    # Sorting in descending order leaves the nulls at the end.
-    counted = "sort_array(past, false) AS past", "size(array_compact(past)) AS n"
-    median = "(CAST(past[int((n - 1) / 2)] AS double) + past[int(n / 2)]) / 2"
-    kinds = {"drop": F.expr("observed < baseline / 2"), "spike": F.expr("observed > baseline * 2")}
-    keep = ["segment", "measure", "trend_date", "observed"]
+    calendar = Window.partitionBy("segment").orderBy(F.unix_date("trend_date"))
+    days_before = F.collect_list(F.struct(*LIVE_MEASURES)).over(
+        calendar.rangeBetween(-BASELINE_DAYS, -1)
+    )
+    cells = to_rows(
+        _live(trend, launch.start).withColumn("before", days_before),
+        ["segment", "trend_date"],
+        ({"measure": m, "observed": F.col(m), "past": F.col(f"before.{m}")} for m in LIVE_MEASURES),
+    )
+
+    # The median lies between the extremes, which clears most cells without any sorting.
+    observed = F.col("observed").cast("double")
+    suspects = cells.where(
+        (observed + NOISE_ALLOWANCE < F.array_max("past"))
+        | (observed - NOISE_ALLOWANCE > F.array_min("past"))
+    )
+    ranked = computed_once(suspects, "past", F.sort_array(F.array_compact("past")))
+    median = "(double(past[int((size(past) - 1) / 2)]) + past[int(size(past) / 2)]) / 2"
+    baseline = F.when(F.array_size("past") >= MIN_BASELINE_VALUES, F.expr(median))
+    kinds = {"drop": observed < baseline / 2, "spike": observed > baseline * 2}
     return (
-        _live(trend, launch.start)
-        .withColumn("past", F.collect_list(F.struct(*LIVE_MEASURES)).over(before))
-        .selectExpr("segment", "trend_date", f"stack({len(LIVE_MEASURES)}, {cells}) AS (measure, observed, past)")
-        .where(f"observed + {NOISE_ALLOWANCE}D < array_max(past) OR observed - {NOISE_ALLOWANCE}D > array_min(past)")
-        .selectExpr(*keep, f"inline(array(struct({', '.join(counted)})))")
-        .selectExpr(*keep, f"IF(n >= {MIN_BASELINE_VALUES}, {median}, NULL) AS baseline")
-        .withColumn("kind", first_match(kinds))
-        .where(f"abs(observed - baseline) > {NOISE_ALLOWANCE} AND kind IS NOT NULL")
+        ranked.where(F.abs(observed - baseline) > NOISE_ALLOWANCE)
+        .withColumns({"baseline": baseline, "kind": first_match(kinds)})
+        .where("kind IS NOT NULL")
+        .select("segment", "measure", "trend_date", "observed", "baseline", "kind")
     )
 
 

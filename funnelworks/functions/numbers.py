@@ -13,7 +13,8 @@ def rate_pct(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     would give 28.7 for 23/80 instead of 28.8.
     """
     denominator = column(denominator)
-    return F.rint(column(numerator) / F.when(denominator == 0, 1).otherwise(denominator) * 1000) / 10
+    ratio = column(numerator) / F.when(denominator == 0, 1).otherwise(denominator)
+    return F.rint(ratio * 1000) / 10
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -22,7 +23,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def residual(total: ColumnOrName, part: ColumnOrName, floor: int | None = None) -> Column:
-    """What is left of ``total`` without ``part``, at least ``floor``; null if either is unknown."""
+    """What is left of ``total`` without ``part``, at least ``floor``; null if either is null."""
     rest = column(total) - column(part)
     return rest if floor is None else F.when(rest < floor, floor).otherwise(rest)
 

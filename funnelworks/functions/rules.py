@@ -1,6 +1,8 @@
 """Classification by ordered rules, under SQL's three-valued logic."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def holds(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions is true."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def first_match(rules: Mapping[str, ColumnOrName], otherwise: str | None = None) -> Column:
     """The label of the first rule that holds."""
     (label, condition), *later = rules.items()
@@ -20,3 +27,13 @@ def first_match(rules: Mapping[str, ColumnOrName], otherwise: str | None = None)
     for label, condition in later:
         choice = choice.when(column(condition), label)
     return choice.otherwise(otherwise)
+
+
+def is_real_choice(label: ColumnOrName, none_markers: Sequence[str]) -> Column:
+    """Whether a chosen label is anything but a "none of these" option. A null label is."""
+    return ~holds(any_of(column(label).contains(marker) for marker in none_markers))
+
+
+def has_real_selection(labels: ColumnOrName, none_markers: Sequence[str]) -> Column:
+    """Whether a list of chosen labels holds a real choice, even beside "none of these"."""
+    return holds(F.exists(labels, lambda label: is_real_choice(label, none_markers)))

@@ -80,5 +80,5 @@ def strict_date(text: ColumnOrName) -> Column:
 
 
 def written_day(iso_text: ColumnOrName) -> Column:
-    """The date with which an ISO 8601 time is written, whatever its offset; null if unreadable."""
+    """The date with which an ISO 8601 time is written, whatever its offset, or else null."""
     return strict_date(F.substring(iso_text, 1, len("yyyy-MM-dd")))

@@ -1 +1 @@
-"""Jobs that load raw events and service replies into stored tables. Each can be run again safely."""
+"""Jobs that load raw events and service replies into stored tables. Each is safe to run again."""

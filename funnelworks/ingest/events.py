@@ -1,14 +1,12 @@
 """Loading the raw event log, and keeping stored daily counts right when events come late."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.functions.rules import first_match
-from funnelworks.functions.times import duration, period_start
-from funnelworks.operators.aggregates import stack
+from funnelworks.functions.rules import first_match, holds
+from funnelworks.functions.times import dated_between, duration, period_start
 from funnelworks.plans.traffic import daily_event_counts
 from funnelworks.runtime import concurrently
 from funnelworks.sources.stored import StoredTable
@@ -25,24 +23,29 @@ class EventLog:
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self._spark = spark
-        self.loaded = StoredTable(spark, f"{store}/events", partition="day", merge=_one_row_per_event)
-        self.quarantine = StoredTable(spark, f"{store}/quarantine", merge=_one_row_per_event)
+        self.loaded = StoredTable(spark, f"{store}/events", partition="day", merge=_across_loads)
+        self.quarantine = StoredTable(spark, f"{store}/quarantine", merge=_across_loads)
 
     def load(self, events: DataFrame) -> None:
-        """Merge raw events in, rewriting only the days they fall on. None is too late or too early."""
-        flaws = {"no_time": F.col("ts").isNull(), "no_name": F.expr("coalesce(event_name, '') = ''")}
-        unique = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-        judged = unique.withColumns({"day": F.to_date("ts"), "outcome": first_match(flaws)})
-        usable = judged.where("ts IS NOT NULL AND event_name <> ''").drop("outcome")
-        unusable = judged.where("ts IS NULL OR event_name IS NULL OR event_name = ''")
-        writes = {"loaded": partial(self.loaded.upsert, usable), "rest": partial(self.quarantine.upsert, unusable)}
+        """Merge raw events in, rewriting only the days they fall on. None is too late or early."""
+        counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+        unique = counted.withColumn("day", F.to_date("ts"))
+        is_usable = F.col("ts").isNotNull() & holds(F.col("event_name") != "")
+        outcome = first_match({"no_time": F.col("ts").isNull()}, "no_name")
+        unusable = unique.where(~is_usable).withColumn("outcome", outcome)
+        writes = {
+            "loaded": lambda: self.loaded.upsert(unique.where(is_usable)),
+            "quarantine": lambda: self.quarantine.upsert(unusable),
+        }
         concurrently(self._spark, writes)
 
     def summary(self) -> DataFrame:
         """Per outcome and day, the stored ``events`` and the ``extra_copies`` that were dropped."""
-        stored = stack([self.loaded.read().withColumn("outcome", F.lit("loaded")), self.quarantine.read()])
-        return stored.groupBy("outcome", "day").agg(
-            F.expr("count(*) AS events"), F.expr("sum(copies - 1) AS extra_copies")
+        loaded = self.loaded.read().withColumn("outcome", F.lit("loaded"))
+        return (
+            loaded.unionByName(self.quarantine.read())
+            .groupBy("outcome", "day")
+            .agg(F.count("*").alias("events"), F.expr("sum(copies - 1) AS extra_copies"))
         )
 
 
@@ -60,11 +63,13 @@ class DailyEventCounts:
         """Count the days that ``late`` events touch again from the whole ``log``, and no others.
 
         Unique visitors cannot be corrected by adding, since a late event's visitor may be known.
+        The days, at most those of the calendar, become a filter that prunes the scan of the log.
         """
-        days = late.selectExpr("to_date(ts) AS touched").distinct()
-        # The broadcast has one row per calendar day at most.
-        affected = log.join(F.broadcast(days), F.expr("to_date(ts) = touched"), "left_semi")
-        self.table.replace_partitions(daily_event_counts(affected))
+        day = F.to_date("ts")
+        touched = [row[0] for row in late.select(day).dropna().distinct().collect()]
+        if touched:
+            affected = dated_between("ts", min(touched), max(touched)) & day.isin(touched)
+            self.table.replace_partitions(daily_event_counts(log.where(affected)))
 
     def changes_since(self, version: int) -> DataFrame:
         """The counts that have risen since a version of the table, as they were and as they are."""
@@ -79,5 +84,6 @@ def is_late() -> Column:
     return F.col("received_at") >= period_start("day", "ts") + duration(PUBLISHED_AFTER)
 
 
-def _one_row_per_event(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*(name for name in rows.columns if name != "copies")).agg(F.max("copies").alias("copies"))
+def _across_loads(events: DataFrame) -> DataFrame:
+    values = [name for name in events.columns if name != "copies"]
+    return events.groupBy(*values).agg(F.max("copies").alias("copies"))

@@ -7,20 +7,22 @@ cluster's shared folder.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.functions.answers import decode_variable
 from funnelworks.ingest import replies
 from funnelworks.ingest.events import DailyEventCounts, EventLog, is_late
 from funnelworks.launch import DEFAULT, Launch
-from funnelworks.plans.leads import form_opens
+from funnelworks.plans.leads import QUALIFIED
+from funnelworks.plans.services import form_opens
 from funnelworks.plans.traffic import filter_events
 from funnelworks.runtime import new_folder
 from funnelworks.sources.pulls import read_campaign_series
+from funnelworks.sources.responses import with_fields
 from funnelworks.sources.tables import Sources
 
 
 def api_pull_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Check every stored reply, quarantine the bad ones, and say which are worth a retry."""
-    checked = replies.screen_pulls(Sources(spark, folder).api_pulls, store or new_folder(spark, "pulls"))
+    pulls = Sources(spark, folder).api_pulls
+    checked = replies.screen_pulls(pulls, store or new_folder(spark, "pulls"))
     return checked.select("pull_id", "endpoint", "outcome", "retryable", "error")
 
 
@@ -43,18 +45,15 @@ def form_responses_upsert(spark: SparkSession, folder: str, store: str | None =
     """Merge pulled form pages into the stored responses, and say what became of each token."""
     tables = Sources(spark, folder)
     store = store or new_folder(spark, "form-responses")
-    return replies.upsert_form_responses(tables.form_responses, tables.api_pulls, store).select(
-        "token",
-        "action",
-        "submitted_at",
-        "segment",
-        _length("answers", "answer_count"),
-        decode_variable("qualified", "text").alias("qualified"),
+    merged = replies.upsert_form_responses(tables.form_responses, tables.api_pulls, store)
+    answer_count = _length("answers", "answer_count")
+    return with_fields(merged, {"qualified": QUALIFIED}).select(
+        "token", "action", "submitted_at", "segment", answer_count, "qualified"
     )
 
 
 def event_series_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Upsert the event service's nested daily counts into a flat table; newer pulls restate older."""
+    """Upsert the event service's nested daily counts into a flat table, newer pulls winning."""
     pulls = Sources(spark, folder).api_pulls
     return replies.upsert_event_series(pulls, store or new_folder(spark, "event-series"))
 
@@ -64,14 +63,16 @@ def campaign_series_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_campaign_series(Sources(spark, folder).api_pulls)
 
 
-def campaign_history_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def campaign_history_upsert(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Upsert overlapping 45-day pulls into a lasting daily history per campaign."""
     pulls = Sources(spark, folder).api_pulls
     return replies.upsert_campaign_history(pulls, store or new_folder(spark, "campaign-history"))
 
 
 def product_events_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Load the raw events once each into a table by day, and count what was loaded and set aside."""
+    """Load each raw event once into a table by day, and count what was loaded and set aside."""
     log = EventLog(spark, store or new_folder(spark, "event-log"))
     log.load(Sources(spark, folder).product_events)
     return log.summary()

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from funnelworks.functions.rules import first_match
 from funnelworks.functions.times import first_day_of
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import latest_per_key, stack
-from funnelworks.plans.campaigns import CAMPAIGN_KEY, campaign_pulls
+from funnelworks.operators.frames import union_all
+from funnelworks.plans.campaigns import daily_figures, daily_history
 from funnelworks.plans.leads import since_launch_or_undated
+from funnelworks.plans.services import newest_event_counts
 from funnelworks.runtime import concurrently, materialize
 from funnelworks.sources.pulls import (
+    CAMPAIGN_KEY,
     CAMPAIGN_SERIES,
     PULL_ORDER,
-    read_campaign_lists,
     read_event_series,
     read_form_items,
     validate_pulls,
@@ -25,7 +26,8 @@ ITEM_ORDER = (*PULL_ORDER, "item_index")
 
 def screen_pulls(pulls: DataFrame, store: str) -> DataFrame:
     """Give every pull its outcome, and keep the bad ones whole in ``<store>/quarantine``."""
-    checked = materialize(validate_pulls(pulls).withColumn("body", F.expr("IF(outcome = 'ok', NULL, body)")))
+    bad_body = F.expr("IF(outcome = 'ok', NULL, body)")
+    checked = materialize(validate_pulls(pulls).withColumn("body", bad_body))
     _quarantine(checked.where("outcome <> 'ok'"), store)
     return checked.drop("body")
 
@@ -38,9 +40,12 @@ def load_form_pages(pulls: DataFrame, store: str, launch: Launch) -> DataFrame:
     """
     responses = StoredTable(pulls.sparkSession, f"{store}/responses")
     pages = _not_yet_in(responses, pulls.where("endpoint = 'form_pages'"))
-    unusable = validate_pulls(pages).where("outcome NOT IN ('ok', 'no_data')")
     items = since_launch_or_undated(read_form_items(pages), launch)
-    writes = {"responses": lambda: responses.append(items), "quarantine": lambda: _quarantine(unusable, store)}
+    unusable = validate_pulls(pages).where("outcome NOT IN ('ok', 'no_data')")
+    writes = {
+        "responses": lambda: responses.append(items),
+        "quarantine": lambda: _quarantine(unusable, store),
+    }
     concurrently(pulls.sparkSession, writes)
     return responses.read()
 
@@ -51,33 +56,21 @@ def upsert_form_responses(initial: DataFrame, pulls: DataFrame, store: str) -> D
     The last pulled item of a token replaces the whole row, in whatever order pages are loaded.
     ``action`` tells whether a row was kept, replaced or inserted since the start.
     """
-    fields = [name for name in initial.columns if name != "token"]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*fields, *ITEM_ORDER), F.struct(*ITEM_ORDER)).alias("last")
-        merged = rows.groupBy("token").agg(last, F.bool_or("initial").alias("initial"))
-        return merged.select("token", "last.*", "initial")
-
-    table = StoredTable(pulls.sparkSession, store, merge=merge)
-    changes = [read_form_items(pulls).where("token IS NOT NULL").withColumn("initial", F.lit(False))]
+    table = StoredTable(pulls.sparkSession, store, merge=_last_item_per_token)
+    pulled = read_form_items(pulls).where("token IS NOT NULL")
+    changes = [pulled.withColumn("initial", F.lit(False))]
     if not table.version:
         changes.append(initial.withColumn("initial", F.lit(True)))
-    table.upsert(stack(changes))
+    table.upsert(_last_item_per_token(union_all(changes)))
     action = first_match({"kept": F.col("pull_id").isNull(), "replaced": "initial"}, "inserted")
     return table.read().select(*initial.columns, action.alias("action"))
 
 
 def upsert_event_series(pulls: DataFrame, store: str) -> DataFrame:
-    """Merge the event service's daily counts into a table in which newer pulls restate older ones."""
-    keys = ["segment", "event_name", "day"]
-    table = StoredTable(
-        pulls.sparkSession,
-        store,
-        partition="month",
-        merge=lambda rows: latest_per_key(rows, [*keys, "month"], PULL_ORDER),
-    )
-    table.upsert(read_event_series(pulls).withColumn("month", first_day_of("month", "day")))
-    return table.read().select(*keys, "n", "pull_id")
+    """Merge the event service's daily counts into a table in which newer pulls restate older."""
+    table = StoredTable(pulls.sparkSession, store, partition="month", merge=newest_event_counts)
+    table.upsert(_with_month(newest_event_counts(read_event_series(pulls))))
+    return table.read().select("segment", "event_name", "day", "n", "pull_id")
 
 
 def upsert_campaign_history(pulls: DataFrame, store: str) -> DataFrame:
@@ -86,26 +79,25 @@ def upsert_campaign_history(pulls: DataFrame, store: str) -> DataFrame:
     Every figure is stored with the pull it came from, so each series takes its newest non-null
     value by itself, and the order of loading does not matter.
     """
-    keys = [*CAMPAIGN_KEY, "day"]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "month").agg(*(F.max(name).alias(name) for name in CAMPAIGN_SERIES))
-
-    pull = ", ".join(PULL_ORDER)
-    days = (
-        read_campaign_lists(campaign_pulls(pulls))
-        .selectExpr(*CAMPAIGN_KEY, *PULL_ORDER, *(f"nvl(lists.{s}, array()) AS {s}" for s in CAMPAIGN_SERIES))
-        .select(*CAMPAIGN_KEY, *PULL_ORDER, F.posexplode(F.arrays_zip(*CAMPAIGN_SERIES)).alias("back", "n"))
-        .selectExpr(
-            *CAMPAIGN_KEY,
-            "date_sub(to_date(fetched_at), back) AS day",
-            *(f"IF(n.{s} IS NULL, NULL, struct({pull}, n.{s} AS n)) AS {s}" for s in CAMPAIGN_SERIES),
-        )
-        .dropna(how="all", subset=CAMPAIGN_SERIES)
-    )
-    table = StoredTable(pulls.sparkSession, store, partition="month", merge=merge)
-    table.upsert(days.withColumn("month", first_day_of("month", "day")))
-    return table.read().selectExpr(*keys, *(f"{name}.n AS {name}" for name in CAMPAIGN_SERIES))
+    table = StoredTable(pulls.sparkSession, store, partition="month", merge=_newest_figures)
+    table.upsert(_with_month(daily_figures(pulls)))
+    return daily_history(table.read())
+
+
+def _last_item_per_token(items: DataFrame) -> DataFrame:
+    fields = [name for name in items.columns if name not in ("token", "initial")]
+    last = F.max_by(F.struct(*fields), F.struct(*ITEM_ORDER)).alias("last")
+    merged = items.groupBy("token").agg(last, F.bool_or("initial").alias("initial"))
+    return merged.select("token", "last.*", "initial")
+
+
+def _newest_figures(figures: DataFrame) -> DataFrame:
+    newest = (F.max(name).alias(name) for name in CAMPAIGN_SERIES)
+    return figures.groupBy("day", *CAMPAIGN_KEY, "month").agg(*newest)
+
+
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month", first_day_of("month", "day"))
 
 
 def _quarantine(bad_pulls: DataFrame, store: str) -> None:

@@ -38,3 +38,6 @@ DEFAULT = Launch()
 
 # The segment name of the dashboard that covers everybody.
 OVERALL = "all"
+
+# Figures of the live flow, and of the baseline that it is compared with.
+SIDES = ("new", "old")

@@ -1 +1 @@
-"""Models learnt from the funnel's tables: two risk scores, a sign-up forecast and visitor types."""
+"""Models learnt from the funnel's tables: two risk scores, a sign-up forecast, visitor types."""

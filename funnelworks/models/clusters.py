@@ -28,7 +28,8 @@ ACTIVITIES = {
 
 def visitor_activity(events: DataFrame) -> DataFrame:
     """Each visitor's number of distinct ``events``, in all and for each activity."""
-    unique = events.select("visitor_id", "event_id", "event_name").where("visitor_id IS NOT NULL").distinct()
+    known = events.where("visitor_id IS NOT NULL")
+    unique = known.select("visitor_id", "event_id", "event_name").distinct()
     counts = {activity: F.col("event_name").isin(*names) for activity, names in ACTIVITIES.items()}
     return conditional_counts(unique, {"events": "true", **counts}, ["visitor_id"])
 
@@ -42,16 +43,16 @@ def learn_centres(activity: DataFrame, clusters: int = CLUSTERS) -> list[list[fl
     points = checkpoint(activity.groupBy(*ACTIVITIES).count())
     if points.isEmpty():
         return [[0.0] * len(ACTIVITIES)]
-    weighted = points.select(array_to_vector(F.array(*map(F.log1p, ACTIVITIES))).alias("features"), "count")
+    profile = array_to_vector(F.array(*map(F.log1p, ACTIVITIES)))
+    weighted = points.select(profile.alias("features"), "count")
     model = KMeans(k=clusters, seed=SEED, weightCol="count", tol=1e-2).fit(weighted)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
 
 def assign_clusters(activity: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add ``cluster``, the number of the centre that is nearest to each visitor's profile."""
-    distances = ", ".join(
-        " + ".join(f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(ACTIVITIES, centre))
-        for centre in centres
-    )
-    nearest = f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
-    return activity.withColumn("cluster", F.expr(nearest))
+    profile = [F.log1p(name) for name in ACTIVITIES]
+    distances = (sum((own - value) ** 2 for own, value in zip(profile, c)) for c in centres)
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    measured = activity.withColumn("distances", F.array(*distances))
+    return measured.select(*activity.columns, nearest.alias("cluster"))

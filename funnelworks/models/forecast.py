@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import to_rows
+from funnelworks.operators.frames import to_rows
 from funnelworks.operators.series import daily_count
 from funnelworks.runtime import checkpoint
 
@@ -19,8 +19,9 @@ HORIZON_DAYS = 14
 # A day's weight halves every so many days into the past.
 HALF_LIFE_DAYS = 56
 
-# Days further than this many standard deviations from the fit, such as a promotion, count for less.
+# Days further than this many standard deviations from the fit, such as a promotion, count less.
 OUTLIER_SIGMAS = 2.0
+_SIGMAS_PER_MEDIAN_DEVIATION = 1.4826
 
 # Growth per day on the log scale beyond which a short history is not believed.
 MAX_DAILY_GROWTH = 0.05
@@ -30,7 +31,7 @@ _FIT_STEPS = 30
 def forecast_signups(
     accounts: DataFrame, first_day: date, last_known: date, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """The ``forecast`` and ``actual`` sign-ups per segment on each of the days after ``last_known``.
+    """The ``forecast`` and ``actual`` sign-ups per segment on the days after ``last_known``.
 
     Only the days from ``first_day`` through ``last_known`` inform the forecast, and only segments
     with a sign-up on those days get one.
@@ -46,7 +47,8 @@ def forecast_signups(
         totals[-1 - age] = signups
     per_weight = forecast_series(totals, horizon) / (totals @ _recency(len(totals)) or 1)
 
-    weights = history.groupBy("segment").agg(F.expr(f"sum(actual * pow(0.5D, age / {HALF_LIFE_DAYS})) AS weight"))
+    recent_signups = F.sum(F.col("actual") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
+    weights = history.groupBy("segment").agg(recent_signups.alias("weight"))
     days = (
         {"day": last_known + timedelta(days=ahead), "forecast": F.col("weight") * float(factor)}
         for ahead, factor in enumerate(per_weight, start=1)
@@ -70,7 +72,7 @@ def forecast_series(counts: np.ndarray, horizon: int) -> np.ndarray:
     for _ in range(_FIT_STEPS):
         expected = np.exp(past @ coefficients)
         surprise = np.abs(counts - expected) / np.sqrt(expected + 1)
-        tolerated = OUTLIER_SIGMAS * max(1.0, 1.4826 * np.median(surprise))
+        tolerated = OUTLIER_SIGMAS * max(1.0, _SIGMAS_PER_MEDIAN_DEVIATION * np.median(surprise))
         weight = _recency(len(counts)) * tolerated / np.maximum(surprise, tolerated)
         slope = past.T @ (weight * (counts - expected)) - penalty @ coefficients
         curvature = (past.T * (weight * expected)) @ past + penalty

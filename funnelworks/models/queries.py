@@ -1,19 +1,20 @@
 """The models, ready to learn from and score a folder of source tables.
 
-``store`` is where a risk model is kept. If one is there already, it is used without learning again.
+``store`` is where a risk model is kept. If one is there already, it is used without learning.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.times import instant
 from funnelworks.launch import DEFAULT, Launch
-from funnelworks.models import clusters, forecast, risk
+from funnelworks.models import cases, clusters, forecast
+from funnelworks.models.risk import RiskModel
 from funnelworks.plans.population import flow_population
 from funnelworks.runtime import materialize, new_folder
-from funnelworks.sources.files import Folder
 from funnelworks.sources.tables import Sources
 
 # Risk models learn from the cases before this day and score those from it on.
@@ -21,28 +22,45 @@ SCORING_FROM = date(2026, 11, 1)
 
 
 def no_show_model(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None, split: date = SCORING_FROM
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    store: str | None = None,
+    split: date = SCORING_FROM,
 ) -> DataFrame:
     """Learn who misses consults, and score the later and the upcoming bookings."""
-    cases = risk.no_show_cases(Sources(spark, folder).meetings, launch)
-    scored = _learn_and_score(cases, "starts_at", split, store or new_folder(spark, "no-show-model"))
+    scored = _learn_and_score(
+        RiskModel(spark, store or new_folder(spark, "no-show-model")),
+        cases.no_show_cases(Sources(spark, folder).meetings, launch),
+        cases.NO_SHOW_FEATURES,
+        is_earlier=F.col("starts_at") < instant(split),
+    )
     return scored.selectExpr("meeting_id", "outcome AS no_show", "risk")
 
 
 def trial_cancel_model(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None, split: date = SCORING_FROM
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    store: str | None = None,
+    split: date = SCORING_FROM,
 ) -> DataFrame:
-    """Learn from a trial's first three days whether it will be cancelled, and score the later trials."""
-    tables = Sources(spark, folder)
-    cases = risk.cancellation_cases(tables.subscriptions, tables.users, tables.meetings, tables.device_tokens, launch)
-    scored = _learn_and_score(cases, "created_at", split, store or new_folder(spark, "cancellation-model"))
+    """Learn from a trial's first three days whether it gets cancelled, and score later trials."""
+    tables = Sources(spark, folder).several("subscriptions", "users", "meetings", "device_tokens")
+    scored = _learn_and_score(
+        RiskModel(spark, store or new_folder(spark, "cancellation-model")),
+        cases.cancellation_cases(**tables, launch=launch),
+        cases.CANCELLATION_FEATURES,
+        is_earlier=F.col("created_at") < instant(split),
+    )
     return scored.selectExpr("subscription_id", "outcome AS cancelled", "risk")
 
 
 def signup_forecast(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
-    """Forecast each segment's sign-ups on the last fourteen full days, beside what really happened."""
+    """Forecast each segment's sign-ups on the last fourteen full days, beside what happened."""
+    accounts = flow_population(Sources(spark, folder).users, launch)
     last_known = launch.today - timedelta(days=forecast.HORIZON_DAYS + 1)
-    return forecast.forecast_signups(flow_population(Sources(spark, folder).users, launch), launch.start, last_known)
+    return forecast.forecast_signups(accounts, launch.start, last_known)
 
 
 def visitor_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +70,10 @@ def visitor_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.select("visitor_id", "events", "cluster")
 
 
-def _learn_and_score(cases: DataFrame, time: str, split: date, path: str) -> DataFrame:
-    earlier = F.col(time) < instant(split)
-    if not Folder(cases.sparkSession, path).has_data():
-        cases = materialize(cases)
-        risk.train(cases.where(earlier), path)
-    return risk.score(cases.where(~earlier), path)
+def _learn_and_score(
+    model: RiskModel, rows: DataFrame, features: Iterable[str], is_earlier: Column
+) -> DataFrame:
+    if not model.version:
+        rows = materialize(rows)
+        model.train(rows.where(is_earlier), features)
+    return model.score(rows.where(~is_earlier))

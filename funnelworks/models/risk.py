@@ -1,119 +1,58 @@
-"""Who will miss a consult, and who will cancel a trial.
+"""A logistic regression over cases, kept in a folder so that scoring needs no learning."""
 
-A *case* is a row with a ``features`` array and a boolean ``outcome``, which is null while unknown.
-Features use only what was known when the case would be scored in practice.
-"""
-
-from datetime import timedelta
+import uuid
+from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.functions.times import DAY, HOUR, duration, elapsed, instant
-from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import listed, to_rows
-from funnelworks.operators.joins import lookup
-from funnelworks.operators.timelines import join_totals_before
-from funnelworks.plans.meetings import SCHEDULED
-from funnelworks.plans.population import as_accounts, email_key, in_flow
-from funnelworks.plans.trials import trial_subscriptions
+from funnelworks.operators.frames import listed
+from funnelworks.sources.files import CommitLog
 
-# A trial is judged on what happened until it was this old.
-TRIAL_OBSERVATION = timedelta(hours=72)
 REGULARIZATION = 0.01
 
-NO_SHOW_FEATURES = (
-    "log1p(greatest(days_ahead, 0))",
-    "hour(starts_at) < 9",
-    "hour(starts_at) >= 18",
-    "weekday(to_date(starts_at)) >= 5",
-    "booked_before > 0",
-    "missed_before > 0",
-    "missed_before / (missed_before + booked_before + 1)",
-)
-CANCELLATION_FEATURES = (
-    "log1p(least(greatest(hours_to_trial, 0), 48))",
-    "hours_to_trial > 7 * 24",
-    "hour(created_at) >= 21",
-    "booked_early",
-    "installed_early",
-    "in_flow",
-)
-
-
-def no_show_cases(meetings: DataFrame, launch: Launch) -> DataFrame:
-    """One case per scheduled meeting, from its own times and the person's record when booking it."""
-    keyed = meetings.withColumn("email", email_key("user_email"))
-    record = to_rows(
-        keyed,
-        ["email"],
-        [
-            {"known_at": F.col("created_at"), "booked_before": 1, "missed_before": 0},
-            {"known_at": F.col("user_no_show_at"), "booked_before": 0, "missed_before": 1},
-        ],
-    )
-    bookings = keyed.where(F.col("state") == SCHEDULED).dropna(subset=["created_at", "starts_at"])
-    cases = join_totals_before(
-        bookings.select("id", "email", "created_at", "starts_at", "user_no_show_at"),
-        record,
-        key="email",
-        row_id="id",
-        at="created_at",
-        moment="known_at",
-    )
-    # A mark that predates its own booking would otherwise give the outcome away.
-    own_mark = "IF(email IS NOT NULL AND user_no_show_at < created_at, 1, 0)"
-    known = {"missed_before": F.expr(f"missed_before - {own_mark}"), "days_ahead": elapsed("created_at", "starts_at", DAY)}
-    outcome = F.when(F.col("starts_at") < instant(launch.as_of), F.col("user_no_show_at").isNotNull())
-    return cases.withColumns(known).select(
-        F.col("id").alias("meeting_id"), "starts_at", outcome.alias("outcome"), _features(NO_SHOW_FEATURES)
-    )
-
-
-def cancellation_cases(
-    subscriptions: DataFrame, users: DataFrame, meetings: DataFrame, device_tokens: DataFrame, launch: Launch
-) -> DataFrame:
-    """One case per trial of a known user, from how it began and what its first three days brought."""
-    installs = device_tokens.groupBy("user_id").agg(F.min("created_at").alias("installed_at"))
-    bookings = meetings.groupBy(email_key("user_email").alias("email")).agg(F.min("created_at").alias("booked_at"))
-    owners = as_accounts(users).select(
-        "user_id", "email", F.col("created_at").alias("signed_up_at"), in_flow(launch).alias("in_flow")
-    )
-    owners = lookup(owners, bookings, ["email"], "left").join(installs, "user_id", "left")
-    trials = trial_subscriptions(subscriptions).where("created_at IS NOT NULL")
-    horizon = F.col("created_at") + duration(TRIAL_OBSERVATION)
-    known = {
-        "hours_to_trial": elapsed("signed_up_at", "created_at", HOUR),
-        "booked_early": F.col("booked_at") < horizon,
-        "installed_early": F.col("installed_at") < horizon,
-    }
-    return (
-        lookup(trials, owners, ["user_id"])
-        .withColumns(known)
-        .select("subscription_id", "created_at", F.expr("NOT active AS outcome"), _features(CANCELLATION_FEATURES))
-    )
-
-
-def train(cases: DataFrame, path: str) -> None:
-    """Fit a logistic regression to the cases whose outcome is known, and save it at a new path.
-
-    One blank case of each outcome is added as a prior, so the fit exists however few cases there are.
-    """
-    blank = F.array_repeat(F.lit(0.0), cases.schema["features"].metadata["size"]).alias("features")
-    prior = listed(cases.sparkSession, "outcome", [False, True]).select("outcome", blank)
-    examples = cases.where("outcome IS NOT NULL").select("outcome", "features").union(prior)
-    examples = examples.select(F.expr("double(outcome) AS label"), array_to_vector("features").alias("features"))
-    LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples).save(path)
-
-
-def score(cases: DataFrame, path: str) -> DataFrame:
-    """The cases with their ``risk`` under the model saved at ``path``."""
-    scored = LogisticRegressionModel.load(path).transform(cases.withColumn("features", array_to_vector("features")))
-    return scored.select(*cases.drop("features").columns, vector_to_array("probability")[1].alias("risk"))
-
 
-def _features(expressions: tuple[str, ...]) -> Column:
-    values = ", ".join(f"coalesce(double({expression}), 0)" for expression in expressions)
-    return F.expr(f"array({values})").alias("features", metadata={"size": len(expressions)})
+class RiskModel:
+    """The versions of one model under ``folder``. Scoring uses the newest that was saved whole."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self._log = CommitLog(spark, folder)
+
+    @property
+    def version(self) -> int:
+        """How many times the model has been trained."""
+        return (self._log.newest() or {}).get("version", 0)
+
+    def train(self, cases: DataFrame, features: Iterable[str]) -> None:
+        """Fit a new version to the cases whose ``outcome`` is known.
+
+        One blank case of each outcome is added as a prior, so the fit exists however few cases
+        there are.
+        """
+        features, version, name = list(features), self.version + 1, f"model-{uuid.uuid4().hex}"
+        prior = listed(cases.sparkSession, "outcome", [False, True])
+        examples = (
+            cases.where("outcome IS NOT NULL")
+            .select("outcome", *features)
+            .union(prior.withColumns(dict.fromkeys(features, F.lit(0.0))))
+            .select(F.col("outcome").cast("double").alias("label"), _vector(features))
+        )
+        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples)
+        model.save(f"{self._folder}/{name}")
+        self._log.commit(version, name=name, features=features)
+
+    def score(self, cases: DataFrame) -> DataFrame:
+        """The cases with their ``risk``, the estimated chance that the outcome is true."""
+        saved = self._log.newest()
+        if saved is None:
+            raise FileNotFoundError(f"no model has been trained in {self._folder}")
+        model = LogisticRegressionModel.load(f"{self._folder}/{saved['name']}")
+        scored = model.transform(cases.select("*", _vector(saved["features"])))
+        return scored.select(*cases.columns, vector_to_array("probability")[1].alias("risk"))
+
+
+def _vector(features: list[str]) -> Column:
+    return array_to_vector(F.array(*features)).alias("features")

@@ -1 +1 @@
-"""General DataFrame operators. None of them sends all rows of a key to one task."""
+"""General DataFrame operators. None of them sends all rows of a hot key to one task."""

@@ -1,32 +1,11 @@
 """Aggregations that combine on the map side, so a hot key costs one row per input task."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name, with null for the columns a part lacks."""
-    return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
-
-
-def one_row(spark: SparkSession) -> DataFrame:
-    """A single row without columns: the only group of an ungrouped report."""
-    return spark.range(1, numPartitions=1).select()
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    return one_row(spark).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
-
-
-def listed(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
-    """One row for each of a report's fixed labels."""
-    return one_row(spark).select(F.explode(F.lit(list(values))).alias(name))
+from funnelworks.operators.frames import union_all
 
 
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -36,7 +15,7 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     each and lose null keys. A part that holds only keys makes those keys appear with zeros, and
     without keys there is always exactly one row.
     """
-    rows = stack(parts)
+    rows = union_all(parts)
     sums = (f"coalesce(sum(`{name}`), 0) AS `{name}`" for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*map(F.expr, sums))
 
@@ -52,6 +31,23 @@ def conditional_counts(
     return rows.groupBy(*by).agg(*counts)
 
 
+def distinct_counts(rows: DataFrame, measures: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact number of distinct integers ``identity`` under each ``measure``.
+
+    Every 64 neighbouring ids share one shuffled row, in which each sets its own bit. Ids that
+    were handed out in sequence, as those of events are, so shrink many times over before the
+    shuffle, and scattered ids cost what they would in a plain distinct count.
+    """
+    words = rows.groupBy(*by, "measure", F.shiftright("identity", 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(identity & 63)))) AS _ids")
+    )
+    counts = (
+        F.expr(f"coalesce(sum(IF(measure = '{name}', _ids, 0)), 0) AS `{name}`")
+        for name in measures
+    )
+    return words.groupBy(*by).agg(*counts)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``; nulls sort first."""
     others = [name for name in rows.columns if name not in keys]
@@ -60,19 +56,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*names)
 
 
-def to_rows(rows: DataFrame, keep: Sequence[str], records: Iterable[Mapping]) -> DataFrame:
-    """Turn each row into one row per record; a record maps column names to Columns or constants."""
-    structs = (
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
-        for record in records
-    )
-    return rows.select(*keep, F.inline(F.array(*structs)))
-
-
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters test without computing it again.
-
-    Spark pushes a filter below a projection by copying the expression into it, but not below a
-    generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+def earliest_per_key(times: DataFrame, key: str) -> DataFrame:
+    """One row per key, with the least non-null value of every other column."""
+    firsts = (F.min(name).alias(name) for name in times.columns if name != key)
+    return times.groupBy(key).agg(*firsts)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import stack
-from funnelworks.operators.joins import lookup, profile_keys
+from funnelworks.operators.frames import union_all
+from funnelworks.operators.joins import lookup
+from funnelworks.operators.skew import profile_keys
 from funnelworks.runtime import materialize
 
 
@@ -21,10 +22,10 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         links.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
     )
     finished = [pending.limit(0)]
-    before = None
-    while (profile := profile_keys(pending, ["root"])).rows not in (0, before):
-        before = profile.rows
-        ancestors = stack([pending, *finished]).toDF("root", "further", "more", "arrived")
+    pending_before = None
+    while (profile := profile_keys(pending, ["root"])).rows not in (0, pending_before):
+        pending_before = profile.rows
+        ancestors = union_all([pending, *finished]).toDF("root", "further", "more", "arrived")
         stepped = materialize(
             lookup(pending, ancestors, ["root"], "left", profile).selectExpr(
                 "node",
@@ -35,7 +36,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         )
         finished.append(stepped.where("finished"))
         pending = stepped.where("NOT finished")
-    return stack([*finished, pending.select("node")]).drop("finished")
+    return union_all([*finished, pending.select("node")]).drop("finished")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,18 +44,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That smallest node itself has no row. In each pass every node hooks on to its smallest
     neighbour and the resulting trees are contracted, which at least halves the graph every two
-    passes. The hooks of all passes form one tree per component.
+    passes. Each pass's roots are nodes of the next, so the passes are then unwound from the last.
     """
     edges = _simplified(edges)
-    hooks = [edges.limit(0).toDF("node", "parent")]
-    while (upper := profile_keys(edges, ["a"])).rows:
-        trees = trace_to_roots(edges.groupBy("a").agg(F.min("b")).toDF("node", "parent"))
-        roots = trees.selectExpr("node", "root AS parent")
-        hooks.append(roots)
-        moved = lookup(edges, roots.toDF("a", "new_a"), ["a"], "left", upper)
+    contractions = []
+    while (upper_ends := profile_keys(edges, ["a"])).rows:
+        hooks = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
+        roots = trace_to_roots(hooks).select("node", "root")
+        contractions.append(roots)
+        moved = lookup(edges, roots.toDF("a", "new_a"), ["a"], "left", upper_ends)
         moved = lookup(moved, roots.toDF("b", "new_b"), ["b"], "left", profile_keys(edges, ["b"]))
         edges = _simplified(moved.selectExpr("coalesce(new_a, a) AS a", "coalesce(new_b, b) AS b"))
-    return trace_to_roots(stack(hooks)).selectExpr("node", "root AS component")
+
+    resolved = contractions.pop() if contractions else edges.toDF("node", "root")
+    for roots in reversed(contractions):
+        onward = lookup(roots, resolved.toDF("root", "final"), ["root"], "left")
+        resolved = materialize(resolved.union(onward.select("node", F.coalesce("final", "root"))))
+    return resolved.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -1,23 +1,20 @@
 """Joins that stay balanced when one key holds most of the rows.
 
 Where it can, a report reduces its facts to one row per key before joining (:func:`attach_flags`).
-A join that has to keep every row salts its hot keys instead (:func:`lookup`).
+A join that has to keep every row salts its hot keys instead (:func:`lookup`). Neither forces a
+broadcast: Spark picks one only for a side whose size is under its threshold.
 """
 
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import stack
-from funnelworks.operators.frequent import frequent_candidates
+from funnelworks.operators.frames import union_all
+from funnelworks.operators.skew import KeyProfile, profile_keys, shuffle_width
 
-# A key is salted if it alone would fill half of an average task and has at least this share and
-# this many rows. Milder skew is left to adaptive execution.
-MIN_HOT_SHARE = 0.001
-MIN_HOT_ROWS = 100
+# Salts are hashed onto tasks, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 4
 
 
 def attach_flags(members: DataFrame, facts: Sequence[DataFrame], key: str) -> DataFrame:
@@ -27,32 +24,12 @@ def attach_flags(members: DataFrame, facts: Sequence[DataFrame], key: str) -> Da
     """
     if not facts:
         return members
-    rows = stack(facts)
+    rows = union_all(facts)
     names = [name for name in rows.columns if name != key]
-    flags = rows.groupBy(key).agg(*(F.expr(f"bool_or(`{name}`) AS `{name}`") for name in names))
+    flags = rows.groupBy(key).agg(*(F.bool_or(name).alias(name) for name in names))
     return members.join(flags, key, "left").fillna(False, names)
 
 
-@dataclass(frozen=True)
-class KeyProfile:
-    """The size of a frame, and the hashes of its hot keys (about 1 / MIN_HOT_SHARE at most)."""
-
-    rows: int
-    hot: list[int]
-
-
-def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
-    """Count the rows and find the hot keys, in one pass over the key columns."""
-    share = max(0.5 / _shuffle_width(rows), MIN_HOT_SHARE)
-    hashed = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    total, counts = 0, Counter()
-    for summary in frequent_candidates(hashed, "key_hash", share).collect():
-        total += summary.total
-        counts.update(dict(summary.candidates))
-    threshold = max(total * share, MIN_HOT_ROWS)
-    return KeyProfile(total, [key for key, count in counts.items() if count >= threshold])
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -68,15 +45,10 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    hot = (profile or profile_keys(rows, keys)).hot
-    if not hot:
+    profile = profile or profile_keys(rows, keys)
+    if not profile.hot:
         return rows.join(table, list(keys), how)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(hot), 4 * _shuffle_width(rows)).otherwise(1)
+    salts = F.when(profile.is_hot(), _SALTS_PER_TASK * shuffle_width(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,9 +1,12 @@
 """The chance of reaching a goal state, for many Markov chains at once."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.operators.joins import lookup, profile_keys
+from funnelworks.operators.joins import lookup
+from funnelworks.operators.skew import profile_keys
 from funnelworks.runtime import materialize
 
 # Chains up to this many states are solved inside a task, with a matrix of 32 MB at most.
@@ -11,17 +14,19 @@ MAX_DENSE_STATES = 2000
 TOLERANCE = 1e-12
 
 
-def goal_chances(moves: DataFrame, chain: str, goal: str) -> DataFrame:
+def goal_chances(
+    moves: DataFrame, chain: str, goal: str, max_dense_states: int = MAX_DENSE_STATES
+) -> DataFrame:
     """Per ``chain`` and ``state``, its ``visits`` and the ``chance`` of going on to ``goal``.
 
     ``moves`` holds the number ``n`` of moves from each ``state`` to each ``next_state``, which is
     null for leaving the chain; the goal has only such a row. Every state must be able to leave,
-    as is the case for counts of finite journeys. Small chains are solved directly, one per task,
-    and larger ones by distributed iteration.
+    as is the case for counts of finite journeys. Small chains are solved directly, each inside a
+    task, and larger ones by distributed iteration.
     """
     moves = materialize(moves)
     sizes = moves.groupBy(chain).agg(F.count_distinct("state").alias("states"))
-    large = sizes.where(F.col("states") > MAX_DENSE_STATES)
+    large = sizes.where(F.col("states") > max_dense_states)
     if large.isEmpty():
         return _solve(moves, chain, goal)
     sized = lookup(moves, large, [chain], "left")
@@ -31,11 +36,8 @@ def goal_chances(moves: DataFrame, chain: str, goal: str) -> DataFrame:
 
 
 def _solve(moves: DataFrame, chain: str, goal: str) -> DataFrame:
-    # Self-contained, so that executors need NumPy and PyArrow but not this package.
-    def solve_chain(table):
-        import numpy as np
-        import pyarrow as pa
-
+    # A closure is sent to the executors whole, so they do not need this package installed.
+    def solve_chain(table: pa.Table) -> pa.Table:
         sources, targets, counts = (table[c].to_pylist() for c in ("state", "next_state", "n"))
         index = {state: place for place, state in enumerate(sorted(set(sources)))}
         size = len(index)
@@ -44,12 +46,14 @@ def _solve(moves: DataFrame, chain: str, goal: str) -> DataFrame:
         visits = tally.sum(axis=1)
         step = tally[:, :size] / visits[:, None]
 
+        # States from which no path leads to the goal stay out of the system, at exactly 0.
         is_goal = np.array([state == goal for state in index])
         connected, frontier = is_goal.copy(), is_goal
         while frontier.any():
             frontier = step[:, frontier].any(axis=1) & ~connected
             connected |= frontier
         unknown = connected & ~is_goal
+
         chance = is_goal.astype(float)
         system = np.eye(unknown.sum()) - step[np.ix_(unknown, unknown)]
         chance[unknown] = np.linalg.solve(system, step[unknown] @ chance).clip(0, 1)
@@ -70,13 +74,15 @@ def _iterate(moves: DataFrame, chain: str, goal: str) -> DataFrame:
     )
     steps = materialize(lookup(moves.where(onward), totals, state))
     profile = profile_keys(steps, target)
+    chance = F.when(F.col("state") == goal, 1.0).otherwise(F.least("chance", F.lit(1.0)))
+
     known = totals.selectExpr(*state, "visits", "0D AS chance", "1D AS undecided")
     while not known.where(F.col("undecided") > TOLERANCE).isEmpty():
         ahead = known.selectExpr(chain, "state AS next_state", "chance", "undecided")
-        means = lookup(steps, ahead, target, "left", profile).groupBy(*state, "visits").agg(
+        outlooks = lookup(steps, ahead, target, "left", profile)
+        means = outlooks.groupBy(*state, "visits").agg(
             F.expr("sum(n / leaving * coalesce(chance, 0)) AS chance"),
             F.expr("sum(n / leaving * coalesce(undecided, 0)) AS undecided"),
         )
-        chance = F.when(F.col("state") == goal, 1.0).otherwise(F.least("chance", F.lit(1.0)))
         known = materialize(means.withColumn("chance", chance))
     return known.drop("undecided")

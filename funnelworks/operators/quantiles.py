@@ -1,11 +1,12 @@
 """Exact medians without sorting a group or holding it in memory, as ``F.median`` would."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Each pass resolves 16 more bits. For durations in microseconds the first bins are 72 minutes wide.
+# Each pass resolves 16 more bits. For microseconds, the first bins are 72 minutes wide.
 _SHIFTS = (32, 16, 0)
 
 
@@ -23,7 +24,7 @@ def exact_medians(rows: DataFrame, group: str, groups: Sequence, value: str) ->
     counted = coarse.withColumn("_total", F.sum("count").over(Window.partitionBy(group)))
     middles = "posexplode(array((_total - 1) div 2, _total div 2)) AS (_middle, _rank)"
     targets = _narrow(counted.selectExpr("*", middles), group)
-    for wider, finer in zip(_SHIFTS, _SHIFTS[1:]):
+    for wider, finer in pairwise(_SHIFTS):
         binned = values.withColumn("_bin", F.shiftright("_value", wider))
         inside = binned.join(F.broadcast(targets), [group, "_bin"])
         targets = _narrow(_histogram(inside, [group, "_middle", "_rank"], finer), group)
@@ -36,6 +37,7 @@ def _histogram(values: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
 
 def _narrow(histogram: DataFrame, group: str) -> DataFrame:
     """The bin that holds each wanted rank, and the rank within that bin."""
-    below = f"sum(count) OVER (PARTITION BY `{group}`, _middle ORDER BY _bin) - count"
-    ranked = histogram.selectExpr(group, "_middle", "_bin", "count", f"_rank - ({below}) AS _rank")
-    return ranked.where("_rank >= 0 AND _rank < count").drop("count")
+    upwards = Window.partitionBy(group, "_middle").orderBy("_bin")
+    in_lower_bins = F.sum("count").over(upwards) - F.col("count")
+    ranked = histogram.withColumn("_rank", F.col("_rank") - in_lower_bins)
+    return ranked.where("_rank >= 0 AND _rank < count").select(group, "_middle", "_bin", "_rank")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.times import instant
-from funnelworks.operators.aggregates import add_up, listed, one_row
+from funnelworks.operators.aggregates import add_up, conditional_counts
+from funnelworks.operators.frames import listed, one_row
 
 
 def date_spine(groups: DataFrame, first: date, last: date) -> DataFrame:
@@ -36,9 +37,9 @@ def first_days(rows: DataFrame, key: str, times: Sequence[str], since: date) ->
 
 def count_by_day(rows: DataFrame, days: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """A series with one measure per date column: how many rows have that day in that column."""
-    dated = rows.select(*by, F.posexplode(F.array(*days)).alias("_column", "day"))
-    counts = (F.expr(f"count_if(_column = {index}) AS `{name}`") for index, name in enumerate(days))
-    return dated.where("day IS NOT NULL").groupBy(*by, "day").agg(*counts)
+    dated = rows.unpivot(list(by), list(days), "measure", "day").where("day IS NOT NULL")
+    measures = {name: F.col("measure") == name for name in days}
+    return conditional_counts(dated, measures, [*by, "day"])
 
 
 def fill_calendar(
@@ -56,12 +57,11 @@ def fill_calendar(
 def daily_levels(spans: DataFrame, measures: Sequence[str], first: date, last: date) -> DataFrame:
     """For every day of the range, how many spans of each measure cover it.
 
-    A span has a ``measure``, a weight ``n`` and runs from the date ``since``, not before
-    ``first``, up to but excluding ``until``, or for good if that is null. Only its two ends are
-    shuffled, whatever its length, and the running sum sees one row per measure and day.
+    A span has a ``measure`` and runs from the date ``since``, not before ``first``, up to but
+    excluding ``until``, or for good if that is null. Only its two ends are counted, whatever its
+    length, and the running sum sees one row per measure and day.
     """
-    ends = "array(struct(since AS day, n AS change), struct(until AS day, -n AS change))"
-    changes = spans.selectExpr("measure", f"inline({ends})")
+    changes = spans.selectExpr("measure", "stack(2, since, 1, until, -1) AS (day, change)")
     daily = fill_calendar([changes], first, last, listed(spans.sparkSession, "measure", measures))
     level = F.sum("change").over(Window.partitionBy("measure").orderBy("day"))
     columns = (

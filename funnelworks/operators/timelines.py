@@ -1,169 +1,161 @@
-"""Ordered computations per key (running sums, as-of joins, folds) that split long timelines.
+"""Ordered computations per key, such as running sums and as-of joins, that split long timelines.
 
 A window partitioned by visitor or email would hand an uptime probe's or a front desk's whole
-history to one task. Here the rows are cut into equal ranges of key and time, each chunk is scanned
-by itself, and the few timelines that were cut are stitched together from one summary per chunk.
+history to one task. Ordinary keys do get such a window. The rows of hot keys are cut into equal
+ranges of time, each chunk is scanned by itself, and the chunks are stitched together from one
+summary each.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import stack
+from funnelworks.operators.frames import union_all
+from funnelworks.operators.skew import KeyProfile, profile_keys
 from funnelworks.runtime import materialize
 
-FOLD_BLOCK_ROWS = 64
 
+@dataclass(frozen=True)
+class EarlierSum:
+    """The sum of a column over the earlier rows of the timeline, 0 if there are none."""
 
-class _Carry(NamedTuple):
-    """A column that travels along a timeline: the ``earlier`` sum, or the ``previous`` or ``next`` value."""
-
-    kind: str
     value: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.kind}_{self.value}"
+    def scan(self, source: str, timeline: WindowSpec) -> Column:
+        """What reaches a row from the other rows of its window."""
+        return F.sum(source).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+
+    def summarize(self, order: Sequence[str]) -> Column:
+        """What a whole chunk passes on to the other chunks."""
+        return F.sum(self.value)
+
+    def stitch(self, own: Column, carried: Column) -> Column:
+        """What reaches a row from its own chunk and from the others together."""
+        return F.zeroifnull(own) + F.zeroifnull(carried)
+
+
+@dataclass(frozen=True)
+class Nearest:
+    """The first non-null value of a column ``after`` the row, or else the last one before it."""
+
+    value: str
+    after: bool
 
-    def scan(self, source: str, partition: Sequence[str], order: Sequence[str]) -> str:
-        """What reaches a row from the other rows of its partition."""
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
-        if self.kind == "earlier":
-            return f"sum({source}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return f"{'lag' if self.kind == 'previous' else 'lead'}({source}) IGNORE NULLS OVER ({window})"
+    def scan(self, source: str, timeline: WindowSpec) -> Column:
+        """What reaches a row from the other rows of its window."""
+        return F.expr(f"{'lead' if self.after else 'lag'}(`{source}`) IGNORE NULLS").over(timeline)
 
-    def summary(self, order: Sequence[str]) -> str:
+    def summarize(self, order: Sequence[str]) -> Column:
         """What a whole chunk passes on to the other chunks."""
-        if self.kind == "earlier":
-            return f"sum({self.value})"
-        pick = "max_by" if self.kind == "previous" else "min_by"
-        return f"{pick}({self.value}, struct({', '.join(order)})) FILTER (WHERE {self.value} IS NOT NULL)"
+        place = F.when(F.col(self.value).isNotNull(), F.struct(*order))
+        return F.min_by(self.value, place) if self.after else F.max_by(self.value, place)
 
-    def stitch(self, own: str, carried: str) -> str:
-        """What reaches a row from its own chunk and the others together."""
-        if self.kind == "earlier":
-            return f"coalesce({own}, 0) + coalesce({carried}, 0)"
-        return f"coalesce({own}, {carried})"
+    def stitch(self, own: Column, carried: Column) -> Column:
+        """What reaches a row from its own chunk and from the others together."""
+        return F.coalesce(own, carried)
+
+
+Reading = EarlierSum | Nearest
 
 
 def along_timelines(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    *,
-    totals: Sequence[str] = (),
-    previous: Sequence[str] = (),
-    following: Sequence[str] = (),
+    readings: dict[str, Reading],
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
-    """Give each row what comes before and after it among the rows of its non-null key.
+    """Add the named ``readings`` of what comes before and after each row of a non-null key.
 
-    For a column ``c`` in ``totals``, ``earlier_c`` sums it over the earlier rows. For one in
-    ``previous``, ``previous_c`` is its last non-null value before the row; for one in
-    ``following``, ``next_c`` is its first non-null value after it. Rows that tie in ``order``
-    cannot be split, so it should end in a row id.
+    Rows of one key that tie in ``order`` are taken to be copies, and only one of them is kept.
+    Unless a ``profile`` of the keys is passed, this runs a job to find the hot ones.
     """
-    kinds = {"earlier": totals, "previous": previous, "next": following}
-    carries = [_Carry(kind, value) for kind, values in kinds.items() for value in values]
-    chunk_keys = [*keys, "_chunk"]
-    # Range bounds come from a sample, so the chunks are stored for all readers to see the same.
-    chunks = materialize(
-        rows.withColumn("_line", F.xxhash64(*keys))
-        .repartitionByRange("_line", *order)
-        .withColumn("_chunk", F.spark_partition_id())
-    )
-
-    # A timeline that was cut is the first one of some chunk. Both broadcasts therefore hold a
-    # row or two per shuffle partition, however large the input is.
-    cut_lines = chunks.groupBy("_chunk").agg(F.min("_line").alias("_line")).select("_line")
-    carried = (
-        chunks.join(F.broadcast(cut_lines), "_line", "left_semi")
-        .groupBy(*chunk_keys)
-        .agg(*(F.expr(f"{c.summary(order)} AS {c.name}") for c in carries))
-        .selectExpr(*chunk_keys, *(f"{c.scan(c.name, keys, ['_chunk'])} AS _{c.name}" for c in carries))
-    )
-    return (
-        chunks.selectExpr("*", *(f"{c.scan(c.value, chunk_keys, order)} AS {c.name}" for c in carries))
-        .join(F.broadcast(carried), chunk_keys, "left")
-        .selectExpr(*rows.columns, *(f"{c.stitch(c.name, f'_{c.name}')} AS {c.name}" for c in carries))
-    )
+    profile = profile or profile_keys(rows, keys)
+    if not profile.hot:
+        return _scan_whole(rows, keys, order, readings)
+    ordinary = _scan_whole(rows.where(~profile.is_hot()), keys, order, readings)
+    return ordinary.union(_scan_in_chunks(rows.where(profile.is_hot()), keys, order, readings))
 
 
 def join_next(
-    rows: DataFrame, moments: DataFrame, key: str, row_id: str, at: str, moment: str
+    rows: DataFrame, moments: DataFrame, *, key: str, row_id: str, at: str, moment: str
 ) -> DataFrame:
     """As-of join: add to each row its key's earliest ``moment`` at or after its own time ``at``."""
-    facts = moments.select(key, moment).dropna().distinct()
-    timeline = _interleave(rows, at, facts, moment)
-    scanned = along_timelines(timeline, [key], ["_at", "_is_fact", row_id], following=[moment])
-    return scanned.where("NOT _is_fact").selectExpr(*rows.columns, f"next_{moment} AS {moment}")
+    timeline = _interleave(rows, at, moments.select(key, moment).dropna(), moment)
+    readings = {"_next": Nearest(moment, after=True)}
+    scanned = along_timelines(timeline, [key], ["_at", "_is_fact", row_id], readings)
+    return scanned.where("NOT _is_fact").select(*rows.columns, F.col("_next").alias(moment))
 
 
 def join_totals_before(
-    rows: DataFrame, tallies: DataFrame, key: str, row_id: str, at: str, moment: str
+    rows: DataFrame, tallies: DataFrame, *, key: str, row_id: str, at: str, moment: str
 ) -> DataFrame:
     """As-of join: add to each row the sums of its key's ``tallies`` strictly before its time.
 
     ``tallies`` has the key, the time ``moment`` and the columns to sum.
     """
     counts = [name for name in tallies.columns if name not in (key, moment)]
-    facts = tallies.dropna(subset=[key, moment]).groupBy(key, moment)
-    timeline = _interleave(rows, at, facts.agg(*(F.sum(c).alias(c) for c in counts)), moment)
-    scanned = along_timelines(timeline, [key], ["_at", "_is_fact", row_id], totals=counts)
-    sums = (f"earlier_{name} AS {name}" for name in counts)
-    return scanned.where("NOT _is_fact").selectExpr(*rows.columns, *sums)
-
+    known = tallies.dropna(subset=[key, moment])
+    facts = known.groupBy(key, moment).agg(*(F.sum(name).alias(f"_{name}") for name in counts))
+    scanned = along_timelines(
+        _interleave(rows, at, facts, moment),
+        [key],
+        ["_at", "_is_fact", row_id],
+        {name: EarlierSum(f"_{name}") for name in counts},
+        profile_keys(rows.select(key).union(known.select(key)), [key]),
+    )
+    return scanned.where("NOT _is_fact").select(*rows.columns, *counts)
 
-def running_fold(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    state: str,
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Replace the column ``state`` by the fold of the key's states up to and including the row.
 
-    ``combine(earlier, later)`` must be associative; null states are skipped. Rows are folded in
-    blocks of fixed size, the blocks' results in blocks again, and so on.
-    """
+def drop_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one of a key's rows that tie in ``order``. A window in that order then needs no sort."""
+    timeline = Window.partitionBy(*keys).orderBy(*order)
+    is_first = F.row_number().over(timeline) == F.rank().over(timeline)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
-    def skipping_nulls(earlier: Column, later: Column) -> Column:
-        either_missing = earlier.isNull() | later.isNull()
-        return F.when(either_missing, F.coalesce(earlier, later)).otherwise(combine(earlier, later))
 
-    numbered = along_timelines(rows.withColumn("rows", F.lit(1)), keys, order, totals=["rows"])
-    last_rank = rows.groupBy(*keys).count().agg(F.max("count") - 1).first()[0] or 0
-    ranked = numbered.withColumnRenamed("earlier_rows", "_rank")
-    return _fold_blocks(ranked, keys, state, skipping_nulls, last_rank).select(*rows.columns)
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], readings: dict[str, Reading]
+) -> DataFrame:
+    timeline = Window.partitionBy(*keys).orderBy(*order)
+    values = {
+        name: reading.stitch(reading.scan(reading.value, timeline), F.lit(None))
+        for name, reading in readings.items()
+    }
+    return drop_copies(rows, keys, order).withColumns(values)
 
 
-def _fold_blocks(
-    ranked: DataFrame, keys: Sequence[str], state: str, combine: Callable, last_rank: int
+def _scan_in_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], readings: dict[str, Reading]
 ) -> DataFrame:
-    block = Window.partitionBy(*keys, "_block").orderBy("_rank")
-    nothing = F.lit(None).cast(ranked.schema[state].dataType.simpleString())
-    folded = ranked.withColumn("_block", F.expr(f"_rank div {FOLD_BLOCK_ROWS}")).withColumn(
-        state, F.aggregate(F.collect_list(state).over(block), nothing, combine)
-    )
-    if last_rank < FOLD_BLOCK_ROWS:
-        return folded
-    folded = materialize(folded)
-    ends = folded.groupBy(*keys, F.col("_block").alias("_rank")).agg(
-        F.max_by(state, "_rank").alias(state)
-    )
-    carried = _fold_blocks(ends, keys, state, combine, last_rank // FOLD_BLOCK_ROWS).selectExpr(
-        *keys, "_rank + 1 AS _block", f"{state} AS _carried"
-    )
-    stitched = folded.join(carried, [*keys, "_block"], "left")
-    return stitched.withColumn(state, combine(F.col("_carried"), F.col(state))).drop("_carried")
+    # Range bounds come from a sample, so the chunks are stored for all readers to see the same.
+    ranges = rows.distinct().repartitionByRange(*keys, *order)
+    chunks = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+    chunk_keys = [*keys, "_chunk"]
+    within = Window.partitionBy(*chunk_keys).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+
+    summaries, carries, own, stitched = [], {}, {}, {}
+    for name, reading in readings.items():
+        carried = f"_carried_{name}"
+        summaries.append(reading.summarize(order).alias(carried))
+        carries[carried] = reading.scan(carried, across)
+        own[name] = reading.scan(reading.value, within)
+        stitched[name] = reading.stitch(F.col(name), F.col(carried))
+
+    # This has at most one row per chunk plus one per hot key, however large the input is.
+    seams = chunks.groupBy(*chunk_keys).agg(*summaries).withColumns(carries)
+    scanned = chunks.withColumns(own).join(F.broadcast(seams), chunk_keys, "left")
+    return scanned.withColumns(stitched).select(*rows.columns, *readings)
 
 
 def _interleave(rows: DataFrame, at: str, facts: DataFrame, moment: str) -> DataFrame:
     """One timeline on which a row sorts before the facts of the same instant."""
-    return stack(
+    return union_all(
         [
-            rows.selectExpr("*", f"{at} AS _at", "false AS _is_fact"),
-            facts.selectExpr("*", f"{moment} AS _at", "true AS _is_fact"),
+            rows.withColumns({"_at": F.col(at), "_is_fact": F.lit(False)}),
+            facts.withColumns({"_at": F.col(moment), "_is_fact": F.lit(True)}),
         ]
     )

@@ -9,21 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.numbers import percent
-from funnelworks.functions.times import DAY, HOUR, duration, elapsed, first_day_of, instant
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, conditional_counts, listed, stack, to_rows
-from funnelworks.operators.joins import attach_flags, lookup
-from funnelworks.operators.series import active_days, count_by_day, daily_count, fill_calendar, first_days
-from funnelworks.plans.meetings import meeting_status, meeting_times
-from funnelworks.plans.population import since_launch
+from funnelworks.operators.aggregates import add_up, conditional_counts
+from funnelworks.operators.frames import listed, to_rows
+from funnelworks.operators.joins import attach_flags
+from funnelworks.plans.meetings import meeting_status
 from funnelworks.plans.trials import trial_subscriptions
 
-STAGES = ("accounts", "trials", "in_trial", "cancelled", "booked", "meeting_done", "prescribed", "installed")
-DAILY_MEASURES = ("ac", "tr", "bk", "md", "rx")
-MILESTONES = ("trial", "booking", "consult", "prescription", "install")
-HORIZON_DAYS = (1, 7, 14, 30)
-DELAY_PERCENTILES = (50, 90, 99)
+STAGES = (
+    "accounts",
+    "trials",
+    "in_trial",
+    "cancelled",
+    "booked",
+    "meeting_done",
+    "prescribed",
+    "installed",
+)
 
 
 def account_funnel(
@@ -36,18 +38,19 @@ def account_funnel(
     device_tokens: DataFrame | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """How many of the accounts reached each stage. Stages whose table is not given are left out."""
+    """How many accounts reached each stage. Stages whose table is not given are left out."""
     flagged = _flag_accounts(accounts, subscriptions, prescriptions, device_tokens)
     return _count_stages(flagged, meetings, launch, by)
 
 
 def funnel_subtotals(
     accounts: DataFrame,
+    launch: Launch,
+    *,
     subscriptions: DataFrame,
     meetings: DataFrame,
     prescriptions: DataFrame,
     device_tokens: DataFrame,
-    launch: Launch,
 ) -> DataFrame:
     """The funnel per flow and segment, per flow, and in total, told apart by ``level``.
 
@@ -66,98 +69,6 @@ def funnel_subtotals(
     return add_up([counts, listed(accounts.sparkSession, "level", ["total"])], keys)
 
 
-def first_meeting_days(
-    accounts: DataFrame, meetings: DataFrame, launch: Launch, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per email of the accounts, the days of its first booking ``bk`` and consult ``md`` since launch."""
-    times = meeting_times(meetings, launch).toDF("email", "bk", "md")
-    firsts = first_days(times, "email", ["bk", "md"], launch.start)
-    return firsts.join(accounts.select(*by, "email").distinct(), "email")
-
-
-def daily_milestones(
-    accounts: DataFrame,
-    subscriptions: DataFrame,
-    meetings: DataFrame,
-    prescriptions: DataFrame,
-    launch: Launch,
-    groups: DataFrame | None = None,
-) -> DataFrame:
-    """New accounts, trial starts, first bookings, consults and prescriptions on every day.
-
-    A person can start trials on several days, so ``tr`` may add up to more than the funnel's
-    trials. With ``groups``, a frame of account columns, each of its rows gets a calendar.
-    """
-    by = [] if groups is None else groups.columns
-    ids = accounts.select("user_id", *by)
-    trials = trial_subscriptions(subscriptions).where(since_launch(launch))
-    issued = prescriptions.selectExpr("patient_id AS user_id", "issued_at AS rx")
-    series = [
-        daily_count(accounts, "created_at", "ac", by),
-        daily_count(active_days(trials, "user_id", "created_at").join(ids, "user_id"), "day", "tr", by),
-        count_by_day(first_meeting_days(accounts, meetings, launch, by), ["bk", "md"], by),
-        daily_count(first_days(issued, "user_id", ["rx"], launch.start).join(ids, "user_id"), "rx", "rx", by),
-    ]
-    return fill_calendar(series, launch.start, launch.today, groups)
-
-
-def account_milestones(
-    accounts: DataFrame,
-    subscriptions: DataFrame,
-    meetings: DataFrame,
-    prescriptions: DataFrame,
-    device_tokens: DataFrame,
-    launch: Launch,
-) -> DataFrame:
-    """Add to each account ``<milestone>_at``, the time at which it first reached each milestone."""
-    by_id = stack(
-        [
-            trial_subscriptions(subscriptions).selectExpr("user_id", "created_at AS trial_at"),
-            prescriptions.selectExpr("patient_id AS user_id", "issued_at AS prescription_at"),
-            device_tokens.selectExpr("user_id", "created_at AS install_at"),
-        ]
-    )
-    with_meetings = lookup(accounts, _earliest(meeting_times(meetings, launch), "email"), ["email"], "left")
-    reached = with_meetings.join(_earliest(by_id, "user_id"), "user_id", "left")
-    return reached.select(*accounts.columns, *(f"{name}_at" for name in MILESTONES))
-
-
-def signup_week_conversion(
-    milestones: DataFrame, launch: Launch, horizons: Sequence[int] = HORIZON_DAYS
-) -> DataFrame:
-    """Per sign-up week, the share of accounts that reached each milestone within each horizon.
-
-    Only ``mature`` accounts, whose horizon has run out, count, so young weeks do not look worse.
-    """
-    deadline = F.col("created_at") + F.col("horizon_days") * duration(DAY)
-    mature = deadline <= instant(launch.as_of)
-    reached = {name: mature & (F.col(f"{name}_at") <= deadline) for name in MILESTONES}
-    keys = ["signup_week", "horizon_days"]
-    cases = milestones.withColumn("signup_week", first_day_of("week", "created_at")).withColumn(
-        "horizon_days", F.explode(F.lit(list(horizons)))
-    )
-    return (
-        conditional_counts(cases, {"mature": mature, **reached}, keys)
-        .unpivot([*keys, "mature"], list(MILESTONES), "milestone", "reached")
-        .select("signup_week", "milestone", "horizon_days", "mature", "reached")
-        .withColumn("pct", percent("reached", "mature"))
-    )
-
-
-def milestone_delays(milestones: DataFrame, by: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
-    """Percentiles of the hours from sign-up to each milestone, to within 1 / ``accuracy`` in rank.
-
-    Milestones that predate the account are left out.
-    """
-    hours = [elapsed("created_at", f"{name}_at", HOUR).alias(name) for name in MILESTONES]
-    delays = milestones.unpivot(list(by), hours, "milestone", "hours").where("hours >= 0")
-    estimates = F.percentile_approx("hours", [p / 100 for p in DELAY_PERCENTILES], accuracy)
-    return delays.groupBy(*by, "milestone").agg(
-        F.count("*").alias("accounts"),
-        *(estimates[index].alias(f"p{p}_hours") for index, p in enumerate(DELAY_PERCENTILES)),
-    )
-
-
 def _flag_accounts(
     accounts: DataFrame,
     subscriptions: DataFrame | None,
@@ -170,7 +81,8 @@ def _flag_accounts(
         states = ("true AS trials", "active AS in_trial", "NOT active AS cancelled")
         facts.append(trial_subscriptions(subscriptions).selectExpr("user_id", *states))
     if prescriptions is not None:
-        facts.append(prescriptions.selectExpr("patient_id AS user_id", "issued_at IS NOT NULL AS prescribed"))
+        issued = prescriptions.where("issued_at IS NOT NULL")
+        facts.append(issued.selectExpr("patient_id AS user_id", "true AS prescribed"))
     if device_tokens is not None:
         facts.append(device_tokens.selectExpr("user_id", "true AS installed"))
     return attach_flags(accounts.withColumn("accounts", F.lit(True)), facts, "user_id")
@@ -179,14 +91,13 @@ def _flag_accounts(
 def _count_stages(
     flagged: DataFrame, meetings: DataFrame | None, launch: Launch, by: Sequence[str]
 ) -> DataFrame:
+    """Count per email first, so that a shared address meets its meetings as a single row."""
     flags = {stage: stage for stage in STAGES if stage in flagged.columns}
     if meetings is None:
         return conditional_counts(flagged, flags, by)
-    met = meeting_status(meetings, launch).selectExpr("email", "true AS booked", "attended AS meeting_done")
+    met = meeting_status(meetings, launch).selectExpr(
+        "email", "true AS booked", "attended AS meeting_done"
+    )
     emails = attach_flags(conditional_counts(flagged, flags, [*by, "email"]), [met], "email")
-    counts = (f"CAST({stage} AS bigint) AS {stage}" for stage in STAGES if stage in emails.columns)
-    return add_up([emails.selectExpr(*by, *counts)], by)
-
-
-def _earliest(times: DataFrame, key: str) -> DataFrame:
-    return times.groupBy(key).agg(*(F.min(name).alias(name) for name in times.columns if name != key))
+    counts = (F.col(stage).cast("bigint") for stage in STAGES if stage in emails.columns)
+    return add_up([emails.select(*by, *counts)], by)

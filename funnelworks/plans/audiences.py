@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.times import instant
+from funnelworks.functions.times import duration, instant
 from funnelworks.launch import Launch
 from funnelworks.operators.joins import attach_flags
 from funnelworks.plans.consults import with_verdicts
@@ -17,8 +17,8 @@ def recovery_audiences(
     members: DataFrame, health_profiles: DataFrame, device_tokens: DataFrame, launch: Launch
 ) -> DataFrame:
     """One row per ``audience`` and trial member who belongs to it and can be written to."""
-    trial_end = F.col("trial_end_at")
-    ends_soon = (trial_end >= instant(launch.as_of)) & (trial_end < instant(launch.as_of + RENEWAL_NOTICE))
+    now, trial_end = instant(launch.as_of), F.col("trial_end_at")
+    ends_soon = (trial_end >= now) & (trial_end < now + duration(RENEWAL_NOTICE))
     audiences = {
         "booking": F.expr("stuck_reason = 'never'"),
         "no_show": F.expr("stuck_reason = 'noshow'"),
@@ -26,7 +26,12 @@ def recovery_audiences(
         "app_install": F.expr("bucket = 'seen' AND verdict = 'qual' AND NOT installed"),
         "pre_renewal": F.col("active") & ends_soon,
     }
-    installs = device_tokens.selectExpr("user_id", "true AS installed")
-    known = attach_flags(with_verdicts(members.where("email <> ''"), health_profiles), [installs], "user_id")
     fitting = F.array(*(F.when(condition, name) for name, condition in audiences.items()))
-    return known.select(F.explode(fitting).alias("audience"), "email", "user_id").dropna(subset=["audience"])
+
+    reachable = with_verdicts(members.where("email <> ''"), health_profiles)
+    installs = device_tokens.selectExpr("user_id", "true AS installed")
+    return (
+        attach_flags(reachable, [installs], "user_id")
+        .select(F.explode(fitting).alias("audience"), "email", "user_id")
+        .where("audience IS NOT NULL")
+    )

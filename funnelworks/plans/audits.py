@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.rules import holds
-from funnelworks.operators.aggregates import add_up, stack, to_rows
+from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.frames import union_all
 from funnelworks.operators.graphs import connected_components
 from funnelworks.operators.joins import lookup
 from funnelworks.plans.meetings import STATES
@@ -22,11 +23,11 @@ _CHECKS_BY_EMAIL = {
     ("meetings", "no_show_before_start"): "marked_early",
 }
 _CHECKS_BY_USER = {
-    **{
-        (table, "user_unknown"): f"IF(accounts = 0, {table}, 0)"
-        for table in ("subscriptions", "prescriptions", "device_tokens", "health_profiles")
-    },
+    ("subscriptions", "user_unknown"): "IF(users = 0, subscriptions, 0)",
     ("subscriptions", "before_signup"): "predating",
+    ("prescriptions", "user_unknown"): "IF(users = 0, prescriptions, 0)",
+    ("device_tokens", "user_unknown"): "IF(users = 0, device_tokens, 0)",
+    ("health_profiles", "user_unknown"): "IF(users = 0, health_profiles, 0)",
     ("health_profiles", "several_live"): "IF(user_id IS NOT NULL AND live > 1, live, 0)",
 }
 
@@ -41,65 +42,72 @@ def integrity_audit(
 ) -> DataFrame:
     """For twelve checks, how many of the table's ``total`` rows ``failed`` it."""
     accounts = as_accounts(users)
-    meeting_flaws = meetings.select(
-        email_key("user_email").alias("email"),
-        F.lit(1).alias("meetings"),
-        (~holds(F.col("state").isin(*STATES))).cast("int").alias("odd_state"),
-        F.expr("int(user_no_show_at < starts_at) AS marked_early"),
-    )
-    by_email = add_up([accounts.selectExpr("email", "1 AS users"), meeting_flaws], ["email"])
+    by_email = [
+        accounts.selectExpr("email", "1 AS users"),
+        meetings.select(
+            email_key("user_email").alias("email"),
+            F.lit(1).alias("meetings"),
+            (~holds(F.col("state").isin(*STATES))).cast("int").alias("odd_state"),
+            F.expr("int(user_no_show_at < starts_at) AS marked_early"),
+        ),
+    ]
 
-    signups = accounts.selectExpr("user_id", "created_at AS signed_up_at")
-    owned = lookup(subscriptions.select("id", "user_id", "created_at"), signups, ["user_id"], "left")
-    by_user = add_up(
-        [
-            accounts.selectExpr("user_id", "1 AS accounts"),
-            owned.selectExpr("user_id", "1 AS subscriptions", "int(created_at < signed_up_at) AS predating"),
-            prescriptions.selectExpr("patient_id AS user_id", "1 AS prescriptions"),
-            device_tokens.selectExpr("user_id", "1 AS device_tokens"),
-            health_profiles.selectExpr("user_id", "1 AS health_profiles", "int(deleted_at IS NULL) AS live"),
-        ],
-        ["user_id"],
-    )
-    return stack([_tally(by_email, _CHECKS_BY_EMAIL), _tally(by_user, _CHECKS_BY_USER)])
+    signups = accounts.selectExpr("user_id", "created_at AS signed_up")
+    sold = lookup(subscriptions.select("id", "user_id", "created_at"), signups, ["user_id"], "left")
+    by_user = [
+        accounts.selectExpr("user_id", "1 AS users"),
+        sold.selectExpr(
+            "user_id", "1 AS subscriptions", "int(created_at < signed_up) AS predating"
+        ),
+        prescriptions.selectExpr("patient_id AS user_id", "1 AS prescriptions"),
+        device_tokens.selectExpr("user_id", "1 AS device_tokens"),
+        health_profiles.selectExpr(
+            "user_id", "1 AS health_profiles", "int(deleted_at IS NULL) AS live"
+        ),
+    ]
+    email_checks = _tally(add_up(by_email, ["email"]), _CHECKS_BY_EMAIL)
+    return email_checks.union(_tally(add_up(by_user, ["user_id"]), _CHECKS_BY_USER))
 
 
 def identity_groups(users: DataFrame, device_tokens: DataFrame) -> DataFrame:
     """Each account's group: everyone linked to it through any chain of shared emails or devices.
 
-    A group is named by its smallest user id. The holders of a value are linked to the smallest
-    among them, not to each other, so a front desk's address makes a star and not all pairs.
+    A group is named by its smallest user id, and an account without links is a group of one.
     """
     accounts = as_accounts(users)
-    ids = accounts.select("user_id")
-    devices = lookup(device_tokens.select("id", "user_id", "token").where("token <> ''"), ids, ["user_id"])
-    emails = accounts.where("email <> ''").selectExpr("user_id", "'email' AS kind", "email AS value")
-    holdings = materialize(emails.union(devices.selectExpr("user_id", "'device'", "token").distinct()))
-    hubs = holdings.groupBy("kind", "value").agg(F.expr("min(user_id) AS b"), F.expr("count(*) AS holders"))
-    edges = lookup(holdings, hubs.where("holders > 1"), ["kind", "value"]).selectExpr("user_id AS a", "b")
-
-    followers = connected_components(edges).toDF("user_id", "group_id")
+    followers = connected_components(_links(accounts, device_tokens)).toDF("user_id", "group_id")
     sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    linked = stack([lookup(followers, sizes, ["group_id"]), sizes.withColumn("user_id", F.col("group_id"))])
-    return ids.join(linked, "user_id", "left").selectExpr(
-        "user_id", "coalesce(group_id, user_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    leaders = sizes.withColumn("user_id", F.col("group_id"))
+    linked = lookup(followers, sizes, ["group_id"]).unionByName(leaders)
+    return accounts.join(linked, "user_id", "left").selectExpr(
+        "user_id",
+        "coalesce(group_id, user_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
+    )
+
+
+def _links(accounts: DataFrame, device_tokens: DataFrame) -> DataFrame:
+    """Link the holders of each email or device to the smallest of them: a star, not all pairs."""
+    emails = accounts.where("email <> ''")
+    tokens = device_tokens.select("id", "user_id", "token").where("token <> ''")
+    devices = lookup(tokens, accounts.select("user_id"), ["user_id"])
+    holdings = materialize(
+        emails.selectExpr("user_id AS a", "'email' AS kind", "email AS value").union(
+            devices.selectExpr("user_id", "'device'", "token").distinct()
+        )
     )
+    hubs = holdings.groupBy("kind", "value").agg(F.min("a").alias("b"), F.count("*").alias("n"))
+    return lookup(holdings, hubs.where("n > 1"), ["kind", "value"]).select("a", "b")
 
 
 def _tally(groups: DataFrame, checks: dict[tuple[str, str], str]) -> DataFrame:
-    sums = (
-        F.expr(f"struct(coalesce(sum({failing}), 0) AS failed, coalesce(sum({table}), 0) AS total)").alias(
-            f"{table}_{check}"
+    results = (
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            F.zeroifnull(F.sum(F.expr(failing))).alias("failed"),
+            F.zeroifnull(F.sum(table)).alias("total"),
         )
         for (table, check), failing in checks.items()
     )
-    records = (
-        {
-            "table_name": table,
-            "check_name": check,
-            "failed": F.col(f"{table}_{check}.failed"),
-            "total": F.col(f"{table}_{check}.total"),
-        }
-        for table, check in checks
-    )
-    return to_rows(groups.agg(*sums), [], records)
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))

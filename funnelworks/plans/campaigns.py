@@ -1,27 +1,45 @@
-"""Totals of the email campaigns over the 45 days that a pull covers."""
+"""The email campaigns: totals over the 45 days that a pull covers, and their history by day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import latest_per_key
+from funnelworks.functions.numbers import percent
+from funnelworks.functions.times import first_day_of
+from funnelworks.operators.aggregates import add_up, latest_per_key
 from funnelworks.operators.joins import lookup
-from funnelworks.sources.pulls import CAMPAIGN_TOTALS, PULL_ORDER, read_campaign_totals
+from funnelworks.sources.pulls import (
+    CAMPAIGN_KEY,
+    CAMPAIGN_SERIES,
+    CAMPAIGN_TOTALS,
+    PULL_ORDER,
+    campaign_pulls,
+    read_campaign_days,
+    read_campaign_totals,
+)
 
-CAMPAIGN_KEY = ("segment", "campaign_id")
+# The catalog is configuration that every dashboard shows in full; no page could list more.
+MAX_CAMPAIGNS = 10_000
 
-
-def campaign_pulls(pulls: DataFrame) -> DataFrame:
-    """The pulls that asked for the metrics of a known campaign id."""
-    return pulls.where("endpoint = 'campaign_metrics' AND campaign_id IS NOT NULL")
+# Each rate as its numerator and denominator.
+_RATES = {
+    "delivery_pct": ("delivered", "sent"),
+    "open_pct": ("opened", "delivered"),
+    "click_pct": ("clicked", "delivered"),
+    "conversion_pct": ("converted", "delivered"),
+    "unsubscribe_pct": ("unsubscribed", "delivered"),
+}
 
 
 def catalog_per_dashboard(dashboards: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The configured campaigns, listed for each dashboard.
 
-    The catalog is configuration that every dashboard shows in full, and does not grow with the data.
+    The catalog does not grow with the data, so it is sent to every task once its size is checked.
     """
+    if not campaigns.offset(MAX_CAMPAIGNS).isEmpty():
+        raise ValueError(f"the campaign catalog has more than {MAX_CAMPAIGNS} rows")
     catalog = campaigns.agg(F.collect_list(F.struct(*campaigns.columns))).scalar()
-    return dashboards.withColumn("catalog", catalog).select(*dashboards.columns, F.inline("catalog"))
+    listed = dashboards.withColumn("catalog", catalog)
+    return listed.select(*dashboards.columns, F.inline("catalog"))
 
 
 def campaign_report(catalog: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -30,20 +48,66 @@ def campaign_report(catalog: DataFrame, pulls: DataFrame) -> DataFrame:
     If that pull is missing or bad, ``ok`` is false and the totals are 0. Only the newest pulls are
     parsed.
     """
-    newest = read_campaign_totals(latest_per_key(campaign_pulls(pulls), CAMPAIGN_KEY, PULL_ORDER))
-    report = catalog.join(newest, list(CAMPAIGN_KEY), "left")
-    return report.selectExpr(*catalog.columns, "totals.*", "totals IS NOT NULL AS ok").fillna(0, CAMPAIGN_TOTALS)
+    newest = latest_per_key(campaign_pulls(pulls), CAMPAIGN_KEY, PULL_ORDER)
+    return (
+        catalog.join(read_campaign_totals(newest), list(CAMPAIGN_KEY), "left")
+        .selectExpr(*catalog.columns, "totals.*", "totals IS NOT NULL AS ok")
+        .fillna(0, CAMPAIGN_TOTALS)
+    )
+
+
+def good_totals(pulls: DataFrame) -> DataFrame:
+    """The six totals of every good campaign pull."""
+    totals = read_campaign_totals(campaign_pulls(pulls)).where("totals IS NOT NULL")
+    return totals.select(*CAMPAIGN_KEY, *PULL_ORDER, "totals.*")
+
+
+def newest_totals(totals: DataFrame) -> DataFrame:
+    """Of :func:`good_totals`, the newest for each dashboard and campaign."""
+    return latest_per_key(totals, CAMPAIGN_KEY, PULL_ORDER)
 
 
 def last_good_totals(pulls: DataFrame) -> DataFrame:
     """Per dashboard and campaign, the totals of the newest good pull and the ``failures_since``."""
-    pulls = campaign_pulls(pulls)
-    good = latest_per_key(read_campaign_totals(pulls).where("totals IS NOT NULL"), CAMPAIGN_KEY, PULL_ORDER)
-    attempts = pulls.select(*CAMPAIGN_KEY, F.struct(*PULL_ORDER).alias("attempt"))
+    attempts = campaign_pulls(pulls).select(*CAMPAIGN_KEY, F.struct(*PULL_ORDER).alias("attempt"))
     is_newer = F.col("pull_id").isNull() | (F.col("attempt") > F.struct(*PULL_ORDER))
     return (
-        lookup(attempts, good.select(*CAMPAIGN_KEY, *PULL_ORDER, "totals.*"), CAMPAIGN_KEY, "left")
+        lookup(attempts, newest_totals(good_totals(pulls)), CAMPAIGN_KEY, "left")
         .groupBy(*CAMPAIGN_KEY, "pull_id", *CAMPAIGN_TOTALS)
         .agg(F.count_if(is_newer).alias("failures_since"))
         .fillna(0, CAMPAIGN_TOTALS)
     )
+
+
+def daily_figures(pulls: DataFrame) -> DataFrame:
+    """Per dashboard, campaign and day, each series' entry from the newest pull that has one.
+
+    A figure is a struct of that pull's place in time and the count ``n``, so of any two figures
+    the greater is the newer.
+    """
+    figures = (
+        F.max(F.when(F.col(name).isNotNull(), F.struct(*PULL_ORDER, F.col(name).alias("n"))))
+        for name in CAMPAIGN_SERIES
+    )
+    days = read_campaign_days(campaign_pulls(pulls)).groupBy("day", *CAMPAIGN_KEY)
+    return days.agg(*figures).toDF("day", *CAMPAIGN_KEY, *CAMPAIGN_SERIES)
+
+
+def daily_history(figures: DataFrame) -> DataFrame:
+    """The plain counts of :func:`daily_figures`."""
+    counts = (F.col(f"{name}.n").alias(name) for name in CAMPAIGN_SERIES)
+    return figures.select(*CAMPAIGN_KEY, "day", *counts)
+
+
+def weekly_rates(history: DataFrame) -> DataFrame:
+    """Each campaign's six totals and five rates per week, from :func:`daily_history`.
+
+    As on the dashboard, attempts stand in for a week in which nothing was reported as sent.
+    """
+    weekly = history.withColumn("week", first_day_of("week", "day")).drop("day")
+    totals = add_up([weekly], [*CAMPAIGN_KEY, "week"])
+    return (
+        totals.withColumn("sent", F.expr("IF(sent = 0, attempted, sent)"))
+        .drop("attempted")
+        .withColumns({rate: percent(*ratio) for rate, ratio in _RATES.items()})
+    )

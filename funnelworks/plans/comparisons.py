@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.numbers import percent
 from funnelworks.functions.times import DAY, MICROSECOND, instant, whole_units
-from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, conditional_counts, listed, to_rows
+from funnelworks.launch import SIDES, Launch
+from funnelworks.operators.aggregates import add_up, conditional_counts
+from funnelworks.operators.frames import listed
 from funnelworks.operators.joins import attach_flags, lookup
 from funnelworks.operators.quantiles import exact_medians
 from funnelworks.operators.timelines import join_next
@@ -14,14 +15,13 @@ from funnelworks.plans.meetings import meeting_status, meeting_times
 from funnelworks.plans.population import comparison_sides, patients
 from funnelworks.runtime import materialize
 
-SIDES = ("new", "old")
+OUTCOMES = ("activation", "booking", "app")
 
 
 def baseline_comparison(users: DataFrame, meetings: DataFrame, launch: Launch) -> DataFrame:
     """For both sides, the no-show rate and the exact median of the days from sign-up to consult."""
-    people = comparison_sides(users, launch).groupBy("side", "email").agg(
-        F.expr("min(created_at) AS signed_up_at")
-    )
+    sides = comparison_sides(users, launch)
+    people = sides.groupBy("side", "email").agg(F.min("created_at").alias("signed_up_at"))
     decided = meeting_status(meetings, launch).where("attended OR no_show")
     wait = whole_units("signed_up_at", "starts_at", MICROSECOND)
     per_person = materialize(
@@ -29,13 +29,15 @@ def baseline_comparison(users: DataFrame, meetings: DataFrame, launch: Launch) -
         .groupBy("side", "email")
         .agg(
             F.min(F.when(F.col("attended") & (wait >= 0), wait)).alias("wait"),
-            F.expr("count_if(attended) AS attended"),
-            F.expr("count_if(no_show) AS no_shows"),
+            F.count_if("attended").alias("attended"),
+            F.count_if("no_show").alias("no_shows"),
         )
         .drop("email")
     )
-    sides = listed(users.sparkSession, "side", SIDES)
-    counts = add_up([sides, people.selectExpr("side", "1 AS people"), per_person.drop("wait")], ["side"])
+
+    both_sides = listed(users.sparkSession, "side", SIDES)
+    heads = people.selectExpr("side", "1 AS people")
+    counts = add_up([both_sides, heads, per_person.drop("wait")], ["side"])
     return counts.join(exact_medians(per_person, "side", SIDES, "wait"), "side", "left").select(
         *counts.columns,
         percent("no_shows", F.expr("attended + no_shows")).alias("no_show_rate"),
@@ -44,46 +46,55 @@ def baseline_comparison(users: DataFrame, meetings: DataFrame, launch: Launch) -
 
 
 def conversion_lift(
-    users: DataFrame, subscriptions: DataFrame, meetings: DataFrame, device_tokens: DataFrame, launch: Launch
+    users: DataFrame,
+    subscriptions: DataFrame,
+    meetings: DataFrame,
+    device_tokens: DataFrame,
+    launch: Launch,
 ) -> DataFrame:
     """Per segment and outcome, both sides' rates and the two-proportion z-score of their gap."""
     by_id = [
         subscriptions.selectExpr("user_id", "true AS activation"),
         device_tokens.selectExpr("user_id", "true AS app"),
     ]
-    accounts = attach_flags(comparison_sides(users, launch).where("segment IS NOT NULL"), by_id, "user_id")
+    compared = comparison_sides(users, launch).where("segment IS NOT NULL")
     emails = conditional_counts(
-        accounts, {"users": "true", "activation": "activation", "app": "app"}, ["segment", "side", "email"]
+        attach_flags(compared, by_id, "user_id"),
+        {"users": "true", "activation": "activation", "app": "app"},
+        by=["segment", "side", "email"],
     )
     booked = meeting_status(meetings, launch).selectExpr("email", "true AS booked")
-    hits = {"activation": "activation", "booking": "IF(booked, users, 0)", "app": "app"}
-    outcomes = to_rows(
-        attach_flags(emails, [booked], "email"),
-        ["segment", "side", "users"],
-        ({"outcome": outcome, "hits": F.expr(count)} for outcome, count in hits.items()),
+    outcomes = (
+        attach_flags(emails, [booked], "email")
+        .withColumn("booking", F.expr("IF(booked, users, 0)"))
+        .unpivot(["segment", "side", "users"], list(OUTCOMES), "outcome", "hits")
     )
+
     sums = (
-        F.expr(f"sum({count}) FILTER (WHERE side = '{side}') AS {side}_{count}")
+        F.sum(F.when(F.col("side") == side, F.col(count))).alias(f"{side}_{count}")
         for side in SIDES
         for count in ("users", "hits")
     )
-    rates = outcomes.groupBy("segment", "outcome").agg(*sums).dropna().selectExpr(
+    on_both_sides = outcomes.groupBy("segment", "outcome").agg(*sums).dropna()
+    new_rate, old_rate = F.expr("new_hits / new_users"), F.expr("old_hits / old_users")
+    pooled = F.expr("(new_hits + old_hits) / (new_users + old_users)")
+    error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / new_users + 1 / old_users"))
+    return on_both_sides.select(
         "segment",
         "outcome",
         "new_users",
         "old_users",
-        "new_hits / new_users AS new_rate",
-        "old_hits / old_users AS old_rate",
-        "(new_hits + old_hits) / (new_users + old_users) AS pooled",
+        new_rate.alias("new_rate"),
+        old_rate.alias("old_rate"),
+        F.try_divide(new_rate - old_rate, error).alias("z_score"),
     )
-    error = "sqrt(pooled * (1 - pooled) * (1 / new_users + 1 / old_users))"
-    return rates.withColumn("z_score", F.expr(f"try_divide(new_rate - old_rate, {error})")).drop("pooled")
 
 
 def consult_wait_curve(users: DataFrame, meetings: DataFrame, launch: Launch) -> DataFrame:
-    """Per flow, the Kaplan-Meier share of patients still waiting for a first consult after each day.
+    """Per flow, the Kaplan-Meier share of patients still without a first consult after each day.
 
-    Patients who have had none yet are censored at ``as_of``.
+    Patients who have had none yet are censored at ``as_of``. The windows run over one row per
+    flow and length of wait.
     """
     now = instant(launch.as_of)
     waiting = patients(users, launch).where(F.col("created_at") < now)
@@ -94,12 +105,15 @@ def consult_wait_curve(users: DataFrame, meetings: DataFrame, launch: Launch) ->
         row_id="user_id",
         at="created_at",
         moment="consult_at",
-    ).withColumn("days", whole_units("created_at", F.coalesce("consult_at", now), DAY).cast("int"))
+    )
+    days = whole_units("created_at", F.coalesce("consult_at", now), DAY).cast("int")
     endings = {"consults": "consult_at IS NOT NULL", "censored": "consult_at IS NULL"}
+
     flow = Window.partitionBy("landing_source")
+    at_risk = F.expr("sum(consults + censored)").over(flow.orderBy(F.desc("days")))
+    still_waiting = F.product(F.expr("1 - consults / at_risk")).over(flow.orderBy("days"))
     return (
-        conditional_counts(waits, endings, ["landing_source", "days"])
-        .withColumn("at_risk", F.expr("sum(consults + censored)").over(flow.orderBy(F.desc("days"))))
-        .withColumn("waiting_share", F.product(F.expr("1 - consults / at_risk")).over(flow.orderBy("days")))
-        .select("landing_source", "days", "at_risk", "consults", "censored", "waiting_share")
+        conditional_counts(waits.withColumn("days", days), endings, ["landing_source", "days"])
+        .select("landing_source", "days", at_risk.alias("at_risk"), *endings)
+        .withColumn("waiting_share", still_waiting)
     )

@@ -35,9 +35,9 @@ def normalize_verdict(status: Column) -> Column:
 
 def with_verdicts(members: DataFrame, health_profiles: DataFrame) -> DataFrame:
     """Add each member's number of ``live_profiles`` and the ``verdict`` of the greatest status."""
-    profiles = drop_soft_deleted(health_profiles).groupBy("user_id").agg(
-        F.expr("count(*) AS live_profiles"),
-        F.expr("max(CAST(qualification_status AS string)) AS verdict"),
+    live = drop_soft_deleted(health_profiles)
+    profiles = live.groupBy("user_id").agg(
+        F.count("*").alias("live_profiles"), F.max("qualification_status").alias("verdict")
     )
     found = members.join(profiles, "user_id", "left").fillna(0, ["live_profiles"])
     return found.withColumn("verdict", normalize_verdict(F.col("verdict")))
@@ -48,6 +48,8 @@ def consult_verdicts(members: DataFrame, health_profiles: DataFrame) -> DataFram
     return with_verdicts(members.where("bucket = 'seen'"), health_profiles)
 
 
-def consult_outcomes(members: DataFrame, health_profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def consult_outcomes(
+    members: DataFrame, health_profiles: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Verdicts counted by whether the member is still subscribed, with their totals."""
     return conditional_counts(consult_verdicts(members, health_profiles), OUTCOME_COUNTS, by)

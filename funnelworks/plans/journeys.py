@@ -1,29 +1,34 @@
-"""What visitors do in which order: visits, next steps, the strict funnel and attribution."""
+"""What visitors do in which order: visits, next steps and the strict funnel."""
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from funnelworks.functions.rules import any_of, holds
 from funnelworks.functions.times import MICROSECOND, SECOND, duration, time_slot, whole_units
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, listed, stack, to_rows
-from funnelworks.operators.joins import lookup, profile_keys
+from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.frames import listed
 from funnelworks.operators.markov import goal_chances
 from funnelworks.operators.quantiles import exact_medians
-from funnelworks.operators.timelines import along_timelines
-from funnelworks.plans.traffic import FORM_VIEWS, SITE_VIEW, STEP_EVENTS, filter_events, with_properties
+from funnelworks.operators.skew import condense_hot_keys
+from funnelworks.operators.timelines import EarlierSum, Nearest, along_timelines, drop_copies
+from funnelworks.plans.traffic import FORM_VIEWS, STEP_EVENTS, filter_events
 from funnelworks.runtime import materialize
 
 EVENT_ORDER = ("ts", "event_id")
 SESSION_GAP = timedelta(minutes=30)
-ATTRIBUTION_WINDOW = timedelta(days=30)
 
 # The one-time code is left out of the strict funnel, since some sign-ins skip it.
 ORDERED_STEPS = (
     FORM_VIEWS,
-    *([STEP_EVENTS[step]] for step in ("reg_started", "reg_completed", "name_started", "name_completed")),
+    (STEP_EVENTS["reg_started"],),
+    (STEP_EVENTS["reg_completed"],),
+    (STEP_EVENTS["name_started"],),
+    (STEP_EVENTS["name_completed"],),
 )
 FUNNEL_WINDOW = timedelta(hours=24)
 _THINNING_SLOT = timedelta(minutes=10)
@@ -32,30 +37,33 @@ _THINNING_SLOT = timedelta(minutes=10)
 def visitor_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each visitor's visits, which end at a pause of more than ``gap``, with entry and exit event.
 
-    The events within a slot of time as wide as the gap are surely of one visit. They are
-    aggregated first, and only the slots are put in order.
+    The events are shuffled and sorted once. Only the first and last event of each visit are then
+    kept, and a running count tells how many lay between them.
     """
-    event = F.struct(*EVENT_ORDER, "event_name")
-    slots = (
-        events.select("visitor_id", *EVENT_ORDER, "event_name")
-        .where("visitor_id IS NOT NULL AND ts IS NOT NULL")
-        .distinct()
-        .groupBy("visitor_id", time_slot("ts", gap).alias("slot"))
-        .agg(F.min(event).alias("entry"), F.max(event).alias("exit"), F.count("*").alias("events"))
-    )
-    in_order = Window.partitionBy("visitor_id").orderBy("slot")
-    after_pause = F.col("entry.ts") > F.lag("exit.ts").over(in_order) + duration(gap)
+    timed = events.where("visitor_id IS NOT NULL AND ts IS NOT NULL")
+    weighted = timed.selectExpr("visitor_id", *EVENT_ORDER, "event_name", "1L AS weight")
+    condensed = condense_hot_keys(weighted, ["visitor_id"], partial(_ends_of_slots, width=gap))
+
+    ts, timeline = F.col("ts"), Window.partitionBy("visitor_id").orderBy(*EVENT_ORDER)
+    marks = {
+        "is_entry": ~holds(ts <= F.lag(ts).over(timeline) + duration(gap)),
+        "is_exit": ~holds(F.lead(ts).over(timeline) <= ts + duration(gap)),
+        "so_far": F.sum("weight").over(timeline.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    event = F.struct("ts", "event_name", "so_far")
+    exit_event = F.when(F.col("is_exit"), event).otherwise(F.lead(event).over(timeline))
     return (
-        slots.withColumn("after_pause", after_pause)
-        .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("visitor_id", "session")
-        .agg(F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("events").alias("events"))
+        drop_copies(condensed, ["visitor_id"], EVENT_ORDER)
+        .withColumns(marks)
+        .where("is_entry OR is_exit")
+        .withColumn("exit", exit_event)
+        .where("is_entry")
         .selectExpr(
             "visitor_id",
-            "entry.ts AS started_at",
+            "ts AS started_at",
             "exit.ts AS ended_at",
-            "events",
-            "entry.event_name AS entry_event",
+            "exit.so_far - so_far + weight AS events",
+            "event_name AS entry_event",
             "exit.event_name AS exit_event",
         )
     )
@@ -63,13 +71,17 @@ def visitor_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
 def step_transitions(events: DataFrame, launch: Launch) -> DataFrame:
     """How often, and for how many visitors, each event is followed by each other one or by none."""
-    steps = _steps(events, launch, ["visitor_id"])
-    moves = along_timelines(steps, ["visitor_id"], EVENT_ORDER, following=["event_name"])
+    moves = along_timelines(
+        _steps(events, launch, ["visitor_id"]),
+        ["visitor_id"],
+        EVENT_ORDER,
+        {"to_event": Nearest("event_name", after=True)},
+    )
+    from_there = F.sum("transitions").over(Window.partitionBy("from_event"))
     return (
-        moves.selectExpr("visitor_id", "event_name AS from_event", "next_event_name AS to_event")
-        .groupBy("from_event", "to_event")
+        moves.groupBy(F.col("event_name").alias("from_event"), "to_event")
         .agg(F.count("*").alias("transitions"), F.count_distinct("visitor_id").alias("visitors"))
-        .withColumn("share", F.expr("transitions / sum(transitions) OVER (PARTITION BY from_event)"))
+        .withColumn("share", F.col("transitions") / from_there)
     )
 
 
@@ -80,12 +92,16 @@ def completion_chance(
 
     A journey is a visitor's events in one segment, up to their first goal.
     """
-    keys = ["segment", "visitor_id"]
-    steps = _steps(events, launch, keys).withColumn("goals", (F.col("event_name") == goal).cast("int"))
+    keys = ["visitor_id", "segment"]
+    steps = along_timelines(
+        _steps(events, launch, keys).withColumn("goals", (F.col("event_name") == goal).cast("int")),
+        keys,
+        EVENT_ORDER,
+        {"earlier_goals": EarlierSum("goals"), "next": Nearest("event_name", after=True)},
+    )
     moves = (
-        along_timelines(steps, keys, EVENT_ORDER, totals=["goals"], following=["event_name"])
-        .where("earlier_goals = 0")
-        .selectExpr("segment", "event_name AS state", "IF(goals = 0, next_event_name, NULL) AS next_state")
+        steps.where("earlier_goals = 0")
+        .selectExpr("segment", "event_name AS state", "IF(goals = 0, next, NULL) AS next_state")
         .groupBy("segment", "state", "next_state")
         .agg(F.count("*").alias("n"))
     )
@@ -109,99 +125,65 @@ def ordered_funnel(
         filter_events(events, launch, [name for step in steps for name in step], flow_only=True)
         .where("visitor_id IS NOT NULL")
         .select("visitor_id", "ts", position.alias("position"))
-        .distinct()
     )
-    passes = _thin_out(passes, positions)
+    passes = condense_hot_keys(passes, ["visitor_id"], partial(_thin_out, positions=positions))
 
+    passes = drop_copies(passes, ["visitor_id"], ["ts", "position"])
     visitor = Window.partitionBy("visitor_id")
     for p in positions:
-        passes = passes.withColumn(f"at_{p}", _first_pass(p, f"at_{p - 1}" if p > 1 else "ts", visitor))
+        not_before = f"at_{p - 1}" if p > 1 else "ts"
+        passes = passes.withColumn(f"at_{p}", _first_pass(p, not_before, visitor))
     times = F.array(*(f"at_{p}" for p in positions))
     own, prior = F.get(times, F.col("position") - 1), F.get(times, F.col("position") - 2)
-    reached = materialize(
-        passes.where((F.col("ts") == own) & (F.col("ts") <= F.col("at_1") + duration(within))).select(
-            "position", whole_units(prior, "ts", MICROSECOND).alias("wait")
-        )
-    )
+    in_time = (F.col("ts") == own) & (F.col("ts") <= F.col("at_1") + duration(within))
+    wait = whole_units(prior, "ts", MICROSECOND).alias("wait")
+    reached = materialize(passes.where(in_time).select("position", wait))
 
     every_position = listed(events.sparkSession, "position", positions)
     counts = add_up([every_position, reached.selectExpr("position", "1 AS visitors")], ["position"])
-    return counts.join(exact_medians(reached, "position", positions, "wait"), "position", "left").select(
-        "position", "visitors", (F.col("median") / (SECOND / MICROSECOND)).alias("median_seconds")
-    )
-
+    medians = exact_medians(reached, "position", positions, "wait")
+    seconds = (F.col("median") / (SECOND / MICROSECOND)).alias("median_seconds")
+    return counts.join(medians, "position", "left").select("position", "visitors", seconds)
 
-def channel_attribution(
-    accounts: DataFrame, events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
-) -> DataFrame:
-    """For each account, its site visits with a channel in the ``window`` up to sign-up.
 
-    An account's visitors are all that ever carried its id. Rather than pairing accounts with
-    touches, which a shared browser would make quadratic, the two ends of each account's window are
-    placed on the visitor's timeline and read off the running count and the neighbouring touch.
-    """
-    views = events.where(F.col("event_name") == SITE_VIEW).where("visitor_id IS NOT NULL AND ts IS NOT NULL")
-    touches = (
-        with_properties(views, ["channel"])
-        .where("channel IS NOT NULL")
-        .select("visitor_id", *EVENT_ORDER, "channel")
-        .distinct()
-        .selectExpr(
-            "visitor_id", "ts", "0 AS edge", "event_id AS id", "1 AS n", "struct(ts, event_id, channel) AS touch"
-        )
-    )
-    links = events.select("user_id", "visitor_id").where("user_id IS NOT NULL AND visitor_id IS NOT NULL")
-    signups = accounts.select("user_id", "created_at")
-    browsers = lookup(links.distinct(), signups, ["user_id"], profile=profile_keys(links, ["user_id"]))
-    length = duration(window)
-    edges = to_rows(
-        browsers.withColumnRenamed("user_id", "id"),
-        ["visitor_id", "id"],
-        [{"ts": F.col("created_at") - length, "edge": -1}, {"ts": F.col("created_at"), "edge": 1}],
-    )
+def _steps(events: DataFrame, launch: Launch, keys: Sequence[str]) -> DataFrame:
+    return filter_events(events, launch).select(*keys, *EVENT_ORDER, "event_name").dropna()
 
-    readings = along_timelines(
-        stack([touches, edges]),
-        ["visitor_id"],
-        ["ts", "edge", "id"],
-        totals=["n"],
-        previous=["touch"],
-        following=["touch"],
-    ).where("edge <> 0")
-    edge, ts = F.col("edge"), F.col("ts")
-    first = F.when((edge < 0) & (F.col("next_touch.ts") <= ts + length), F.col("next_touch"))
-    last = F.when((edge > 0) & (F.col("previous_touch.ts") >= ts - length), F.col("previous_touch"))
-    return (
-        stack([readings.withColumnRenamed("id", "user_id"), signups.select("user_id")])
-        .groupBy("user_id")
-        .agg(
-            F.expr("coalesce(sum(edge * earlier_n), 0) AS touches"),
-            F.min(first)["channel"].alias("first_channel"),
-            F.max(last)["channel"].alias("last_channel"),
-        )
-    )
 
+def _ends_of_slots(events: DataFrame, width: timedelta) -> DataFrame:
+    """Shrink a robot's history to two events per slot of time, without changing its visits.
 
-def _steps(events: DataFrame, launch: Launch, keys: Sequence[str]) -> DataFrame:
-    return filter_events(events, launch).select(*keys, *EVENT_ORDER, "event_name").dropna().distinct()
+    The events within a slot as wide as the gap are surely of one visit, so the slot's first event
+    can stand in, with its ``weight``, for all but the last.
+    """
+    event = F.struct(*EVENT_ORDER, "event_name")
+    slots = (
+        events.distinct()
+        .groupBy(time_slot("ts", width), "visitor_id")
+        .agg(F.min(event).alias("first"), F.max(event).alias("last"), F.count("*").alias("n"))
+    )
+    ends = slots.selectExpr("visitor_id", "stack(2, first, n - 1, last, 1L) AS (event, weight)")
+    return ends.where("weight > 0").select("visitor_id", "event.*", "weight")
 
 
 def _first_pass(position: int, not_before: str, among: WindowSpec) -> Column:
-    return F.expr(f"min(IF(position = {position} AND ts >= {not_before}, ts, NULL))").over(among)
+    qualifies = (F.col("position") == position) & (F.col("ts") >= F.col(not_before))
+    return F.min(F.when(qualifies, F.col("ts"))).over(among)
 
 
 def _thin_out(passes: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Keep only the events that can matter, so that a robot's history fits into one task.
 
-    Within a slot of time, an event can only be the one that reaches its position if it is the first
-    of its kind there, or the first after such an event of the position before. That leaves at most
-    ``p`` events of position ``p`` per visitor and slot, and changes no result.
+    Within a slot of time, an event can only be the one that reaches its position if it is the
+    first of its kind there, or the first after such an event of the position before. That leaves
+    at most ``p`` events of position ``p`` per visitor and slot, and changes no result.
     """
-    slot = Window.partitionBy("visitor_id", "slot")
-    rows = passes.withColumn("slot", time_slot("ts", _THINNING_SLOT))
-    entries, matters = [], []
+    slot = Window.partitionBy("slot", "visitor_id")
+    rows = passes.distinct().withColumn("slot", time_slot("ts", _THINNING_SLOT))
+    candidates, matters = {}, []
     for p in positions:
-        firsts = {f"first_{p}_{way}": _first_pass(p, floor, slot) for way, floor in enumerate(["ts", *entries])}
-        rows, entries = rows.withColumns(firsts), list(firsts)
-        matters.append(f"position = {p} AND ts IN ({', '.join(entries)})")
-    return rows.where(" OR ".join(matters)).select(*passes.columns)
+        floors = ["ts", *candidates]
+        candidates = {f"_{p}_{n}": _first_pass(p, floor, slot) for n, floor in enumerate(floors)}
+        rows = rows.withColumns(candidates)
+        matters.append((F.col("position") == p) & F.col("ts").isin(*map(F.col, candidates)))
+    return rows.where(any_of(matters)).select(*passes.columns)

@@ -1,30 +1,37 @@
 """The eligibility form: why leads are turned away, and what becomes of the rest."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.answers import (
-    Entry,
-    answer_value,
-    decode_answer,
-    decode_variable,
-    has_real_selection,
-    variable_value,
-)
-from funnelworks.functions.rules import first_match, holds
-from funnelworks.functions.times import written_day
+from funnelworks.functions.rules import first_match, has_real_selection, holds, is_real_choice
+from funnelworks.functions.times import first_day_of, written_day
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, conditional_counts, listed, stack
+from funnelworks.operators.aggregates import add_up, conditional_counts
+from funnelworks.operators.frames import listed, union_all
 from funnelworks.operators.joins import attach_flags
 from funnelworks.plans.population import as_accounts, email_key
 from funnelworks.plans.trials import trial_subscriptions
-from funnelworks.sources.pulls import PULL_ORDER, read_form_opens
+from funnelworks.sources.responses import answer, decoded_fields, variable, with_fields
 
 BUCKETS = ("eligible", "under18", "contra", "pregnant", "bmi_lt27", "bmi_2729", "other")
 
+# The form's own decision, which is the text "yes" for an eligible lead.
+QUALIFIED = variable("qualified", "text")
+
+# The fields that the rules read. The question on conditions has been asked in four ways.
+_FIELDS = {
+    "qualified": QUALIFIED,
+    "bmi": variable("bmi", "number"),
+    "of_age": answer("legal_age", "boolean"),
+    "expecting": answer("pregnancy_breastfeeding", "boolean"),
+    "has_condition": answer("abs_contraindications", "boolean"),
+    "condition_count": answer("abs_contraindications", "number"),
+    "condition": answer("abs_contraindications", "choice"),
+    "conditions": answer("abs_contraindications", "choices"),
+}
+
 # The Spanish words by which a choice label means "none of these".
 NONE_MARKERS = ("Ninguno", "Ninguna")
 
@@ -38,61 +45,61 @@ SIGNUP_WINDOW_DAYS = 7
 
 def since_launch_or_undated(responses: DataFrame, launch: Launch) -> DataFrame:
     """Add each response's ``day`` and drop those before the launch. Undated responses stay."""
-    dated = responses.withColumn("day", written_day("submitted_at"))
-    return dated.where(~holds(F.col("day") < launch.start))
+    # Comparing the text first spares the filter from reading most dates a second time.
+    early = (F.col("submitted_at") < launch.start.isoformat()) & (F.col("day") < launch.start)
+    return responses.withColumn("day", written_day("submitted_at")).where(~holds(early))
 
 
 def classify_leads(responses: DataFrame, launch: Launch) -> DataFrame:
-    """Add to every response since the launch its ``day``, each rule's own result, and its ``bucket``.
+    """Add to every response since the launch its ``day``, each rule's result, and its ``bucket``.
 
-    The bucket is that of the first rule that fits. Repeated deliveries of a response stay repeated.
+    The bucket is that of the first rule that fits. Repeated deliveries of a response stay.
     """
-    decoded = since_launch_or_undated(responses, launch).withColumns(
-        {"_bmi": decode_variable("bmi", "number"), "_conditions": decode_answer("abs_contraindications")}
-    )
-    bmi = F.col("_bmi")
-    bands = {"unknown": bmi.isNull() | F.isnan(bmi), "lt27": bmi < BMI_CONDITIONAL, "27_29": bmi < BMI_SUFFICIENT}
+    bmi = F.col("bmi")
+    bands = {
+        "unknown": bmi.isNull() | F.isnan(bmi),
+        "lt27": bmi < BMI_CONDITIONAL,
+        "27_29": bmi < BMI_SUFFICIENT,
+    }
     rules = {
-        "eligible": holds(decode_variable("qualified", "text") == "yes"),
-        "under18": holds(~decode_answer("legal_age", "boolean")),
-        "contra": has_real_selection(F.col("_conditions"), NONE_MARKERS),
-        "pregnant": holds(decode_answer("pregnancy_breastfeeding", "boolean")),
+        "eligible": holds(F.col("qualified") == "yes"),
+        "under18": holds(~F.col("of_age")),
+        "contra": holds(
+            F.col("has_condition")
+            | (F.col("condition_count") != 0)
+            | ((F.col("condition") != "") & is_real_choice("condition", NONE_MARKERS))
+            | has_real_selection("conditions", NONE_MARKERS)
+        ),
+        "pregnant": holds("expecting"),
+    }
+    in_order = {
+        **{name: F.col(name) for name in rules},
+        "bmi_lt27": F.col("bmi_band") == "lt27",
+        "bmi_2729": F.col("bmi_band") == "27_29",
     }
-    by_bmi = {"bmi_lt27": F.expr("bmi_band = 'lt27'"), "bmi_2729": F.expr("bmi_band = '27_29'")}
     return (
-        decoded.withColumns({**rules, "bmi_band": first_match(bands, "30_up")})
-        .withColumn("bucket", first_match({**{name: name for name in rules}, **by_bmi}, "other"))
-        .drop("_bmi", "_conditions")
+        with_fields(since_launch_or_undated(responses, launch), _FIELDS)
+        .withColumns({**rules, "bmi_band": first_match(bands, "30_up")})
+        .withColumn("bucket", first_match(in_order, "other"))
+        .drop(*_FIELDS)
     )
 
 
 def bucket_counts(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``completed`` forms and of the leads in each bucket."""
     buckets = {bucket: f"bucket = '{bucket}'" for bucket in BUCKETS}
-    return conditional_counts(leads, {"completed": "true", **buckets}, by)
+    # Counting the first rule by itself spares reports that need only it from decoding any answer.
+    return conditional_counts(leads, {"completed": "true", **buckets, "eligible": "eligible"}, by)
 
 
 def daily_leads(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Completed (``ld``) and eligible (``el``) responses on each day that has any."""
-    return conditional_counts(leads, {"ld": "true", "el": "eligible"}, [*by, "day"]).where("day IS NOT NULL")
-
-
-def form_opens(pulls: DataFrame) -> DataFrame:
-    """Each dashboard's ``opened``, from its newest usable summary of the form.
-
-    The figure is a running total, so pulls are never added up. It is ``stale`` if a newer pull
-    failed, and null if all did.
-    """
-    order = ", ".join(PULL_ORDER)
-    newest = read_form_opens(pulls).groupBy("segment").agg(
-        F.expr(f"max(struct({order}, opened)) FILTER (WHERE opened IS NOT NULL) AS usable"),
-        F.expr(f"max_by(opened IS NULL, struct({order})) AS stale"),
-    )
-    return newest.select("segment", "usable.pull_id", "usable.fetched_at", "usable.opened", "stale")
+    counts = conditional_counts(leads, {"ld": "true", "el": "eligible"}, [*by, "day"])
+    return counts.where("day IS NOT NULL")
 
 
 def eligibility_report(leads: DataFrame, opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Form opens, from :func:`form_opens`, beside completed forms and the seven bucket counts."""
+    """The form's ``opened`` beside the completed forms and the seven bucket counts."""
     return add_up([opens.select(*by, "opened"), bucket_counts(leads, by)], by)
 
 
@@ -102,55 +109,71 @@ def reason_overlap(leads: DataFrame) -> DataFrame:
     return reasons.agg(F.count("*").alias("leads"))
 
 
+def rule_conflicts(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per week, the leads on which the form's own decision and the rules disagree.
+
+    The chart trusts the form's "yes" over every rule, so a fault in the form's logic that lets a
+    minor through would never show there.
+    """
+    conflicts = {
+        "leads": "true",
+        "eligible": "eligible",
+        "eligible_under18": "eligible AND under18",
+        "eligible_contra": "eligible AND contra",
+        "eligible_pregnant": "eligible AND pregnant",
+        "eligible_bmi_lt27": "eligible AND bmi_band = 'lt27'",
+        "refused_without_reason": "bucket = 'other' AND bmi_band = '30_up'",
+    }
+    weekly = leads.withColumn("week", first_day_of("week", "day"))
+    return conditional_counts(weekly, conflicts, [*by, "week"])
+
+
+def field_drift(responses: DataFrame) -> DataFrame:
+    """Per week and field, how many responses gave it under each type, and how many had no value.
+
+    The rules are strict about types, so a question that is changed from yes/no to a choice stops
+    counting without any error. It shows here as a shift in ``share``.
+    """
+    weekly = responses.withColumn("week", first_day_of("week", written_day("submitted_at")))
+    empty = "bool_value IS NULL AND number_value IS NULL AND text_value IS NULL AND labels IS NULL"
+    field = ["week", "kind", "name"]
+    counts = conditional_counts(
+        decoded_fields(weekly, keep=("week",)),
+        {"responses": "true", "without_value": empty},
+        by=[*field, "tag"],
+    )
+    under_any_tag = F.sum("responses").over(Window.partitionBy(*field))
+    return counts.withColumn("share", F.col("responses") / under_any_tag)
+
+
 def lead_conversion(leads: DataFrame, users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per bucket, how many dated leads left an email, signed up within a week, and began a trial.
 
     Leads and sign-ups are merged per email and day before they meet, so a shared address costs a
     few rows per calendar day and not one per pair of lead and account.
     """
-    address = F.nullif(email_key(decode_answer("contact_email", "email")), F.lit(""))
-    dated = leads.where("day IS NOT NULL").select("token", "bucket", "day", address.alias("email")).distinct()
+    dated = with_fields(leads.where("day IS NOT NULL"), {"email": answer("contact_email", "email")})
+    address = F.nullif(email_key("email"), F.lit("")).alias("email")
+    unique_leads = dated.select("token", "bucket", "day", address).distinct()
+
     trials = trial_subscriptions(subscriptions).selectExpr("user_id", "true AS with_trial")
     signups = attach_flags(as_accounts(users).where("email <> ''"), [trials], "user_id").selectExpr(
         "email", "to_date(created_at) AS day", "true AS signed_up", "with_trial"
     )
-    outcomes = {name: F.bool_or(name) for name in ("signed_up", "with_trial")}
-    days = stack([dated, signups]).groupBy("email", "day", "bucket").agg(
-        F.count("token").alias("leads"), *(happened.alias(name) for name, happened in outcomes.items())
+
+    outcomes = ("signed_up", "with_trial")
+    days = (
+        union_all([unique_leads, signups])
+        .groupBy("email", "day", "bucket")
+        .agg(F.count("token").alias("leads"), *(F.bool_or(name).alias(name) for name in outcomes))
     )
-    week = Window.partitionBy("email").orderBy(F.unix_date("day")).rangeBetween(0, SIGNUP_WINDOW_DAYS)
+    calendar = Window.partitionBy("email").orderBy(F.unix_date("day"))
+    week = calendar.rangeBetween(0, SIGNUP_WINDOW_DAYS)
     counts = days.select(
         "bucket",
         "leads",
         F.expr("IF(email IS NULL, 0, leads) AS with_email"),
-        *(F.when(happened.over(week), F.col("leads")).alias(name) for name, happened in outcomes.items()),
-    )
-    return add_up([listed(leads.sparkSession, "bucket", BUCKETS), counts.where("leads > 0")], ["bucket"])
-
-
-def decoded_fields(responses: DataFrame) -> DataFrame:
-    """One typed row per response and named answer or variable."""
-    fields = F.concat(
-        _last_of_each_name("answers", "field.ref", "answer", answer_value),
-        _last_of_each_name("variables", "key", "variable", variable_value),
-    )
-    once = responses.select("token", fields.alias("fields")).dropDuplicates(["token"])
-    return once.select("token", F.inline("fields")).select("token", "kind", "name", "value.*")
-
-
-def _last_of_each_name(entries: str, name_member: str, kind: str, decode: Callable[[Entry], Column]) -> Column:
-    names = F.col(f"{entries}.{name_member}")
-
-    def field(entry: Column) -> Column:
-        def member(path: str) -> Column:
-            return reduce(lambda value, step: value[step], path.split("."), entry)
-
-        return F.struct(
-            F.lit(kind).alias("kind"), member(name_member).alias("name"), decode(member).alias("value")
-        )
-
-    winners = F.transform(
-        F.array_distinct(F.array_compact(names)),
-        lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int")),
+        *(F.when(F.bool_or(name).over(week), F.col("leads")).alias(name) for name in outcomes),
     )
-    return F.coalesce(F.transform(winners, field), F.array())
+    every_bucket = listed(leads.sparkSession, "bucket", BUCKETS)
+    return add_up([every_bucket, counts.where("leads > 0")], ["bucket"])

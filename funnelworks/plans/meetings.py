@@ -16,7 +16,7 @@ STATES = (SCHEDULED, "canceled", "pending")
 
 
 def meeting_status(meetings: DataFrame, launch: Launch) -> DataFrame:
-    """The meetings that have an ``email``, flagged as ``attended``, ``upcoming`` and ``no_show``."""
+    """The meetings with an ``email``, flagged as ``attended``, ``upcoming`` and ``no_show``."""
     scheduled = F.col("state") == SCHEDULED
     begun = F.col("starts_at") < instant(launch.as_of)
     no_show = F.col("user_no_show_at").isNotNull()

@@ -40,14 +40,17 @@ def flow_population(users: DataFrame, launch: Launch) -> DataFrame:
 
 
 def comparison_sides(users: DataFrame, launch: Launch) -> DataFrame:
-    """Patients with their ``side``: "new" for the funnel's, "old" for other flows in the baseline."""
+    """Patients by ``side``: the funnel's are "new", other flows' in the baseline are "old"."""
     in_baseline = dated_between("created_at", launch.baseline_start, launch.baseline_end)
-    sides = {"new": in_flow(launch) & since_launch(launch), "old": ~holds(in_flow(launch)) & in_baseline}
+    sides = {
+        "new": in_flow(launch) & since_launch(launch),
+        "old": ~holds(in_flow(launch)) & in_baseline,
+    }
     return patients(users, launch).withColumn("side", first_match(sides)).where("side IS NOT NULL")
 
 
 def population_audit(users: DataFrame, launch: Launch) -> DataFrame:
-    """Each account's ``status``: the first filter that keeps it out of the funnel, or "included"."""
+    """Each account's ``status``: "included", or the first filter that keeps it out."""
     reasons = {
         "no_email": F.col("email").isNull(),
         "test_account": _is_test(launch),

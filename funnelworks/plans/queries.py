@@ -1,4 +1,8 @@
-"""Every report, ready to run on a folder of source tables."""
+"""Every report, ready to run on a folder of source tables.
+
+``store`` is the folder of the table that a job keeps. Without one, it starts a new table in the
+cluster's shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelworks.launch import DEFAULT, OVERALL, Launch
 from funnelworks.plans import (
     accounts,
+    attribution,
     audiences,
     audits,
     campaigns,
@@ -14,12 +19,17 @@ from funnelworks.plans import (
     journeys,
     leads,
     meetings,
+    milestones,
     population,
+    refills,
+    services,
     sketches,
     traffic,
     trials,
 )
 from funnelworks.runtime import new_folder
+from funnelworks.sources.responses import decoded_fields
+from funnelworks.sources.schemas import DATABASE_TABLES, FACT_TABLES
 from funnelworks.sources.stored import StoredTable
 from funnelworks.sources.tables import Location, Sources
 
@@ -37,7 +47,9 @@ def trial_cohort_members(spark: SparkSession, folder: str, launch: Launch = DEFA
     return members.select("email", "subscription_id", "user_id", "active", "bucket", "stuck_reason")
 
 
-def trial_cohort_by_segment(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def trial_cohort_by_segment(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """The trial tree of every segment. An email used in two segments is a member of both."""
     tables = Sources(spark, folder)
     return trials.trial_cohort_per_group(
@@ -82,9 +94,11 @@ def recovery_audiences(
 ) -> DataFrame:
     """Write the mailing list of each follow-up campaign in place of the last, and return them."""
     tables = Sources(spark, folder)
-    members = _members(tables, launch)
+    recipients = audiences.recovery_audiences(
+        _members(tables, launch), tables.health_profiles, tables.device_tokens, launch
+    )
     lists = StoredTable(spark, store or new_folder(spark, "audiences"), partition="audience")
-    lists.replace(audiences.recovery_audiences(members, tables.health_profiles, tables.device_tokens, launch))
+    lists.replace(recipients)
     return lists.read()
 
 
@@ -92,7 +106,7 @@ def recovery_audiences(
 
 
 def meeting_activity(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
-    """One row per email: its number of meetings, and whether any was attended, missed or is to come."""
+    """Per email, its number of meetings, and whether any was attended, missed or is to come."""
     return meetings.meeting_activity(Sources(spark, folder).meetings, launch)
 
 
@@ -107,49 +121,59 @@ def reschedule_chains(spark: SparkSession, folder: str) -> DataFrame:
 def account_funnel(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """The eight database counts of the funnel, from sign-up to prescription and app install."""
     tables = Sources(spark, folder)
-    return accounts.account_funnel(population.flow_population(tables.users, launch), launch, **_facts(tables))
+    return accounts.account_funnel(_signups(tables, launch), launch, **tables.several(*FACT_TABLES))
 
 
-def account_funnel_subtotals(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def account_funnel_subtotals(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """The account funnel of every flow and segment, with true subtotals and a grand total."""
     tables = Sources(spark, folder)
     everyone = population.patients(tables.users, launch).where(population.since_launch(launch))
-    return accounts.funnel_subtotals(everyone, launch=launch, **_facts(tables))
+    return accounts.funnel_subtotals(everyone, launch, **tables.several(*FACT_TABLES))
 
 
 def account_milestones(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """When each of the flow's accounts first reached each milestone."""
-    times = (f"{name}_at" for name in accounts.MILESTONES)
+    times = (f"{name}_at" for name in milestones.MILESTONES)
     return _milestones(Sources(spark, folder), launch).select("user_id", "created_at", *times)
 
 
 def daily_milestones(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """New accounts, trial starts and first bookings, consults and prescriptions on every day."""
     tables = Sources(spark, folder)
-    signups = population.flow_population(tables.users, launch)
-    return accounts.daily_milestones(
-        signups, tables.subscriptions, tables.meetings, tables.prescriptions, launch
-    )
+    facts = tables.several("subscriptions", "meetings", "prescriptions")
+    return milestones.daily_milestones(_signups(tables, launch), launch, **facts)
 
 
 def signup_week_conversion(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """The share of each week's sign-ups that reached each milestone within 1, 7, 14 and 30 days."""
-    return accounts.signup_week_conversion(_milestones(Sources(spark, folder), launch), launch)
+    return milestones.signup_week_conversion(_milestones(Sources(spark, folder), launch), launch)
 
 
-def approx_milestone_delays(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def approx_milestone_delays(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Per segment, the approximate median and tail of the hours from sign-up to each milestone."""
-    return accounts.milestone_delays(_milestones(Sources(spark, folder), launch), ["segment"])
+    return milestones.milestone_delays(_milestones(Sources(spark, folder), launch), ["segment"])
+
+
+def prescription_retention(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+    """Of the flow's patients who began treatment each month, how many keep getting refills."""
+    tables = Sources(spark, folder)
+    return refills.prescription_retention(_signups(tables, launch), tables.prescriptions, launch)
 
 
-def flow_baseline_comparison(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def flow_baseline_comparison(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """The no-show rate and the time to a consult, for the new flow and for the baseline."""
     tables = Sources(spark, folder)
     return comparisons.baseline_comparison(tables.users, tables.meetings, launch)
 
 
 def flow_conversion_lift(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
-    """Per segment, whether the new flow beats the baseline on activation, booking and app install."""
+    """Per segment, whether the flow beats the baseline on activation, booking and app install."""
     tables = Sources(spark, folder)
     return comparisons.conversion_lift(
         tables.users, tables.subscriptions, tables.meetings, tables.device_tokens, launch
@@ -172,8 +196,7 @@ def flow_population_audit(spark: SparkSession, folder: str, launch: Launch = DEF
 
 def source_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the flaws in the database tables that drop or double people in the funnel."""
-    tables = Sources(spark, folder)
-    return audits.integrity_audit(tables.users, health_profiles=tables.health_profiles, **_facts(tables))
+    return audits.integrity_audit(**Sources(spark, folder).several(*DATABASE_TABLES))
 
 
 def account_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,13 +215,18 @@ def lead_classification(spark: SparkSession, folder: str, launch: Launch = DEFAU
 
 def form_fields_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """The tagged answers and variables of every form response as typed rows."""
-    return leads.decoded_fields(Sources(spark, folder).form_responses)
+    return decoded_fields(Sources(spark, folder).form_responses)
+
+
+def form_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, under which types each form field arrives, to catch edits that break a rule."""
+    return leads.field_drift(Sources(spark, folder).form_responses)
 
 
 def eligibility_report(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """Form opens, completed forms and the leads in each eligibility bucket."""
     tables = Sources(spark, folder)
-    opens = leads.form_opens(tables.api_pulls.where(F.col("segment") == OVERALL))
+    opens = services.form_opens(tables.api_pulls.where(F.col("segment") == OVERALL))
     return leads.eligibility_report(_leads(tables, launch), opens)
 
 
@@ -207,11 +235,20 @@ def daily_leads(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> D
     return leads.daily_leads(_leads(Sources(spark, folder), launch))
 
 
-def ineligibility_reason_overlap(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def ineligibility_reason_overlap(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Which reasons for turning a lead away occur together."""
     return leads.reason_overlap(_leads(Sources(spark, folder), launch))
 
 
+def eligibility_rule_conflicts(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
+    """Per segment and week, leads that the form let in against a rule, or refused without one."""
+    return leads.rule_conflicts(_leads(Sources(spark, folder), launch), ["segment"])
+
+
 def lead_conversion(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """Leads followed from the form into accounts and trials, by eligibility bucket."""
     tables = Sources(spark, folder)
@@ -249,7 +286,9 @@ def event_segmentation(spark: SparkSession, folder: str, launch: Launch = DEFAUL
     return traffic.event_segmentation(traffic.filter_events(events, launch, flow_only=True))
 
 
-def event_property_segmentation(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def event_property_segmentation(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Daily counts of the events from iOS devices, by marketing channel."""
     events = traffic.filter_events(Sources(spark, folder).product_events, launch)
     return traffic.property_segmentation(events, where={"platform": "ios"}, breakdown="channel")
@@ -260,7 +299,9 @@ def rolling_site_visitors(spark: SparkSession, folder: str, launch: Launch = DEF
     return traffic.rolling_visitors(Sources(spark, folder).product_events, launch)
 
 
-def weekly_visitor_retention(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def weekly_visitor_retention(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Of the visitors first seen in each week, how many came back in each later week."""
     return traffic.weekly_retention(Sources(spark, folder).product_events, launch)
 
@@ -269,7 +310,8 @@ def approx_unique_visitors(
     spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
 ) -> DataFrame:
     """Merge the events into stored daily sketches and estimate unique visitors from these alone."""
-    daily = StoredTable(spark, store or new_folder(spark, "visitor-sketches"), merge=sketches.merge_sketches)
+    store = store or new_folder(spark, "visitor-sketches")
+    daily = StoredTable(spark, store, merge=sketches.merge_sketches)
     daily.upsert(sketches.daily_visitor_sketches(Sources(spark, folder).product_events, launch))
     return sketches.estimate_visitors(daily.read(), launch)
 
@@ -279,6 +321,11 @@ def approx_heavy_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_visitors(Sources(spark, folder).product_events)
 
 
+def robot_traffic_daily(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+    """How much of each day's published form views and site visitors is probes and crawlers."""
+    return sketches.robot_traffic(Sources(spark, folder).product_events, launch)
+
+
 # Journeys
 
 
@@ -293,23 +340,26 @@ def step_transitions(spark: SparkSession, folder: str, launch: Launch = DEFAULT)
 
 
 def ordered_step_funnel(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
-    """How many visitors pass the onboarding steps in order within a day, and how long each takes."""
+    """How many visitors pass the onboarding steps in order within a day, and how fast."""
     return journeys.ordered_funnel(Sources(spark, folder).product_events, launch)
 
 
-def journey_completion_chance(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def journey_completion_chance(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """Per segment and event, the chance that a visitor who is there goes on to register."""
     return journeys.completion_chance(Sources(spark, folder).product_events, launch)
 
 
-def signup_channel_attribution(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def signup_channel_attribution(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
     """The first and last marketing channel that brought each new account to the site."""
     tables = Sources(spark, folder)
-    signups = population.flow_population(tables.users, launch)
-    return journeys.channel_attribution(signups, tables.product_events)
+    return attribution.channel_attribution(_signups(tables, launch), tables.product_events)
 
 
-# Campaigns
+# Campaigns and outside services
 
 
 def campaign_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,6 +375,26 @@ def campaign_last_good(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.last_good_totals(Sources(spark, folder).api_pulls)
 
 
+def campaign_weekly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly delivery, open, click, conversion and unsubscribe rates of every campaign."""
+    figures = campaigns.daily_figures(Sources(spark, folder).api_pulls)
+    return campaigns.weekly_rates(campaigns.daily_history(figures))
+
+
+def pulled_traffic_daily(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+    """Each dashboard's daily form views, site visitors and steps, by the event service's count."""
+    return services.pulled_traffic(Sources(spark, folder).api_pulls, launch)
+
+
+def pull_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which a service kept failing a request, and how long recovery took."""
+    return services.pull_outages(Sources(spark, folder).api_pulls)
+
+
+def _signups(tables: Sources, launch: Launch) -> DataFrame:
+    return population.flow_population(tables.users, launch)
+
+
 def _members(tables: Sources, launch: Launch) -> DataFrame:
     return trials.trial_members(tables.users, tables.subscriptions, tables.meetings, launch)
 
@@ -333,10 +403,6 @@ def _leads(tables: Sources, launch: Launch) -> DataFrame:
     return leads.classify_leads(tables.form_responses, launch)
 
 
-def _facts(tables: Sources) -> dict[str, DataFrame]:
-    return {name: tables.read(name) for name in ("subscriptions", "meetings", "prescriptions", "device_tokens")}
-
-
 def _milestones(tables: Sources, launch: Launch) -> DataFrame:
-    signups = population.flow_population(tables.users, launch)
-    return accounts.account_milestones(signups, launch=launch, **_facts(tables))
+    facts = tables.several(*FACT_TABLES)
+    return milestones.account_milestones(_signups(tables, launch), launch, **facts)

@@ -5,11 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.numbers import percent
 from funnelworks.functions.times import first_day_of
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import to_rows
-from funnelworks.operators.frequent import frequent_candidates
-from funnelworks.plans.traffic import filter_events
+from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.frames import to_rows
+from funnelworks.operators.skew import frequent_candidates
+from funnelworks.plans.traffic import PAGE_MEASURES, daily_traffic, filter_events
 from funnelworks.runtime import checkpoint
 
 # HyperLogLog with 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
@@ -21,21 +23,26 @@ def daily_visitor_sketches(events: DataFrame, launch: Launch) -> DataFrame:
     """One mergeable ``sketch`` of the visitors of each event name and day."""
     visits = filter_events(events, launch).where("visitor_id IS NOT NULL")
     sketch = F.hll_sketch_agg("visitor_id", LOG_REGISTERS).alias("sketch")
-    return visits.groupBy("event_name", F.to_date("ts").alias("day")).agg(sketch)
+    return visits.groupBy(F.to_date("ts").alias("day"), "event_name").agg(sketch)
 
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
     """Unite the sketches of the same event name and day. A visitor seen twice still counts once."""
-    return sketches.groupBy("event_name", "day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return sketches.groupBy("day", "event_name").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def estimate_visitors(sketches: DataFrame, launch: Launch) -> DataFrame:
-    """Unique visitors per event name for each day, week and month and in total, from the sketches."""
-    starts = {unit: first_day_of(unit, "day") for unit in ("day", "week", "month")} | {"total": launch.start}
-    records = ({"unit": unit, "period_start": start} for unit, start in starts.items())
+    """Unique visitors per event name for each day, week and month and in total, from sketches."""
+    periods = [
+        *({"unit": u, "period_start": first_day_of(u, "day")} for u in ("day", "week", "month")),
+        {"unit": "total", "period_start": launch.start},
+    ]
     in_range = sketches.where(F.col("day").between(launch.start, launch.today))
-    periods = to_rows(in_range, ["event_name", "sketch"], records).groupBy("event_name", "unit", "period_start")
-    return periods.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"))
+    return (
+        to_rows(in_range, ["event_name", "sketch"], periods)
+        .groupBy("event_name", "unit", "period_start")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"))
+    )
 
 
 def heavy_visitors(events: DataFrame, share: Fraction = HEAVY_SHARE) -> DataFrame:
@@ -54,3 +61,14 @@ def heavy_visitors(events: DataFrame, share: Fraction = HEAVY_SHARE) -> DataFram
         .withColumn("total_rows", summaries.agg(F.sum("total")).scalar())
         .where(F.col("rows_estimate") * share.denominator >= F.col("total_rows") * share.numerator)
     )
+
+
+def robot_traffic(events: DataFrame, launch: Launch, share: Fraction = HEAVY_SHARE) -> DataFrame:
+    """Daily form views and site visitors, and how much of each the :func:`heavy_visitors` cause."""
+    # At most 1 / share visitors can each have that share, which bounds the broadcast.
+    robots = heavy_visitors(events, share).selectExpr("visitor_id", "true AS is_robot")
+    marked = events.join(F.broadcast(robots), "visitor_id", "left")
+    counts = daily_traffic(marked, launch, PAGE_MEASURES, by=["is_robot"])
+    by_robots = (f"IF(is_robot, {name}, 0) AS robot_{name}" for name in PAGE_MEASURES)
+    days = add_up([counts.selectExpr("day", *PAGE_MEASURES, *by_robots)], ["day"])
+    return days.withColumn("robot_op_pct", percent("robot_op", "op"))

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.documents import parse_object
 from funnelworks.functions.rules import first_match
 from funnelworks.functions.times import (
     DAY,
@@ -24,9 +23,11 @@ from funnelworks.functions.times import (
     period_start,
 )
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, computed_once, conditional_counts, listed, to_rows
+from funnelworks.operators.aggregates import add_up, distinct_counts
+from funnelworks.operators.frames import listed, to_rows, union_all
 from funnelworks.operators.series import daily_levels, fill_calendar
 from funnelworks.plans.population import in_flow
+from funnelworks.sources.documents import may_hold_text, with_document
 
 # Event names as they are tracked. The form's page view was renamed, and both names count.
 SITE_VIEW = "Landing view"
@@ -43,7 +44,7 @@ STEP_EVENTS = {
 
 @dataclass(frozen=True)
 class Measure:
-    """A daily figure: the ``unique`` visitors, or else the number, of the events with these names."""
+    """A daily figure: the ``unique`` visitors, or else the number, of the named events."""
 
     events: Sequence[str]
     unique: bool = True
@@ -51,7 +52,10 @@ class Measure:
 
 
 # Site views carry no flow, so site visitors are those of the whole site.
-PAGE_MEASURES = {"op": Measure(FORM_VIEWS, unique=False), "web": Measure([SITE_VIEW], flow_only=False)}
+PAGE_MEASURES = {
+    "op": Measure(FORM_VIEWS, unique=False),
+    "web": Measure([SITE_VIEW], flow_only=False),
+}
 STEP_MEASURES = {step: Measure([event]) for step, event in STEP_EVENTS.items()}
 MEASURES = PAGE_MEASURES | STEP_MEASURES
 
@@ -68,9 +72,10 @@ def filter_events(
 
 
 def with_properties(events: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add top-level text members of the JSON ``props`` as columns; null where there is no such text."""
-    parsed = parse_object("props", ", ".join(f"`{name}` string" for name in names))
-    return computed_once(events, "_props", parsed).select(*events.columns, "_props.*")
+    """Add top-level text members of the JSON ``props`` as columns; null where there is none."""
+    schema = ", ".join(f"`{name}` string" for name in names)
+    parsed = with_document(events, "_props", F.col("props"), schema)
+    return parsed.select(*events.columns, "_props.*")
 
 
 def measure_hits(
@@ -80,28 +85,30 @@ def measure_hits(
     by: Sequence[str] = (),
     local: bool = False,
 ) -> DataFrame:
-    """Each event that a measure counts, as its ``day``, ``measure`` and visitor or event ``identity``.
+    """Each event that a measure counts: its ``day``, ``measure`` and visitor or event ``identity``.
 
     An event name may belong to one measure only. Days are UTC, or ``local`` to the launch's zone.
     """
+    if local:
+        day = local_day("ts", launch.time_zone)
+        nearly_in_range = dated_between("ts", launch.start - DAY, launch.today + DAY)
+        surely_in_range = dated_between("ts", launch.start + DAY, launch.today - DAY)
+        in_range = nearly_in_range & (surely_in_range | day.between(launch.start, launch.today))
+    else:
+        day, in_range = F.to_date("ts"), dated_between("ts", launch.start, launch.today)
+
     name = F.col("event_name")
-    rules = {
-        label: name.isin(*measure.events) & (in_flow(launch) if measure.flow_only else F.lit(True))
-        for label, measure in measures.items()
-    }
-    counted = [event for measure in measures.values() if not measure.unique for event in measure.events]
-    margin = DAY if local else 0 * DAY
-    hits = events.where(
-        name.isin([event for measure in measures.values() for event in measure.events])
-        & dated_between("ts", launch.start - margin, launch.today + margin)
-    ).select(
-        *by,
-        (local_day("ts", launch.time_zone) if local else F.to_date("ts")).alias("day"),
-        first_match(rules).alias("measure"),
-        F.when(name.isin(counted), F.col("event_id")).otherwise(F.col("visitor_id")).alias("identity"),
+    rules, measured, counted = {}, [], []
+    for label, measure in measures.items():
+        is_named = name.isin(*measure.events)
+        rules[label] = is_named & in_flow(launch) if measure.flow_only else is_named
+        measured += measure.events
+        counted += [] if measure.unique else measure.events
+    identity = F.when(name.isin(counted), F.col("event_id")).otherwise(F.col("visitor_id"))
+
+    hits = events.where(name.isin(measured) & in_range).select(
+        *by, day.alias("day"), first_match(rules).alias("measure"), identity.alias("identity")
     )
-    if local:
-        hits = hits.where(F.col("day").between(launch.start, launch.today))
     return hits.where("measure IS NOT NULL AND identity IS NOT NULL")
 
 
@@ -113,33 +120,38 @@ def daily_traffic(
     local: bool = False,
 ) -> DataFrame:
     """One column per measure, for each day on which any is above 0, from a single scan."""
-    hits = measure_hits(events, launch, measures, by, local).distinct()
-    return conditional_counts(hits, {label: F.col("measure") == label for label in measures}, [*by, "day"])
+    hits = measure_hits(events, launch, measures, by, local)
+    return distinct_counts(hits, measures, [*by, "day"])
 
 
 def local_day_traffic(events: DataFrame, launch: Launch) -> DataFrame:
     """Form views and site visitors on every local calendar day, with the day's chart ``label``."""
-    days = fill_calendar([daily_traffic(events, launch, PAGE_MEASURES, local=True)], launch.start, launch.today)
+    counts = daily_traffic(events, launch, PAGE_MEASURES, local=True)
+    days = fill_calendar([counts], launch.start, launch.today)
     return days.select("day", day_label("day").alias("label"), *PAGE_MEASURES)
 
 
 def step_totals(events: DataFrame, launch: Launch) -> DataFrame:
     """Per step, the published sum of daily unique visitors and the true number of ``visitors``."""
-    hits = measure_hits(events, launch, STEP_MEASURES).distinct().withColumnRenamed("measure", "step")
-    per_visitor = hits.groupBy("step", "identity").count()
+    hits = measure_hits(events, launch, STEP_MEASURES).distinct()
+    per_visitor = hits.groupBy(F.col("measure").alias("step"), "identity").count()
     counts = per_visitor.selectExpr("step", "count AS visitor_days", "1 AS visitors")
-    return add_up([listed(events.sparkSession, "step", list(STEP_MEASURES)), counts], ["step"])
+    return add_up([listed(events.sparkSession, "step", STEP_MEASURES), counts], ["step"])
 
 
 def daily_event_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ``events`` and ``visitors`` per day and event name."""
-    return events.groupBy(F.to_date("ts").alias("day"), "event_name", *by).agg(
-        F.count_distinct("event_id").alias("events"), F.count_distinct("visitor_id").alias("visitors")
-    )
+    keys = ["day", "event_name", *by]
+    identities = [F.col("event_id").alias("events"), F.col("visitor_id").alias("visitors")]
+    dated = events.withColumn("day", F.to_date("ts"))
+    hits = dated.unpivot(keys, identities, "measure", "identity")
+    return distinct_counts(hits, ["events", "visitors"], keys)
 
 
 def property_segmentation(events: DataFrame, where: Mapping[str, str], breakdown: str) -> DataFrame:
     """Daily counts of the events whose JSON properties equal ``where``, by another property."""
+    for value in where.values():
+        events = events.where(may_hold_text(F.col("props"), value))
     matching = with_properties(events, list(dict.fromkeys([*where, breakdown])))
     for name, value in where.items():
         matching = matching.where(F.col(f"`{name}`") == value)
@@ -152,35 +164,44 @@ def event_segmentation(events: DataFrame, units: Sequence[str] = UNITS) -> DataF
     A visitor is counted in the first hour in which they appear in a period. That serves all units
     from the same hourly rows, where a distinct count per unit would shuffle them once each.
     """
-    hourly = (
-        events.select("event_id", "event_name", "visitor_id", period_start("hour", "ts").alias("hour"))
-        .distinct()
-        .groupBy("event_name", "visitor_id", "hour")
-        .count()
-        .withColumn("before", F.lag("hour").over(Window.partitionBy("event_name", "visitor_id").orderBy("hour")))
+    keys = ["event_name", "hour"]
+    timed = events.withColumn("hour", period_start("hour", "ts"))
+    hits = timed.selectExpr(*keys, "'events' AS measure", "event_id AS identity")
+
+    visits = timed.select("visitor_id", *keys).where("visitor_id IS NOT NULL").distinct()
+    earlier = F.lag("hour").over(Window.partitionBy("visitor_id", "event_name").orderBy("hour"))
+    is_new = {u: ~period_start(u, "hour").eqNullSafe(period_start(u, "earlier")) for u in units}
+    newcomers = visits.withColumn("earlier", earlier).groupBy(*keys)
+    hourly = [
+        distinct_counts(hits, ["events"], keys),
+        newcomers.agg(*(F.count_if(is_new[unit]).alias(f"new_in_{unit}") for unit in units)),
+    ]
+
+    periods = (
+        {"unit": u, "period_start": period_start(u, "hour"), "visitors": F.col(f"new_in_{u}")}
+        for u in units
     )
+    contributions = to_rows(union_all(hourly), ["event_name", "events"], periods)
+    return add_up([contributions], ["unit", "event_name", "period_start"])
 
-    def contribution(unit: str) -> dict:
-        start = period_start(unit, "hour")
-        is_new = F.col("visitor_id").isNotNull() & ~start.eqNullSafe(period_start(unit, "before"))
-        return {"unit": unit, "period_start": start, "events": F.col("count"), "visitors": is_new.cast("int")}
 
-    periods = to_rows(hourly, ["event_name"], map(contribution, units))
-    return add_up([periods], ["unit", "event_name", "period_start"])
-
-
-def rolling_visitors(events: DataFrame, launch: Launch, windows: Sequence[int] = ROLLING_DAYS) -> DataFrame:
+def rolling_visitors(
+    events: DataFrame, launch: Launch, windows: Sequence[int] = ROLLING_DAYS
+) -> DataFrame:
     """Exact unique site visitors over the last so many days, and since the launch, on every day.
 
     A visit keeps its visitor counted until the window runs out or the next visit takes over.
     """
-    visits = measure_hits(events, launch, {"web": MEASURES["web"]}).distinct().withColumn(
-        "next_visit", F.lead("day").over(Window.partitionBy("identity").orderBy("day"))
-    )
+    visits = measure_hits(events, launch, {"web": MEASURES["web"]}).distinct()
+    next_visit = F.lead("day").over(Window.partitionBy("identity").orderBy("day"))
     ends = {f"visitors_{days}d": F.least("next_visit", F.date_add("day", days)) for days in windows}
     ends["visitors_to_date"] = F.col("next_visit")
-    records = ({"measure": name, "since": F.col("day"), "until": end, "n": 1} for name, end in ends.items())
-    return daily_levels(to_rows(visits, [], records), list(ends), launch.start, launch.today)
+    spans = to_rows(
+        visits.withColumn("next_visit", next_visit),
+        [],
+        ({"measure": name, "since": F.col("day"), "until": end} for name, end in ends.items()),
+    )
+    return daily_levels(spans, list(ends), launch.start, launch.today)
 
 
 def weekly_retention(events: DataFrame, launch: Launch) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.rules import first_match
-from funnelworks.functions.times import dated_between, duration
+from funnelworks.functions.times import duration
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, conditional_counts, latest_per_key, stack, to_rows
+from funnelworks.operators.aggregates import add_up, conditional_counts, latest_per_key
+from funnelworks.operators.frames import to_rows, union_all
 from funnelworks.operators.series import active_days, daily_levels
 from funnelworks.plans.meetings import SCHEDULED, meeting_activity, meeting_status
 from funnelworks.plans.population import flow_patients, since_launch
@@ -33,26 +34,36 @@ COHORT_COUNTS = {
 
 def trial_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """The subscriptions that began as a trial, each with its id as ``subscription_id``."""
-    return subscriptions.where("trial_end_at IS NOT NULL").withColumnRenamed("id", "subscription_id")
+    trials = subscriptions.where("trial_end_at IS NOT NULL")
+    return trials.withColumnRenamed("id", "subscription_id")
 
 
 def newest_trials(
     users: DataFrame, subscriptions: DataFrame, launch: Launch, by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each email among the flow's patients, its newest trial since the launch."""
+    """For each email among the flow's patients, its newest trial since the launch.
+
+    Trials are reduced per account before the join, so neither a busy account nor a shared address
+    ever gathers its rows in one task.
+    """
     trials = trial_subscriptions(subscriptions).where(since_launch(launch))
     owners = flow_patients(users, launch).select("user_id", "email", *by)
     per_account = latest_per_key(trials, ["user_id"], TRIAL_ORDER).join(owners, "user_id")
-    return latest_per_key(per_account, [*by, "email"], TRIAL_ORDER)
+    return latest_per_key(per_account, ["email", *by], TRIAL_ORDER)
 
 
 def lifecycle_bucket() -> Column:
-    """A member's bucket. Having seen a doctor outranks having cancelled; unknown is not cancelled."""
-    return first_match({"seen": "attended", "gone": ~F.col("active"), "scheduled": "upcoming"}, "stuck")
+    """A member's bucket. Seeing a doctor outranks cancelling, and unknown is not cancelled."""
+    rules = {"seen": "attended", "gone": ~F.col("active"), "scheduled": "upcoming"}
+    return first_match(rules, "stuck")
 
 
 def trial_members(
-    users: DataFrame, subscriptions: DataFrame, meetings: DataFrame, launch: Launch, by: Sequence[str] = ()
+    users: DataFrame,
+    subscriptions: DataFrame,
+    meetings: DataFrame,
+    launch: Launch,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Each member's newest trial, with their ``bucket`` and, if stuck, the ``stuck_reason``."""
     trials = newest_trials(users, subscriptions, launch, by)
@@ -70,6 +81,18 @@ def trial_cohort(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return conditional_counts(members, COHORT_COUNTS, by)
 
 
+def trial_cohort_per_group(
+    users: DataFrame,
+    subscriptions: DataFrame,
+    meetings: DataFrame,
+    launch: Launch,
+    by: Sequence[str],
+) -> DataFrame:
+    """The tree for every group of users, with zeros for a group without members."""
+    counts = trial_cohort(trial_members(users, subscriptions, meetings, launch, by), by)
+    return add_up([users.select(*by), counts], by)
+
+
 def trial_cohort_history(
     users: DataFrame, subscriptions: DataFrame, meetings: DataFrame, launch: Launch
 ) -> DataFrame:
@@ -79,31 +102,11 @@ def trial_cohort_history(
     for them. Changes are first merged per day, so even a shared email has no more rows than the
     calendar has days.
     """
-    time_of_day = duration(launch.as_of - datetime.combine(launch.today, time.min))
-
-    def first_cutoff_after(ts: Column) -> Column:
-        return F.greatest(F.to_date(ts - time_of_day) + 1, F.lit(launch.start))
-
-    known = first_cutoff_after(F.col("created_at"))
-    over = first_cutoff_after(F.greatest("created_at", "starts_at"))
-
-    trials = trial_subscriptions(subscriptions).where(since_launch(launch)).withColumn("since", known)
-    trial_changes = (
-        latest_per_key(trials, ["user_id", "since"], TRIAL_ORDER)
-        .join(flow_patients(users, launch).select("user_id", "email"), "user_id")
-        .select("email", "since", F.struct(*TRIAL_ORDER, "active").alias("trial"))
-    )
-    scheduled = meeting_status(meetings, launch).where(F.col("state") == SCHEDULED)
-    meeting_changes = to_rows(
-        scheduled.dropna(subset=["created_at", "starts_at"]),
-        ["email"],
-        [{"since": known, "ahead": 1, "held": False}, {"since": over, "ahead": -1, "held": ~F.col("no_show")}],
-    )
-
-    totals = {"trial": F.max("trial"), "ahead": F.sum("ahead"), "held": F.bool_or("held")}
+    changes = [_trial_changes(users, subscriptions, launch), _meeting_changes(meetings, launch)]
+    totals = {"trial": F.max("trial"), "ahead": F.sum("ahead"), "attended": F.bool_or("attended")}
     so_far = Window.partitionBy("email").orderBy("since")
-    states = (
-        stack([trial_changes, meeting_changes])
+    spans = (
+        union_all(changes)
         .where(F.col("since") <= launch.today)
         .groupBy("email", "since")
         .agg(*(total.alias(name) for name, total in totals.items()))
@@ -113,18 +116,21 @@ def trial_cohort_history(
             *(total.over(so_far).alias(name) for name, total in totals.items()),
         )
         .where("trial IS NOT NULL")
-        .selectExpr("since", "until", "1 AS n", "trial.active", "held AS attended", "ahead > 0 AS upcoming")
+        .withColumns({"active": F.col("trial.active"), "upcoming": F.col("ahead") > 0})
+        .withColumn("measure", lifecycle_bucket())
     )
-    spans = states.withColumn("measure", lifecycle_bucket())
     levels = daily_levels(spans, BUCKETS, launch.start, launch.today)
-    return levels.selectExpr("day", f"{' + '.join(BUCKETS)} AS trials", *BUCKETS)
+    return levels.select("day", sum(map(F.col, BUCKETS)).alias("trials"), *BUCKETS)
 
 
 def trial_definition_gap(users: DataFrame, subscriptions: DataFrame, launch: Launch) -> DataFrame:
-    """The emails that the tree, the funnel and the daily trend count a different number of times."""
+    """The emails that the tree, the funnel and the trend count a different number of times."""
     days = active_days(trial_subscriptions(subscriptions), "user_id", "created_at")
-    ranges = {"recent": since_launch(launch, "day"), "in_trend": dated_between("day", launch.start, launch.today)}
-    owners = flow_patients(users, launch).select("user_id", "email", since_launch(launch).alias("is_new"))
+    ranges = {
+        "recent": F.col("day") >= launch.start,
+        "in_trend": F.col("day").between(launch.start, launch.today),
+    }
+    owners = flow_patients(users, launch).withColumn("is_new", since_launch(launch))
     return (
         conditional_counts(days, ranges, ["user_id"])
         .join(owners, "user_id")
@@ -138,9 +144,29 @@ def trial_definition_gap(users: DataFrame, subscriptions: DataFrame, launch: Lau
     )
 
 
-def trial_cohort_per_group(
-    users: DataFrame, subscriptions: DataFrame, meetings: DataFrame, launch: Launch, by: Sequence[str]
-) -> DataFrame:
-    """The tree for every group of users, with zeros for a group without members."""
-    counts = trial_cohort(trial_members(users, subscriptions, meetings, launch, by), by)
-    return add_up([users.select(*by), counts], by)
+def _trial_changes(users: DataFrame, subscriptions: DataFrame, launch: Launch) -> DataFrame:
+    """Each ``trial`` of an email, with the day ``since`` which it was known."""
+    trials = trial_subscriptions(subscriptions).where(since_launch(launch))
+    known = trials.withColumn("since", _first_cutoff_after(F.col("created_at"), launch))
+    return (
+        latest_per_key(known, ["user_id", "since"], TRIAL_ORDER)
+        .join(flow_patients(users, launch).select("user_id", "email"), "user_id")
+        .select("email", "since", F.struct(*TRIAL_ORDER, "active").alias("trial"))
+    )
+
+
+def _meeting_changes(meetings: DataFrame, launch: Launch) -> DataFrame:
+    """Two rows per scheduled meeting: it lies ``ahead`` once booked, and no longer once over."""
+    scheduled = meeting_status(meetings, launch).where(F.col("state") == SCHEDULED)
+    booked = _first_cutoff_after(F.col("created_at"), launch)
+    over = _first_cutoff_after(F.greatest("created_at", "starts_at"), launch)
+    changes = [
+        {"since": booked, "ahead": 1, "attended": False},
+        {"since": over, "ahead": -1, "attended": ~F.col("no_show")},
+    ]
+    return to_rows(scheduled.dropna(subset=["created_at", "starts_at"]), ["email"], changes)
+
+
+def _first_cutoff_after(ts: Column, launch: Launch) -> Column:
+    time_of_day = duration(launch.as_of - datetime.combine(launch.today, time.min))
+    return F.greatest(F.to_date(ts - time_of_day) + 1, F.lit(launch.start))

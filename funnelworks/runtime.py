@@ -1,16 +1,38 @@
 """What jobs need from the cluster: shared working storage and concurrent Spark actions."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.sources.files import STRICT_FILES, locate
+
 T = TypeVar("T")
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The daily run builds thousands of expressions and compiles hundreds of stages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# The folders that materialize() has made inside the innermost temporary_intermediates() block.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that suit these jobs. No result depends on them."""
+    return SparkSession.Builder().appName("funnelworks").config(map=_SESSION_SETTINGS)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -45,13 +67,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
+    _intermediates.get([]).append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).options(**STRICT_FILES).parquet(path)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`materialize` made inside it.
+
+    Frames that were built inside the block must have been written or collected by then.
+    """
+    made: list[str] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
 
 
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions side by side; once all have ended, raise the first error."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
+        }
     return {name: future.result() for name, future in futures.items()}
+
+
+def once(job: Callable[[], T]) -> Callable[[], T]:
+    """Let concurrent jobs share a result: the first to ask computes it and the others wait."""
+    lock, remembered = threading.Lock(), cache(job)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators.aggregates import add_up, listed, stack
+from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.frames import listed, union_all
 from funnelworks.runtime import concurrently
-from funnelworks.sources.files import Folder
+from funnelworks.sources.files import STRICT_FILES, Folder
 from funnelworks.sources.schemas import DATABASE_TABLES, SCHEMAS
 from funnelworks.sources.stored import StoredTable
-from funnelworks.sources.tables import STRICT_FILES
 
 # CSV as databases export it: a header, doubled quotes, line breaks inside quotes, a bare empty
 # field for null and a quoted one for empty text.
@@ -60,11 +60,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells, names = [], []
     for name, rows in tables.items():
         label = F.lit(name).alias("table_name")
-        pairs = ", ".join(f"'{column}', CAST(`{column}` AS string)" for column in rows.columns)
-        melted = F.expr(f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)")
-        cells.append(rows.select(label, melted))
+        as_text = [F.col(column).cast("string").alias(column) for column in rows.columns]
+        cells.append(rows.unpivot([label], as_text, "column_name", "value"))
         names.append(listed(rows.sparkSession, "column_name", rows.columns).select(label, "*"))
-    counts = stack(cells).groupBy(*keys, "value").count().selectExpr(
+    values = union_all(cells).groupBy(*keys, "value").count()
+    counts = values.selectExpr(
         *keys,
         "count AS row_count",
         "IF(value IS NULL, count, 0) AS null_count",

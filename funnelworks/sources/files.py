@@ -4,16 +4,24 @@ import json
 import uuid
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Whatever the cluster's defaults, a damaged or vanished file is an error and not a smaller table.
+STRICT_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that a path lies on, and the ``Path`` itself."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. Nothing is ever overwritten or removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._as_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, self._path = locate(spark, path)
 
     def is_file(self) -> bool:
         """Whether the path names a plain file rather than a folder."""
@@ -21,14 +29,15 @@ class Folder:
 
     def has_data(self) -> bool:
         """Whether the path is, or holds at any depth, a data file that is not empty."""
-        if not self._system.exists(self._path):
-            return False
-        files = self._system.listFiles(self._path, True)
-        while files.hasNext():
-            file = files.next()
-            parent, _, name = file.getPath().toString().rpartition("/")
-            if file.getLen() and not name.startswith(("_", ".")) and "/_temporary/" not in parent:
-                return True
+        pending = [self._path] if self._system.exists(self._path) else []
+        while pending:
+            for child in self._system.listStatus(pending.pop()):
+                if child.getPath().getName().startswith(("_", ".")):
+                    continue
+                if child.isDirectory():
+                    pending.append(child.getPath())
+                elif child.getLen():
+                    return True
         return False
 
     def names(self) -> list[str]:
@@ -39,7 +48,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._as_path(self._path, name))
+        stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -47,8 +56,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole, or fail if the name is taken."""
-        draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        target = self._as_path(self._path, name)
+        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -57,6 +65,9 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
+    def _child(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")
+
 
 class CommitLog:
     """Numbered JSON entries that say which of the folders under ``root`` readers should see.
@@ -80,8 +91,12 @@ class CommitLog:
 
     def entry(self, version: int) -> dict:
         """The entry with that number."""
-        return json.loads(self._folder.read_text(f"{version:020d}.json"))
+        return json.loads(self._folder.read_text(_entry_name(version)))
 
-    def commit(self, version: int, **content) -> None:
+    def commit(self, version: int, **content: object) -> None:
         """Add an entry. This fails if another writer has taken the number in the meantime."""
-        self._folder.create_text(f"{version:020d}.json", json.dumps({"version": version, **content}))
+        self._folder.create_text(_entry_name(version), json.dumps({"version": version, **content}))
+
+
+def _entry_name(version: int) -> str:
+    return f"{version:020d}.json"

@@ -7,10 +7,10 @@ of the wrong type count as null, and no reply can make a job fail.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.documents import parse_object
-from funnelworks.functions.rules import first_match
+from funnelworks.functions.rules import any_of, first_match
 from funnelworks.functions.times import strict_date
-from funnelworks.operators.aggregates import computed_once
+from funnelworks.operators.frames import computed_once
+from funnelworks.sources.documents import with_document
 from funnelworks.sources.schemas import FORM_RESPONSE
 
 # Later pulls restate earlier ones; this order says which is later.
@@ -24,6 +24,7 @@ ERROR_LENGTH = 140
 CAMPAIGN_DAYS = 45
 CAMPAIGN_TOTALS = ("sent", "delivered", "opened", "clicked", "converted", "unsubscribed")
 CAMPAIGN_SERIES = ("attempted", *CAMPAIGN_TOTALS)
+CAMPAIGN_KEY = ("segment", "campaign_id")
 
 BODY_SCHEMAS = {
     "form_pages": f"items array<struct<{FORM_RESPONSE}>>",
@@ -45,8 +46,7 @@ _ENVELOPE = """items array<variant>, form struct<platforms: array<variant>>,
 
 def with_reply(pulls: DataFrame, schema: str = _ENVELOPE) -> DataFrame:
     """Add ``reply``, the parsed body, which is null if the pull is not usable."""
-    usable = F.when(F.col("http_status") == 200, parse_object("body", schema))
-    return computed_once(pulls, "reply", usable)
+    return with_document(pulls, "reply", F.expr("IF(http_status = 200, body, NULL)"), schema)
 
 
 def replies(pulls: DataFrame, endpoint: str) -> DataFrame:
@@ -62,15 +62,16 @@ def short_error() -> Column:
 def validate_pulls(pulls: DataFrame) -> DataFrame:
     """Add each pull's ``outcome``, whether it is ``retryable``, and its shortened ``error``."""
     status = F.col("http_status")
-    has_data = " ".join(
-        f"WHEN '{endpoint}' THEN reply.{member} IS NOT NULL" for endpoint, member in _PAYLOADS.items()
+    has_data = any_of(
+        F.col("endpoint").eqNullSafe(endpoint) & F.col(f"reply.{member}").isNotNull()
+        for endpoint, member in _PAYLOADS.items()
     )
     failures = {
         "no_reply": status.isNull(),
         "http_error": status != 200,
         "empty": F.expr("body IS NULL OR body = ''"),
         "not_json": F.col("reply").isNull(),
-        "no_data": F.expr(f"NOT CASE endpoint {has_data} ELSE false END"),
+        "no_data": ~has_data,
     }
     return with_reply(pulls).select(
         *pulls.columns,
@@ -82,11 +83,9 @@ def validate_pulls(pulls: DataFrame) -> DataFrame:
 
 def read_form_opens(pulls: DataFrame) -> DataFrame:
     """Every pull of the form's summary with ``opened``, its unique visits; null if unusable."""
-    visits = """aggregate(coalesce(reply.form.platforms.unique_visits, array()), 0L,
-                          (total, visits) -> try_add(total, coalesce(visits, 0)))"""
-    return replies(pulls, "form_insights").selectExpr(
-        "segment", *PULL_ORDER, f"IF(reply IS NULL, NULL, {visits}) AS opened"
-    )
+    visits = _list_total(F.array_compact("reply.form.platforms.unique_visits"))
+    opened = F.when(F.col("reply").isNotNull(), visits).alias("opened")
+    return replies(pulls, "form_insights").select("segment", *PULL_ORDER, opened)
 
 
 def read_form_items(pulls: DataFrame) -> DataFrame:
@@ -109,30 +108,32 @@ def read_event_series(pulls: DataFrame) -> DataFrame:
     )
 
 
-def read_campaign_lists(pulls: DataFrame) -> DataFrame:
-    """Every campaign pull with ``lists``: its series by name, newest day first, for 45 days.
-
-    ``lists`` is null if the pull is unusable or has no series.
-    """
-    recent = f"(_, counts) -> slice(reverse(counts), 1, {CAMPAIGN_DAYS})"
-    return replies(pulls, "campaign_metrics").selectExpr(
-        "segment",
-        "campaign_id",
-        *PULL_ORDER,
-        f"transform_values(reply.metric.series, {recent}) AS lists",
-    )
+def campaign_pulls(pulls: DataFrame) -> DataFrame:
+    """The pulls that asked for the metrics of some campaign id."""
+    return pulls.where("endpoint = 'campaign_metrics' AND campaign_id IS NOT NULL")
 
 
 def read_campaign_series(pulls: DataFrame) -> DataFrame:
     """One row per pull, series and day: the count ``n`` from ``days_back`` days before the pull."""
-    keep = ["segment", "campaign_id", *PULL_ORDER]
-    entries = (
-        read_campaign_lists(pulls)
+    keep = [*CAMPAIGN_KEY, *PULL_ORDER]
+    return (
+        _campaign_lists(pulls)
         .selectExpr(*keep, "explode_outer(lists) AS (series, counts)")
         .selectExpr(*keep, "series", "posexplode(counts) AS (days_back, n)")
+        .select("pull_id", "series", "days_back", *CAMPAIGN_KEY, _day_of_entry(), "n")
+    )
+
+
+def read_campaign_days(pulls: DataFrame) -> DataFrame:
+    """One row per campaign pull and ``day`` that has an entry, with a column per known series."""
+    keep = [*CAMPAIGN_KEY, *PULL_ORDER]
+    return (
+        _campaign_lists(pulls)
+        .selectExpr(*keep, *(f"nvl(lists.{name}, array()) AS {name}" for name in CAMPAIGN_SERIES))
+        .select(*keep, F.posexplode(F.arrays_zip(*CAMPAIGN_SERIES)).alias("days_back", "counts"))
+        .select(*keep, _day_of_entry(), "counts.*")
+        .dropna(how="all", subset=CAMPAIGN_SERIES)
     )
-    day = "date_sub(to_date(fetched_at), days_back) AS day"
-    return entries.selectExpr("pull_id", "series", "days_back", "segment", "campaign_id", day, "n")
 
 
 def read_campaign_totals(pulls: DataFrame) -> DataFrame:
@@ -141,17 +142,29 @@ def read_campaign_totals(pulls: DataFrame) -> DataFrame:
     A pull is good if it has series and every entry that is summed is an integer. A missing list
     sums to 0. Where nothing was reported as sent, attempts stand in.
     """
+    sums = {name: _list_total(F.col("lists")[name]) for name in CAMPAIGN_SERIES}
+    sums["sent"] = F.when(sums["sent"] == 0, sums["attempted"]).otherwise(sums["sent"])
+    totals = F.struct(*(sums[name].alias(name) for name in CAMPAIGN_TOTALS))
+    is_bad = any_of(F.isnull(name) for name in ("lists", *(f"sums.{n}" for n in CAMPAIGN_TOTALS)))
+    return computed_once(_campaign_lists(pulls), "sums", totals).select(
+        *CAMPAIGN_KEY, *PULL_ORDER, F.when(~is_bad, F.col("sums")).alias("totals")
+    )
 
-    def total(name: str) -> str:
-        return f"aggregate(coalesce(lists['{name}'], array()), 0L, (sum, n) -> try_add(sum, n))"
 
-    sums = {name: total(name) for name in CAMPAIGN_TOTALS}
-    sums["sent"] = f"IF({total('sent')} = 0, {total('attempted')}, {total('sent')})"
-    record = f"struct({', '.join(f'{value} AS {name}' for name, value in sums.items())})"
-    summed = computed_once(
-        read_campaign_lists(pulls), "sums", F.expr(f"IF(lists IS NULL, NULL, {record})")
+def _campaign_lists(pulls: DataFrame) -> DataFrame:
+    """Every campaign pull with ``lists``: its series by name, newest day first, or else null."""
+    recent = F.transform_values(
+        "reply.metric.series", lambda _, counts: F.slice(F.reverse(counts), 1, CAMPAIGN_DAYS)
     )
-    good = " AND ".join(f"sums.{name} IS NOT NULL" for name in CAMPAIGN_TOTALS)
-    return summed.selectExpr(
-        "segment", "campaign_id", *PULL_ORDER, f"IF({good}, sums, NULL) AS totals"
+    return replies(pulls, "campaign_metrics").select(
+        *CAMPAIGN_KEY, *PULL_ORDER, recent.alias("lists")
     )
+
+
+def _day_of_entry() -> Column:
+    return F.date_sub(F.to_date("fetched_at"), "days_back").alias("day")
+
+
+def _list_total(counts: Column) -> Column:
+    """The sum of a list, 0 for no list, and null if an entry is null or the sum overflows."""
+    return F.aggregate(F.coalesce(counts, F.array()), F.expr("0L"), F.try_add)

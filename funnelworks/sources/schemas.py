@@ -33,12 +33,6 @@ SCHEMAS = {
         ld bigint, el bigint, ac bigint, acr bigint, tr bigint, bk bigint, md bigint, rx bigint""",
 }
 
-# The tables of the two operational databases.
-DATABASE_TABLES = (
-    "users",
-    "subscriptions",
-    "meetings",
-    "prescriptions",
-    "device_tokens",
-    "health_profiles",
-)
+# What accounts have done, and all tables of the two operational databases.
+FACT_TABLES = ("subscriptions", "meetings", "prescriptions", "device_tokens")
+DATABASE_TABLES = ("users", *FACT_TABLES, "health_profiles")

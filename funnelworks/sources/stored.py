@@ -1,16 +1,30 @@
-"""Parquet tables that jobs keep up to date without ever overwriting a file."""
+"""Parquet tables that jobs keep up to date without ever overwriting a file.
+
+Spark cannot overwrite a folder that it is reading, and a stop during an overwrite loses the table.
+So every write goes to a new folder, and a commit log says which folders are the table.
+"""
 
 import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelworks.operators.aggregates import no_rows
-from funnelworks.sources.files import CommitLog, Folder
-from funnelworks.sources.tables import STRICT_FILES
+from funnelworks.operators.frames import no_rows
+from funnelworks.sources.files import STRICT_FILES, CommitLog, Folder
+
+
+@dataclass(frozen=True)
+class _Version:
+    """An entry of the commit log. ``batch`` is the last batch of a stream that has been applied."""
+
+    version: int = 0
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+    batch: int = -1
 
 
 class StoredTable:
@@ -22,10 +36,10 @@ class StoredTable:
     Args:
         partition: A column with few values, such as a day, that gets one folder per value.
         small_partitions: Whether each partition holds just a handful of aggregates.
-        merge: For upserts, an aggregation that reduces rows to one per key. It must accept its own
-            output, and a key must always fall in the same partition.
-        merge_every: Upserts pile up beside a partition, and are merged on reading, until there are
-            this many. A frequent writer then pays for its changes and not for the whole table.
+        merge: For upserts, an aggregation that reduces rows to one per key. It must accept its
+            own output, and a key must always fall in the same partition.
+        merge_every: Upserts pile up beside a partition, and are merged on reading, until there
+            are this many. A frequent writer then pays for its changes and not for the table.
     """
 
     def __init__(
@@ -49,76 +63,88 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of the current version, 0 before the first write."""
-        return self._state()["version"]
+        return self._load().version
 
     def folders(self, version: int | None = None) -> list[str]:
         """The folders that make up a version. Retention rules may clear any others."""
-        return [f"{self._data}/{folder}" for folder in self._state(version)["folders"]]
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether a stream's batch is already in the table, so that a replay must skip it."""
-        return self._state()["batch"] >= batch
+        return [f"{self._data}/{folder}" for folder in self._load(version).folders]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or of an earlier version."""
-        state = self._state(version)
-        if not state["version"]:
-            raise FileNotFoundError(f"nothing has been written to {self._data}")
-        schema = StructType.fromJson(state["schema"])
-        settled, piled = _split_by_height(state["folders"], 1)
-        if not (piled and self._merge):
-            return self._read_files(state["folders"], schema)
-        return self._read_files(settled, schema).unionByName(self._merge(self._read_files(piled, schema)))
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions in which ``rows`` fall."""
-        label = F.col(self._partition).cast("string")
-        labels = [row[0] for row in rows.select(label).distinct().collect()]
-        return self.read().where(label.isin(labels) | (label.isNull() & F.lit(None in labels)))
+        return self._read(version, lambda rows: rows)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """Only the rows that equal one of the distinct ``keys`` in all of its columns.
+
+        These must include the partition column, so that other partitions are not read.
+        """
+        wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+        touched = F.lit(True)
+        if self._partition:
+            label = F.col(self._partition).cast("string")
+            labels = [row[0] for row in keys.select(label).distinct().collect()]
+            touched = label.isin(labels) | (label.isNull() & F.lit(None in labels))
+        return self._read(None, lambda rows: rows.where(touched).join(wanted, same, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        state = self._state()
-        self._commit(state, self._write_files(rows), rows.schema)
+        self._commit(self._load(), self._write_files(rows), rows.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions in which they fall, and leave the others."""
-        state = self._state()
+        last = self._load()
         written = self._write_files(rows)
         replaced = set(map(_partition_of, written))
-        kept = [folder for folder in state["folders"] if _partition_of(folder) not in replaced]
-        self._commit(state, kept + written, rows.schema)
+        kept = [folder for folder in last.folders if _partition_of(folder) not in replaced]
+        self._commit(last, kept + written, rows.schema)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` as they are, unless they are a stream's ``batch`` that is already in."""
-        if batch is None or not self.has_batch(batch):
-            state = self._state()
-            self._commit(state, state["folders"] + self._write_files(rows), rows.schema, batch)
+        last = self._load()
+        if batch is None or batch > last.batch:
+            self._commit(last, [*last.folders, *self._write_files(rows)], rows.schema, batch)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Merge ``changes`` into the partitions they touch, unless that ``batch`` is already in."""
-        if batch is not None and self.has_batch(batch):
+        """Merge ``changes``, one row per key, into the partitions that they touch.
+
+        A stream's ``batch`` that is already in is skipped.
+        """
+        last = self._load()
+        if batch is not None and batch <= last.batch:
             return
-        state = self._state()
-        changes = self._merge(changes)
-        folders, due = _split_by_height(state["folders"] + self._write_files(changes), self._merge_every)
+        piles = [*last.folders, *self._write_files(changes)]
+        folders, due = _split_by_height(piles, self._merge_every)
         if due:
             folders += self._write_files(self._merge(self._read_files(due, changes.schema)))
-        self._commit(state, folders, changes.schema, batch)
+        self._commit(last, folders, changes.schema, batch)
+
+    def _load(self, version: int | None = None) -> _Version:
+        entry = self._log.newest() if version is None else self._log.entry(version)
+        return _Version(**entry or {})
 
-    def _state(self, version: int | None = None) -> dict:
-        state = self._log.newest() if version is None else self._log.entry(version)
-        return state or {"version": 0, "folders": [], "batch": -1}
+    def _commit(
+        self, last: _Version, folders: list[str], schema: StructType, batch: int | None = None
+    ) -> None:
+        batch = last.batch if batch is None else batch
+        self._log.commit(**asdict(_Version(last.version + 1, folders, schema.jsonValue(), batch)))
 
-    def _commit(self, state: dict, folders: list[str], schema: StructType, batch: int | None = None) -> None:
-        batch = state["batch"] if batch is None else batch
-        self._log.commit(state["version"] + 1, folders=folders, schema=schema.jsonValue(), batch=batch)
+    def _read(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        current = self._load(version)
+        if not current.version:
+            raise FileNotFoundError(f"nothing has been written to {self._data}")
+        schema = StructType.fromJson(current.schema)
+        settled, piled = _split_by_height(current.folders, 1)
+        if not (piled and self._merge):
+            return narrow(self._read_files(current.folders, schema))
+        merged = self._merge(narrow(self._read_files(piled, schema)))
+        return narrow(self._read_files(settled, schema)).unionByName(merged)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).options(basePath=self._data, **STRICT_FILES)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"

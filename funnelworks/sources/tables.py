@@ -5,12 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.sources.files import Folder
+from funnelworks.sources.files import STRICT_FILES, Folder
 from funnelworks.sources.schemas import SCHEMAS
 
-# Whatever the cluster's defaults, a damaged or vanished file is an error and not a smaller table.
-STRICT_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-
 Location = str | DataFrame | Callable[[], DataFrame]
 
 
@@ -49,6 +46,10 @@ class Sources:
             self._open.setdefault(name, self._read(name, self.location(name)))
         return self._open[name]
 
+    def several(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables by name, as reports take them in keyword arguments."""
+        return {name: self.read(name) for name in names}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, each file once, in the order in which they land."""
         path = self.location(name)

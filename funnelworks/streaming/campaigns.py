@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.operators.aggregates import latest_per_key
 from funnelworks.operators.joins import lookup
-from funnelworks.plans.campaigns import CAMPAIGN_KEY, campaign_pulls
-from funnelworks.sources.pulls import CAMPAIGN_TOTALS, PULL_ORDER, read_campaign_totals
+from funnelworks.plans.campaigns import good_totals, newest_totals
+from funnelworks.sources.pulls import CAMPAIGN_KEY, CAMPAIGN_TOTALS
 from funnelworks.streaming.job import StreamJob
 
 
@@ -18,14 +17,13 @@ class CampaignTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, campaigns: DataFrame) -> None:
         super().__init__(spark, folder)
         self._names = campaigns.select("campaign_id", "campaign_name")
-        self._totals = self._table("totals", merge=lambda rows: latest_per_key(rows, CAMPAIGN_KEY, PULL_ORDER))
+        self._totals = self._table("totals", merge=newest_totals)
 
     def prepare(self, pulls: DataFrame) -> DataFrame:
-        good = read_campaign_totals(campaign_pulls(pulls)).where("totals IS NOT NULL")
-        return good.select(*CAMPAIGN_KEY, *PULL_ORDER, "totals.*")
+        return good_totals(pulls)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._totals.upsert(batch, number)
+        self._totals.upsert(newest_totals(batch), number)
 
     def result(self) -> DataFrame:
         named = lookup(self._totals.read(), self._names, ["campaign_id"])

@@ -5,54 +5,77 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.functions.times import duration, first_day_of
+from funnelworks.functions.times import duration, first_day_of, period_start
 from funnelworks.operators.timelines import join_next
 from funnelworks.plans.traffic import STEP_EVENTS
-from funnelworks.runtime import materialize
+from funnelworks.runtime import concurrently, materialize
 from funnelworks.streaming.job import StreamJob
 
 CODE_LIFETIME = timedelta(minutes=10)
 
+# Where events are filed: a code under its own hour, a verification under each that it can serve.
+_PLACE = ["visitor_id", "hour", "week"]
+
 
 class CodeVerification(StreamJob):
     """One row per code, with the visitor's first verification in its lifetime, or null.
 
     Either event may come first, at any distance, which a stream-to-stream join with a watermark
-    would not allow. Both are stored by week, a verification under each week whose codes it can
-    serve, and a batch pairs anew only the weeks that it touches.
+    would not allow. Both are stored, and a batch pairs anew only the visitors and hours that it
+    touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._codes = self._table("codes", partition="week")
+        self._codes = self._table("codes", partition="week", merge=_earliest_verification)
         self._verifications = self._table("verifications", partition="week")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        name, sent = F.col("event_name"), STEP_EVENTS["otp_sent"]
-        chosen = events.where(name.isin(sent, STEP_EVENTS["otp_verified"]))
-        return chosen.select("event_id", "visitor_id", "ts", (name == sent).alias("is_code")).dropna()
+        name, ts = F.col("event_name"), F.col("ts")
+        is_code = name == STEP_EVENTS["otp_sent"]
+        earliest_code = F.when(is_code, ts).otherwise(ts - duration(CODE_LIFETIME))
+        hours = F.array(period_start("hour", ts), period_start("hour", earliest_code))
+        return (
+            events.where(name.isin(STEP_EVENTS["otp_sent"], STEP_EVENTS["otp_verified"]))
+            .where("visitor_id IS NOT NULL AND ts IS NOT NULL")
+            .withColumn("hour", F.explode(F.array_distinct(hours)))
+            .withColumn("week", first_day_of("week", "hour"))
+            .select(*_PLACE, "event_id", "ts", is_code.alias("is_code"))
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        ts, lifetime = F.col("ts"), duration(CODE_LIFETIME)
-        earliest_code = F.when(F.col("is_code"), ts).otherwise(ts - lifetime)
-        weeks = F.array_distinct(F.array(first_day_of("week", ts), first_day_of("week", earliest_code)))
-        arrived = materialize(batch.distinct().withColumn("week", F.explode(weeks)))
-        verifications = arrived.where("NOT is_code").selectExpr("visitor_id", "ts AS verified_at", "week")
-        self._verifications.append(verifications, number)
-
-        codes = arrived.where("is_code").selectExpr("event_id", "visitor_id", "ts AS sent_at", "week")
+        arrived = materialize(batch)
+        places = arrived.select(*_PLACE).distinct()
+        codes = arrived.where("is_code").selectExpr(*_PLACE, "event_id", "ts AS sent_at")
+        new = arrived.where("NOT is_code").selectExpr(*_PLACE, "ts AS verified_at")
+        verifications = new
         if self._codes.version:
-            codes = codes.unionByName(self._codes.read_partitions_of(arrived).drop("verified_at")).distinct()
-        paired = join_next(
-            codes,
-            self._verifications.read_partitions_of(arrived),
-            key="visitor_id",
-            row_id="event_id",
-            at="sent_at",
-            moment="verified_at",
-        )
-        in_time = F.when(F.col("verified_at") <= F.col("sent_at") + lifetime, F.col("verified_at"))
-        self._codes.replace_partitions(paired.withColumn("verified_at", in_time))
+            codes = codes.unionByName(self._codes.read_matching(places).drop("verified_at"))
+        if self._verifications.version:
+            verifications = new.unionByName(self._verifications.read_matching(places))
+        writes = {
+            "codes": lambda: self._codes.upsert(_pair(codes, verifications), number),
+            "verifications": lambda: self._verifications.append(new, number),
+        }
+        concurrently(self._spark, writes)
 
     def result(self) -> DataFrame:
-        return self._codes.read().drop("week")
+        return self._codes.read().select("event_id", "visitor_id", "sent_at", "verified_at")
+
+
+def _pair(codes: DataFrame, verifications: DataFrame) -> DataFrame:
+    paired = join_next(
+        codes,
+        verifications,
+        key="visitor_id",
+        row_id="event_id",
+        at="sent_at",
+        moment="verified_at",
+    )
+    in_time = F.col("verified_at") <= F.col("sent_at") + duration(CODE_LIFETIME)
+    return paired.withColumn("verified_at", F.when(in_time, F.col("verified_at")))
+
+
+def _earliest_verification(codes: DataFrame) -> DataFrame:
+    earliest = F.min("verified_at").alias("verified_at")
+    return codes.groupBy(*_PLACE, "event_id", "sent_at").agg(earliest)

@@ -1,12 +1,10 @@
 """Exact daily distinct counts over events and form responses as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.times import first_day_of
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, stack
+from funnelworks.operators.aggregates import add_up
 from funnelworks.plans.leads import classify_leads
 from funnelworks.plans.traffic import measure_hits
 from funnelworks.runtime import materialize
@@ -14,31 +12,31 @@ from funnelworks.streaming.job import StreamJob
 
 
 class DailyDistinctCounts(StreamJob):
-    """Counts ``deliveries`` and distinct ``identities`` per day and label.
+    """Counts ``deliveries`` and distinct ``identities`` per day and value of a ``label`` column.
 
     The identities seen so far are stored by week. A batch is compared only with the weeks that it
     touches, and only the counts of its own days change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, launch: Launch, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, launch: Launch, label: str) -> None:
         super().__init__(spark, folder)
         self._launch = launch
-        self._keys = keys
+        self._keys = ["day", label]
         self._seen = self._table("seen", partition="week")
-        self._counts = self._table("counts", merge=lambda rows: add_up([rows], keys))
+        self._counts = self._table("counts", merge=lambda rows: add_up([rows], self._keys))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         tally = batch.groupBy(*self._keys, "identity").count()
         arrived = materialize(tally.withColumn("week", first_day_of("week", "day")))
         new = arrived.drop("count")
         if self._seen.version:
-            new = materialize(new.subtract(self._seen.read_partitions_of(arrived)))
+            new = materialize(new.subtract(self._seen.read_matching(new)))
         gains = [
             arrived.selectExpr(*self._keys, "count AS deliveries"),
             new.selectExpr(*self._keys, "1 AS identities"),
         ]
         # The counts go first: once the identities are stored, a replay would find nothing new.
-        self._counts.upsert(stack(gains), number)
+        self._counts.upsert(add_up(gains, self._keys), number)
         self._seen.append(new, number)
 
 
@@ -46,7 +44,7 @@ class EventTrend(DailyDistinctCounts):
     """Daily form views, site visitors and step visitors, from a stream of product events."""
 
     def __init__(self, spark: SparkSession, folder: str, launch: Launch) -> None:
-        super().__init__(spark, folder, launch, ["day", "measure"])
+        super().__init__(spark, folder, launch, "measure")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return measure_hits(events, self._launch)
@@ -59,10 +57,12 @@ class LeadBuckets(DailyDistinctCounts):
     """Daily leads per eligibility bucket, with and without repeats, from a stream of responses."""
 
     def __init__(self, spark: SparkSession, folder: str, launch: Launch) -> None:
-        super().__init__(spark, folder, launch, ["day", "bucket"])
+        super().__init__(spark, folder, launch, "bucket")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return classify_leads(responses, self._launch).selectExpr("day", "bucket", "token AS identity")
+        leads = classify_leads(responses, self._launch)
+        return leads.selectExpr("day", "bucket", "token AS identity")
 
     def result(self) -> DataFrame:
-        return self._counts.read().selectExpr("day", "bucket", "deliveries AS leads", "identities AS tokens")
+        counts = self._counts.read()
+        return counts.selectExpr("day", "bucket", "deliveries AS leads", "identities AS tokens")

@@ -1,10 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelworks.runtime import temporary_intermediates
 from funnelworks.sources.stored import StoredTable
 
 # A batch only adds its changes to a table; they are folded in once this many have piled up.
@@ -24,7 +26,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Filter and narrow the input row by row. This runs in the stream, so it reaches the scan."""
+        """Filter and narrow the input row by row. This runs in the stream and reaches the scan."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -36,14 +38,31 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "10 minutes"."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self._folder}/progress").trigger(**trigger).start()
+        return (
+            self.prepare(*streams)
+            .writeStream.foreachBatch(self._apply_and_tidy)
+            .option("checkpointLocation", f"{self._folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, **layout) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/{name}", merge_every=MERGE_EVERY, **layout)
+    def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with temporary_intermediates(self._spark):
+            self.apply(batch, number)
+
+    def _table(
+        self,
+        name: str,
+        partition: str | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StoredTable:
+        path = f"{self._folder}/{name}"
+        return StoredTable(
+            self._spark, path, partition=partition, merge=merge, merge_every=MERGE_EVERY
+        )

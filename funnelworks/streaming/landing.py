@@ -9,8 +9,10 @@ from funnelworks.sources.tables import Sources
 LANDED_TABLES = (*DATABASE_TABLES, "product_events", "form_responses", "api_pulls")
 
 
-def land_new_arrivals(arrivals: Sources, folder: str, files_per_batch: int | None = None) -> Sources:
-    """Append each source's new files to ``<folder>/<table>``; return the sources with those tables.
+def land_new_arrivals(
+    arrivals: Sources, folder: str, files_per_batch: int | None = None
+) -> Sources:
+    """Append each source's new files to ``<folder>/<table>``; return sources that read those.
 
     This returns only when every stream has caught up. Spark's file sink logs the files of each
     finished batch, so every row is stored exactly once, also across stops.

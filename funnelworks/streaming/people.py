@@ -1,13 +1,16 @@
 """Per-person state from streams of meetings and subscriptions, beside a fixed table of users."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, stack
+from funnelworks.operators.aggregates import add_up, earliest_per_key
+from funnelworks.operators.frames import union_all
 from funnelworks.operators.series import count_by_day
-from funnelworks.plans.accounts import first_meeting_days
 from funnelworks.plans.meetings import meeting_activity
+from funnelworks.plans.milestones import first_meeting_days
 from funnelworks.plans.population import flow_population, since_launch
 from funnelworks.plans.trials import TRIAL_ORDER, lifecycle_bucket, newest_trials
 from funnelworks.runtime import materialize
@@ -17,35 +20,34 @@ _MEETING_COLUMNS = ("user_email", "state", "created_at", "starts_at", "user_no_s
 
 
 class FirstMeetings(StreamJob):
-    """Daily first bookings and first consults. An older meeting that comes late moves its person."""
+    """Daily first bookings and consults. An older meeting that comes late moves its person."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, launch: Launch) -> None:
         super().__init__(spark, folder)
         self._accounts = flow_population(users, launch)
         self._launch = launch
-        earliest = (F.min("bk").alias("bk"), F.min("md").alias("md"))
-        self._people = self._table("people", merge=lambda rows: rows.groupBy("email").agg(*earliest))
+        self._people = self._table("people", merge=partial(earliest_per_key, key="email"))
         self._counts = self._table("counts", merge=lambda rows: add_up([rows], ["day"]))
 
     def prepare(self, meetings: DataFrame) -> DataFrame:
-        return meetings.where("user_email IS NOT NULL").select(*_MEETING_COLUMNS)
+        return _narrow(meetings)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = first_meeting_days(self._accounts, batch, self._launch)
-        known = self._people.read() if self._people.version else arrived.limit(0)
-        moved = materialize(
-            arrived.join(known.toDF("email", "old_bk", "old_md"), "email", "left")
-            .selectExpr("email", "least(bk, old_bk) AS bk", "least(md, old_md) AS md", "old_bk", "old_md")
-            .where("NOT (bk <=> old_bk AND md <=> old_md)")
-        )
-        gained = count_by_day(moved, ["bk", "md"])
-        lost = count_by_day(moved, ["old_bk", "old_md"]).selectExpr("day", "-old_bk AS bk", "-old_md AS md")
+        arrived = materialize(first_meeting_days(self._accounts, batch, self._launch))
+        before, after = arrived.limit(0), arrived
+        if self._people.version:
+            before = materialize(self._people.read_matching(arrived.select("email")))
+            after = earliest_per_key(before.unionByName(arrived), "email")
+
+        gained = count_by_day(after, ["bk", "md"])
+        lost = count_by_day(before, ["bk", "md"]).selectExpr("day", "-bk AS bk", "-md AS md")
         # The counts go first: once the people are stored, a replay would find nobody moved.
-        self._counts.upsert(stack([gained, lost]), number)
-        self._people.upsert(moved.select("email", "bk", "md"), number)
+        self._counts.upsert(add_up([gained, lost], ["day"]), number)
+        self._people.upsert(after, number)
 
     def result(self) -> DataFrame:
-        return self._counts.read().where(F.expr("bk + md > 0") & (F.col("day") <= self._launch.today))
+        counts = self._counts.read()
+        return counts.where(F.expr("bk + md > 0") & (F.col("day") <= self._launch.today))
 
 
 class TrialMembers(StreamJob):
@@ -58,23 +60,29 @@ class TrialMembers(StreamJob):
         super().__init__(spark, folder)
         self._users = users
         self._launch = launch
-        self._people = self._table("people", merge=self._merge)
+        self._people = self._table("people", merge=_one_row_per_person)
 
     def prepare(self, subscriptions: DataFrame, meetings: DataFrame) -> DataFrame:
         # Each kind of row is null in the columns by which the other is selected.
         trials = subscriptions.where(F.col("trial_end_at").isNotNull() & since_launch(self._launch))
-        return stack([trials, meetings.where("user_email IS NOT NULL").select(*_MEETING_COLUMNS)])
+        return union_all([trials, _narrow(meetings)])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         trial = F.struct(*TRIAL_ORDER, "active").alias("trial")
         trials = newest_trials(self._users, batch, self._launch).select("email", trial)
         activity = meeting_activity(batch, self._launch).select("email", "attended", "upcoming")
-        self._people.upsert(stack([trials, activity]), number)
+        self._people.upsert(_one_row_per_person(union_all([trials, activity])), number)
 
     def result(self) -> DataFrame:
-        return self._people.read().where("trial IS NOT NULL").select("email", "trial.subscription_id", "bucket")
+        members = self._people.read().where("trial IS NOT NULL")
+        return members.select("email", "trial.subscription_id", "bucket")
+
+
+def _narrow(meetings: DataFrame) -> DataFrame:
+    return meetings.where("user_email IS NOT NULL").select(*_MEETING_COLUMNS)
+
 
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        people = rows.groupBy("email").agg(*(F.max(name).alias(name) for name in ("trial", "attended", "upcoming")))
-        return people.withColumn("active", F.col("trial.active")).withColumn("bucket", lifecycle_bucket())
+def _one_row_per_person(rows: DataFrame) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in ("trial", "attended", "upcoming"))
+    people = rows.groupBy("email").agg(*greatest).withColumn("active", F.col("trial.active"))
+    return people.withColumn("bucket", lifecycle_bucket())

@@ -6,8 +6,8 @@ it starts afresh in the cluster's shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.dashboard.figures import Scope
-from funnelworks.dashboard.refresh import refresh_and_read
+from funnelworks.dashboard.refresh import refresh
+from funnelworks.dashboard.store import DashboardStore
 from funnelworks.launch import DEFAULT, Launch
 from funnelworks.runtime import new_folder
 from funnelworks.sources.tables import Sources
@@ -24,7 +24,8 @@ def stream_landing_refresh(
     """The daily run in incremental form: land what is new in every source, then publish once."""
     store = store or new_folder(spark, "landing")
     landed = land_new_arrivals(Sources(spark, folder), f"{store}/tables")
-    return refresh_and_read(landed, f"{store}/dashboards", launch, Scope.OVERALL).drop("segment")
+    runs = DashboardStore(spark, f"{store}/dashboards", history=landed)
+    return refresh(landed, runs, launch).values().drop("segment")
 
 
 def stream_event_trend(
@@ -61,7 +62,9 @@ def stream_trial_members(
     return job.catch_up(tables.stream("subscriptions"), tables.stream("meetings"))
 
 
-def stream_otp_verification(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def stream_otp_verification(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Pair each one-time code with its verification; codes not verified in time have none."""
     job = CodeVerification(spark, store or new_folder(spark, "code-verification"))
     return job.catch_up(Sources(spark, folder).stream("product_events"))

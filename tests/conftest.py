@@ -1,31 +1,44 @@
-"""One local session for all tests, and the folders of sample tables."""
+"""One local Spark for all tests, and the folders of tables that they read."""
 
 import os
+from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.comparing")
+from funnelworks.operators.skew import MIN_HOT_ROWS_SETTING
+from funnelworks.runtime import session_builder
+from tests.support.awkward import awkward_tables
+from tests.support.rows import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        session_builder()
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
         # A zone with clock changes and a half-hour offset, on which no result may depend.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(scratch / "shared"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    """A session that plans as it would for huge tables: nothing is broadcast, and keys get hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "10")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -42,19 +55,24 @@ def small() -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    """Sample tables that are large enough to judge the models on."""
+    """Sample tables that are large enough to judge estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """Tables full of nulls, ties, copies and boundary values, with a hot key in each."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    """Tables without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Write the given rows to a new folder, beside empty versions of all other tables."""
+    numbers = count()
+    return lambda **rows: write_tables(tmp_path / f"tables-{next(numbers)}", **rows)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's over the same folder of tables."""
+"""Comparing Spark results with expected rows, or with DuckDB's over the same tables."""
 
 import math
 from collections.abc import Iterable
@@ -9,26 +9,40 @@ from pyspark.sql import DataFrame
 
 from funnelworks.sources.schemas import SCHEMAS
 
+Result = DataFrame | pa.Table
+
 
 def run_duckdb(folder: str, statement: str) -> pa.Table:
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
+    with duckdb.connect(config={"temp_directory": "", "threads": 2}) as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(statement))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the engine."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return _in_order(zip(*(column.to_pylist() for column in _as_table(result).columns)))
+
+
+def only_row(result: Result) -> dict:
+    (row,) = _as_table(result).to_pylist()
+    return row
+
 
+def by_key(result: DataFrame, *columns: str) -> dict:
+    """The last of the named columns by the value, or tuple of values, of the others."""
+    rows = rows_of(result.select(*columns))
+    found = {row[0] if len(columns) == 2 else row[:-1]: row[-1] for row in rows}
+    assert len(found) == len(rows), "a key is repeated"
+    return found
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
-    """The same rows, each as often, in any order; doubles may differ by rounding."""
+
+def assert_rows(actual: Result, expected: Iterable[tuple]) -> None:
+    """The same rows, each as often, in any order; doubles may differ in their last digits."""
     got, wanted = rows_of(actual), _in_order(expected)
     different = [(a, b) for a, b in zip(got, wanted) if a != b and not _close(a, b)]
-    assert not different, f"{len(different)} rows differ; got and wanted: {different[:3]}"
-    assert len(got) == len(wanted), f"unmatched rows: {(got[len(wanted) :] or wanted[len(got) :])[:3]}"
+    assert not different[:3], f"{len(different)} rows differ, shown as got and wanted"
+    assert got[len(wanted) :][:3] == wanted[len(got) :][:3]
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
@@ -37,6 +51,10 @@ def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(a, b) -> bool:
     if isinstance(a, tuple):
         return len(a) == len(b) and all(map(_close, a, b))
@@ -47,8 +65,8 @@ def _close(a, b) -> bool:
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(value) -> tuple:
-        if isinstance(value, int | float) and value == value:
+        if isinstance(value, int | float) and not math.isnan(value):
             return (1, round(value, 6))
-        return (0, str(value))
+        return (0, repr(value))
 
     return sorted(map(tuple, rows), key=lambda row: tuple(map(key, row)))
