@@ -40,12 +40,12 @@ def learn_centres(activity: DataFrame, clusters: int = CLUSTERS) -> list[list[fl
     Visitors with the same counts are one weighted point, so the passes of k-means run over the
     distinct profiles and not over all visitors.
     """
-    points = checkpoint(activity.groupBy(*ACTIVITIES).count())
-    if points.isEmpty():
-        return [[0.0] * len(ACTIVITIES)]
-    profile = array_to_vector(F.array(*map(F.log1p, ACTIVITIES)))
-    weighted = points.select(profile.alias("features"), "count")
-    model = KMeans(k=clusters, seed=SEED, weightCol="count", tol=1e-2).fit(weighted)
+    profile = F.array(*map(F.log1p, ACTIVITIES)).alias("profile")
+    points = checkpoint(activity.groupBy(*ACTIVITIES).count().select(profile, "count"))
+    if len(few := points.take(clusters + 1)) <= clusters:
+        return sorted((point.profile for point in few), key=sum) or [[0.0] * len(ACTIVITIES)]
+    weighted = points.withColumn("features", array_to_vector("profile"))
+    model = KMeans(k=clusters, seed=SEED, weightCol="count", tol=1e-2, solver="row").fit(weighted)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
 

@@ -48,12 +48,14 @@ def with_fields(responses: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     Each entry is looked up once, and its members are picked one by one, so that the scan skips
     the others, such as long free text.
     """
-    places, values = {}, {}
+    members, places, values = _names_backwards(), {}, {}
     for column, (entries, name, tag) in fields.items():
+        tags, tagged = f"_{entries}_tags", f"_{entries}_{tag}"
+        members[tags] = F.col(f"{entries}.type")
+        members[tagged] = F.col(f"{entries}.{_VALUE_MEMBERS.get(tag, tag)}")
         places[column] = _last_place(entries, F.lit(name))
-        value = F.get(f"{entries}.{_VALUE_MEMBERS.get(tag, tag)}", column)
-        values[column] = F.when(F.get(f"{entries}.type", column) == tag, value)
-    decoded = _with_names(responses).withColumns(places).withColumns(values)
+        values[column] = F.when(F.get(tags, column) == tag, F.get(tagged, column))
+    decoded = responses.withColumns(members).withColumns(places).withColumns(values)
     return decoded.select(*responses.columns, *fields)
 
 
@@ -61,21 +63,19 @@ def decoded_fields(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """One typed row per response, however often it was delivered, and named answer or variable."""
     fields = F.concat(_decode_all("answers", "answer"), _decode_all("variables", "variable"))
     return (
-        _with_names(responses)
+        responses.withColumns(_names_backwards())
         .select("token", *keep, fields.alias("fields"))
         .dropDuplicates(["token"])
         .select("token", *keep, F.inline("fields"))
     )
 
 
-def _with_names(responses: DataFrame) -> DataFrame:
-    """Add the names in each list, from the last to the first."""
-    return responses.withColumns(
-        {
-            f"_{entries}_backwards": F.reverse(f"{entries}.{member}")
-            for entries, member in _NAME_MEMBERS.items()
-        }
-    )
+def _names_backwards() -> dict[str, Column]:
+    """Columns with the names in each list, from the last to the first."""
+    return {
+        f"_{entries}_backwards": F.reverse(f"{entries}.{member}")
+        for entries, member in _NAME_MEMBERS.items()
+    }
 
 
 def _last_place(entries: str, name: Column) -> Column:

@@ -41,6 +41,12 @@ def at_scale(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "at_scale"])
+def session(request):
+    """A session in which no key is hot, and one in which the big ones are."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """The smallest sample tables."""

@@ -197,11 +197,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 
 def add_file(folder: str | Path, table: str, rows: Iterable[dict] | pa.Table) -> None:
-    """Let one more file of a table arrive."""
+    """Let one more file of a table arrive, whole, as a running stream needs it."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(content, path / f"part-{next(_ids)}.parquet")
+    pq.write_table(content, path / "_arriving")
+    Path(path, "_arriving").rename(path / f"part-{next(_ids)}.parquet")
 
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
