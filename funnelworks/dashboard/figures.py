@@ -92,7 +92,7 @@ class Builders:
         return self.scope.label(counts)
 
     def milestones(self) -> DataFrame:
-        """The five database measures, as sparse rows that add up per day."""
+        """The five database measures, on the days that have any."""
         sources = self.tables.several("subscriptions", "meetings", "prescriptions")
         counts = milestone_counts(self._accounts(), self.launch, by=self.scope.by, **sources)
         return self.scope.label(counts)

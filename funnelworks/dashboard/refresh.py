@@ -49,7 +49,7 @@ def refresh(
         IncompleteRunError: If the new run fails the check of its required keys.
         FileExistsError: If another run was published in the meantime.
     """
-    run = store.begin(scope)
+    tables, run = tables.verified(), store.begin(scope)
     last = {table: store.current(table, scope) for table in _MERGED_TABLES}
     stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
 

@@ -1,10 +1,11 @@
 """Types of visitor, such as bouncers, form abandoners and returning members.
 
-A visitor's profile is the logarithm of 1 plus their count of each activity.
+A visitor's profile is the logarithm of 1 plus their count of each activity. Most visitors share
+their profile with many others, so k-means runs over the distinct profiles, weighted by visitors.
+MLlib's k-means ignores weights when it seeds, and would spend its few centres on lone robots.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,6 @@ from funnelworks.operators.aggregates import conditional_counts
 from funnelworks.plans.traffic import FORM_VIEWS, SITE_VIEW, STEP_EVENTS
 from funnelworks.runtime import checkpoint
 
-CLUSTERS = 6
-SEED = 7
-
 ACTIVITIES = {
     "site_views": [SITE_VIEW],
     "form_views": FORM_VIEWS,
@@ -25,6 +23,15 @@ ACTIVITIES = {
     "help_views": ["help page view"],
 }
 
+CLUSTERS = 6
+MAX_PASSES = 20
+TOLERANCE = 0.01
+
+# The starting centres are the best of several tries on this many of the commonest profiles.
+SEED_PROFILES = 1000
+SEED_TRIES = 10
+SEED = 7
+
 
 def visitor_activity(events: DataFrame) -> DataFrame:
     """Each visitor's number of distinct ``events``, in all and for each activity."""
@@ -35,18 +42,22 @@ def visitor_activity(events: DataFrame) -> DataFrame:
 
 
 def learn_centres(activity: DataFrame, clusters: int = CLUSTERS) -> list[list[float]]:
-    """The k-means centres of the visitors' profiles, from the least to the most active.
+    """The k-means centres of all visitors' profiles, from the least to the most active."""
+    points = checkpoint(activity.groupBy(*ACTIVITIES).count())
+    commonest = np.array(points.orderBy(F.desc("count"), *ACTIVITIES).take(SEED_PROFILES))
+    if not commonest.size:
+        return [[0.0] * len(ACTIVITIES)]
+    centres = _seed(np.log1p(commonest[:, :-1]), commonest[:, -1], min(clusters, len(commonest)))
 
-    Visitors with the same counts are one weighted point, so the passes of k-means run over the
-    distinct profiles and not over all visitors.
-    """
-    profile = F.array(*map(F.log1p, ACTIVITIES)).alias("profile")
-    points = checkpoint(activity.groupBy(*ACTIVITIES).count().select(profile, "count"))
-    if len(few := points.take(clusters + 1)) <= clusters:
-        return sorted((point.profile for point in few), key=sum) or [[0.0] * len(ACTIVITIES)]
-    weighted = points.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=SEED, weightCol="count", tol=1e-2, solver="row").fit(weighted)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    means = F.array(*(F.expr(f"sum(count * log1p({name})) / sum(count)") for name in ACTIVITIES))
+    for _ in range(MAX_PASSES):
+        before = centres.copy()
+        members = assign_clusters(points, centres.tolist()).groupBy("cluster")
+        for cluster, mean in members.agg(means).collect():
+            centres[cluster] = mean
+        if np.abs(centres - before).max() < TOLERANCE:
+            break
+    return sorted(centres.tolist(), key=sum)
 
 
 def assign_clusters(activity: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -56,3 +67,25 @@ def assign_clusters(activity: DataFrame, centres: list[list[float]]) -> DataFram
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     measured = activity.withColumn("distances", F.array(*distances))
     return measured.select(*activity.columns, nearest.alias("cluster"))
+
+
+def _seed(profiles: np.ndarray, visitors: np.ndarray, clusters: int) -> np.ndarray:
+    """The best outcome of several runs of weighted k-means++ on a bounded list of profiles."""
+    random = np.random.default_rng(SEED)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((profiles[:, None] - centres) ** 2).sum(axis=2)
+
+    def attempt() -> np.ndarray:
+        centres, pull = profiles[:0], visitors
+        for _ in range(clusters):
+            centres = np.vstack([centres, random.choice(profiles, p=pull / pull.sum())])
+            pull = visitors * distances(centres).min(axis=1)
+        for _ in range(MAX_PASSES):
+            nearest = distances(centres).argmin(axis=1)
+            for cluster in np.unique(nearest):
+                centres[cluster] = np.average(profiles, 0, visitors * (nearest == cluster))
+        return centres
+
+    attempts = (attempt() for _ in range(SEED_TRIES))
+    return min(attempts, key=lambda centres: visitors @ distances(centres).min(axis=1))

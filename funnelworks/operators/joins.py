@@ -17,17 +17,21 @@ from funnelworks.operators.skew import KeyProfile, profile_keys, shuffle_width
 _SALTS_PER_TASK = 4
 
 
+def flags_per_key(facts: Sequence[DataFrame], key: str) -> DataFrame:
+    """One row per key, with each boolean column of the ``facts`` true if it is in any row."""
+    rows = union_all(facts)
+    return rows.groupBy(key).agg(*(F.bool_or(c).alias(c) for c in rows.columns if c != key))
+
+
 def attach_flags(members: DataFrame, facts: Sequence[DataFrame], key: str) -> DataFrame:
-    """Add each boolean column of the ``facts``: whether it is true in any row of the member's key.
+    """Add :func:`flags_per_key` to members that have distinct keys; false where there is no fact.
 
     All fact tables share one aggregation and one join, and repeated facts never add a member.
     """
     if not facts:
         return members
-    rows = union_all(facts)
-    names = [name for name in rows.columns if name != key]
-    flags = rows.groupBy(key).agg(*(F.bool_or(name).alias(name) for name in names))
-    return members.join(flags, key, "left").fillna(False, names)
+    flags = flags_per_key(facts, key)
+    return members.join(flags, key, "left").fillna(False, flags.columns[1:])
 
 
 def lookup(

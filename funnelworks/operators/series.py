@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.times import instant
-from funnelworks.operators.aggregates import add_up, conditional_counts
+from funnelworks.operators.aggregates import add_up, conditional_counts, earliest_per_key
 from funnelworks.operators.frames import listed, one_row
 
 
@@ -27,18 +27,17 @@ def active_days(rows: DataFrame, key: str, ts: str) -> DataFrame:
     return rows.select(key, F.to_date(ts).alias("day")).distinct()
 
 
-def first_days(rows: DataFrame, key: str, times: Sequence[str], since: date) -> DataFrame:
-    """Per key and time column, the first date from ``since`` on. Earlier times are passed over."""
-    firsts = (
-        F.min(F.when(F.col(name) >= instant(since), F.to_date(name))).alias(name) for name in times
-    )
-    return rows.groupBy(key).agg(*firsts)
+def first_times(times: DataFrame, key: str, since: date) -> DataFrame:
+    """Per key and time column, the first time from ``since`` on. Earlier times are passed over."""
+    recent = {c: F.when(F.col(c) >= instant(since), F.col(c)) for c in times.columns if c != key}
+    return earliest_per_key(times.withColumns(recent), key)
 
 
-def count_by_day(rows: DataFrame, days: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A series with one measure per date column: how many rows have that day in that column."""
-    dated = rows.unpivot(list(by), list(days), "measure", "day").where("day IS NOT NULL")
-    measures = {name: F.col("measure") == name for name in days}
+def count_by_day(rows: DataFrame, times: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """A series with one measure per time column: how many rows have that day in that column."""
+    days = [F.to_date(name).alias(name) for name in times]
+    dated = rows.unpivot(list(by), days, "measure", "day").where("day IS NOT NULL")
+    measures = {name: F.col("measure") == name for name in times}
     return conditional_counts(dated, measures, [*by, "day"])
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import add_up, conditional_counts
 from funnelworks.operators.frames import listed, to_rows
-from funnelworks.operators.joins import attach_flags
+from funnelworks.operators.joins import attach_flags, flags_per_key
 from funnelworks.plans.meetings import meeting_status
+from funnelworks.plans.population import join_on_email
 from funnelworks.plans.trials import trial_subscriptions
 
 STAGES = (
@@ -40,7 +41,7 @@ def account_funnel(
 ) -> DataFrame:
     """How many accounts reached each stage. Stages whose table is not given are left out."""
     flagged = _flag_accounts(accounts, subscriptions, prescriptions, device_tokens)
-    return _count_stages(flagged, meetings, launch, by)
+    return _count_stages(accounts, flagged, meetings, launch, by)
 
 
 def funnel_subtotals(
@@ -65,7 +66,7 @@ def funnel_subtotals(
     ]
     keys = list(levels[0])
     expanded = to_rows(flagged, [name for name in flagged.columns if name not in keys], levels)
-    counts = _count_stages(expanded, meetings, launch, keys)
+    counts = _count_stages(accounts, expanded, meetings, launch, keys)
     return add_up([counts, listed(accounts.sparkSession, "level", ["total"])], keys)
 
 
@@ -89,7 +90,11 @@ def _flag_accounts(
 
 
 def _count_stages(
-    flagged: DataFrame, meetings: DataFrame | None, launch: Launch, by: Sequence[str]
+    accounts: DataFrame,
+    flagged: DataFrame,
+    meetings: DataFrame | None,
+    launch: Launch,
+    by: Sequence[str],
 ) -> DataFrame:
     """Count per email first, so that a shared address meets its meetings as a single row."""
     flags = {stage: stage for stage in STAGES if stage in flagged.columns}
@@ -98,6 +103,7 @@ def _count_stages(
     met = meeting_status(meetings, launch).selectExpr(
         "email", "true AS booked", "attended AS meeting_done"
     )
-    emails = attach_flags(conditional_counts(flagged, flags, [*by, "email"]), [met], "email")
+    people = conditional_counts(flagged, flags, [*by, "email"])
+    emails = join_on_email(people, flags_per_key([met], "email"), "left", accounts=accounts, by=by)
     counts = (F.col(stage).cast("bigint") for stage in STAGES if stage in emails.columns)
     return add_up([emails.select(*by, *counts)], by)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.rules import holds
 from funnelworks.operators.aggregates import add_up
-from funnelworks.operators.frames import union_all
 from funnelworks.operators.graphs import connected_components
 from funnelworks.operators.joins import lookup
 from funnelworks.plans.meetings import STATES

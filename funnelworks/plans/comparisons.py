@@ -12,7 +12,7 @@ from funnelworks.operators.joins import attach_flags, lookup
 from funnelworks.operators.quantiles import exact_medians
 from funnelworks.operators.timelines import join_next
 from funnelworks.plans.meetings import meeting_status, meeting_times
-from funnelworks.plans.population import comparison_sides, patients
+from funnelworks.plans.population import comparison_sides, join_on_email, patients
 from funnelworks.runtime import materialize
 
 OUTCOMES = ("activation", "booking", "app")
@@ -58,16 +58,17 @@ def conversion_lift(
         device_tokens.selectExpr("user_id", "true AS app"),
     ]
     compared = comparison_sides(users, launch).where("segment IS NOT NULL")
+    groups = ["segment", "side"]
     emails = conditional_counts(
         attach_flags(compared, by_id, "user_id"),
         {"users": "true", "activation": "activation", "app": "app"},
-        by=["segment", "side", "email"],
+        by=[*groups, "email"],
     )
-    booked = meeting_status(meetings, launch).selectExpr("email", "true AS booked")
+    booked = meeting_status(meetings, launch).selectExpr("email", "true AS booked").distinct()
     outcomes = (
-        attach_flags(emails, [booked], "email")
+        join_on_email(emails, booked, "left", accounts=compared, by=groups)
         .withColumn("booking", F.expr("IF(booked, users, 0)"))
-        .unpivot(["segment", "side", "users"], list(OUTCOMES), "outcome", "hits")
+        .unpivot([*groups, "users"], list(OUTCOMES), "outcome", "hits")
     )
 
     sums = (

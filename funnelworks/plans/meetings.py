@@ -44,6 +44,20 @@ def meeting_times(meetings: DataFrame, launch: Launch) -> DataFrame:
     )
 
 
+def planned_times(meetings: DataFrame) -> DataFrame:
+    """Each meeting's times in a form that holds whatever the present moment is.
+
+    A meeting is upcoming until ``scheduled_at``, and attended once ``consult_at`` has passed.
+    """
+    scheduled_at = F.when(F.col("state") == SCHEDULED, F.col("starts_at"))
+    return meetings.where("user_email IS NOT NULL").select(
+        email_key("user_email").alias("email"),
+        F.col("created_at").alias("booking_at"),
+        F.when(F.col("user_no_show_at").isNull(), scheduled_at).alias("consult_at"),
+        scheduled_at.alias("scheduled_at"),
+    )
+
+
 def reschedule_chains(meetings: DataFrame) -> DataFrame:
     """Each meeting's original booking, the reschedules in between, and the hours it has slipped.
 

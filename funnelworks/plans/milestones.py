@@ -11,15 +11,9 @@ from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import conditional_counts, earliest_per_key
 from funnelworks.operators.frames import union_all
 from funnelworks.operators.joins import lookup
-from funnelworks.operators.series import (
-    active_days,
-    count_by_day,
-    daily_count,
-    fill_calendar,
-    first_days,
-)
+from funnelworks.operators.series import active_days, count_by_day, fill_calendar, first_times
 from funnelworks.plans.meetings import meeting_times
-from funnelworks.plans.population import since_launch
+from funnelworks.plans.population import join_on_email, since_launch
 from funnelworks.plans.trials import trial_subscriptions
 
 # New accounts, trial starts, first bookings, first attended consults and first prescriptions.
@@ -30,15 +24,6 @@ HORIZON_DAYS = (1, 7, 14, 30)
 DELAY_PERCENTILES = (50, 90, 99)
 
 
-def first_meeting_days(
-    accounts: DataFrame, meetings: DataFrame, launch: Launch, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per account email, the day of its first booking ``bk`` and consult ``md`` since launch."""
-    times = meeting_times(meetings, launch).toDF("email", "bk", "md")
-    firsts = first_days(times, "email", ["bk", "md"], launch.start)
-    return firsts.join(accounts.select(*by, "email").distinct(), "email")
-
-
 def milestone_counts(
     accounts: DataFrame,
     launch: Launch,
@@ -48,23 +33,27 @@ def milestone_counts(
     prescriptions: DataFrame,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The :data:`DAILY_MEASURES` as sparse rows, which add up per group and ``day``.
+    """The :data:`DAILY_MEASURES` for each group and ``day`` on which any is above 0.
 
     A person can start trials on several days, so ``tr`` may add up to more than the funnel's
     trials. The last three count each person once, on their first day since the launch.
     """
-    ids = accounts.select("user_id", *by)
     trials = trial_subscriptions(subscriptions).where(since_launch(launch))
-    trial_days = active_days(trials, "user_id", "created_at").join(ids, "user_id")
     issued = prescriptions.selectExpr("patient_id AS user_id", "issued_at AS rx")
-    first_issued = first_days(issued, "user_id", ["rx"], launch.start).join(ids, "user_id")
-    series = [
-        daily_count(accounts, "created_at", "ac", by),
-        daily_count(trial_days, "day", "tr", by),
-        count_by_day(first_meeting_days(accounts, meetings, launch, by), ["bk", "md"], by),
-        daily_count(first_issued, "rx", "rx", by),
+    by_id = [
+        active_days(trials, "user_id", "created_at").withColumnRenamed("day", "tr"),
+        first_times(issued, "user_id", launch.start),
+    ]
+    met = meeting_times(meetings, launch).toDF("email", "bk", "md")
+    by_email = first_times(met, "email", launch.start)
+    people = accounts.select(*by, "email").distinct()
+
+    times = [
+        accounts.select(*by, F.col("created_at").alias("ac")),
+        accounts.select(*by, "user_id").join(union_all(by_id), "user_id"),
+        join_on_email(people, by_email, "inner", accounts=accounts, by=by),
     ]
-    return union_all(series).where(F.col("day") <= launch.today)
+    return count_by_day(union_all(times), DAILY_MEASURES, by).where(F.col("day") <= launch.today)
 
 
 def daily_milestones(accounts: DataFrame, launch: Launch, **facts: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Who is measured. People are known by account id in some sources and by email in others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from funnelworks.functions import ColumnOrName
 from funnelworks.functions.rules import first_match, holds
 from funnelworks.functions.times import dated_between, instant
 from funnelworks.launch import Launch
+from funnelworks.operators.joins import lookup
+from funnelworks.operators.skew import profile_keys
 
 
 def email_key(email: ColumnOrName) -> Column:
@@ -19,6 +23,19 @@ def as_accounts(users: DataFrame) -> DataFrame:
     return users.withColumnRenamed("id", "user_id").withColumn("email", email_key("email"))
 
 
+def join_on_email(
+    people: DataFrame, facts: DataFrame, how: str, *, accounts: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Join ``people``, the emails of ``accounts`` once per group, to one row of facts per email.
+
+    Without groups that is one to one. With them, a front desk's address can be in every group, so
+    the addresses that are hot among the accounts are salted.
+    """
+    if not by:
+        return people.join(facts, "email", how)
+    return lookup(people, facts, ["email"], how, profile_keys(accounts, ["email"]))
+
+
 def exclude_test_accounts(users: DataFrame, launch: Launch) -> DataFrame:
     """The accounts that have an email outside the test domain."""
     return as_accounts(users).where(~_is_test(launch))

@@ -17,7 +17,7 @@ from funnelworks.operators.aggregates import add_up, conditional_counts, latest_
 from funnelworks.operators.frames import to_rows, union_all
 from funnelworks.operators.series import active_days, daily_levels
 from funnelworks.plans.meetings import SCHEDULED, meeting_activity, meeting_status
-from funnelworks.plans.population import flow_patients, since_launch
+from funnelworks.plans.population import flow_patients, join_on_email, since_launch
 
 BUCKETS = ("seen", "scheduled", "stuck", "gone")
 STUCK_REASONS = ("noshow", "never", "cancel")
@@ -67,9 +67,10 @@ def trial_members(
 ) -> DataFrame:
     """Each member's newest trial, with their ``bucket`` and, if stuck, the ``stuck_reason``."""
     trials = newest_trials(users, subscriptions, launch, by)
+    activity = meeting_activity(meetings, launch)
     reason = first_match({"noshow": "no_show", "never": F.col("meeting_count").isNull()}, "cancel")
     return (
-        trials.join(meeting_activity(meetings, launch), "email", "left")
+        join_on_email(trials, activity, "left", accounts=flow_patients(users, launch), by=by)
         .withColumn("bucket", lifecycle_bucket())
         .withColumn("stuck_reason", F.when(F.col("bucket") == "stuck", reason))
         .select(*trials.columns, "bucket", "stuck_reason")

@@ -34,7 +34,7 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     export large tables in many files.
     """
     path = f"{folder}/{table}.csv"
-    if not Folder(spark, path).has_data():
+    if not Folder(spark, path).any_data_file():
         raise FileNotFoundError(f"no export of {table} at {path}")
     # Spark reads quoted text that equals nullValue as null, so it gets one that no text equals.
     return (
@@ -47,9 +47,12 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def load_exports(
     spark: SparkSession, exports: str, store: str, tables: Sequence[str] = DATABASE_TABLES
 ) -> dict[str, DataFrame]:
-    """Load each export into the typed table ``<store>/<table>`` and return them as read back."""
+    """Load the exports into typed tables and return them as read back.
+
+    Afterwards ``store`` can serve as a folder of sources.
+    """
     rows = {name: read_export(spark, exports, name) for name in tables}
-    stored = {name: StoredTable(spark, f"{store}/{name}") for name in tables}
+    stored = {name: StoredTable(spark, f"{store}/{name}.parquet") for name in tables}
     concurrently(spark, {name: partial(stored[name].replace, rows[name]) for name in tables})
     return {name: table.read() for name, table in stored.items()}
 

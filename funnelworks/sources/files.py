@@ -27,8 +27,8 @@ class Folder:
         """Whether the path names a plain file rather than a folder."""
         return self._system.isFile(self._path)
 
-    def has_data(self) -> bool:
-        """Whether the path is, or holds at any depth, a data file that is not empty."""
+    def any_data_file(self) -> str | None:
+        """A data file that is not empty, at the path or at any depth below it, if there is one."""
         pending = [self._path] if self._system.exists(self._path) else []
         while pending:
             for child in self._system.listStatus(pending.pop()):
@@ -37,8 +37,8 @@ class Folder:
                 if child.isDirectory():
                     pending.append(child.getPath())
                 elif child.getLen():
-                    return True
-        return False
+                    return child.getPath().toString()
+        return None
 
     def names(self) -> list[str]:
         """What lies in the folder, sorted; nothing if it does not exist."""

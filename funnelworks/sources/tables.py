@@ -2,11 +2,14 @@
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from funnelworks.sources.files import STRICT_FILES, Folder
 from funnelworks.sources.schemas import SCHEMAS
+from funnelworks.sources.stored import StoredTable
 
 Location = str | DataFrame | Callable[[], DataFrame]
 
@@ -14,9 +17,10 @@ Location = str | DataFrame | Callable[[], DataFrame]
 class Sources:
     """The source tables as attributes: ``sources.users`` reads ``<folder>/users.parquet``.
 
-    A table that lives elsewhere is passed by its name, as a Parquet path, a DataFrame or a
-    function that opens one, for instance over JDBC. Tables are opened on first use and only once,
-    so all parts of a job see the same files.
+    That is a Parquet file, a folder of them, or a table that one of the loading jobs keeps. A
+    table that lives elsewhere is passed by its name, as such a path, a DataFrame or a function
+    that opens one, for instance over JDBC. Tables are opened on first use and only once, so all
+    parts of a job see the same files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **elsewhere: Location) -> None:
@@ -40,6 +44,13 @@ class Sources:
         """These sources, with some tables taken from other places."""
         return Sources(self.spark, self._folder, **{**self._elsewhere, **elsewhere})
 
+    def verified(self) -> "Sources":
+        """These sources, but each table has one file checked for the declared columns on opening.
+
+        Otherwise a column that was dropped or renamed upstream quietly reads as null.
+        """
+        return self.replacing(**{name: partial(self._read_verified, name) for name in SCHEMAS})
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
         if name not in self._open:
@@ -66,7 +77,16 @@ class Sources:
     def _read(self, name: str, location: Location) -> DataFrame:
         if not isinstance(location, str):
             return location() if callable(location) else location
+        if (stored := StoredTable(self.spark, location)).version:
+            return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
         # With a declared schema, Spark would read a folder without files as a table without rows.
-        if not Folder(self.spark, location).has_data():
+        if not Folder(self.spark, location).any_data_file():
             raise FileNotFoundError(f"no data files of {name} at {location}")
         return self.spark.read.schema(SCHEMAS[name]).options(**STRICT_FILES).parquet(location)
+
+    def _read_verified(self, name: str) -> DataFrame:
+        rows, location = self.read(name), self.location(name)
+        if isinstance(location, str) and (file := Folder(self.spark, location).any_data_file()):
+            if missing := set(rows.columns) - set(self.spark.read.parquet(file).columns):
+                raise OSError(f"{name} lacks the columns {', '.join(sorted(missing))} in {file}")
+        return rows

@@ -2,5 +2,6 @@
 
 No row is ever too late for these reports, so no watermark could bound a state store. What a job
 must remember is kept in Parquet tables on shared storage instead, where it can grow with the data
-and other jobs can read it.
+and other jobs can read it. Nothing stored depends on the launch's ``as_of``, so that may move on
+from one run to the next.
 """

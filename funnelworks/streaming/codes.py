@@ -55,7 +55,7 @@ class CodeVerification(StreamJob):
             verifications = new.unionByName(self._verifications.read_matching(places))
         writes = {
             "codes": lambda: self._codes.upsert(_pair(codes, verifications), number),
-            "verifications": lambda: self._verifications.append(new, number),
+            "verifications": lambda: self._verifications.append(new.distinct(), number),
         }
         concurrently(self._spark, writes)
 

@@ -1,6 +1,10 @@
 """Exact daily distinct counts over events and form responses as they arrive."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelworks.functions.times import first_day_of
 from funnelworks.launch import Launch
@@ -10,6 +14,8 @@ from funnelworks.plans.traffic import measure_hits
 from funnelworks.runtime import materialize
 from funnelworks.streaming.job import StreamJob
 
+_FAR_FUTURE = datetime(9999, 1, 1)
+
 
 class DailyDistinctCounts(StreamJob):
     """Counts ``deliveries`` and distinct ``identities`` per day and value of a ``label`` column.
@@ -47,10 +53,12 @@ class EventTrend(DailyDistinctCounts):
         super().__init__(spark, folder, launch, "measure")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return measure_hits(events, self._launch)
+        # Events dated after today are counted too, and show once ``as_of`` has reached their day.
+        return measure_hits(events, replace(self._launch, as_of=_FAR_FUTURE))
 
     def result(self) -> DataFrame:
-        return self._counts.read().selectExpr("day", "measure", "identities AS n")
+        counts = self._counts.read().where(F.col("day") <= self._launch.today)
+        return counts.selectExpr("day", "measure", "identities AS n")
 
 
 class LeadBuckets(DailyDistinctCounts):

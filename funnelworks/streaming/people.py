@@ -5,39 +5,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.functions.times import instant
 from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import add_up, earliest_per_key
 from funnelworks.operators.frames import union_all
-from funnelworks.operators.series import count_by_day
-from funnelworks.plans.meetings import meeting_activity
-from funnelworks.plans.milestones import first_meeting_days
+from funnelworks.operators.series import count_by_day, first_times
+from funnelworks.plans.meetings import planned_times
 from funnelworks.plans.population import flow_population, since_launch
 from funnelworks.plans.trials import TRIAL_ORDER, lifecycle_bucket, newest_trials
 from funnelworks.runtime import materialize
 from funnelworks.streaming.job import StreamJob
 
-_MEETING_COLUMNS = ("user_email", "state", "created_at", "starts_at", "user_no_show_at")
-
 
 class FirstMeetings(StreamJob):
     """Daily first bookings and consults. An older meeting that comes late moves its person."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, launch: Launch) -> None:
         super().__init__(spark, folder)
-        self._accounts = flow_population(users, launch)
+        self._emails = flow_population(users, launch).select("email").distinct()
         self._launch = launch
         self._people = self._table("people", merge=partial(earliest_per_key, key="email"))
         self._counts = self._table("counts", merge=lambda rows: add_up([rows], ["day"]))
 
     def prepare(self, meetings: DataFrame) -> DataFrame:
-        return _narrow(meetings)
+        return planned_times(meetings).selectExpr("email", "booking_at AS bk", "consult_at AS md")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = materialize(first_meeting_days(self._accounts, batch, self._launch))
-        before, after = arrived.limit(0), arrived
+        firsts = first_times(batch, "email", self._launch.start)
+        after = materialize(firsts.join(self._emails, "email"))
+        before = after.limit(0)
         if self._people.version:
-            before = materialize(self._people.read_matching(arrived.select("email")))
-            after = earliest_per_key(before.unionByName(arrived), "email")
+            before = materialize(self._people.read_matching(after.select("email")))
+            after = earliest_per_key(before.unionByName(after), "email")
 
         gained = count_by_day(after, ["bk", "md"])
         lost = count_by_day(before, ["bk", "md"]).selectExpr("day", "-bk AS bk", "-md AS md")
@@ -46,14 +45,17 @@ class FirstMeetings(StreamJob):
         self._people.upsert(after, number)
 
     def result(self) -> DataFrame:
-        counts = self._counts.read()
+        still_ahead = self._people.read().where(F.col("md") >= instant(self._launch.as_of))
+        not_yet = still_ahead.selectExpr("to_date(md) AS day", "-1 AS md")
+        counts = add_up([self._counts.read(), not_yet], ["day"])
         return counts.where(F.expr("bk + md > 0") & (F.col("day") <= self._launch.today))
 
 
 class TrialMembers(StreamJob):
-    """The trial members and their buckets as of the launch's ``as_of``, from two streams.
+    """The trial members and their buckets, from two streams.
 
-    Every email with a trial or a meeting is kept, so meetings may come before the subscription.
+    Every email with a trial or a scheduled meeting is kept, so meetings may come first. Its newest
+    trial, first consult and last scheduled start are enough to tell its bucket at any moment.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, launch: Launch) -> None:
@@ -63,26 +65,31 @@ class TrialMembers(StreamJob):
         self._people = self._table("people", merge=_one_row_per_person)
 
     def prepare(self, subscriptions: DataFrame, meetings: DataFrame) -> DataFrame:
-        # Each kind of row is null in the columns by which the other is selected.
         trials = subscriptions.where(F.col("trial_end_at").isNotNull() & since_launch(self._launch))
-        return union_all([trials, _narrow(meetings)])
+        scheduled = planned_times(meetings).where("scheduled_at IS NOT NULL").drop("booking_at")
+        return union_all([trials.select(F.struct("*").alias("subscription")), scheduled])
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        subscriptions = batch.where("subscription IS NOT NULL").select("subscription.*")
         trial = F.struct(*TRIAL_ORDER, "active").alias("trial")
-        trials = newest_trials(self._users, batch, self._launch).select("email", trial)
-        activity = meeting_activity(batch, self._launch).select("email", "attended", "upcoming")
-        self._people.upsert(_one_row_per_person(union_all([trials, activity])), number)
+        trials = newest_trials(self._users, subscriptions, self._launch).select("email", trial)
+        changes = union_all([trials, batch.where("subscription IS NULL")])
+        self._people.upsert(_one_row_per_person(changes), number)
 
     def result(self) -> DataFrame:
-        members = self._people.read().where("trial IS NOT NULL")
-        return members.select("email", "trial.subscription_id", "bucket")
-
-
-def _narrow(meetings: DataFrame) -> DataFrame:
-    return meetings.where("user_email IS NOT NULL").select(*_MEETING_COLUMNS)
+        now = instant(self._launch.as_of)
+        state = {
+            "active": F.col("trial.active"),
+            "attended": F.col("consult_at") < now,
+            "upcoming": F.col("scheduled_at") >= now,
+        }
+        members = self._people.read().where("trial IS NOT NULL").withColumns(state)
+        return members.select("email", "trial.subscription_id", lifecycle_bucket().alias("bucket"))
 
 
 def _one_row_per_person(rows: DataFrame) -> DataFrame:
-    greatest = (F.max(name).alias(name) for name in ("trial", "attended", "upcoming"))
-    people = rows.groupBy("email").agg(*greatest).withColumn("active", F.col("trial.active"))
-    return people.withColumn("bucket", lifecycle_bucket())
+    return rows.groupBy("email").agg(
+        F.max("trial").alias("trial"),
+        F.min("consult_at").alias("consult_at"),
+        F.max("scheduled_at").alias("scheduled_at"),
+    )

@@ -16,7 +16,6 @@ from funnelworks.dashboard.store import DashboardStore
 from funnelworks.definitions import definition
 from funnelworks.launch import DEFAULT
 from funnelworks.plans.traffic import FORM_VIEWS, STEP_EVENTS
-from funnelworks.sources.schemas import SCHEMAS
 from tests.support.comparing import assert_matches_sql, assert_rows, by_key, only_row, rows_of
 from tests.support.rows import campaign, campaign_pull, event, metric, stamp, trend_row, trial, user
 

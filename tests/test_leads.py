@@ -90,8 +90,9 @@ def test_drift_shows_a_question_whose_type_was_changed(spark, tables):
 
 def test_a_lead_converts_through_a_signup_on_its_day_or_the_seven_after(spark, tables):
     signups = ["2026-07-31 23:59", "2026-08-01 00:00", "2026-08-08 23:59", "2026-08-09 00:00"]
+    users = [user(n, created_at=ts) for n, ts in enumerate(signups)]
     folder = tables(
-        users=[*(user(n, created_at=ts) for n, ts in enumerate(signups)), user(9, email=address(2))],
+        users=[*users, user(9, email=address(2))],
         subscriptions=[trial(0), trial(2), trial(9)],
         form_responses=[
             *(response(YES, contact(address(n).upper())) for n in range(4)),

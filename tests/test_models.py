@@ -57,8 +57,8 @@ def test_a_booking_is_described_only_by_what_was_known_when_it_was_made(spark):
     assert (known["has_booked"], known["has_missed"]) == (1, 0)
     assert features(None, earlier | {"user_no_show_at": "2026-07-30"})["has_missed"] == 1
     assert features("2026-07-30", earlier) == known
-    unknown = [earlier | {"user_no_show_at": "2026-08-03 10:00"}, meeting(1, created_at="2026-09-01")]
-    assert features("2026-08-05 10:15", *unknown) == known
+    marked_since = earlier | {"user_no_show_at": "2026-08-03 10:00"}
+    assert features("2026-08-05 10:15", marked_since, meeting(1, created_at="2026-09-01")) == known
 
 
 def test_a_trial_is_described_only_by_its_first_three_days(spark):
@@ -84,7 +84,7 @@ def test_the_forecast_follows_the_next_two_weeks(spark, medium):
 
 def test_later_signups_do_not_affect_the_forecast(spark, tables):
     past = [user(n, created_at=at("2026-12-21 23:59") - timedelta(days=n)) for n in range(20)]
-    later = [user(100 + n, created_at="2026-12-22", segment=s) for n, s in enumerate(["north", "x"])]
+    later = [user(50, created_at="2026-12-22"), user(51, created_at="2026-12-22", segment="new")]
     without = queries.signup_forecast(spark, tables(users=past))
     with_later = queries.signup_forecast(spark, tables(users=past + later))
     assert_rows(with_later.drop("actual"), rows_of(without.drop("actual")))
@@ -104,7 +104,7 @@ def test_a_degenerate_series_gets_a_finite_forecast(counts):
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
 
 
-@pytest.mark.parametrize("size", ["tiny", "medium"])
+@pytest.mark.parametrize("size", ["tiny", "small", "medium", "awkward"])
 def test_clusters_explain_at_least_half_of_the_spread(spark, request, size):
     folder = request.getfixturevalue(size)
     counts = ", ".join(

@@ -30,6 +30,7 @@ from tests.support.comparing import assert_rows, by_key
 from tests.support.rows import day, frame
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+waits = st.integers(-3, 3) | st.integers(-(2**50), 2**50)
 
 
 def skewed_key(random: Random) -> int:
@@ -172,7 +173,7 @@ def test_components_equal_those_found_by_merging_sets(at_scale):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(-3, 3) | st.integers(-(2**50), 2**50))))
+@given(st.lists(st.tuples(st.sampled_from("ab"), waits)))
 def test_medians_are_exact(spark, rows):
     table = frame(spark, "side string, wait bigint", [*rows, ("a", None), ("unlisted", 1)])
     sides = {side for side, _ in rows}

@@ -82,8 +82,9 @@ def test_a_shared_email_is_one_member_with_its_newest_real_trial(spark, tables):
 
 
 def test_the_tree_bounds_the_trial_and_the_funnel_the_account(spark, tables):
+    at_the_edge = [user(1, created_at=JUST_BEFORE_LAUNCH), user(2, created_at=LAUNCH)]
     folder = tables(
-        users=[user(1, created_at=JUST_BEFORE_LAUNCH), user(2, created_at=LAUNCH), user(3), user(4)],
+        users=[*at_the_edge, user(3), user(4)],
         subscriptions=[
             trial(1, created_at=LAUNCH),
             trial(2, created_at=JUST_BEFORE_LAUNCH),

@@ -12,7 +12,17 @@ from funnelworks.sources.exports import DIALECT, load_exports, profile_columns,
 from funnelworks.sources.responses import decoded_fields
 from funnelworks.sources.statements import run_sql
 from tests.support.comparing import assert_rows, by_key, rows_of
-from tests.support.rows import answer, at, contact, frame, response, user, variable
+from tests.support.rows import (
+    add_file,
+    answer,
+    arrow_table,
+    at,
+    contact,
+    frame,
+    response,
+    user,
+    variable,
+)
 
 DOCUMENT = "name string, n bigint, sizes array<bigint>, inner struct<ok: boolean, x: double>"
 BLANK = dict.fromkeys(["name", "n", "sizes", "inner"])
@@ -24,10 +34,10 @@ def parse(spark, texts) -> dict:
 
 
 def test_anything_but_one_whole_json_object_reads_as_null(spark):
-    texts = [None, "", " ", "null", "7", '"text"', "[]", '[{"n":1}]', "<html>", '{"n":1', '{"n":1,}']
+    texts = [None, "", " ", "null", "7", '"text"', "[]", '[{"n":1}]', "<html>"]
     texts += ['{"n":1} x', '{"n":1}{"n":2}', '{"n":1},{"n":2}', '{"n":1}]}', '{"n":"x"}}']
     texts += ["{'n':1}", "{n:1}", '{"n":NaN}', '{"n":01}', '{"skipped":[1,}', '{"name":"a\nb"}']
-    texts += ['{"n":1},{"_end_of_text":0}]}']
+    texts += ['{"n":1', '{"n":1,}', '{"n":1},{"_end_of_text":0}]}']
     assert parse(spark, texts) == dict.fromkeys(texts)
 
 
@@ -93,6 +103,19 @@ def test_a_table_can_come_from_a_path_a_frame_or_a_function(spark, tables, empty
         Sources(spark, empty, userz=elsewhere)
 
 
+def test_verified_sources_refuse_a_table_that_lost_a_column(spark, tmp_path):
+    add_file(tmp_path, "users", arrow_table("users", [user(1)]).drop_columns("landing_source"))
+    with pytest.raises(OSError, match="users lacks the columns landing_source"):
+        Sources(spark, str(tmp_path)).verified().read("users")
+
+
+def test_loaded_exports_serve_as_sources_in_their_newest_version(spark, tmp_path):
+    for row in ("1,7,", "2,8,"):
+        Path(tmp_path, "prescriptions.csv").write_text(f"id,patient_id,issued_at\n{row}\n")
+        load_exports(spark, str(tmp_path), f"{tmp_path}/store", ["prescriptions"])
+    assert_rows(Sources(spark, f"{tmp_path}/store").verified().prescriptions, [(2, 8, None)])
+
+
 def test_sql_parameters_are_values_and_never_sql(spark, tables):
     hostile = "x' OR '1' = '1"
     sources = Sources(spark, tables(users=[user(1), user(2, email=hostile)]))

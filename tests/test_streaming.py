@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from funnelworks import Sources
 from funnelworks.definitions import definition
-from funnelworks.launch import DEFAULT
+from funnelworks.launch import DEFAULT, Launch
 from funnelworks.plans.traffic import SITE_VIEW, STEP_EVENTS
 from funnelworks.runtime import shared_folder
 from funnelworks.sources.files import CommitLog
@@ -19,7 +19,7 @@ from funnelworks.streaming import queries
 from funnelworks.streaming.counts import EventTrend
 from funnelworks.streaming.landing import LANDED_TABLES
 from tests.support.comparing import assert_matches_sql, assert_rows, by_key, only_row
-from tests.support.rows import add_file, at, day, event, meeting, trial, user
+from tests.support.rows import AS_OF, add_file, at, day, event, meeting, trial, user
 
 # Each job with the tables that it reads as streams, and the number of tables that it keeps.
 JOBS = [
@@ -118,6 +118,26 @@ def test_a_meeting_may_come_first_and_an_older_trial_last(spark, tables, store):
         assert (member["subscription_id"], member["bucket"]) == (5, "seen")
 
 
+def test_a_resumed_stream_reports_as_of_its_new_moment(spark, tables, tmp_path):
+    folder = tables(
+        users=[user(1)],
+        subscriptions=[trial(1)],
+        meetings=[meeting(1, starts_at=AS_OF)],
+        product_events=[event(1, SITE_VIEW, "2027-01-06")],
+    )
+
+    def report(launch) -> tuple:
+        def run(job):
+            return job(spark, folder, launch, str(tmp_path / job.__name__))
+
+        bucket = only_row(run(queries.stream_trial_members))["bucket"]
+        consults = run(queries.stream_first_meetings).where("md > 0")
+        return bucket, consults.count(), run(queries.stream_event_trend).count()
+
+    assert report(DEFAULT) == ("scheduled", 0, 0)
+    assert report(Launch(as_of=at("2027-01-06 06:00"))) == ("seen", 1, 1)
+
+
 def test_a_verification_serves_codes_across_the_turn_of_the_week(spark, tables, store):
     sent, verified = STEP_EVENTS["otp_sent"], STEP_EVENTS["otp_verified"]
     folder = tables(product_events=[event(1, verified, "2026-08-03 00:05")])
@@ -140,7 +160,8 @@ def test_a_running_stream_follows_arrivals_and_leaves_no_intermediates(spark, ta
     running = job.start(Sources(spark, folder).stream("product_events"), every="100 milliseconds")
     try:
         for visitors, expected in [((1, 1), 1), ((1, 2), 2)]:
-            add_file(folder, "product_events", [event(v, SITE_VIEW, "2026-08-01") for v in visitors])
+            views = [event(visitor, SITE_VIEW, "2026-08-01") for visitor in visitors]
+            add_file(folder, "product_events", views)
             running.processAllAvailable()
             assert only_row(job.result())["n"] == expected
     finally:
