@@ -39,9 +39,12 @@ def _list(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run one ready-made query."""
-    query, spark = catalog.QUERIES[options.name], _session()
+    query = catalog.QUERIES[options.name]
     offered = {"launch": _launch(options), "store": options.store}
     taken = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
+    if options.store and "store" not in taken:
+        raise SystemExit(f"{options.name} keeps no tables; use --output to save its result")
+    spark = _session()
     with temporary_intermediates(spark):
         _deliver(query(spark, options.sources, **taken), options)
 

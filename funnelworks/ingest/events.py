@@ -1,12 +1,15 @@
 """Loading the raw event log, and keeping stored daily counts right when events come late."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.rules import first_match, holds
 from funnelworks.functions.times import dated_between, duration, period_start
+from funnelworks.operators.skew import condense_hot_keys
 from funnelworks.plans.traffic import daily_event_counts
 from funnelworks.runtime import concurrently
 from funnelworks.sources.stored import StoredTable
@@ -23,19 +26,27 @@ class EventLog:
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self._spark = spark
-        self.loaded = StoredTable(spark, f"{store}/events", partition="day", merge=_across_loads)
-        self.quarantine = StoredTable(spark, f"{store}/quarantine", merge=_across_loads)
+        self.loaded = StoredTable(
+            spark,
+            f"{store}/events",
+            partition="day",
+            merge=partial(_once_each_by_day, tally=F.max),
+            arrange=lambda already_by_day: already_by_day,
+        )
+        self.quarantine = StoredTable(
+            spark, f"{store}/quarantine", merge=partial(_once_each, tally=F.max)
+        )
 
     def load(self, events: DataFrame) -> None:
         """Merge raw events in, rewriting only the days they fall on. None is too late or early."""
-        counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-        unique = counted.withColumn("day", F.to_date("ts"))
+        deliveries = events.withColumns({"day": F.to_date("ts"), "copies": F.expr("1L")})
+        deliveries = condense_hot_keys(deliveries, ["event_id"], _once_each)
         is_usable = F.col("ts").isNotNull() & holds(F.col("event_name") != "")
         outcome = first_match({"no_time": F.col("ts").isNull()}, "no_name")
-        unusable = unique.where(~is_usable).withColumn("outcome", outcome)
+        unusable = deliveries.where(~is_usable).withColumn("outcome", outcome)
         writes = {
-            "loaded": lambda: self.loaded.upsert(unique.where(is_usable)),
-            "quarantine": lambda: self.quarantine.upsert(unusable),
+            "loaded": lambda: self.loaded.upsert(_once_each_by_day(deliveries.where(is_usable))),
+            "quarantine": lambda: self.quarantine.upsert(_once_each(unusable)),
         }
         concurrently(self._spark, writes)
 
@@ -53,7 +64,11 @@ class DailyEventCounts:
     """Stored counts of events and visitors per day and event name, one folder per day."""
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        self.table = StoredTable(spark, store, partition="day", small_partitions=True)
+        # A day is a handful of rows, so left to itself one task would write all the folders.
+        writers = spark.sparkContext.defaultParallelism
+        self.table = StoredTable(
+            spark, store, partition="day", arrange=lambda days: days.repartition(writers, "day")
+        )
 
     def publish(self, events: DataFrame) -> None:
         """Write the whole table from ``events``."""
@@ -84,6 +99,14 @@ def is_late() -> Column:
     return F.col("received_at") >= period_start("day", "ts") + duration(PUBLISHED_AFTER)
 
 
-def _across_loads(events: DataFrame) -> DataFrame:
-    values = [name for name in events.columns if name != "copies"]
-    return events.groupBy(*values).agg(F.max("copies").alias("copies"))
+def _once_each(events: DataFrame, tally: Callable[[str], Column] = F.sum) -> DataFrame:
+    """One row per event, with the ``tally`` of its ``copies``."""
+    keys = ["day", "event_id"]
+    values = (F.first(name).alias(name) for name in events.drop(*keys, "copies").columns)
+    unique = events.groupBy(*keys).agg(*values, tally("copies").alias("copies"))
+    return unique.select(*events.columns)
+
+
+def _once_each_by_day(events: DataFrame, tally: Callable[[str], Column] = F.sum) -> DataFrame:
+    """A single shuffle brings copies together and hands each writer an even run of few days."""
+    return _once_each(events.repartitionByRange("day", "event_id"), tally)

@@ -24,7 +24,7 @@ class RiskModel:
     @property
     def version(self) -> int:
         """How many times the model has been trained."""
-        return (self._log.newest() or {}).get("version", 0)
+        return self._log.last_version()
 
     def train(self, cases: DataFrame, features: Iterable[str]) -> None:
         """Fit a new version to the cases whose ``outcome`` is known.

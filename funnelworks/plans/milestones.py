@@ -56,9 +56,13 @@ def milestone_counts(
     return count_by_day(union_all(times), DAILY_MEASURES, by).where(F.col("day") <= launch.today)
 
 
-def daily_milestones(accounts: DataFrame, launch: Launch, **facts: DataFrame) -> DataFrame:
+def daily_milestones(
+    accounts: DataFrame, launch: Launch, by: Sequence[str] = (), **facts: DataFrame
+) -> DataFrame:
     """:func:`milestone_counts` with one row for every day since the launch, and 0 for gaps."""
-    return fill_calendar([milestone_counts(accounts, launch, **facts)], launch.start, launch.today)
+    counts = milestone_counts(accounts, launch, by=by, **facts)
+    groups = accounts.select(*by).distinct() if by else None
+    return fill_calendar([counts], launch.start, launch.today, groups)
 
 
 def account_milestones(

@@ -8,7 +8,7 @@ first, so a robot has no more rows there than the calendar has periods.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.rules import first_match
@@ -24,7 +24,7 @@ from funnelworks.functions.times import (
 )
 from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import add_up, distinct_counts
-from funnelworks.operators.frames import listed, to_rows, union_all
+from funnelworks.operators.frames import to_rows, union_all
 from funnelworks.operators.series import daily_levels, fill_calendar
 from funnelworks.plans.population import in_flow
 from funnelworks.sources.documents import may_hold_text, with_document
@@ -131,12 +131,21 @@ def local_day_traffic(events: DataFrame, launch: Launch) -> DataFrame:
     return days.select("day", day_label("day").alias("label"), *PAGE_MEASURES)
 
 
-def step_totals(events: DataFrame, launch: Launch) -> DataFrame:
+def step_totals(events: DataFrame, launch: Launch, by: Sequence[str] = ()) -> DataFrame:
     """Per step, the published sum of daily unique visitors and the true number of ``visitors``."""
-    hits = measure_hits(events, launch, STEP_MEASURES).distinct()
-    per_visitor = hits.groupBy(F.col("measure").alias("step"), "identity").count()
-    counts = per_visitor.selectExpr("step", "count AS visitor_days", "1 AS visitors")
-    return add_up([listed(events.sparkSession, "step", STEP_MEASURES), counts], ["step"])
+    hits = measure_hits(events, launch, STEP_MEASURES, by).distinct()
+    per_visitor = hits.groupBy(*by, "measure", "identity").agg(F.count("*").alias("days"))
+
+    def totals(step: str) -> Column:
+        days = F.when(F.col("measure") == step, F.col("days"))
+        return F.struct(
+            F.lit(step).alias("step"),
+            F.zeroifnull(F.sum(days)).alias("visitor_days"),
+            F.count(days).alias("visitors"),
+        )
+
+    groups = per_visitor.groupBy(*by).agg(F.array(*map(totals, STEP_MEASURES)).alias("steps"))
+    return groups.select(*by, F.inline("steps"))
 
 
 def daily_event_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -158,18 +167,21 @@ def property_segmentation(events: DataFrame, where: Mapping[str, str], breakdown
     return daily_event_counts(matching, [f"`{breakdown}`"])
 
 
-def event_segmentation(events: DataFrame, units: Sequence[str] = UNITS) -> DataFrame:
+def event_segmentation(
+    events: DataFrame, units: Sequence[str] = UNITS, by: Sequence[str] = ()
+) -> DataFrame:
     """Distinct ``events`` and exact unique ``visitors`` per event name and period of each unit.
 
     A visitor is counted in the first hour in which they appear in a period. That serves all units
     from the same hourly rows, where a distinct count per unit would shuffle them once each.
     """
-    keys = ["event_name", "hour"]
+    series = [*by, "event_name"]
+    keys = [*series, "hour"]
     timed = events.withColumn("hour", period_start("hour", "ts"))
     hits = timed.selectExpr(*keys, "'events' AS measure", "event_id AS identity")
 
     visits = timed.select("visitor_id", *keys).where("visitor_id IS NOT NULL").distinct()
-    earlier = F.lag("hour").over(Window.partitionBy("visitor_id", "event_name").orderBy("hour"))
+    earlier = F.lag("hour").over(Window.partitionBy("visitor_id", *series).orderBy("hour"))
     is_new = {u: ~period_start(u, "hour").eqNullSafe(period_start(u, "earlier")) for u in units}
     newcomers = visits.withColumn("earlier", earlier).groupBy(*keys)
     hourly = [
@@ -181,8 +193,8 @@ def event_segmentation(events: DataFrame, units: Sequence[str] = UNITS) -> DataF
         {"unit": u, "period_start": period_start(u, "hour"), "visitors": F.col(f"new_in_{u}")}
         for u in units
     )
-    contributions = to_rows(union_all(hourly), ["event_name", "events"], periods)
-    return add_up([contributions], ["unit", "event_name", "period_start"])
+    contributions = to_rows(union_all(hourly), [*series, "events"], periods)
+    return add_up([contributions], ["unit", *series, "period_start"])
 
 
 def rolling_visitors(

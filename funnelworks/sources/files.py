@@ -27,8 +27,8 @@ class Folder:
         """Whether the path names a plain file rather than a folder."""
         return self._system.isFile(self._path)
 
-    def any_data_file(self) -> str | None:
-        """A data file that is not empty, at the path or at any depth below it, if there is one."""
+    def has_data(self) -> bool:
+        """Whether the path is, or holds at any depth, a data file that is not empty."""
         pending = [self._path] if self._system.exists(self._path) else []
         while pending:
             for child in self._system.listStatus(pending.pop()):
@@ -37,8 +37,8 @@ class Folder:
                 if child.isDirectory():
                     pending.append(child.getPath())
                 elif child.getLen():
-                    return child.getPath().toString()
-        return None
+                    return True
+        return False
 
     def names(self) -> list[str]:
         """What lies in the folder, sorted; nothing if it does not exist."""
@@ -46,6 +46,10 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def holds(self, name: str) -> bool:
+        """Whether something of that name lies in the folder."""
+        return self._system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
@@ -62,7 +66,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.holds(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
     def _child(self, name: str) -> JavaObject:
@@ -78,16 +82,24 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = Folder(spark, f"{root}/_commits")
+        self._last_seen = 0
+
+    def last_version(self) -> int:
+        """The number of the last entry, or 0. Once one is known, only later ones are looked for."""
+        version = self._last_seen or max(self._versions(), default=0)
+        while self._folder.holds(_entry_name(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def newest_first(self) -> Iterator[dict]:
         """The entries, each read only when it is asked for."""
-        for name in reversed(self._folder.names()):
-            if name.endswith(".json"):
-                yield json.loads(self._folder.read_text(name))
+        return map(self.entry, reversed(self._versions()))
 
     def newest(self) -> dict | None:
         """The last entry, if there is one."""
-        return next(self.newest_first(), None)
+        version = self.last_version()
+        return self.entry(version) if version else None
 
     def entry(self, version: int) -> dict:
         """The entry with that number."""
@@ -97,6 +109,10 @@ class CommitLog:
         """Add an entry. This fails if another writer has taken the number in the meantime."""
         self._folder.create_text(_entry_name(version), json.dumps({"version": version, **content}))
 
+    def _versions(self) -> list[int]:
+        names = self._folder.names()
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
 
 def _entry_name(version: int) -> str:
     return f"{version:020d}.json"

@@ -2,10 +2,12 @@
 
 An entry's ``type`` names the member that holds its value. Nothing is converted between types, so
 a BMI sent as the text "26" is not a number. If a name is given twice, its last entry counts.
+
+Each list of entries is first split into one list per member, such as ``_answers_tag``. The scan
+then skips the members that nobody asked for, among them long free text.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 _NAME_MEMBERS = {"answers": "field.ref", "variables": "key"}
 _VALUE_MEMBERS = {"choice": "choice.label", "choices": "choices.labels"}
 
-# The columns of a decoded field, each with the tag that fills it for answers and for variables.
-_VALUE_COLUMNS = {
-    "bool_value": {"answers": "boolean"},
-    "number_value": {"answers": "number", "variables": "number"},
-    "text_value": {"answers": "choice", "variables": "text"},
-    "labels": {"answers": "choices"},
+# The value columns of a decoded field, each with the tag that fills it.
+_ANSWER_COLUMNS = {
+    "bool_value": "boolean",
+    "number_value": "number",
+    "text_value": "choice",
+    "labels": "choices",
 }
+_VARIABLE_COLUMNS = {"number_value": "number", "text_value": "text"}
 
 
 class Field(NamedTuple):
@@ -43,65 +46,51 @@ def variable(key: str, tag: str) -> Field:
 
 
 def with_fields(responses: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Add a column with the value of each field; null if it is missing or has another tag.
-
-    Each entry is looked up once, and its members are picked one by one, so that the scan skips
-    the others, such as long free text.
-    """
-    members, places, values = _names_backwards(), {}, {}
+    """Add a column with the value of each field; null if it is missing or has another tag."""
+    members, places, values = {}, {}, {}
     for column, (entries, name, tag) in fields.items():
-        tags, tagged = f"_{entries}_tags", f"_{entries}_{tag}"
-        members[tags] = F.col(f"{entries}.type")
-        members[tagged] = F.col(f"{entries}.{_VALUE_MEMBERS.get(tag, tag)}")
+        members |= _member_lists(entries, [tag])
         places[column] = _last_place(entries, F.lit(name))
-        values[column] = F.when(F.get(tags, column) == tag, F.get(tagged, column))
+        values[column] = _value(entries, column, tag)
     decoded = responses.withColumns(members).withColumns(places).withColumns(values)
-    return decoded.select(*responses.columns, *fields)
+    return decoded.drop(*members)
 
 
-def decoded_fields(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decoded_fields(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per response, however often it was delivered, and named answer or variable."""
-    fields = F.concat(_decode_all("answers", "answer"), _decode_all("variables", "variable"))
-    return (
-        responses.withColumns(_names_backwards())
-        .select("token", *keep, fields.alias("fields"))
-        .dropDuplicates(["token"])
-        .select("token", *keep, F.inline("fields"))
-    )
+
+    def decode(entries: str, kind: str, columns: Mapping[str, str]) -> DataFrame:
+        members = _member_lists(entries, columns.values())
+        values = (_value(entries, "place", tag).alias(name) for name, tag in columns.items())
+        return (
+            responses.withColumns(members)
+            .select("token", *keep, *members)
+            .dropDuplicates(["token"])
+            .withColumn("name", F.explode(F.array_distinct(f"_{entries}_names_backwards")))
+            .where("name IS NOT NULL")
+            .withColumn("place", _last_place(entries, F.col("name")))
+            .withColumns({"kind": F.lit(kind), "tag": F.get(f"_{entries}_tag", "place")})
+            .select("token", *keep, "kind", "name", "tag", *values)
+        )
+
+    variables = decode("variables", "variable", _VARIABLE_COLUMNS)
+    answers = decode("answers", "answer", _ANSWER_COLUMNS)
+    return answers.unionByName(variables, allowMissingColumns=True)
 
 
-def _names_backwards() -> dict[str, Column]:
-    """Columns with the names in each list, from the last to the first."""
+def _member_lists(entries: str, tags: Iterable[str]) -> dict[str, Column]:
     return {
-        f"_{entries}_backwards": F.reverse(f"{entries}.{member}")
-        for entries, member in _NAME_MEMBERS.items()
+        f"_{entries}_names_backwards": F.reverse(f"{entries}.{_NAME_MEMBERS[entries]}"),
+        f"_{entries}_tag": F.col(f"{entries}.type"),
+        **{f"_{entries}_{tag}": F.col(f"{entries}.{_VALUE_MEMBERS.get(tag, tag)}") for tag in tags},
     }
 
 
 def _last_place(entries: str, name: Column) -> Column:
     """The index of the last entry with that name; past the end of the list if there is none."""
-    backwards = f"_{entries}_backwards"
-    return (F.array_size(backwards) - F.array_position(backwards, name)).cast("int")
+    names = f"_{entries}_names_backwards"
+    return (F.array_size(names) - F.array_position(names, name)).cast("int")
 
 
-def _decode_all(entries: str, kind: str) -> Column:
-    def member(entry: Column, path: str) -> Column:
-        return reduce(lambda value, step: value[step], path.split("."), entry)
-
-    def value(entry: Column, tag: str | None) -> Column:
-        if tag is None:
-            return F.lit(None)
-        return F.when(entry["type"] == tag, member(entry, _VALUE_MEMBERS.get(tag, tag)))
-
-    def is_last_of_its_name(entry: Column, place: Column) -> Column:
-        return place == _last_place(entries, member(entry, _NAME_MEMBERS[entries]))
-
-    def decode(entry: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            member(entry, _NAME_MEMBERS[entries]).alias("name"),
-            entry["type"].alias("tag"),
-            *(value(entry, tags.get(entries)).alias(name) for name, tags in _VALUE_COLUMNS.items()),
-        )
-
-    return F.coalesce(F.transform(F.filter(entries, is_last_of_its_name), decode), F.array())
+def _value(entries: str, place: str, tag: str) -> Column:
+    return F.when(F.get(f"_{entries}_tag", place) == tag, F.get(f"_{entries}_{tag}", place))

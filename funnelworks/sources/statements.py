@@ -14,15 +14,18 @@ from funnelworks.sources.tables import Sources
 def run_sql(
     sources: Sources, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run Spark SQL in which the source tables go by their names and ``:name`` is a parameter.
+    """Run a Spark SQL query in which the source tables go by name and ``:name`` is a parameter.
 
-    Parameter values are bound as literals after parsing, so they are never read as SQL. Only the
-    tables whose names occur in the text are opened, as temporary views of the session.
+    Parameter values are bound by Spark, so they are never read as SQL. Only the tables whose
+    names occur in the text are opened, and the session's own views are left alone.
     """
-    for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
-        sources.read(name).createOrReplaceTempView(name)
     values = {
         name: instant(value) if isinstance(value, datetime) and not value.tzinfo else value
         for name, value in (parameters or {}).items()
     }
-    return sources.spark.sql(statement, args=values)
+    tables = sources.several(*SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())))
+    if tables:
+        definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        statement = f"WITH {definitions} (\n{query}\n)"
+    return sources.spark.sql(statement, args=values, **tables)

@@ -16,10 +16,15 @@ from pyspark.sql.types import StructType
 from funnelworks.operators.frames import no_rows
 from funnelworks.sources.files import STRICT_FILES, CommitLog, Folder
 
+# A stream's folders are folded into one once a partition has this many of the same generation.
+FOLD_AT = 8
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Version:
-    """An entry of the commit log. ``batch`` is the last batch of a stream that has been applied."""
+    """An entry of the commit log. ``batch`` is the last batch of a stream that has been added."""
 
     version: int = 0
     folders: Sequence[str] = ()
@@ -35,11 +40,10 @@ class StoredTable:
 
     Args:
         partition: A column with few values, such as a day, that gets one folder per value.
-        small_partitions: Whether each partition holds just a handful of aggregates.
-        merge: For upserts, an aggregation that reduces rows to one per key. It must accept its
-            own output, and a key must always fall in the same partition.
-        merge_every: Upserts pile up beside a partition, and are merged on reading, until there
-            are this many. A frequent writer then pays for its changes and not for the table.
+        merge: An aggregation that reduces rows to one per key. It must accept its own output, and
+            a key must always fall in the same partition.
+        arrange: How to spread rows over the tasks that write partitions. By default adaptive
+            execution gathers small partitions and splits hot ones.
     """
 
     def __init__(
@@ -48,22 +52,20 @@ class StoredTable:
         path: str,
         *,
         partition: str | None = None,
-        small_partitions: bool = False,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        merge_every: int = 1,
+        merge: Transform | None = None,
+        arrange: Transform | None = None,
     ) -> None:
         self._spark = spark
         self._data = f"{path}/data"
         self._log = CommitLog(spark, path)
         self._partition = partition
-        self._small_partitions = small_partitions
         self._merge = merge
-        self._merge_every = merge_every
+        self._arrange = arrange or (lambda rows: rows.hint("rebalance", partition))
 
     @property
     def version(self) -> int:
         """The number of the current version, 0 before the first write."""
-        return self._load().version
+        return self._log.last_version()
 
     def folders(self, version: int | None = None) -> list[str]:
         """The folders that make up a version. Retention rules may clear any others."""
@@ -99,24 +101,33 @@ class StoredTable:
         kept = [folder for folder in last.folders if _partition_of(folder) not in replaced]
         self._commit(last, kept + written, rows.schema)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` as they are, unless they are a stream's ``batch`` that is already in."""
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as they are."""
+        last = self._load()
+        self._commit(last, [*last.folders, *self._write_files(rows)], rows.schema)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge ``changes``, one row per key, into the partitions that they touch."""
         last = self._load()
-        if batch is None or batch > last.batch:
-            self._commit(last, [*last.folders, *self._write_files(rows)], rows.schema, batch)
+        folders = [*last.folders, *self._write_files(changes)]
+        if touched := _crowded(folders, 2):
+            folders = self._fold(folders, touched, changes.schema)
+        self._commit(last, folders, changes.schema)
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Merge ``changes``, one row per key, into the partitions that they touch.
+    def add_batch(self, changes: DataFrame, batch: int) -> None:
+        """Take one batch of a stream, one row per key, unless that batch is already in.
 
-        A stream's ``batch`` that is already in is skipped.
+        Batches pile up and are merged on reading. Every :data:`FOLD_AT` of them are folded into
+        one folder, as many of those into one again, and so on. A stream thus pays for its changes
+        and not for the table, and the number of folders grows only logarithmically.
         """
         last = self._load()
-        if batch is not None and batch <= last.batch:
+        if batch <= last.batch:
             return
-        piles = [*last.folders, *self._write_files(changes)]
-        folders, due = _split_by_height(piles, self._merge_every)
-        if due:
-            folders += self._write_files(self._merge(self._read_files(due, changes.schema)))
+        folders, generation = [*last.folders, *self._write_files(changes)], 0
+        while due := _crowded([f for f in folders if f.startswith(_prefix(generation))], FOLD_AT):
+            generation += 1
+            folders = self._fold(folders, due, changes.schema, generation)
         self._commit(last, folders, changes.schema, batch)
 
     def _load(self, version: int | None = None) -> _Version:
@@ -129,44 +140,50 @@ class StoredTable:
         batch = last.batch if batch is None else batch
         self._log.commit(**asdict(_Version(last.version + 1, folders, schema.jsonValue(), batch)))
 
-    def _read(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _read(self, version: int | None, narrow: Transform) -> DataFrame:
         current = self._load(version)
         if not current.version:
             raise FileNotFoundError(f"nothing has been written to {self._data}")
         schema = StructType.fromJson(current.schema)
-        settled, piled = _split_by_height(current.folders, 1)
-        if not (piled and self._merge):
-            return narrow(self._read_files(current.folders, schema))
-        merged = self._merge(narrow(self._read_files(piled, schema)))
-        return narrow(self._read_files(settled, schema)).unionByName(merged)
-
-    def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        piled = _crowded(current.folders, 2) if self._merge else set()
+        rows = narrow(self._read_files(set(current.folders) - piled, schema))
+        if piled:
+            rows = rows.unionByName(self._merge(narrow(self._read_files(piled, schema))))
+        return rows
+
+    def _fold(
+        self, folders: list[str], due: set[str], schema: StructType, generation: int = 0
+    ) -> list[str]:
+        rows = self._read_files(due, schema)
+        folded = self._write_files(self._merge(rows) if self._merge else rows, generation)
+        return [folder for folder in folders if folder not in due] + folded
+
+    def _read_files(self, folders: set[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self._spark, schema)
+        paths = (f"{self._data}/{folder}" for folder in sorted(folders))
         reader = self._spark.read.schema(schema).options(basePath=self._data, **STRICT_FILES)
-        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+    def _write_files(self, rows: DataFrame, generation: int = 0) -> list[str]:
+        name = _prefix(generation) + uuid.uuid4().hex
         path = f"{self._data}/{name}"
         if not self._partition:
             rows.write.parquet(path)
             return [name]
-        if self._small_partitions:
-            rows = rows.repartition(self._spark.sparkContext.defaultParallelism, self._partition)
-        else:
-            # Adaptive execution merges small partitions and splits hot ones over many writers.
-            rows = rows.hint("rebalance", self._partition)
-        rows.write.partitionBy(self._partition).parquet(path)
+        self._arrange(rows).write.partitionBy(self._partition).parquet(path)
         return [f"{name}/{child}" for child in Folder(self._spark, path).names() if "=" in child]
 
 
+def _prefix(generation: int) -> str:
+    return f"write=g{generation}-"
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _split_by_height(folders: Sequence[str], limit: int) -> tuple[list[str], list[str]]:
-    """The folders of the partitions that have at most ``limit`` folders, and all others."""
-    heights = Counter(map(_partition_of, folders))
-    low = [folder for folder in folders if heights[_partition_of(folder)] <= limit]
-    return low, [folder for folder in folders if heights[_partition_of(folder)] > limit]
+def _crowded(folders: Sequence[str], least: int) -> set[str]:
+    """The folders of those partitions that have at least so many."""
+    counts = Counter(map(_partition_of, folders))
+    return {folder for folder in folders if counts[_partition_of(folder)] >= least}

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelworks.runtime import once
 from funnelworks.sources.files import STRICT_FILES, Folder
 from funnelworks.sources.schemas import SCHEMAS
 from funnelworks.sources.stored import StoredTable
@@ -21,52 +22,51 @@ class Sources:
     table that lives elsewhere is passed by its name, as such a path, a DataFrame or a function
     that opens one, for instance over JDBC. Tables are opened on first use and only once, so all
     parts of a job see the same files.
+
+    A column that was dropped or renamed upstream reads as null. With ``verify``, such a table
+    fails to open instead, at the cost of reading one file's footer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **elsewhere: Location) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, *, verify: bool = False, **elsewhere: Location
+    ) -> None:
         if unknown := sorted(elsewhere.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown source tables: {', '.join(unknown)}")
         self.spark = spark
         self._folder = str(folder).rstrip("/")
-        self._elsewhere = elsewhere
-        self._open: dict[str, DataFrame] = {}
+        self._verify = verify
+        self._locations = {name: f"{self._folder}/{name}.parquet" for name in SCHEMAS} | elsewhere
+        self._tables = {name: once(partial(self._open, name)) for name in SCHEMAS}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return self.read(name)
 
-    def location(self, name: str) -> Location:
-        """Where the table is read from."""
-        return self._elsewhere.get(name, f"{self._folder}/{name}.parquet")
-
     def replacing(self, **elsewhere: Location) -> "Sources":
         """These sources, with some tables taken from other places."""
-        return Sources(self.spark, self._folder, **{**self._elsewhere, **elsewhere})
+        return Sources(self.spark, self._folder, verify=self._verify, **self._locations | elsewhere)
 
     def verified(self) -> "Sources":
-        """These sources, but each table has one file checked for the declared columns on opening.
-
-        Otherwise a column that was dropped or renamed upstream quietly reads as null.
-        """
-        return self.replacing(**{name: partial(self._read_verified, name) for name in SCHEMAS})
+        """These sources, with ``verify`` on."""
+        return Sources(self.spark, self._folder, verify=True, **self._locations)
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        if name not in self._open:
-            self._open.setdefault(name, self._read(name, self.location(name)))
-        return self._open[name]
+        return self._tables[name]()
 
     def several(self, *names: str) -> dict[str, DataFrame]:
         """The named tables by name, as reports take them in keyword arguments."""
         return {name: self.read(name) for name in names}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, each file once, in the order in which they land."""
-        path = self.location(name)
-        if not isinstance(path, str):
-            raise ValueError(f"{name} must be given as a path to be read as a stream")
+        """The files of a plain Parquet table as a stream, each once, in the order they land."""
+        path = self._locations[name]
+        if not isinstance(path, str) or StoredTable(self.spark, path).version:
+            raise ValueError(f"{name} must be plain Parquet files to be read as a stream")
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STRICT_FILES)
+        # By default Spark skips a file whose time stamp is a week older than the newest one's.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if Folder(self.spark, path).is_file():
@@ -74,19 +74,16 @@ class Sources:
             path = re.sub(r"([^/]+)$", r"{\1}", path)
         return reader.parquet(path)
 
-    def _read(self, name: str, location: Location) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
+        location, declared = self._locations[name], StructType.fromDDL(SCHEMAS[name])
         if not isinstance(location, str):
             return location() if callable(location) else location
         if (stored := StoredTable(self.spark, location)).version:
-            return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+            return stored.read().select(*declared.names)
         # With a declared schema, Spark would read a folder without files as a table without rows.
-        if not Folder(self.spark, location).any_data_file():
+        if not Folder(self.spark, location).has_data():
             raise FileNotFoundError(f"no data files of {name} at {location}")
-        return self.spark.read.schema(SCHEMAS[name]).options(**STRICT_FILES).parquet(location)
-
-    def _read_verified(self, name: str) -> DataFrame:
-        rows, location = self.read(name), self.location(name)
-        if isinstance(location, str) and (file := Folder(self.spark, location).any_data_file()):
-            if missing := set(rows.columns) - set(self.spark.read.parquet(file).columns):
-                raise OSError(f"{name} lacks the columns {', '.join(sorted(missing))} in {file}")
-        return rows
+        if self._verify:
+            if missing := set(declared.names) - set(self.spark.read.parquet(location).columns):
+                raise OSError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+        return self.spark.read.schema(declared).options(**STRICT_FILES).parquet(location)

@@ -23,7 +23,7 @@ class CampaignTotals(StreamJob):
         return good_totals(pulls)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._totals.upsert(newest_totals(batch), number)
+        self._totals.add_batch(newest_totals(batch), number)
 
     def result(self) -> DataFrame:
         named = lookup(self._totals.read(), self._names, ["campaign_id"])

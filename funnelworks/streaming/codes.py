@@ -54,8 +54,8 @@ class CodeVerification(StreamJob):
         if self._verifications.version:
             verifications = new.unionByName(self._verifications.read_matching(places))
         writes = {
-            "codes": lambda: self._codes.upsert(_pair(codes, verifications), number),
-            "verifications": lambda: self._verifications.append(new.distinct(), number),
+            "codes": lambda: self._codes.add_batch(_pair(codes, verifications), number),
+            "verifications": lambda: self._verifications.add_batch(new.distinct(), number),
         }
         concurrently(self._spark, writes)
 

@@ -42,8 +42,8 @@ class DailyDistinctCounts(StreamJob):
             new.selectExpr(*self._keys, "1 AS identities"),
         ]
         # The counts go first: once the identities are stored, a replay would find nothing new.
-        self._counts.upsert(add_up(gains, self._keys), number)
-        self._seen.append(new, number)
+        self._counts.add_batch(add_up(gains, self._keys), number)
+        self._seen.add_batch(new, number)
 
 
 class EventTrend(DailyDistinctCounts):

@@ -1,16 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelworks.runtime import temporary_intermediates
-from funnelworks.sources.stored import StoredTable
-
-# A batch only adds its changes to a table; they are folded in once this many have piled up.
-MERGE_EVERY = 8
+from funnelworks.sources.stored import StoredTable, Transform
 
 
 class StreamJob(ABC):
@@ -57,12 +53,6 @@ class StreamJob(ABC):
             self.apply(batch, number)
 
     def _table(
-        self,
-        name: str,
-        partition: str | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        self, name: str, partition: str | None = None, merge: Transform | None = None
     ) -> StoredTable:
-        path = f"{self._folder}/{name}"
-        return StoredTable(
-            self._spark, path, partition=partition, merge=merge, merge_every=MERGE_EVERY
-        )
+        return StoredTable(self._spark, f"{self._folder}/{name}", partition=partition, merge=merge)

@@ -41,8 +41,8 @@ class FirstMeetings(StreamJob):
         gained = count_by_day(after, ["bk", "md"])
         lost = count_by_day(before, ["bk", "md"]).selectExpr("day", "-bk AS bk", "-md AS md")
         # The counts go first: once the people are stored, a replay would find nobody moved.
-        self._counts.upsert(add_up([gained, lost], ["day"]), number)
-        self._people.upsert(after, number)
+        self._counts.add_batch(add_up([gained, lost], ["day"]), number)
+        self._people.add_batch(after, number)
 
     def result(self) -> DataFrame:
         still_ahead = self._people.read().where(F.col("md") >= instant(self._launch.as_of))
@@ -74,7 +74,7 @@ class TrialMembers(StreamJob):
         trial = F.struct(*TRIAL_ORDER, "active").alias("trial")
         trials = newest_trials(self._users, subscriptions, self._launch).select("email", trial)
         changes = union_all([trials, batch.where("subscription IS NULL")])
-        self._people.upsert(_one_row_per_person(changes), number)
+        self._people.add_batch(_one_row_per_person(changes), number)
 
     def result(self) -> DataFrame:
         now = instant(self._launch.as_of)

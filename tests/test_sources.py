@@ -124,6 +124,16 @@ def test_sql_parameters_are_values_and_never_sql(spark, tables):
     assert (result.columns, rows_of(result)) == (["found"], [(2,)])
 
 
+def test_sql_may_have_its_own_clauses_and_leaves_the_session_alone(spark, tables):
+    session = spark.newSession()
+    session.range(7).createTempView("users")
+    statement = """WITH tagged AS (SELECT id, '{"a":1}' AS tag FROM users) -- not {a} parameter
+                   SELECT * FROM tagged ORDER BY id DESC;"""
+    result = run_sql(Sources(session, tables(users=[user(1), user(2)])), statement)
+    assert result.collect() == [(2, '{"a":1}'), (1, '{"a":1}')]
+    assert session.table("users").count() == 7
+
+
 def test_an_export_comes_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " Pad ", 'a "b", c', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
     texts += ["#first", "ñİß📱", "null", "NULL", "\\N", "\t", "x" * 30_000]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.dashboard.figures import SOURCE_ERRORS
 from funnelworks.operators.aggregates import add_up
+from funnelworks.sources import stored
 from funnelworks.sources.files import CommitLog
 from funnelworks.sources.stored import StoredTable
 from tests.support.comparing import assert_rows
@@ -19,11 +20,7 @@ def counts(spark):
 @pytest.fixture
 def table(spark, tmp_path):
     return StoredTable(
-        spark,
-        str(tmp_path),
-        partition="shop",
-        merge=lambda rows: add_up([rows], ["shop", "item"]),
-        merge_every=2,
+        spark, str(tmp_path), partition="shop", merge=lambda rows: add_up([rows], ["shop", "item"])
     )
 
 
@@ -58,26 +55,35 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(table, counts
     assert_rows(table.read(), [("a", "x", 1), ("b", "y", 2), (None, "y", 3)])
 
 
-def test_upserts_read_as_merged_before_and_after_they_are_folded_in(table, counts):
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, counts):
     table.upsert(counts(("a", "x", 1), ("b", "x", 7)))
-    heights = []
-    for total in (2, 3, 4):
-        table.upsert(counts(("a", "x", 1)))
-        assert_rows(table.read(), [("a", "x", total), ("b", "x", 7)])
-        heights.append(sum(folder.endswith("shop=a") for folder in table.folders()))
-    assert heights == [2, 1, 2]
+    table.upsert(counts(("a", "x", 1), ("a", "y", 3)))
+    assert_rows(table.read(), [("a", "x", 2), ("a", "y", 3), ("b", "x", 7)])
+    assert (len(table.folders()), len(set(table.folders(1)) & set(table.folders()))) == (2, 1)
+
+
+def test_batches_read_the_same_however_far_they_have_been_folded(
+    spark, table, counts, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored, "FOLD_AT", 2)
+    unmerged = StoredTable(spark, str(tmp_path / "unmerged"))
+    for batch, folders in enumerate([1, 1, 2, 1, 2]):
+        for target in (table, unmerged):
+            target.add_batch(counts(("a", "x", 1)), batch)
+            assert len(target.folders()) == folders
+        assert_rows(table.read(), [("a", "x", batch + 1)])
+        assert_rows(unmerged.read(), [("a", "x", 1)] * (batch + 1))
 
 
 def test_a_replayed_batch_is_skipped(table, counts):
     for batch in (0, 0, 1, 1):
-        table.upsert(counts(("a", "x", 1)), batch)
-    table.append(counts(("b", "x", 1)), batch=1)
+        table.add_batch(counts(("a", "x", 1)), batch)
     assert_rows(table.read(), [("a", "x", 2)])
 
 
 def test_matching_rows_are_merged_and_null_keys_match(table, counts):
-    for _ in range(2):
-        table.upsert(counts(("a", "x", 1), ("a", "y", 1), (None, None, 2), ("b", "x", 1)))
+    for batch in range(2):
+        table.add_batch(counts(("a", "x", 1), ("a", "y", 1), (None, None, 2), ("b", "x", 1)), batch)
     keys = counts(("a", "x", 0), (None, None, 0), ("c", "x", 0)).drop("n")
     assert_rows(table.read_matching(keys), [("a", "x", 2), (None, None, 4)])
 

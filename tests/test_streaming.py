@@ -1,5 +1,8 @@
 """The streaming jobs reach the batch result whatever the arrival order, batches and stops."""
 
+import os
+import time
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -100,6 +103,15 @@ def test_landing_stores_every_row_once_across_runs_and_a_stop(spark, awkward, tm
         assert landed.count() == len(pq.read_table(f"{awkward}/{table}.parquet"))
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, tables, store):
+    folder = tables(product_events=[event(1, SITE_VIEW, "2026-08-01")])
+    queries.stream_event_trend(spark, folder, store=store)
+    add_file(folder, "product_events", [event(2, SITE_VIEW, "2026-08-01")])
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(max(Path(folder).glob("product_events.parquet/*")), (a_year_ago, a_year_ago))
+    assert only_row(queries.stream_event_trend(spark, folder, store=store))["n"] == 2
+
+
 def test_an_older_meeting_moves_its_person_to_an_earlier_day(spark, tables, store):
     folder = tables(users=[user(1)], meetings=[meeting(1, state="canceled")])
     before = queries.stream_first_meetings(spark, folder, store=store)
