@@ -20,6 +20,7 @@ from funnelworks.runtime import session_builder, temporary_intermediates
 from funnelworks.sources.exports import load_exports, profile_columns
 from funnelworks.sources.queries import source_sql_query
 from funnelworks.sources.tables import Sources
+from funnelworks.streaming.builders import incremental_builders
 
 # Without --output, a result is shown up to this many rows.
 ROWS_SHOWN = 200
@@ -58,10 +59,11 @@ def _sql(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Publish a daily run; show its quality notes, then a summary as one line of JSON."""
-    spark = _session()
+    spark, launch, scope = _session(), _launch(options), Scope(options.scope)
     tables = Sources(spark, options.sources, **dict(options.table))
     store = DashboardStore(spark, options.store, None if options.no_history else tables)
-    run = refresh(tables, store, _launch(options), Scope(options.scope))
+    streamed = incremental_builders(tables, options.store, launch, scope)
+    run = refresh(tables, store, launch, scope, streamed if options.incremental else None)
     run.read("notes").select("segment", "kind", "message", "error").show(ROWS_SHOWN, truncate=False)
     changed = run.data_changed()
     print(json.dumps({"run_id": run.run_id, "data_changed": changed, "export": run.export_folder}))
@@ -120,6 +122,7 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--store", required=True, help="the folder of the published runs")
     daily.add_argument("--scope", choices=[s.value for s in Scope], default=Scope.OVERALL.value)
     daily.add_argument("--table", metavar="NAME=PATH", help="a table that lies elsewhere", **pairs)
+    daily.add_argument("--incremental", action="store_true", help="read only new events and forms")
     daily.add_argument("--no-history", action="store_true", help="ignore the published_* tables")
 
     published = add("check", _check).add_mutually_exclusive_group(required=True)

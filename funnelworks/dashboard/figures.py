@@ -2,11 +2,10 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.dashboard.notes import failed_pull_notes
@@ -28,9 +27,6 @@ from funnelworks.sources.tables import Sources
 
 logger = logging.getLogger(__name__)
 
-# How a source shows that it cannot be opened or read.
-SOURCE_ERRORS = (OSError, PySparkException, Py4JJavaError)
-
 # The counts that each builder adds to a dashboard's totals.
 _TOTALS = {
     "cohort": tuple(COHORT_COUNTS),
@@ -54,6 +50,7 @@ class Builders:
     launch: Launch
     scope: Scope
     dashboards: DataFrame
+    stand_ins: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def everything(self) -> dict[str, Callable[[], DataFrame]]:
         """All builders of a daily run by name. The two that need the trial members share them."""
@@ -68,6 +65,7 @@ class Builders:
             "opens": self.opens,
             "campaigns": self.campaigns,
             "pull_notes": self.pull_notes,
+            **self.stand_ins,
         }
 
     def members(self) -> DataFrame:
@@ -131,15 +129,17 @@ def build_in_isolation(
     """Run the builders side by side; return the results of the good ones and the others' errors.
 
     Plans are lazy, so each is computed to a checkpoint here. A source that fails halfway through
-    being read then fails its own builders and not the writes that come later.
+    being read then fails its own builders and not the writes that come later. Any error counts,
+    since a source can be the caller's own function.
     """
 
     def attempt(name: str) -> DataFrame | str:
         try:
             return checkpoint(builders[name]())
-        except SOURCE_ERRORS as error:
+        except Exception as error:
             message = _describe(error)
             logger.warning("builder %s failed: %s", name, message)
+            logger.debug("where builder %s failed", name, exc_info=True)
             return message
 
     outcomes = concurrently(spark, {name: partial(attempt, name) for name in builders})

@@ -1,6 +1,6 @@
 """The daily run: build fresh figures, guard them, merge them into the last run, check, publish."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,12 +38,17 @@ class _Draft:
 
 
 def refresh(
-    tables: Sources, store: DashboardStore, launch: Launch, scope: Scope = Scope.OVERALL
+    tables: Sources,
+    store: DashboardStore,
+    launch: Launch,
+    scope: Scope = Scope.OVERALL,
+    stand_ins: Mapping[str, Callable[[], DataFrame]] | None = None,
 ) -> Run:
     """Refresh the overall dashboard, or all segments' at once, and return the published run.
 
     Whatever depends on a source that cannot be read keeps its last values, and a note says so.
     Everything is recomputed from the launch on, so late data simply restates past days.
+    ``stand_ins`` replace builders by name with other ways to the same figures.
 
     Raises:
         IncompleteRunError: If the new run fails the check of its required keys.
@@ -55,7 +60,7 @@ def refresh(
 
     with temporary_intermediates(tables.spark):
         dashboards = _find_dashboards(tables, scope, last)
-        draft = _draft(Builders(tables, launch, scope, dashboards), last, stamp)
+        draft = _draft(Builders(tables, launch, scope, dashboards, stand_ins or {}), last, stamp)
         writes = {name: partial(store.write, run, name, draft.tables[name]) for name in last}
         written = concurrently(tables.spark, writes)
 

@@ -37,13 +37,6 @@ def meeting_activity(meetings: DataFrame, launch: Launch) -> DataFrame:
     return people.agg(F.expr("count(*) AS meeting_count"), *flags)
 
 
-def meeting_times(meetings: DataFrame, launch: Launch) -> DataFrame:
-    """Each meeting's ``email``, ``booking_at`` and, if it was attended, ``consult_at``."""
-    return meeting_status(meetings, launch).selectExpr(
-        "email", "created_at AS booking_at", "IF(attended, starts_at, NULL) AS consult_at"
-    )
-
-
 def planned_times(meetings: DataFrame) -> DataFrame:
     """Each meeting's times in a form that holds whatever the present moment is.
 
@@ -58,6 +51,12 @@ def planned_times(meetings: DataFrame) -> DataFrame:
     )
 
 
+def meeting_times(meetings: DataFrame, launch: Launch) -> DataFrame:
+    """Each meeting's ``email``, ``booking_at`` and, if it has been attended, ``consult_at``."""
+    attended_at = F.when(F.col("consult_at") < instant(launch.as_of), F.col("consult_at"))
+    return planned_times(meetings).select("email", "booking_at", attended_at.alias("consult_at"))
+
+
 def reschedule_chains(meetings: DataFrame) -> DataFrame:
     """Each meeting's original booking, the reschedules in between, and the hours it has slipped.
 

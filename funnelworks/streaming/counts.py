@@ -1,5 +1,6 @@
 """Exact daily distinct counts over events and form responses as they arrive."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from funnelworks.functions.times import first_day_of
 from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import add_up
-from funnelworks.plans.leads import classify_leads
-from funnelworks.plans.traffic import measure_hits
+from funnelworks.plans.leads import BUCKETS, classify_leads
+from funnelworks.plans.traffic import MEASURES, measure_hits
 from funnelworks.runtime import materialize
 from funnelworks.streaming.job import StreamJob
 
@@ -18,16 +19,19 @@ _FAR_FUTURE = datetime(9999, 1, 1)
 
 
 class DailyDistinctCounts(StreamJob):
-    """Counts ``deliveries`` and distinct ``identities`` per day and value of a ``label`` column.
+    """Counts ``deliveries`` and distinct ``identities`` per group, day and value of ``label``.
 
     The identities seen so far are stored by week. A batch is compared only with the weeks that it
     touches, and only the counts of its own days change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, launch: Launch, label: str) -> None:
-        super().__init__(spark, folder)
-        self._launch = launch
-        self._keys = ["day", label]
+    label: str
+
+    def __init__(
+        self, spark: SparkSession, folder: str, launch: Launch, by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, folder, launch, by)
+        self._keys = [*by, "day", self.label]
         self._seen = self._table("seen", partition="week")
         self._counts = self._table("counts", merge=lambda rows: add_up([rows], self._keys))
 
@@ -45,32 +49,42 @@ class DailyDistinctCounts(StreamJob):
         self._counts.add_batch(add_up(gains, self._keys), number)
         self._seen.add_batch(new, number)
 
+    def _one_column_per_label(self, labels: Iterable[str], count: str) -> DataFrame:
+        columns = (F.when(F.col(self.label) == name, F.col(count)).alias(name) for name in labels)
+        return add_up([self.result().select(*self._by, "day", *columns)], [*self._by, "day"])
+
 
 class EventTrend(DailyDistinctCounts):
     """Daily form views, site visitors and step visitors, from a stream of product events."""
 
-    def __init__(self, spark: SparkSession, folder: str, launch: Launch) -> None:
-        super().__init__(spark, folder, launch, "measure")
+    label = "measure"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         # Events dated after today are counted too, and show once ``as_of`` has reached their day.
-        return measure_hits(events, replace(self._launch, as_of=_FAR_FUTURE))
+        return measure_hits(events, replace(self._launch, as_of=_FAR_FUTURE), by=self._by)
 
     def result(self) -> DataFrame:
         counts = self._counts.read().where(F.col("day") <= self._launch.today)
-        return counts.selectExpr("day", "measure", "identities AS n")
+        return counts.selectExpr(*self._keys, "identities AS n")
+
+    def daily_traffic(self) -> DataFrame:
+        """The result in the shape of :func:`funnelworks.plans.traffic.daily_traffic`."""
+        return self._one_column_per_label(MEASURES, "n")
 
 
 class LeadBuckets(DailyDistinctCounts):
     """Daily leads per eligibility bucket, with and without repeats, from a stream of responses."""
 
-    def __init__(self, spark: SparkSession, folder: str, launch: Launch) -> None:
-        super().__init__(spark, folder, launch, "bucket")
+    label = "bucket"
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        leads = classify_leads(responses, self._launch)
-        return leads.selectExpr("day", "bucket", "token AS identity")
+        return classify_leads(responses, self._launch).selectExpr(*self._keys, "token AS identity")
 
     def result(self) -> DataFrame:
         counts = self._counts.read()
-        return counts.selectExpr("day", "bucket", "deliveries AS leads", "identities AS tokens")
+        return counts.selectExpr(*self._keys, "deliveries AS leads", "identities AS tokens")
+
+    def bucket_counts(self) -> DataFrame:
+        """The leads per day in the shape of :func:`funnelworks.plans.leads.bucket_counts`."""
+        buckets = self._one_column_per_label(BUCKETS, "leads")
+        return buckets.withColumn("completed", sum(map(F.col, BUCKETS)))

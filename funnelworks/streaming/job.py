@@ -1,11 +1,14 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelworks.launch import DEFAULT, Launch
 from funnelworks.runtime import temporary_intermediates
+from funnelworks.sources.files import CommitLog
 from funnelworks.sources.stored import StoredTable, Transform
 
 
@@ -16,9 +19,13 @@ class StreamJob(ABC):
     that must be safe to repeat from any point.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, launch: Launch = DEFAULT, by: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._folder = folder
+        self._launch = launch
+        self._by = list(by)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -34,6 +41,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "10 minutes"."""
+        self._claim_folder()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -48,6 +56,16 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    def _claim_folder(self) -> None:
+        """Refuse to add to tables that another job, or other settings, have filled."""
+        launch, log = self._launch, CommitLog(self._spark, self._folder)
+        measured = [str(launch.start), launch.flow, launch.user_type, launch.test_domain]
+        owner = [type(self).__name__, *measured, *self._by]
+        if not log.last_version():
+            log.commit(1, owner=owner)
+        if (found := log.entry(1).get("owner")) != owner:
+            raise ValueError(f"{self._folder} holds the state of {found}, not of {owner}")
+
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
         with temporary_intermediates(self._spark):
             self.apply(batch, number)

@@ -21,9 +21,8 @@ class FirstMeetings(StreamJob):
     """Daily first bookings and consults. An older meeting that comes late moves its person."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, launch: Launch) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, launch)
         self._emails = flow_population(users, launch).select("email").distinct()
-        self._launch = launch
         self._people = self._table("people", merge=partial(earliest_per_key, key="email"))
         self._counts = self._table("counts", merge=lambda rows: add_up([rows], ["day"]))
 
@@ -59,9 +58,8 @@ class TrialMembers(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, launch: Launch) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, launch)
         self._users = users
-        self._launch = launch
         self._people = self._table("people", merge=_one_row_per_person)
 
     def prepare(self, subscriptions: DataFrame, meetings: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ it starts afresh in the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.dashboard.refresh import refresh
+from funnelworks.dashboard.scope import Scope
 from funnelworks.dashboard.store import DashboardStore
 from funnelworks.launch import DEFAULT, Launch
 from funnelworks.runtime import new_folder
 from funnelworks.sources.tables import Sources
+from funnelworks.streaming.builders import incremental_builders
 from funnelworks.streaming.campaigns import CampaignTotals
 from funnelworks.streaming.codes import CodeVerification
 from funnelworks.streaming.counts import EventTrend, LeadBuckets
@@ -21,13 +23,23 @@ from funnelworks.streaming.people import FirstMeetings, TrialMembers
 def stream_landing_refresh(
     spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
 ) -> DataFrame:
-    """The daily run in incremental form: land what is new in every source, then publish once."""
+    """Append what is new in every source to stored tables, then do the daily run on those."""
     store = store or new_folder(spark, "landing")
     landed = land_new_arrivals(Sources(spark, folder), f"{store}/tables")
     runs = DashboardStore(spark, f"{store}/dashboards", history=landed)
     return refresh(landed, runs, launch).values().drop("segment")
 
 
+def incremental_refresh(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
+    """The daily run from running counts, so that no event or response is ever read twice."""
+    tables, store = Sources(spark, folder), store or new_folder(spark, "dashboards")
+    builders = incremental_builders(tables, store, launch, Scope.OVERALL)
+    runs = DashboardStore(spark, store, history=tables)
+    return refresh(tables, runs, launch, stand_ins=builders).values().drop("segment")
+
+
 def stream_event_trend(
     spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
 ) -> DataFrame:

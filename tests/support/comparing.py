@@ -5,12 +5,17 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from funnelworks.sources.schemas import SCHEMAS
 
 Result = DataFrame | pa.Table
 
+# The ways in which a read or a write fails, depending on how far it got.
+JOB_ERRORS = (OSError, PySparkException, Py4JJavaError)
+
 
 def run_duckdb(folder: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": "", "threads": 2}) as connection:

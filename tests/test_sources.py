@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks import Sources
-from funnelworks.dashboard.figures import SOURCE_ERRORS
 from funnelworks.sources.documents import with_document
 from funnelworks.sources.exports import DIALECT, load_exports, profile_columns, read_export
 from funnelworks.sources.responses import decoded_fields
 from funnelworks.sources.statements import run_sql
-from tests.support.comparing import assert_rows, by_key, rows_of
+from tests.support.comparing import JOB_ERRORS, assert_rows, by_key, rows_of
 from tests.support.rows import (
     add_file,
     answer,
@@ -160,7 +159,7 @@ def test_an_export_comes_back_exactly(spark, tmp_path):
 def test_a_bad_export_fails_the_load(spark, tmp_path, content):
     if content is not None:
         Path(tmp_path, "prescriptions.csv").write_text(content)
-    with pytest.raises(SOURCE_ERRORS):
+    with pytest.raises(JOB_ERRORS):
         load_exports(spark, str(tmp_path), f"{tmp_path}/store", ["prescriptions"])
     assert not list(tmp_path.glob("store/*/_commits/*.json"))
 

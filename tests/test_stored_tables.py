@@ -3,12 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from funnelworks.dashboard.figures import SOURCE_ERRORS
 from funnelworks.operators.aggregates import add_up
 from funnelworks.sources import stored
 from funnelworks.sources.files import CommitLog
 from funnelworks.sources.stored import StoredTable
-from tests.support.comparing import assert_rows
+from tests.support.comparing import JOB_ERRORS, assert_rows
 from tests.support.rows import frame
 
 
@@ -41,7 +40,7 @@ def test_earlier_versions_stay_readable(table, counts):
 def test_a_write_that_stops_midway_changes_nothing(table, counts):
     table.replace(counts(("a", "x", 1)))
     rows = counts(("a", "x", 5), ("b", "x", 0)).repartition(2)
-    with pytest.raises(SOURCE_ERRORS):
+    with pytest.raises(JOB_ERRORS):
         table.replace(rows.withColumn("n", F.expr("IF(n = 0, raise_error('stop'), n)")))
     assert table.version == 1
     assert_rows(table.read(), [("a", "x", 1)])

@@ -12,6 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from funnelworks import Sources
+from funnelworks.dashboard.refresh import refresh
+from funnelworks.dashboard.scope import Scope
+from funnelworks.dashboard.store import RUN_TABLES, DashboardStore
 from funnelworks.definitions import definition
 from funnelworks.launch import DEFAULT, Launch
 from funnelworks.plans.traffic import SITE_VIEW, STEP_EVENTS
@@ -19,9 +22,10 @@ from funnelworks.runtime import shared_folder
 from funnelworks.sources.files import CommitLog
 from funnelworks.sources.schemas import SCHEMAS
 from funnelworks.streaming import queries
+from funnelworks.streaming.builders import incremental_builders
 from funnelworks.streaming.counts import EventTrend
 from funnelworks.streaming.landing import LANDED_TABLES
-from tests.support.comparing import assert_matches_sql, assert_rows, by_key, only_row
+from tests.support.comparing import assert_matches_sql, assert_rows, by_key, only_row, rows_of
 from tests.support.rows import AS_OF, add_file, at, day, event, meeting, trial, user
 
 # Each job with the tables that it reads as streams, and the number of tables that it keeps.
@@ -103,6 +107,18 @@ def test_landing_stores_every_row_once_across_runs_and_a_stop(spark, awkward, tm
         assert landed.count() == len(pq.read_table(f"{awkward}/{table}.parquet"))
 
 
+def test_incremental_runs_publish_what_full_runs_do(spark, awkward, tmp_path, store):
+    incremental, full = DashboardStore(spark, store), DashboardStore(spark, f"{store}-full")
+    for wave in arrivals(awkward, tmp_path, ["product_events", "form_responses"], waves=2):
+        tables = Sources(spark, str(tmp_path))
+        launch = Launch(as_of=DEFAULT.as_of + timedelta(days=wave))
+        builders = incremental_builders(tables, store, launch, Scope.SEGMENTS)
+        run = refresh(tables, incremental, launch, Scope.SEGMENTS, builders)
+        expected = refresh(tables, full, launch, Scope.SEGMENTS)
+    for table in RUN_TABLES:
+        assert_rows(run.read(table), rows_of(expected.read(table)))
+
+
 def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, tables, store):
     folder = tables(product_events=[event(1, SITE_VIEW, "2026-08-01")])
     queries.stream_event_trend(spark, folder, store=store)
@@ -150,6 +166,12 @@ def test_a_resumed_stream_reports_as_of_its_new_moment(spark, tables, tmp_path):
     assert report(Launch(as_of=at("2027-01-06 06:00"))) == ("seen", 1, 1)
 
 
+def test_a_stream_refuses_to_resume_for_another_flow(spark, empty, store):
+    queries.stream_event_trend(spark, empty, store=store)
+    with pytest.raises(ValueError, match="spring_flow"):
+        queries.stream_event_trend(spark, empty, Launch(flow="spring_flow"), store)
+
+
 def test_a_verification_serves_codes_across_the_turn_of_the_week(spark, tables, store):
     sent, verified = STEP_EVENTS["otp_sent"], STEP_EVENTS["otp_verified"]
     folder = tables(product_events=[event(1, verified, "2026-08-03 00:05")])
