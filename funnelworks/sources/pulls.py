@@ -40,8 +40,8 @@ _PAYLOADS = {
     "event_series": "data.values",
     "campaign_metrics": "metric.series",
 }
-_ENVELOPE = """items array<variant>, form struct<platforms: array<variant>>,
-    data struct<values: map<string, variant>>, metric struct<series: map<string, variant>>"""
+_ENVELOPE = """items array<struct<>>, form struct<platforms: array<struct<>>>,
+    data struct<values: struct<>>, metric struct<series: struct<>>"""
 
 
 def with_reply(pulls: DataFrame, schema: str = _ENVELOPE) -> DataFrame:

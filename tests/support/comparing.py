@@ -26,7 +26,8 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
 
 def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the engine."""
-    return _in_order(zip(*(column.to_pylist() for column in _as_table(result).columns)))
+    columns = (column.to_pylist(maps_as_pydicts="strict") for column in _as_table(result).columns)
+    return _in_order(zip(*columns))
 
 
 def only_row(result: Result) -> dict:

@@ -54,6 +54,7 @@ def test_bad_replies_are_quarantined_whole_and_only_once(spark, tables, store):
         ({"body": '{"Items":[]}'}, "no_data", False),
         ({"endpoint": "unknown"}, "no_data", False),
         ({"body": ' {"form":1,"items":[7]} '}, "ok", False),
+        ({"body": '{"items":[{"token":"a","token":"b"}]}'}, "ok", False),
     ]
     page = pull("form_pages", {"items": []})
     pulls = [page | {"pull_id": n} | changes for n, (changes, *_) in enumerate(expected)]

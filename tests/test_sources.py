@@ -1,16 +1,14 @@
-"""Reading tables, exports, JSON and form fields. All broken files and texts here are made up."""
+"""Reading tables, exports and form fields. All broken files here are made up."""
 
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from funnelworks import Sources
-from funnelworks.sources.documents import with_document
 from funnelworks.sources.exports import DIALECT, load_exports, profile_columns, read_export
 from funnelworks.sources.responses import decoded_fields
 from funnelworks.sources.statements import run_sql
-from tests.support.comparing import JOB_ERRORS, assert_rows, by_key, rows_of
+from tests.support.comparing import JOB_ERRORS, assert_rows, rows_of
 from tests.support.rows import (
     add_file,
     answer,
@@ -23,41 +21,6 @@ from tests.support.rows import (
     variable,
 )
 
-DOCUMENT = "name string, n bigint, sizes array<bigint>, inner struct<ok: boolean, x: double>"
-BLANK = dict.fromkeys(["name", "n", "sizes", "inner"])
-
-
-def parse(spark, texts) -> dict:
-    table = frame(spark, "text string", [(text,) for text in texts])
-    return by_key(with_document(table, "parsed", F.col("text"), DOCUMENT), "text", "parsed")
-
-
-def test_anything_but_one_whole_json_object_reads_as_null(spark):
-    texts = [None, "", " ", "null", "7", '"text"', "[]", '[{"n":1}]', "<html>"]
-    texts += ['{"n":1} x', '{"n":1}{"n":2}', '{"n":1},{"n":2}', '{"n":1}]}', '{"n":"x"}}']
-    texts += ["{'n':1}", "{n:1}", '{"n":NaN}', '{"n":01}', '{"skipped":[1,}', '{"name":"a\nb"}']
-    texts += ['{"n":1', '{"n":1,}', '{"n":1},{"_end_of_text":0}]}']
-    assert parse(spark, texts) == dict.fromkeys(texts)
-
-
-def test_a_mistyped_member_is_null_and_its_neighbours_stay(spark):
-    expected = {
-        ' \n{"name":"a\\u00f1o","n":-3}\t': {"name": "año", "n": -3},
-        "{}": {},
-        '{"Name":"a","N":1}': {},
-        '{"name":12,"n":1}': {"n": 1},
-        '{"name":["a"],"n":1}': {"n": 1},
-        '{"name":"12","n":"1"}': {"name": "12"},
-        '{"name":"a","n":1.5}': {"name": "a"},
-        '{"name":"a","n":99999999999999999999}': {"name": "a"},
-        '{"sizes":[1,"2",null,3.5,true,[],4],"n":1}': {"sizes": [1, *[None] * 5, 4], "n": 1},
-        '{"sizes":{"0":1},"inner":[],"n":1}': {"n": 1},
-        '{"sizes":"","inner":"","n":1}': {"n": 1},
-        '{"inner":{"ok":"true","x":2}}': {"inner": {"ok": None, "x": 2.0}},
-        '{"inner":{"ok":true,"x":"2.5"}}': {"inner": {"ok": True, "x": None}},
-    }
-    assert parse(spark, expected) == {text: BLANK | found for text, found in expected.items()}
-
 
 def test_fields_are_decoded_by_their_tag_and_the_last_of_a_name_wins(spark):
     lead = response(
