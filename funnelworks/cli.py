@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import catalog
 from funnelworks.dashboard.refresh import refresh
 from funnelworks.dashboard.scope import Scope
-from funnelworks.dashboard.snapshots import check_required_keys
+from funnelworks.dashboard.snapshots import check_required_keys, read_corrections
 from funnelworks.dashboard.store import DashboardStore
 from funnelworks.launch import DEFAULT, Launch
 from funnelworks.operators.frames import union_all
@@ -29,6 +30,8 @@ ROWS_SHOWN = 200
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("funnelworks").setLevel(logging.INFO)
     return options.command(options) or 0
 
 
@@ -62,8 +65,13 @@ def _refresh(options: Namespace) -> None:
     spark, launch, scope = _session(), _launch(options), Scope(options.scope)
     tables = Sources(spark, options.sources, **dict(options.table))
     store = DashboardStore(spark, options.store, None if options.no_history else tables)
-    streamed = incremental_builders(tables, options.store, launch, scope)
-    run = refresh(tables, store, launch, scope, streamed if options.incremental else None)
+    extras = {}
+    if options.incremental:
+        extras["stand_ins"] = incremental_builders(tables, options.store, launch, scope)
+    if options.corrections:
+        extras["corrections"] = read_corrections(spark, options.corrections)
+    run = refresh(tables, store, launch, scope, **extras)
+
     run.read("notes").select("segment", "kind", "message", "error").show(ROWS_SHOWN, truncate=False)
     changed = run.data_changed()
     print(json.dumps({"run_id": run.run_id, "data_changed": changed, "export": run.export_folder}))
@@ -122,6 +130,7 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--store", required=True, help="the folder of the published runs")
     daily.add_argument("--scope", choices=[s.value for s in Scope], default=Scope.OVERALL.value)
     daily.add_argument("--table", metavar="NAME=PATH", help="a table that lies elsewhere", **pairs)
+    daily.add_argument("--corrections", help="a CSV file of values entered by hand")
     daily.add_argument("--incremental", action="store_true", help="read only new events and forms")
     daily.add_argument("--no-history", action="store_true", help="ignore the published_* tables")
 

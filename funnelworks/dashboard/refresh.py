@@ -1,10 +1,11 @@
 """The daily run: build fresh figures, guard them, merge them into the last run, check, publish."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.dashboard import blocks, export, notes, quality, snapshots
@@ -20,9 +21,13 @@ from funnelworks.operators.joins import attach_flags
 from funnelworks.runtime import checkpoint, concurrently, temporary_intermediates
 from funnelworks.sources.tables import Sources
 
+logger = logging.getLogger(__name__)
+
 _MERGED_TABLES = ("metrics", "trend", "campaigns")
 _PROBLEMS_SHOWN = 5
 
+Tables = Mapping[str, DataFrame]
+
 
 class IncompleteRunError(RuntimeError):
     """A run lacked or doubled a required key, and was not published."""
@@ -30,9 +35,12 @@ class IncompleteRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Draft:
-    """What a run is about to publish: its merged tables, its funnel, and the notes so far."""
+    """What a run is about to publish, with the funnel and the notes so far."""
 
-    tables: dict[str, DataFrame]
+    dashboards: DataFrame
+    values: DataFrame
+    trend: DataFrame
+    campaigns: DataFrame
     funnel: DataFrame
     notes: list[DataFrame]
 
@@ -42,13 +50,20 @@ def refresh(
     store: DashboardStore,
     launch: Launch,
     scope: Scope = Scope.OVERALL,
+    *,
     stand_ins: Mapping[str, Callable[[], DataFrame]] | None = None,
+    corrections: DataFrame | None = None,
 ) -> Run:
     """Refresh the overall dashboard, or all segments' at once, and return the published run.
 
     Whatever depends on a source that cannot be read keeps its last values, and a note says so.
     Everything is recomputed from the launch on, so late data simply restates past days.
-    ``stand_ins`` replace builders by name with other ways to the same figures.
+
+    Args:
+        stand_ins: Other ways to the figures of some builders, by the builders' names.
+        corrections: Values entered by hand, as from :func:`snapshots.read_corrections`, which
+            count as if the last run had published them. This is how a baseline is updated, and
+            how the guard is told that a steep drop is real.
 
     Raises:
         IncompleteRunError: If the new run fails the check of its required keys.
@@ -56,29 +71,16 @@ def refresh(
     """
     tables, run = tables.verified(), store.begin(scope)
     last = {table: store.current(table, scope) for table in _MERGED_TABLES}
-    stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
-
     with temporary_intermediates(tables.spark):
         dashboards = _find_dashboards(tables, scope, last)
-        draft = _draft(Builders(tables, launch, scope, dashboards, stand_ins or {}), last, stamp)
-        writes = {name: partial(store.write, run, name, draft.tables[name]) for name in last}
-        written = concurrently(tables.spark, writes)
-
-        log = [*draft.notes, notes.invariant_notes(draft.funnel, written["trend"], launch)]
-        stamps = dashboards.withColumns(stamp)
-        finishing = {
-            "keys": lambda: _require_keys(with_stamps(written["metrics"], stamps)),
-            "notes": lambda: store.write(run, "notes", union_all(log)),
-            "export": lambda: _export(written, dashboards, run.export_folder),
-            "stamps": lambda: store.write(run, "stamps", _flag_changes(stamps, last, written)),
-        }
-        concurrently(tables.spark, finishing)
-
+        builders = Builders(tables, launch, scope, dashboards, stand_ins or {})
+        _write(_draft(builders, last, corrections), last, store, run, launch)
     store.commit(run)
+    logger.info("published run %d as %s", run.run_id, run.name)
     return run
 
 
-def _find_dashboards(tables: Sources, scope: Scope, last: Mapping[str, DataFrame]) -> DataFrame:
+def _find_dashboards(tables: Sources, scope: Scope, last: Tables) -> DataFrame:
     spark = tables.spark
     if scope is Scope.OVERALL:
         return scope.dashboards(spark)
@@ -87,11 +89,16 @@ def _find_dashboards(tables: Sources, scope: Scope, last: Mapping[str, DataFrame
     return checkpoint(scope.dashboards(spark, last["metrics"], last["trend"], *found.values()))
 
 
-def _draft(builders: Builders, last: Mapping[str, DataFrame], stamp: dict[str, Column]) -> _Draft:
+def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _Draft:
+    """Compute the fresh figures, and plan their merge into the last run."""
     spark, dashboards = builders.tables.spark, builders.dashboards
+    snapshot = snapshots.last_snapshot(last["metrics"])
+    if corrections is not None:
+        own = corrections.join(dashboards, "segment", "left_semi")
+        snapshot = snapshots.upsert_metrics(snapshot, own)
     reads = {
-        "fresh": lambda: build_in_isolation(spark, builders.everything()),
-        "snapshot": lambda: checkpoint(snapshots.last_snapshot(last["metrics"])),
+        "fresh": partial(build_in_isolation, spark, builders.everything()),
+        "snapshot": partial(checkpoint, snapshot),
     }
     (fresh, errors), snapshot = concurrently(spark, reads).values()
 
@@ -99,21 +106,39 @@ def _draft(builders: Builders, last: Mapping[str, DataFrame], stamp: dict[str, C
     funnel = blocks.full_funnel(totals)
     values = snapshots.upsert_metrics(snapshot, blocks.metric_updates(totals, funnel))
     series = fresh_series(fresh, dashboards, builders.launch)
+    trend = upsert_trend(last["trend"], series, dashboards)
     campaigns = last["campaigns"]
     if "campaigns" in fresh:
         campaigns = quality.keep_last_good_campaigns(fresh["campaigns"], campaigns)
-    merged = {
-        "metrics": union_all([values, _block_markers(dashboards)]).withColumns(stamp),
-        "trend": upsert_trend(last["trend"], series, dashboards),
-        "campaigns": campaigns,
-    }
 
     log = [notes.sanity_notes(funnel)]
     if "pull_notes" in fresh:
         log.append(fresh["pull_notes"])
     if errors:
         log.append(notes.failed_builder_notes(dashboards, errors))
-    return _Draft(merged, funnel, log)
+    return _Draft(dashboards, values, trend, campaigns, funnel, log)
+
+
+def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch: Launch) -> None:
+    """Write the merged tables; then check, export and compare them as they were written."""
+    stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
+    metrics = union_all([draft.values, _block_markers(draft.dashboards)]).withColumns(stamp)
+    writes = {
+        "metrics": partial(store.write, run, "metrics", metrics),
+        "trend": partial(store.write, run, "trend", draft.trend),
+        "campaigns": partial(store.write, run, "campaigns", draft.campaigns),
+    }
+    written = concurrently(run.spark, writes)
+
+    log = [*draft.notes, notes.invariant_notes(draft.funnel, written["trend"], launch)]
+    stamps = draft.dashboards.withColumns(stamp)
+    finishing = {
+        "keys": lambda: _require_keys(with_stamps(written["metrics"], stamps)),
+        "notes": lambda: store.write(run, "notes", union_all(log)),
+        "export": lambda: _export(written, draft.dashboards, run.export_folder),
+        "stamps": lambda: store.write(run, "stamps", _flag_changes(stamps, last, written)),
+    }
+    concurrently(run.spark, finishing)
 
 
 def _block_markers(dashboards: DataFrame) -> DataFrame:
@@ -129,7 +154,7 @@ def _require_keys(metrics: DataFrame) -> None:
         raise IncompleteRunError(f"nothing was published: {'; '.join(found)}")
 
 
-def _export(written: Mapping[str, DataFrame], dashboards: DataFrame, folder: str) -> None:
+def _export(written: Tables, dashboards: DataFrame, folder: str) -> None:
     payloads = [
         export.metric_payloads(written["metrics"]),
         export.trend_payloads(written["trend"]),
@@ -138,9 +163,7 @@ def _export(written: Mapping[str, DataFrame], dashboards: DataFrame, folder: str
     export.write_payloads(union_all(payloads), folder)
 
 
-def _flag_changes(
-    stamps: DataFrame, last: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
-) -> DataFrame:
+def _flag_changes(stamps: DataFrame, last: Tables, written: Tables) -> DataFrame:
     """Add ``data_changed`` to each dashboard's stamp. Run ids and refresh times are not data."""
     changes = [
         written["metrics"].where("changed"),

@@ -1,6 +1,6 @@
 """Reading and comparing published runs. A segment's run is finished only if it has a stamp."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.dashboard.layout import METRIC_KEY, REQUIRED_KEYS, STAMP
@@ -24,7 +24,7 @@ def last_finished_runs(metrics: DataFrame) -> DataFrame:
 
 def last_snapshot(metrics: DataFrame) -> DataFrame:
     """The values of each segment's last finished run. Other runs never fill in a missing key."""
-    values = _run_values(metrics).join(last_finished_runs(metrics), _RUN)
+    values = _greatest_values(metrics, _RUN).join(last_finished_runs(metrics), _RUN)
     return values.select("segment", *METRIC_KEY, "run_id", "metric_value", "refreshed_at")
 
 
@@ -34,20 +34,32 @@ def published_stages(snapshot: DataFrame, name: str) -> DataFrame:
     return funnel.selectExpr("segment", "metric AS stage", f"metric_value AS {name}")
 
 
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """Values entered by hand, from CSV with the header segment,block,metric,side,metric_value.
+
+    A malformed row is an error. If a key is given twice, its greatest value counts.
+    """
+    schema = "segment string, block string, metric string, side string, metric_value double"
+    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return _greatest_values(rows.dropna(), ["segment"]).withColumn("kept", F.lit(False))
+
+
 def upsert_metrics(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite or add the updated keys. All others stay, as do those whose update is null.
 
-    ``changed`` marks the keys that are new or have another value than before.
+    ``changed`` marks the keys that are new or have another value than was ``published``. The
+    result can be updated again, and still compares with the original snapshot.
     """
     keys = ["segment", *METRIC_KEY]
-    before = snapshot.selectExpr(*keys, "metric_value AS previous", "true AS existed")
-    value = F.coalesce("metric_value", "previous")
-    return updates.join(before, keys, "full").select(
+    published = "published" if "published" in snapshot.columns else "struct(metric_value)"
+    before = snapshot.selectExpr(*keys, "metric_value AS previous", f"{published} AS published")
+    merged = updates.join(before, keys, "full").selectExpr(
         *keys,
-        value.alias("metric_value"),
-        F.expr("coalesce(kept, false) AS kept"),
-        (F.col("existed").isNull() | ~value.eqNullSafe(F.col("previous"))).alias("changed"),
+        "coalesce(metric_value, previous) AS metric_value",
+        "coalesce(kept, false) AS kept",
+        "published",
     )
+    return merged.withColumn("changed", F.expr("NOT (struct(metric_value) <=> published)"))
 
 
 def run_changes(metrics: DataFrame) -> DataFrame:
@@ -65,8 +77,9 @@ def run_changes(metrics: DataFrame) -> DataFrame:
         {"run_id": F.col("run_id"), "now": value, "before": None},
         {"run_id": F.col("next_run_id"), "now": None, "before": value},
     ]
+    values = _greatest_values(metrics, _RUN).join(runs, _RUN)
     pairs = (
-        to_rows(_run_values(metrics).join(runs, _RUN), ["segment", *METRIC_KEY], roles)
+        to_rows(values, ["segment", *METRIC_KEY], roles)
         .where("run_id IS NOT NULL")
         .groupBy(*_RUN, *METRIC_KEY)
         .agg(
@@ -123,7 +136,7 @@ def freshness(metrics: DataFrame, trend: DataFrame, launch: Launch) -> DataFrame
     )
 
 
-def _run_values(metrics: DataFrame) -> DataFrame:
-    """Each key of each run once. Where hand edits doubled it, its greatest finite value counts."""
-    keys = metrics.where("block <> 'marker'").groupBy(*_RUN, *METRIC_KEY)
+def _greatest_values(metrics: DataFrame, per: list[str]) -> DataFrame:
+    """Each key once. Where hand edits doubled it, its greatest finite value counts."""
+    keys = metrics.where("block <> 'marker'").groupBy(*per, *METRIC_KEY)
     return keys.agg(F.max(finite("metric_value")).alias("metric_value"))

@@ -5,6 +5,7 @@ that must keep every row look for such *hot* keys first, give all others the pla
 plan, and spread only the hot ones.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 # A key is hot if it alone would fill half of an average task and has at least this share and
 # this many rows. Milder skew is left to adaptive execution.
 MIN_HOT_SHARE = 0.001
@@ -50,6 +53,8 @@ def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
         counts.update(dict(summary.candidates))
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     hot = [key for key, count in counts.items() if count >= max(total * share, min_rows)]
+    if hot:
+        logger.info("%d hot values of %s among %d rows", len(hot), ", ".join(keys), total)
     return KeyProfile(StructType([rows.schema[key] for key in keys]), total, hot)
 
 

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from funnelworks.runtime import temporary_intermediates
 from funnelworks.sources.files import CommitLog
 from funnelworks.sources.stored import StoredTable, Transform
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from a stream, with the stream's progress beside them.
@@ -69,6 +72,7 @@ class StreamJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
         with temporary_intermediates(self._spark):
             self.apply(batch, number)
+        logger.info("applied batch %d to %s", number, self._folder)
 
     def _table(
         self, name: str, partition: str | None = None, merge: Transform | None = None

@@ -11,12 +11,19 @@ from funnelworks.dashboard import blocks
 from funnelworks.dashboard.export import read_payloads
 from funnelworks.dashboard.refresh import IncompleteRunError, refresh
 from funnelworks.dashboard.scope import Scope
-from funnelworks.dashboard.snapshots import check_required_keys, last_snapshot
+from funnelworks.dashboard.snapshots import check_required_keys, last_snapshot, read_corrections
 from funnelworks.dashboard.store import DashboardStore
 from funnelworks.definitions import definition
 from funnelworks.launch import DEFAULT
 from funnelworks.plans.traffic import FORM_VIEWS, STEP_EVENTS
-from tests.support.comparing import assert_matches_sql, assert_rows, by_key, only_row, rows_of
+from tests.support.comparing import (
+    JOB_ERRORS,
+    assert_matches_sql,
+    assert_rows,
+    by_key,
+    only_row,
+    rows_of,
+)
 from tests.support.rows import campaign, campaign_pull, event, metric, stamp, trend_row, trial, user
 
 
@@ -103,6 +110,25 @@ def test_a_bad_campaign_pull_does_not_overwrite_published_totals(sources, store)
     assert_rows(run.read("campaigns").select("sent", "ok"), [(5, False)])
 
 
+def test_corrections_release_a_held_count_and_set_hand_kept_values(spark, sources, store, tmp_path):
+    def corrected(*lines: str):
+        file = Path(tmp_path, "corrections.csv")
+        file.write_text("\n".join(["segment,block,metric,side,metric_value", *lines]))
+        entered = read_corrections(spark, str(file))
+        return refresh(sources(users=[user(1), user(2)]), store, DEFAULT, corrections=entered)
+
+    refresh(sources(users=map(user, range(9))), store, DEFAULT)
+    released = corrected("all,funnel,accounts,new,1", "north,funnel,accounts,new,1")
+    assert funnel_of(released)["accounts"] == 2
+
+    edited = corrected("all,cohort,no_show_rate,old,12.5", "all,funnel,installed,new,7")
+    changed = edited.read("metrics").where("changed")
+    assert by_key(changed, "metric", "side", "metric_value") == {("no_show_rate", "old"): 12.5}
+    with pytest.raises(JOB_ERRORS):
+        corrected("all,funnel,accounts,new,many")
+    assert next(store.runs()) == edited
+
+
 def test_a_stopped_run_is_invisible_to_readers_and_to_the_guard(sources, store, monkeypatch):
     first = refresh(sources(users=map(user, range(2))), store, DEFAULT)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

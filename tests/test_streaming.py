@@ -113,7 +113,7 @@ def test_incremental_runs_publish_what_full_runs_do(spark, awkward, tmp_path, st
         tables = Sources(spark, str(tmp_path))
         launch = Launch(as_of=DEFAULT.as_of + timedelta(days=wave))
         builders = incremental_builders(tables, store, launch, Scope.SEGMENTS)
-        run = refresh(tables, incremental, launch, Scope.SEGMENTS, builders)
+        run = refresh(tables, incremental, launch, Scope.SEGMENTS, stand_ins=builders)
         expected = refresh(tables, full, launch, Scope.SEGMENTS)
     for table in RUN_TABLES:
         assert_rows(run.read(table), rows_of(expected.read(table)))
