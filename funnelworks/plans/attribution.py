@@ -11,6 +11,7 @@ from funnelworks.operators.joins import lookup
 from funnelworks.operators.skew import profile_keys
 from funnelworks.operators.timelines import EarlierSum, Nearest, along_timelines
 from funnelworks.plans.traffic import SITE_VIEW, with_properties
+from funnelworks.runtime import materialize
 
 ATTRIBUTION_WINDOW = timedelta(days=30)
 
@@ -30,9 +31,8 @@ def channel_attribution(
     known = events.where("visitor_id IS NOT NULL")
     views = known.where((F.col("event_name") == SITE_VIEW) & F.col("ts").isNotNull())
     links = known.where("user_id IS NOT NULL").select("user_id", "visitor_id")
-    on_timeline = known.where((F.col("event_name") == SITE_VIEW) | F.col("user_id").isNotNull())
     readings = along_timelines(
-        union_all([_touches(views), _window_ends(accounts, links, window)]),
+        materialize(union_all([_touches(views), _window_ends(accounts, links, window)])),
         ["visitor_id"],
         ["ts", "kind", "id"],
         {
@@ -40,7 +40,6 @@ def channel_attribution(
             "previous": Nearest("touch", after=False),
             "next": Nearest("touch", after=True),
         },
-        profile_keys(on_timeline, ["visitor_id"]),
     )
 
     kind, ts, length = F.col("kind"), F.col("ts"), duration(window)

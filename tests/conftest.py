@@ -34,9 +34,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def at_scale(spark):
-    """A session that plans as it would for huge tables: nothing is broadcast, and keys get hot."""
+    """A session that plans as for huge tables: no broadcasts, many partitions, and hot keys."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(MIN_HOT_ROWS_SETTING, "10")
     return session
 
