@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -9,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelworks.launch import DEFAULT, Launch
 from funnelworks.runtime import temporary_intermediates
-from funnelworks.sources.files import CommitLog
+from funnelworks.sources.files import Folder
 from funnelworks.sources.stored import StoredTable, Transform
 
 logger = logging.getLogger(__name__)
 
+_OWNER_FILE = "owner.json"
+
 
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from a stream, with the stream's progress beside them.
@@ -61,12 +64,12 @@ class StreamJob(ABC):
 
     def _claim_folder(self) -> None:
         """Refuse to add to tables that another job, or other settings, have filled."""
-        launch, log = self._launch, CommitLog(self._spark, self._folder)
+        launch, folder = self._launch, Folder(self._spark, self._folder)
         measured = [str(launch.start), launch.flow, launch.user_type, launch.test_domain]
-        owner = [type(self).__name__, *measured, *self._by]
-        if not log.last_version():
-            log.commit(1, owner=owner)
-        if (found := log.entry(1).get("owner")) != owner:
+        owner = json.dumps([type(self).__name__, *measured, *self._by])
+        if not folder.holds(_OWNER_FILE):
+            folder.create_text(_OWNER_FILE, owner)
+        if (found := folder.read_text(_OWNER_FILE)) != owner:
             raise ValueError(f"{self._folder} holds the state of {found}, not of {owner}")
 
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
