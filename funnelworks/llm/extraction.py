@@ -202,7 +202,7 @@ class _Page:
 
     def _heart(self) -> Node:
         """The container around the highest sum, within the page's articles if it marks any."""
-        elements = [node for node in self.nodes if node.tag and self.density_sum[node.index]]
+        elements = [node for node in self.nodes if node.tag and self.chars[node.index]]
         mains = [node for node in elements if node.tag == "main"][:1]
         candidates = (
             [node for node in elements if self.article_of[node.index]]
