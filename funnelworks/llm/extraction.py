@@ -36,6 +36,8 @@ FURNITURE_WORDS = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# A sum counts this many times for each of: lying in an article, lying in main, holding a headline.
+HINT_WEIGHT = 4
 # A dense block elsewhere on the page belongs to the article from this share of the heart's sum.
 MIN_PART_SHARE = 0.5
 # A block within the article is a menu if links hold more than this share of its characters.
@@ -43,7 +45,7 @@ MAX_LINK_SHARE = 0.6
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LISTS = (CONTAINERS - {"td"}) | {"ul", "ol", "dl", "table"}
+_LISTS = (CONTAINERS - {"article", "main", "td"}) | {"ul", "ol", "dl", "table"}
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -98,6 +100,9 @@ class _Page:
         self.excluded = self._furniture(sizes)
         linked = sum(size for size, in_link in zip(sizes, self.in_link) if in_link)
         self._measure(sizes, max(linked, 1) / max(sum(sizes), 1))
+        content = [node for node in reversed(nodes) if self.chars[node.index]]
+        self.headline_in = {node.parent: node.index for node in content if node.tag == "h1"}
+        self.with_paragraphs = {node.parent for node in content if node.tag == "p"}
 
     def article(self) -> Iterator[str]:
         """The article's pieces of text, with a space wherever a block starts or ends."""
@@ -191,26 +196,30 @@ class _Page:
             if self.excluded[at] or at in path:
                 continue
             if chosen[node.parent]:
-                chosen[at] = not (self._is_menu(node) and self.density[at] <= threshold)
+                is_menu = self._is_menu(node) and self.density[at] <= threshold
+                chosen[at] = not (is_menu or self._is_thread(node))
             elif node.parent in reached and self._continues(node, heart):
                 chosen[at] = not self._is_menu(node)
             elif node.parent in reached and self.density[at] >= threshold:
                 reached.add(at)
                 is_large = self.density_sum[at] >= MIN_PART_SHARE * self.density_sum[heart.index]
-                chosen[at] = is_large and _kind(node) == _kind(heart)
+                is_prose = is_large and at in self.with_paragraphs
+                chosen[at] = is_prose and self._is_laid_out_like(node, heart)
         return chosen
 
     def _heart(self) -> Node:
-        """The container around the highest sum, within the page's articles if it marks any."""
-        elements = [node for node in self.nodes if node.tag and self.chars[node.index]]
-        mains = [node for node in elements if node.tag == "main"][:1]
-        candidates = (
-            [node for node in elements if self.article_of[node.index]]
-            or [node for main in mains for node in elements if main.index <= node.index < main.stop]
-            or elements
-            or self.nodes[:1]
-        )
-        best = max(reversed(candidates), key=lambda node: self.density_sum[node.index])
+        """The container, or the whole article, around the highest sum of densities."""
+        in_main = [False] * len(self.nodes)
+        for node in self.nodes:
+            in_main[node.index] = node.tag == "main" or in_main[node.parent]
+
+        def weighted_sum(node: Node) -> float:
+            at = node.index
+            hints = bool(self.article_of[at]) + in_main[at] + (at in self.headline_in)
+            return self.density_sum[at] * HINT_WEIGHT**hints
+
+        filled = (node for node in reversed(self.nodes) if self.chars[node.index])
+        best = max(filled, key=weighted_sum, default=self.nodes[0])
         while best.tag not in CONTAINERS or self._is_data_cell(best):
             best = self.nodes[best.parent]
         return self.nodes[self.article_of[best.index] or best.index]
@@ -223,17 +232,43 @@ class _Page:
         """Whether a node beside the heart is its headline, or more of a text cut into sections."""
         if node.parent != heart.parent or heart.tag in ("article", "main"):
             return False
-        if node.tag == "h1":
-            return node.index < heart.index
-        if heart.tag == "section" and node.tag in BLOCKS - CONTAINERS:
-            return True
-        return _kind(node) == _kind(heart) and (heart.tag == "section" or any(_kind(heart)[1:]))
+        headline = self.headline_in.get(node.parent, heart.index)
+        if headline < heart.index and heart.index not in self.headline_in:
+            in_same_text = node.index >= headline
+        else:
+            in_same_text = heart.tag == "section" and heart.index not in self.headline_in
+        if node.tag not in CONTAINERS:
+            return in_same_text and node.tag in BLOCKS
+        is_alike = _kind(node) == _kind(heart) and node.index in self.with_paragraphs
+        return is_alike and (in_same_text or heart.tag == "section" or "class" in heart.attributes)
+
+    def _is_laid_out_like(self, node: Node, heart: Node) -> bool:
+        """Whether the same tags and classes lead down to both from their common ancestor."""
+        while node is not heart and _kind(node) == _kind(heart):
+            node, heart = self.nodes[node.parent], self.nodes[heart.parent]
+        return node is heart
 
     def _is_menu(self, node: Node) -> bool:
         at = node.index
         is_linked = self.links[at] > 1 and self.link_chars[at] > MAX_LINK_SHARE * self.chars[at]
         return is_linked and node.tag in _LISTS
 
+    def _is_thread(self, node: Node) -> bool:
+        """Whether a block is a row of boxes that each start with a link, as readers' remarks do."""
+        if node.tag not in _LISTS or self.links[node.index] < 2:
+            return False
+        boxes, at = 0, node.index + 1
+        while at < node.stop:
+            child = self.nodes[at]
+            if self.chars[at] and child.tag not in HEADINGS:
+                inside = range(at, child.stop)
+                texts = (one for one in inside if self.chars[one] and not self.nodes[one].tag)
+                if child.tag not in ("article", "div") or not self.in_link[next(texts)]:
+                    return False
+                boxes += 1
+            at = child.stop
+        return boxes > 1
+
 
 def _kind(node: Node) -> tuple:
     return node.tag, node.attributes.get("class")

@@ -33,6 +33,10 @@ LAYOUTS = {
         <section><p>Short.</p></section><section><p>{TWO}</p></section></div><div>Imprint</div>""",
     "cut in two": f"""<div>{LINKS}</div><div><div class="t"><h1>Title</h1><p>{ONE}</p></div></div>
         <div>{LINKS}</div><div><div class="t"><p>Short.</p><p>{TWO}</p></div></div>""",
+    "plain parts": f"""<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}</p></div><p>Short.</p>
+        <div><p>{TWO}</p></div><div>{REMARK * 3}</div></div><div><p>Imprint</p></div>""",
+    "long remark": f"<div>{LINKS}</div><div>{STORY}</div><div><div><p>{THREE * 3}</p></div></div>",
+    "only teasers are articles": f"<div>{STORY}</div><div><article>{THREE}</article></div>",
     "teasers": f"<article><p>Teaser</p></article><article>{STORY}</article><article>More</article>",
     "unclosed": f"<title>T</title><nav>{LINKS}</nav><article><h1>Title</h2><p><b>{ONE}<br><p>Short."
     f"<p>{TWO}",
