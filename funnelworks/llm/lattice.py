@@ -11,7 +11,7 @@ The state at a boundary between chunks is the piece that holds the last characte
 import math
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -22,37 +22,39 @@ from funnelworks.llm.piece_model import SPACE_MARK, PieceModel
 NO_PATH = -math.inf
 
 # Stands before the first piece and after the last.
-_EDGE = ""
+EDGE = ""
 # Stands for any character that the model lacks. Normalized text never holds it.
-_UNKNOWN = SPACE_MARK
+UNKNOWN = SPACE_MARK
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_STEPS = 1 << 18
+_REMEMBERED_STEPS = 1 << 16
 _WHOLE_WORDS = re.compile(r"(?<=[^ ]) .*[^ ](?= )", re.DOTALL)
 
 
 class Lattice:
-    """Best paths over normalized text, for one model."""
+    """Best paths over normalized text, for one model. ``weight(before, piece)`` weighs a step."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._alphabet = frozenset(piece for piece in model.ids if len(piece) == 1)
         self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._pieces = ahocorasick.Automaton()
-        for piece in (*model.ids, _UNKNOWN):
+        for piece in (*model.ids, UNKNOWN):
             self._pieces.add_word(piece, piece)
         self._pieces.make_automaton()
+        self._merges = cache(partial(_merges, model.scores))
         weight = self._merge_weight if model.merges_pairs else self._unigram_weight
-        self._weight = lru_cache(_REMEMBERED_STEPS)(weight)
+        self.weight = lru_cache(_REMEMBERED_STEPS)(weight)
+        self._heaviest = 0.0 if model.merges_pairs else max(model.scores.values(), default=0.0)
 
     def backtrace(self, text: str) -> list[int]:
         """The ids along the best path. An unknown character gives its bytes, if the model can."""
         model, ids, end = self._model, [], len(text)
-        _, last = self._forward(text, _EDGE)
+        _, last = self._forward(text, EDGE)
         while end:
             piece = last[end]
             end -= len(piece)
-            if piece != _UNKNOWN:
+            if piece != UNKNOWN:
                 ids.append(model.ids[piece])
             elif model.byte_ids:
                 ids.extend(model.byte_ids[byte] for byte in reversed(text[end].encode()))
@@ -78,25 +80,26 @@ class Lattice:
             for column, (end, piece) in enumerate(exits):
                 at = end - len(piece) - origin
                 if at >= 0:
-                    matrix[row, column] = best[at] + (self._weight(last[at], piece) if piece else 0)
+                    matrix[row, column] = best[at] + (self.weight(last[at], piece) if piece else 0)
         return matrix, [end - stop for end, _ in exits]
 
     def _forward(self, text: str, before: str) -> tuple[list[float], list[str]]:
         """For every prefix, the weight of its best path after ``before``, and that path's end."""
         best, last = [0.0] + [NO_PATH] * len(text), [before] * (len(text) + 1)
-        weight = self._weight
+        weight, heaviest = self.weight, self._heaviest
         for end, piece in self._occurrences(text):
             end += 1
             start = end - len(piece)
-            score = best[start] + weight(last[start], piece)
-            if score > best[end]:
-                best[end], last[end] = score, piece
+            if best[start] + heaviest > best[end]:
+                score = best[start] + weight(last[start], piece)
+                if score > best[end]:
+                    best[end], last[end] = score, piece
         return best, last
 
     def _states(self, window: str, boundary: int) -> list[tuple[int, str]]:
         """The pieces that hold the character before a boundary, each with its end."""
         if boundary in (0, len(window)):
-            return [(boundary, _EDGE)]
+            return [(boundary, EDGE)]
         low = max(boundary - self._model.longest, 0)
         nearby = self._occurrences(window[low : boundary + self._model.longest])
         ends = ((low + index + 1, piece) for index, piece in nearby)
@@ -105,20 +108,39 @@ class Lattice:
     def _occurrences(self, text: str) -> Iterator[tuple[int, str]]:
         """Every piece in the text with the index of its last character, by that, longest first."""
         if not self._alphabet.issuperset(text):
-            text = "".join(char if char in self._alphabet else _UNKNOWN for char in text)
+            text = "".join(char if char in self._alphabet else UNKNOWN for char in text)
         return self._pieces.iter(text)
 
     def _unigram_weight(self, _before: str, piece: str) -> float:
         return self._model.scores.get(piece, self._unknown_score)
 
     def _merge_weight(self, before: str, piece: str) -> float:
-        parts, score_of = list(before + piece), self._model.scores.get
-        while scores := [score_of(left + right, NO_PATH) for left, right in pairwise(parts)]:
-            if (top := max(scores)) == NO_PATH:
-                break
-            at = scores.index(top)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else NO_PATH
+        """Replay the merges of both pieces in order, and see if one across the seam comes first."""
+        left, right = iter(self._merges(before)), iter(self._merges(piece))
+        (left_score, _, tail), (right_score, head, _) = next(left), next(right)
+        while True:
+            across = self._model.scores.get(tail + head, NO_PATH) if before else NO_PATH
+            if across > left_score and across >= right_score:
+                return NO_PATH
+            if left_score < right_score:
+                right_score, head, _ = next(right)
+            elif left_score > NO_PATH:
+                left_score, _, tail = next(left)
+            else:
+                return 0.0 if (tail, head) == (before, piece) else NO_PATH
+
+
+def _merges(scores: dict[str, float], piece: str) -> list[tuple[float, str, str]]:
+    """At each stage of merging a piece's characters: the next score, first part and last part."""
+    parts, stages = list(piece) or [EDGE], []
+    while True:
+        candidates = [scores.get(left + right, NO_PATH) for left, right in pairwise(parts)]
+        top = max(candidates, default=NO_PATH)
+        stages.append((top, parts[0], parts[-1]))
+        if top == NO_PATH:
+            return stages
+        at = candidates.index(top)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from funnelworks.llm.corpus import IDENTITY, identity, valid_text
 from funnelworks.llm.lattice import Lattice, boundary_states
 from funnelworks.llm.piece_model import PieceModel
 from funnelworks.llm.word_cache import WordCache, encode_each
+from funnelworks.llm.word_paths import WordPaths
 from funnelworks.operators.joins import lookup
 from funnelworks.runtime import materialize
 
@@ -40,8 +41,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHA
     Where unigram paths tie, one of them is taken. A null text gives null and an empty one no ids.
     Repeated rows and null ids stay as they are, no rows give none, and other columns are ignored.
     """
-    model = Path(model_file).read_bytes()
-    if chunk_chars < PieceModel(model).longest:
+    model = PieceModel(Path(model_file).read_bytes())
+    if chunk_chars < model.longest:
         raise ValueError("a chunk must be as long as the model's longest piece")
     texts = docs.select(*identity(), valid_text().alias("text"))
     is_giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
@@ -62,11 +63,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     not in the model read as unknown, and bytes that are not UTF-8 as U+FFFD. Decoding undoes
     encoding up to the model's normalization, in which U+2581 always becomes a space.
     """
-    content = Path(model_file).read_bytes()
+    model = PieceModel(Path(model_file).read_bytes())
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(content)
         for lists in batches:
             for rows in runs(list_lengths(lists), _DECODED_AT_ONCE):
                 yield model.decode(lists[rows])
@@ -74,7 +74,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("text", decode("ids"))
 
 
-def _scan(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
+def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     """The ids of each distinct text. No group holds more than one text's matrices or ids."""
     chunks = giants.mapInArrow(
         lambda batches: _cut(model, chunk_chars, _normalize(model, batches)),
@@ -92,15 +92,14 @@ def _scan(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     return traced.repartition("digest").groupBy("digest").agg(F.flatten(in_order.ids).alias("ids"))
 
 
-def _normalize(content: bytes, batches: Batches) -> Batches:
-    model = PieceModel(content)
+def _normalize(model: PieceModel, batches: Batches) -> Batches:
     for batch in text_slices(batches, "text"):
         texts = [text and model.normalize(text) for text in batch["text"].to_pylist()]
         yield batch.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
 
-def _cut(content: bytes, chunk_chars: int, batches: Batches) -> Batches:
-    margin = PieceModel(content).longest
+def _cut(model: PieceModel, chunk_chars: int, batches: Batches) -> Batches:
+    margin = model.longest
     for batch in batches:
         chunks = []
         for digest, text in zip(batch["digest"].to_pylist(), batch["text"].to_pylist()):
@@ -112,10 +111,11 @@ def _cut(content: bytes, chunk_chars: int, batches: Batches) -> Batches:
         yield pa.record_batch(list(map(list, zip(*chunks))), schema=pa.schema(types))
 
 
-def _transfer(content: bytes, batches: Batches) -> Batches:
-    # A long run of one character is the dearest text, and all its chunks are alike.
-    transfer = lru_cache(_REMEMBERED_CHUNKS)(Lattice(PieceModel(content)).transfer)
+def _transfer(model: PieceModel, batches: Batches) -> Batches:
+    transfer = None
     for batch in text_slices(batches, "window"):
+        # A long run of one character is the dearest text, and all its chunks are alike.
+        transfer = transfer or lru_cache(_REMEMBERED_CHUNKS)(Lattice(model).transfer)
         columns = (batch[name].to_pylist() for name in ("window", "start", "stop"))
         matrices, overhangs = zip(*map(transfer, *columns))
         yield (
@@ -141,10 +141,11 @@ def _combine(chunks: pa.Table) -> pa.Table:
     )
 
 
-def _backtrace(content: bytes, batches: Batches) -> Batches:
-    model = PieceModel(content)
-    trace = partial(map, Lattice(model).backtrace)
-    encode = WordCache(trace) if model.splits_at_words else partial(encode_each, trace)
+def _backtrace(model: PieceModel, batches: Batches) -> Batches:
+    encode = None
     for batch in text_slices(batches, "text"):
+        if encode is None:
+            trace = WordPaths(model)
+            encode = WordCache(trace) if model.splits_at_words else partial(encode_each, trace)
         ids = pc.if_else(batch["text"].is_valid(), encode(batch["text"].fill_null("")), None)
         yield batch.drop_columns("text").append_column("ids", ids)

@@ -11,19 +11,20 @@ from funnelworks.llm.batches import as_lists, byte_lengths, runs, utf8_bytes
 CACHE_BYTES = 24 << 20
 IDS = pa.list_(pa.int32())
 
-_CALL_BYTES = 1 << 16
+_CALL_BYTES = 1 << 17
 _SPACE = ord(" ")
 
 # False for each byte that can be the last of a white-space character in UTF-8.
 _ENDS_WORD = np.ones(256, bool)
 _ENDS_WORD[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
 
-Encode = Callable[[list[str]], Iterable[list[int]]]
+Encode = Callable[[list[str]], Iterable[list[int]] | pa.ListArray]
 
 
 def encode_each(encode: Encode, texts: pa.Array) -> pa.ListArray:
     """Tokenize texts as they are, a few at a time."""
-    calls = (texts[rows].to_pylist() for rows in runs(byte_lengths(texts), _CALL_BYTES))
+    strings = texts.to_numpy(zero_copy_only=False).tolist()
+    calls = (strings[rows] for rows in runs(byte_lengths(texts), _CALL_BYTES))
     return pa.chunked_array([pa.array(encode(call), IDS) for call in calls], IDS).combine_chunks()
 
 
@@ -51,7 +52,10 @@ class WordCache:
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        slots = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds its hash table anew for each call, so it gets the smaller side.
+        wanted_as = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._words) + np.arange(len(missing))
         new_words = distinct.take(missing)

@@ -17,6 +17,7 @@ from funnelworks.llm.lattice import Lattice, boundary_states, max_plus
 from funnelworks.llm.piece_model import PieceModel
 from funnelworks.llm.pieces import decode_pieces, encode_pieces
 from funnelworks.llm.stages import PIECE_MODEL
+from funnelworks.llm.word_paths import WordPaths
 from tests.llm.samples import documents, odd_rows, prose, with_clashes
 from tests.support.comparing import assert_rows, by_key
 
@@ -54,14 +55,18 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def lattice():
-    return Lattice(PieceModel(Path(MODEL).read_bytes()))
+def tracers():
+    model = PieceModel(Path(MODEL).read_bytes())
+    return Lattice(model), WordPaths(model)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text(st.sampled_from("aehinst  ▁-\n0é") | st.characters(codec="utf-8"), max_size=60))
-def test_the_best_path_is_what_merging_gives(library, lattice, text):
-    assert lattice.backtrace(library.normalize(text).replace("▁", " ")) == library.encode(text)
+@given(st.lists(st.text("aehinst  ▁-\n0é") | st.text(), max_size=9), st.integers(1, 30))
+def test_the_best_path_is_what_merging_gives(library, tracers, texts, times):
+    (lattice, in_step), texts = tracers, [*texts, "".join(texts[:1]) * times]
+    spelled = [library.normalize(text).replace("▁", " ") for text in texts]
+    assert list(map(lattice.backtrace, spelled)) == library.encode(texts)
+    assert in_step(spelled[::-1]).to_pylist() == library.encode(texts[::-1])
 
 
 @pytest.mark.parametrize("chunk_chars", [16, 64])
