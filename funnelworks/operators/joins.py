@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from funnelworks.operators.frames import union_all
 from funnelworks.operators.skew import KeyProfile, profile_keys, shuffle_width
 
-# Salts are hashed onto tasks, so it takes several per task to fill the tasks evenly.
-_SALTS_PER_TASK = 4
-
 
 def flags_per_key(facts: Sequence[DataFrame], key: str) -> DataFrame:
     """One row per key, with each boolean column of the ``facts`` true if it is in any row."""
@@ -52,7 +49,7 @@ def lookup(
     profile = profile or profile_keys(rows, keys)
     if not profile.hot:
         return rows.join(table, list(keys), how)
-    salts = F.when(profile.is_hot(), _SALTS_PER_TASK * shuffle_width(rows)).otherwise(1)
+    salts = profile.salts(shuffle_width(rows))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

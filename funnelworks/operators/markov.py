@@ -5,13 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.operators.frames import union_all
 from funnelworks.operators.joins import lookup
-from funnelworks.operators.skew import profile_keys
 from funnelworks.runtime import materialize
 
-# Chains up to this many states are solved inside a task, with a matrix of 32 MB at most.
+# A chain is reduced to this many states and then solved inside a task, in a matrix of 32 MB.
 MAX_DENSE_STATES = 2000
-TOLERANCE = 1e-12
 
 
 def goal_chances(
@@ -21,30 +20,78 @@ def goal_chances(
 
     ``moves`` holds the number ``n`` of moves from each ``state`` to each ``next_state``, which is
     null for leaving the chain; the goal has only such a row. Every state must be able to leave,
-    as is the case for counts of finite journeys. Small chains are solved directly, each inside a
-    task, and larger ones by distributed iteration.
+    as is the case for counts of finite journeys.
+
+    States are eliminated in distributed passes until a chain fits a task, and get their chances
+    afterwards from the states that they led to. That is exact at any size, and the number of passes
+    depends only on which moves occur, not on how often.
     """
-    moves = materialize(moves)
-    sizes = moves.groupBy(chain).agg(F.count_distinct("state").alias("states"))
-    large = sizes.where(F.col("states") > max_dense_states)
-    if large.isEmpty():
-        return _solve(moves, chain, goal)
-    sized = lookup(moves, large, [chain], "left")
-    small_moves = sized.where("states IS NULL").drop("states")
-    large_moves = sized.where("states IS NOT NULL").drop("states")
-    return _solve(small_moves, chain, goal).unionByName(_iterate(large_moves, chain, goal))
-
-
-def _solve(moves: DataFrame, chain: str, goal: str) -> DataFrame:
+    moves, state = materialize(moves), [chain, "state"]
+    steps = moves.where("NOT (state <=> next_state)").withColumn("n", F.col("n").cast("double"))
+    eliminated = []
+    while not (large := _chains_above(max_dense_states, steps, chain)).isEmpty():
+        unlinked = _unlinked_states(lookup(steps, large, [chain]), chain, goal)
+        marked = materialize(lookup(steps, unlinked, state, "left"))
+        exits = marked.where("total IS NOT NULL").selectExpr(*state, "next_state", "n / total AS p")
+        eliminated.append(exits)
+        steps = materialize(_bypass(marked.where("total IS NULL").drop("total"), exits, chain))
+
+    chances = [_solve(steps, chain, goal)]
+    for exits in reversed(eliminated):
+        chances[-1] = materialize(chances[-1])
+        ahead = union_all(chances).withColumnRenamed("state", "next_state")
+        outlooks = lookup(exits, ahead, [chain, "next_state"], "left").groupBy(*state)
+        chances.append(outlooks.agg(F.expr("least(sum(p * coalesce(chance, 0)), 1) AS chance")))
+    return moves.groupBy(*state).agg(F.sum("n").alias("visits")).join(union_all(chances), state)
+
+
+def _chains_above(states: int, steps: DataFrame, chain: str) -> DataFrame:
+    sizes = steps.groupBy(chain).agg(F.count_distinct("state").alias("states"))
+    return sizes.where(F.col("states") > states).select(chain)
+
+
+def _unlinked_states(steps: DataFrame, chain: str, goal: str) -> DataFrame:
+    """States that can go at once, since no step joins two of them, with their steps' ``total``.
+
+    Of two neighbours, the one whose elimination adds fewer steps goes first, so hubs stay.
+    """
+    ends = steps.selectExpr(chain, "stack(2, state, n, next_state, NULL) AS (state, leaving)")
+    cost = "count(leaving) * (count(*) - count(leaving)) AS added, xxhash64(state) AS luck, state"
+    states = materialize(
+        ends.where(F.col("state") != goal)
+        .groupBy(chain, "state")
+        .agg(F.sum("leaving").alias("total"), F.expr(f"struct({cost}) AS cost"))
+    )
+    costs = states.drop("total")
+    onward = costs.toDF(chain, "next_state", "next_cost")
+    links = materialize(lookup(steps, costs, [chain, "state"]))
+    waiting = lookup(links, onward, [chain, "next_state"]).selectExpr(
+        chain, "greatest(cost, next_cost).state AS state"
+    )
+    return states.join(waiting.distinct(), [chain, "state"], "left_anti").drop("cost")
+
+
+def _bypass(steps: DataFrame, exits: DataFrame, chain: str) -> DataFrame:
+    """Lead each step into an eliminated state straight on. Coming back changes no chance."""
+    onward = exits.toDF(chain, "next_state", "beyond", "p")
+    return (
+        lookup(steps, onward, [chain, "next_state"], "left")
+        .withColumn("next_state", F.expr("IF(p IS NULL, next_state, beyond)"))
+        .where("NOT (state <=> next_state)")
+        .groupBy(chain, "state", "next_state")
+        .agg(F.expr("sum(n * coalesce(p, 1)) AS n"))
+    )
+
+
+def _solve(steps: DataFrame, chain: str, goal: str) -> DataFrame:
     # A closure is sent to the executors whole, so they do not need this package installed.
     def solve_chain(table: pa.Table) -> pa.Table:
         sources, targets, counts = (table[c].to_pylist() for c in ("state", "next_state", "n"))
         index = {state: place for place, state in enumerate(sorted(set(sources)))}
         size = len(index)
-        tally = np.zeros((size, size + 1), dtype=np.int64)
+        tally = np.zeros((size, size + 1))
         tally[[index[s] for s in sources], [index.get(t, size) for t in targets]] = counts
-        visits = tally.sum(axis=1)
-        step = tally[:, :size] / visits[:, None]
+        step = tally[:, :size] / tally.sum(axis=1)[:, None]
 
         # States from which no path leads to the goal stay out of the system, at exactly 0.
         is_goal = np.array([state == goal for state in index])
@@ -58,31 +105,7 @@ def _solve(moves: DataFrame, chain: str, goal: str) -> DataFrame:
         system = np.eye(unknown.sum()) - step[np.ix_(unknown, unknown)]
         chance[unknown] = np.linalg.solve(system, step[unknown] @ chance).clip(0, 1)
         labels = pa.repeat(table[chain][0], size)
-        return pa.table({chain: labels, "state": list(index), "visits": visits, "chance": chance})
-
-    shape = moves.selectExpr(chain, "state", "n AS visits", "CAST(n AS double) AS chance")
-    return moves.groupBy(chain).applyInArrow(solve_chain, shape.schema)
+        return pa.table({chain: labels, "state": list(index), "chance": chance})
 
-
-def _iterate(moves: DataFrame, chain: str, goal: str) -> DataFrame:
-    """Look one move further ahead per pass, until next to no journey is still ``undecided``."""
-    state, target = [chain, "state"], [chain, "next_state"]
-    # Staying in a state changes no chance, so such moves are left out; this speeds convergence.
-    onward = "NOT (state <=> next_state)"
-    totals = moves.groupBy(*state).agg(
-        F.expr("sum(n) AS visits"), F.expr(f"sum(n) FILTER (WHERE {onward}) AS leaving")
-    )
-    steps = materialize(lookup(moves.where(onward), totals, state))
-    profile = profile_keys(steps, target)
-    chance = F.when(F.col("state") == goal, 1.0).otherwise(F.least("chance", F.lit(1.0)))
-
-    known = totals.selectExpr(*state, "visits", "0D AS chance", "1D AS undecided")
-    while not known.where(F.col("undecided") > TOLERANCE).isEmpty():
-        ahead = known.selectExpr(chain, "state AS next_state", "chance", "undecided")
-        outlooks = lookup(steps, ahead, target, "left", profile)
-        means = outlooks.groupBy(*state, "visits").agg(
-            F.expr("sum(n / leaving * coalesce(chance, 0)) AS chance"),
-            F.expr("sum(n / leaving * coalesce(undecided, 0)) AS undecided"),
-        )
-        known = materialize(means.withColumn("chance", chance))
-    return known.drop("undecided")
+    shape = steps.selectExpr(chain, "state", "n AS chance")
+    return steps.groupBy(chain).applyInArrow(solve_chain, shape.schema)

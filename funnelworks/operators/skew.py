@@ -7,9 +7,10 @@ plan, and spread only the hot ones.
 
 import logging
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,7 @@ from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
-# A key is hot if it alone would fill half of an average task and has at least this share and
-# this many rows. Milder skew is left to adaptive execution.
-MIN_HOT_SHARE = 0.001
+# A key is hot if it alone would fill half of an average task and has at least this many rows.
 MIN_HOT_ROWS = 50_000
 MIN_HOT_ROWS_SETTING = "spark.funnelworks.minHotRows"
 
@@ -28,31 +27,49 @@ MERGE_GROUPS = 64
 
 # A frequent-items sketch with m counters overcounts by less than 3.5 / m of the rows it has seen.
 _COUNTERS_PER_VALUE = 8
+# Spark's sketch takes a million counters at most, which is enough for 62,500 tasks.
+_FINEST_SHARE = Fraction(_COUNTERS_PER_VALUE, 1_000_000)
+
+# Salts are hashed onto tasks, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """The size of a frame and the hashes of its hot keys, about 1 / MIN_HOT_SHARE at most."""
+    """The size of a frame, and that of each hot key by its hash: about two per task at most."""
 
     keys: StructType
     rows: int
-    hot: list[int]
+    hot: dict[int, int]
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot. A null key can be hot like any other."""
-        return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in self.keys)).isin(self.hot)
+        return self._key_hash().isin(list(self.hot))
+
+    def salts(self, tasks: int) -> Column:
+        """Into how many parts to deal a row's key: a power of two in proportion to its size."""
+        by_salts = defaultdict(list)
+        for key, count in self.hot.items():
+            parts = math.ceil(_SALTS_PER_TASK * tasks * count / self.rows)
+            by_salts[1 << parts.bit_length()].append(key)
+        tiers = (F.when(self._key_hash().isin(keys), salts) for salts, keys in by_salts.items())
+        return F.coalesce(*tiers, F.lit(1))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in self.keys))
 
 
 def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
     """Count the rows and find the hot keys, in one job that reads only the key columns."""
-    share = max(0.5 / shuffle_width(rows), MIN_HOT_SHARE)
+    share = max(Fraction(1, 2 * shuffle_width(rows)), _FINEST_SHARE)
     hashed = rows.select(F.xxhash64(*keys).alias("key_hash"))
     total, counts = 0, Counter()
     for summary in frequent_candidates(hashed, "key_hash", share).collect():
         total += summary.total
         counts.update(dict(summary.candidates))
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    hot = [key for key, count in counts.items() if count >= max(total * share, min_rows)]
+    least = max(math.ceil(total * share), min_rows)
+    hot = {key: count for key, count in counts.items() if count >= least}
     if hot:
         logger.info("%d hot values of %s among %d rows", len(hot), ", ".join(keys), total)
     return KeyProfile(StructType([rows.schema[key] for key in keys]), total, hot)
@@ -71,7 +88,7 @@ def condense_hot_keys(
     return rows.where(~profile.is_hot()).unionByName(condense(rows.where(profile.is_hot())))
 
 
-def frequent_candidates(rows: DataFrame, value: str, share: float) -> DataFrame:
+def frequent_candidates(rows: DataFrame, value: str, share: Fraction) -> DataFrame:
     """Sketch a column; one row per merge group, with its ``total`` rows and its ``candidates``.
 
     A candidate is a struct of an ``item`` and its estimated ``count``, which is never too low.

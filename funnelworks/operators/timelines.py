@@ -131,7 +131,7 @@ def _scan_in_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], readings: dict[str, Reading]
 ) -> DataFrame:
     # Range bounds come from a sample, so the chunks are stored for all readers to see the same.
-    ranges = rows.distinct().repartitionByRange(*keys, *order)
+    ranges = rows.dropDuplicates([*keys, *order]).repartitionByRange(*keys, *order)
     chunks = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
     chunk_keys = [*keys, "_chunk"]
     within = Window.partitionBy(*chunk_keys).orderBy(*order)

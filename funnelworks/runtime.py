@@ -63,12 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write a large or iterated result to the shared folder as Parquet and read it back.
 
     Unlike a checkpoint, the copy is columnar and its true size is known, so later steps read
-    only the columns they need and size estimates do not compound from pass to pass.
+    only the columns they need and size estimates do not compound from pass to pass. It is removed
+    with the enclosing :func:`temporary_intermediates` block, or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     _intermediates.get([]).append(path)
     rows.write.parquet(path)
+    if _intermediates.get(None) is None:
+        file_system, written = locate(spark, path)
+        file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).options(**STRICT_FILES).parquet(path)
 
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from funnelworks.operators import markov
 from funnelworks.operators.aggregates import add_up, distinct_counts, latest_per_key
 from funnelworks.operators.folds import BLOCK_ROWS, running_fold
 from funnelworks.operators.frames import listed, one_row
@@ -18,7 +19,7 @@ from funnelworks.operators.joins import attach_flags, lookup
 from funnelworks.operators.markov import goal_chances
 from funnelworks.operators.quantiles import exact_medians
 from funnelworks.operators.series import daily_levels, date_spine, fill_calendar
-from funnelworks.operators.skew import profile_keys
+from funnelworks.operators.skew import MIN_HOT_ROWS_SETTING, profile_keys
 from funnelworks.operators.timelines import (
     EarlierSum,
     Nearest,
@@ -181,7 +182,7 @@ def test_medians_are_exact(spark, rows):
     assert_rows(exact_medians(table, "side", ["a", "b"], "wait"), expected)
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 2], ids=["solved", "iterated"])
+@pytest.mark.parametrize("max_dense_states", [100, 2], ids=["solved", "eliminated"])
 def test_goal_chances_of_a_chain_with_a_cycle_and_a_dead_end(spark, max_dense_states):
     moves = [
         ("shop", "home", "home", 7),
@@ -204,6 +205,42 @@ def test_goal_chances_of_a_chain_with_a_cycle_and_a_dead_end(spark, max_dense_st
     assert_rows(goal_chances(table, "site", "paid", max_dense_states), expected)
 
 
+def test_a_cycle_walked_a_million_times_takes_no_further_passes(spark, monkeypatch):
+    passes, bypass = Counter(), markov._bypass
+
+    def counted(*arguments):
+        passes[laps] += 1
+        return bypass(*arguments)
+
+    monkeypatch.setattr(markov, "_bypass", counted)
+    for laps in (1, 10**6):
+        moves = [("a", "b", laps), ("b", "a", laps), ("b", "paid", 3), ("b", None, 1)]
+        expected = {"a": 0.75, "b": 0.75, "paid": 1.0}
+        for n in range(1200):
+            moves += [(f"x{n}", f"y{n}", laps), (f"y{n}", f"x{n}", laps), (f"y{n}", "a", n + 1)]
+            moves.append((f"y{n}", None, 1))
+            expected |= dict.fromkeys([f"x{n}", f"y{n}"], 0.75 * (n + 1) / (n + 2))
+        rows = [("shop", *move) for move in [*moves, ("paid", None, 3)]]
+        table = frame(spark, "site string, state string, next_state string, n bigint", rows)
+        assert_rows(goal_chances(table, "site", "paid").select("state", "chance"), expected.items())
+    assert passes == {1: 1, 10**6: 1}
+
+
+def test_the_more_tasks_there_are_the_smaller_the_keys_that_count_as_hot(at_scale):
+    session = at_scale.newSession()
+    session.conf.set(MIN_HOT_ROWS_SETTING, "10")
+    rows = session.range(200_000, numPartitions=1).selectExpr("IF(id % 2000 = 0, -1, id) AS key")
+    for tasks, hot in [(100, 0), (5000, 1)]:
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        assert len(profile_keys(rows, ["key"]).hot) == hot
+
+
+def test_rows_that_tie_in_order_count_once_whether_their_key_is_hot_or_not(session):
+    rows = session.range(60).selectExpr("0 AS key", "id % 20 AS at", "1 AS one", "id AS note")
+    scanned = along_timelines(rows, ["key"], ["at"], {"before": EarlierSum("one")})
+    assert_rows(scanned.select("at", "before"), [(n, n) for n in range(20)])
+
+
 def test_a_calendar_crosses_the_new_year_and_drops_days_outside_it(spark):
     series = frame(spark, "day date, n int", [("2026-12-31", 2), ("2027-01-03", 1), (None, 5)])
     filled = fill_calendar([series], day("2026-12-31"), day("2027-01-01"))
