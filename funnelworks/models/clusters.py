@@ -3,16 +3,22 @@
 A visitor's profile is the logarithm of 1 plus their count of each activity. Most visitors share
 their profile with many others, so k-means runs over the distinct profiles, weighted by visitors.
 MLlib's k-means ignores weights when it seeds, and would spend its few centres on lone robots.
+Several tries share each pass over the profiles, and only their centres are collected.
 """
 
+import json
+import logging
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.aggregates import conditional_counts
 from funnelworks.plans.traffic import FORM_VIEWS, SITE_VIEW, STEP_EVENTS
 from funnelworks.runtime import checkpoint
 
+logger = logging.getLogger(__name__)
+
 ACTIVITIES = {
     "site_views": [SITE_VIEW],
     "form_views": FORM_VIEWS,
@@ -24,14 +30,13 @@ ACTIVITIES = {
 }
 
 CLUSTERS = 6
-MAX_PASSES = 20
-TOLERANCE = 0.01
-
-# The starting centres are the best of several tries on this many of the commonest profiles.
-SEED_PROFILES = 1000
-SEED_TRIES = 10
+TRIES = 8
 SEED = 7
 
+# Passes end once no try's spread falls by this share any more.
+TOLERANCE = 1e-3
+MAX_PASSES = 100
+
 
 def visitor_activity(events: DataFrame) -> DataFrame:
     """Each visitor's number of distinct ``events``, in all and for each activity."""
@@ -41,51 +46,71 @@ def visitor_activity(events: DataFrame) -> DataFrame:
     return conditional_counts(unique, {"events": "true", **counts}, ["visitor_id"])
 
 
-def learn_centres(activity: DataFrame, clusters: int = CLUSTERS) -> list[list[float]]:
+def learn_centres(
+    activity: DataFrame, clusters: int = CLUSTERS, max_passes: int = MAX_PASSES
+) -> list[list[float]]:
     """The k-means centres of all visitors' profiles, from the least to the most active."""
-    points = checkpoint(activity.groupBy(*ACTIVITIES).count())
-    commonest = np.array(points.orderBy(F.desc("count"), *ACTIVITIES).take(SEED_PROFILES))
-    if not commonest.size:
+    counted = activity.groupBy(*ACTIVITIES).count()
+    points = checkpoint(counted.select(_profile().alias("profile"), "count"))
+    tries = _seed(points, clusters)
+    if not tries.size:
         return [[0.0] * len(ACTIVITIES)]
-    centres = _seed(np.log1p(commonest[:, :-1]), commonest[:, -1], min(clusters, len(commonest)))
-
-    means = F.array(*(F.expr(f"sum(count * log1p({name})) / sum(count)") for name in ACTIVITIES))
-    for _ in range(MAX_PASSES):
-        before = centres.copy()
-        members = assign_clusters(points, centres.tolist()).groupBy("cluster")
-        for cluster, mean in members.agg(means).collect():
-            centres[cluster] = mean
-        if np.abs(centres - before).max() < TOLERANCE:
+
+    places = range(len(ACTIVITIES))
+    mean = F.array(*(F.expr(f"sum(count * profile[{place}]) / sum(count)") for place in places))
+    spread = F.expr("sum(count * array_min(distances))")
+    spreads = np.full(TRIES, np.inf)
+    for _ in range(max_passes):
+        before, spreads = spreads, np.zeros(TRIES)
+        members = _per_try(points, tries).groupBy("attempt", _nearest())
+        for attempt, cluster, centre, own_spread in members.agg(mean, spread).collect():
+            tries[attempt, cluster] = centre
+            spreads[attempt] += own_spread
+        if np.allclose(before, spreads, rtol=TOLERANCE):
             break
-    return sorted(centres.tolist(), key=sum)
+    else:
+        logger.warning("the centres still moved after %d passes", max_passes)
+    return sorted(tries[spreads.argmin()].tolist(), key=sum)
 
 
 def assign_clusters(activity: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add ``cluster``, the number of the centre that is nearest to each visitor's profile."""
     profile = [F.log1p(name) for name in ACTIVITIES]
     distances = (sum((own - value) ** 2 for own, value in zip(profile, c)) for c in centres)
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     measured = activity.withColumn("distances", F.array(*distances))
-    return measured.select(*activity.columns, nearest.alias("cluster"))
+    return measured.select(*activity.columns, _nearest().alias("cluster"))
+
+
+def _seed(points: DataFrame, clusters: int) -> np.ndarray:
+    """Starting centres for each try, by weighted k-means++ draws from all profiles.
+
+    Of exponential waiting times whose rates are the weights, the shortest is a weighted draw. They
+    come from a hash, so retried tasks draw the same.
+    """
+    tries = np.zeros((TRIES, 0, len(ACTIVITIES)))
+    pull = F.expr("count * coalesce(array_min(distances), 1)")
+    for cluster in range(clusters):
+        hashed = F.xxhash64(F.lit(SEED), F.lit(cluster), "attempt", "profile")
+        wait = -F.log((F.pmod(hashed, F.lit(1 << 53)) + 1) / (1 << 53)) / pull
+        candidates = _per_try(points, tries).where(pull > 0).groupBy("attempt")
+        if not (drawn := sorted(candidates.agg(F.min_by("profile", wait)).collect())):
+            break
+        tries = np.concatenate([tries, [[profile] for _, profile in drawn]], axis=1)
+    return tries
+
 
+def _per_try(points: DataFrame, tries: np.ndarray) -> DataFrame:
+    """Each point once per ``attempt``, with its squared ``distances`` to that try's centres."""
+    centres = F.from_json(F.lit(json.dumps(tries.tolist())), "array<array<array<double>>>")
+    squares = "zip_with(profile, centre, (own, value) -> (own - value) * (own - value))"
+    distances = f"transform(centres, centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    each = points.select("*", F.posexplode(centres).alias("attempt", "centres"))
+    return each.withColumn("distances", F.expr(distances))
 
-def _seed(profiles: np.ndarray, visitors: np.ndarray, clusters: int) -> np.ndarray:
-    """The best outcome of several runs of weighted k-means++ on a bounded list of profiles."""
-    random = np.random.default_rng(SEED)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((profiles[:, None] - centres) ** 2).sum(axis=2)
+def _profile() -> Column:
+    return F.array(*map(F.log1p, ACTIVITIES))
 
-    def attempt() -> np.ndarray:
-        centres, pull = profiles[:0], visitors
-        for _ in range(clusters):
-            centres = np.vstack([centres, random.choice(profiles, p=pull / pull.sum())])
-            pull = visitors * distances(centres).min(axis=1)
-        for _ in range(MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = np.average(profiles, 0, visitors * (nearest == cluster))
-        return centres
 
-    attempts = (attempt() for _ in range(SEED_TRIES))
-    return min(attempts, key=lambda centres: visitors @ distances(centres).min(axis=1))
+def _nearest() -> Column:
+    return F.array_position("distances", F.array_min("distances")).cast("int") - 1

@@ -8,7 +8,7 @@ import pytest
 
 from funnelworks.launch import DEFAULT
 from funnelworks.models import cases, queries
-from funnelworks.models.clusters import ACTIVITIES
+from funnelworks.models.clusters import ACTIVITIES, learn_centres
 from funnelworks.models.forecast import forecast_series
 from funnelworks.models.risk import RiskModel
 from tests.support.comparing import assert_rows, by_key, only_row, rows_of, run_duckdb
@@ -128,3 +128,12 @@ def test_clusters_explain_at_least_half_of_the_spread(spark, request, size):
 def test_fewer_kinds_of_visitor_than_clusters_are_fine(spark, tables):
     folder = tables(product_events=[event(visitor, None, None) for visitor in (1, 2, None)])
     assert_rows(queries.visitor_behaviour_clusters(spark, folder), [(1, 1, 0), (2, 1, 0)])
+
+
+def test_rare_profiles_far_from_thousands_of_common_ones_get_centres_of_their_own(spark, caplog):
+    counts = [f"IF(id < 4000, 100 + id % 2000 DIV {8**n} % 8, 100)" for n in range(4)]
+    counts += [f"IF(id = {4000 + n}, 1e15, 0)" for n in range(3)]
+    activity = spark.range(4003).selectExpr(*counts).toDF(*ACTIVITIES)
+    centres = np.array(learn_centres(activity, clusters=4, max_passes=1))
+    assert (centres[:, 4:] > 30).sum(axis=0).tolist() == [1, 1, 1]
+    assert "still moved" in caplog.text
