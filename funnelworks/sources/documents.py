@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from funnelworks.operators.frames import computed_once
 
 _SEAL = "_end_of_text"
+
+# Spark has no option per call for this. It only lets pass what would otherwise be an error.
+_LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,8 +39,9 @@ def with_document(rows: DataFrame, name: str, text: Column, schema: str) -> Data
     A member or list entry that is missing or of another type than declared is null, and its
     neighbours are kept. Text that fits the schema is parsed once; only misfits are parsed again.
     To tell that the text was read to its end, it is put in a list with a second object that holds
-    its hash, and that seal must come back.
+    its hash, and that seal must come back. Of members with the same name, the last counts.
     """
+    rows.sparkSession.conf.set(_LAST_MEMBER_WINS, "true")
     declared = T.StructType.fromDDL(schema)
     pair = T.ArrayType(T.StructType([*declared.fields, T.StructField(_SEAL, T.LongType())]))
     seal = F.xxhash64(text)
@@ -78,7 +83,7 @@ def _doubting(kind: T.DataType, doubted: Collection[str]) -> T.DataType:
 
 def _checked(value: Column, kind: T.DataType, doubted: Collection[str]) -> Column:
     """Turn a value read by :func:`_doubting` into ``kind``, with null for mistyped scalars."""
-    if _doubting(kind, doubted) == kind:
+    if _doubting(kind, doubted) == kind and "map<" not in kind.simpleString():
         return value
     match kind:
         case T.StructType():
@@ -86,7 +91,8 @@ def _checked(value: Column, kind: T.DataType, doubted: Collection[str]) -> Colum
         case T.ArrayType():
             return F.transform(value, lambda item: _checked(item, kind.elementType, doubted))
         case T.MapType():
-            return F.transform_values(value, lambda _, v: _checked(v, kind.valueType, doubted))
+            unique = _last_of_each_key(value)
+            return F.transform_values(unique, lambda _, v: _checked(v, kind.valueType, doubted))
     json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(json_type.isin(_JSON_TYPES[kind.simpleString()]), value.try_cast(kind))
 
@@ -94,3 +100,12 @@ def _checked(value: Column, kind: T.DataType, doubted: Collection[str]) -> Colum
 def _checked_members(value: Column, kind: T.StructType, doubted: Collection[str]) -> Column:
     members = (_checked(value[f.name], f.dataType, doubted).alias(f.name) for f in kind)
     return F.when(value.isNotNull(), F.struct(*members))
+
+
+def _last_of_each_key(parsed: Column) -> Column:
+    """A map without the repeated keys that ``from_json`` leaves in it."""
+    keys = F.map_keys(parsed)
+    backwards = F.reverse(F.map_entries(parsed))
+    last = F.filter(backwards, lambda one, at: F.array_position(F.reverse(keys), one.key) == at + 1)
+    has_repeats = F.array_size(F.array_distinct(keys)) < F.array_size(keys)
+    return F.when(has_repeats, F.map_from_entries(last)).otherwise(parsed)

@@ -1,10 +1,11 @@
 """Ad hoc SQL over the source tables."""
 
-import re
+import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.times import instant
 from funnelworks.sources.schemas import SCHEMAS
@@ -14,18 +15,32 @@ from funnelworks.sources.tables import Sources
 def run_sql(
     sources: Sources, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a Spark SQL query in which the source tables go by name and ``:name`` is a parameter.
+    """Run a Spark SQL statement in which the source tables go by name and ``:name`` is a parameter.
 
-    Parameter values are bound by Spark, so they are never read as SQL. Only the tables whose
-    names occur in the text are opened, and the session's own views are left alone.
+    The text is passed on as it is, and values are bound by Spark, so they are never read as SQL. It
+    runs in a copy of the session, so the caller's own views are visible but never replaced. A
+    source table whose files are missing is simply not there.
     """
     values = {
         name: instant(value) if isinstance(value, datetime) and not value.tzinfo else value
         for name, value in (parameters or {}).items()
     }
-    tables = sources.several(*SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())))
-    if tables:
-        definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-        query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        statement = f"WITH {definitions} (\n{query}\n)"
-    return sources.spark.sql(statement, args=values, **tables)
+    return _session_with_tables(sources).sql(statement, args=values)
+
+
+def _session_with_tables(sources: Sources) -> SparkSession:
+    """A frame can only be named in its own session, so it is handed over under a unique name."""
+    spark, handed_over = sources.spark, {}
+    try:
+        for name in SCHEMAS:
+            with suppress(FileNotFoundError):
+                sources.read(name).createTempView(unique := f"{name}_{uuid.uuid4().hex}")
+                handed_over[name] = unique
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for name, unique in handed_over.items():
+            session.table(unique).createOrReplaceTempView(name)
+            session.catalog.dropTempView(unique)
+        return session
+    finally:
+        for unique in handed_over.values():
+            spark.catalog.dropTempView(unique)

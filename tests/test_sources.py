@@ -96,6 +96,20 @@ def test_sql_may_have_its_own_clauses_and_leaves_the_session_alone(spark, tables
     assert session.table("users").count() == 7
 
 
+@pytest.mark.parametrize(
+    ("statement", "start"),
+    [
+        ("SELECT count(*) FROM users; -- all", "2"),
+        ("SELECT count(*) FROM IDENTIFIER(:table)", "2"),
+        ("DESCRIBE users", "id"),
+        ("EXPLAIN SELECT * FROM users", "== Physical Plan =="),
+    ],
+)
+def test_sql_of_any_kind_is_passed_on_unchanged(spark, tables, statement, start):
+    sources = Sources(spark, tables(users=[user(1), user(2)]), meetings="/nowhere")
+    assert str(run_sql(sources, statement, {"table": "users"}).first()[0]).startswith(start)
+
+
 def test_an_export_comes_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " Pad ", 'a "b", c', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
     texts += ["#first", "ñİß📱", "null", "NULL", "\\N", "\t", "x" * 30_000]
