@@ -13,7 +13,8 @@ from funnelworks.operators.frames import listed, union_all
 from funnelworks.operators.joins import attach_flags
 from funnelworks.plans.population import as_accounts, email_key
 from funnelworks.plans.trials import trial_subscriptions
-from funnelworks.sources.responses import answer, decoded_fields, variable, with_fields
+from funnelworks.runtime import checkpoint
+from funnelworks.sources.responses import answer, field_tags, variable, with_fields
 
 BUCKETS = ("eligible", "under18", "contra", "pregnant", "bmi_lt27", "bmi_2729", "other")
 
@@ -26,6 +27,7 @@ _FIELDS = {
     "bmi": variable("bmi", "number"),
     "of_age": answer("legal_age", "boolean"),
     "expecting": answer("pregnancy_breastfeeding", "boolean"),
+    "related": answer("related_condition", "boolean"),
     "has_condition": answer("abs_contraindications", "boolean"),
     "condition_count": answer("abs_contraindications", "number"),
     "condition": answer("abs_contraindications", "choice"),
@@ -80,6 +82,7 @@ def classify_leads(responses: DataFrame, launch: Launch) -> DataFrame:
     return (
         with_fields(since_launch_or_undated(responses, launch), _FIELDS)
         .withColumns({**rules, "bmi_band": first_match(bands, "30_up")})
+        .withColumnRenamed("related", "related_condition")
         .withColumn("bucket", first_match(in_order, "other"))
         .drop(*_FIELDS)
     )
@@ -113,7 +116,8 @@ def rule_conflicts(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per week, the leads on which the form's own decision and the rules disagree.
 
     The chart trusts the form's "yes" over every rule, so a fault in the form's logic that lets a
-    minor through would never show there.
+    minor through would never show there. A BMI from 27 to 29 needs a related condition; if that
+    question has no yes or no, neither decision is a conflict.
     """
     conflicts = {
         "leads": "true",
@@ -122,7 +126,9 @@ def rule_conflicts(leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "eligible_contra": "eligible AND contra",
         "eligible_pregnant": "eligible AND pregnant",
         "eligible_bmi_lt27": "eligible AND bmi_band = 'lt27'",
+        "eligible_bmi_2729": "eligible AND bmi_band = '27_29' AND NOT related_condition",
         "refused_without_reason": "bucket = 'other' AND bmi_band = '30_up'",
+        "refused_with_condition": "bucket = 'bmi_2729' AND related_condition",
     }
     weekly = leads.withColumn("week", first_day_of("week", "day"))
     return conditional_counts(weekly, conflicts, [*by, "week"])
@@ -132,18 +138,32 @@ def field_drift(responses: DataFrame) -> DataFrame:
     """Per week and field, how many responses gave it under each type, and how many had no value.
 
     The rules are strict about types, so a question that is changed from yes/no to a choice stops
-    counting without any error. It shows here as a shift in ``share``.
+    counting without any error. It shows here as a shift in ``share``. From a field's first week
+    on, responses that lack it are counted too, with ``present`` false, so a dropped one shows.
     """
     weekly = responses.withColumn("week", first_day_of("week", written_day("submitted_at")))
-    empty = "bool_value IS NULL AND number_value IS NULL AND text_value IS NULL AND labels IS NULL"
     field = ["week", "kind", "name"]
-    counts = conditional_counts(
-        decoded_fields(weekly, keep=("week",)),
-        {"responses": "true", "without_value": empty},
-        by=[*field, "tag"],
+    tallies = {"responses": "true", "without_value": "NOT has_value"}
+    given = checkpoint(conditional_counts(field_tags(weekly, ["week"]), tallies, [*field, "tag"]))
+
+    # The list of weeks is as long as the calendar at most.
+    weeks = given.where("kind IS NULL").agg(F.collect_list(F.struct("week", "responses")))
+    given = given.where("kind IS NOT NULL")
+    expected = (
+        given.groupBy("kind", "name")
+        .agg(F.min("week").alias("first_week"))
+        .withColumn("weeks", weeks.scalar())
+        .select("kind", "name", "first_week", F.inline("weeks"))
+        .where("week IS NULL OR week >= first_week")
     )
-    under_any_tag = F.sum("responses").over(Window.partitionBy(*field))
-    return counts.withColumn("share", F.col("responses") / under_any_tag)
+    found = given.selectExpr(*field, "-responses AS responses")
+    lacking = add_up([expected.drop("first_week"), found], field).where("responses > 0")
+    counts = [
+        given.selectExpr(*field, "true AS present", "tag", *tallies),
+        lacking.selectExpr("*", "false AS present", "responses AS without_value"),
+    ]
+    all_responses = F.sum("responses").over(Window.partitionBy(*field))
+    return union_all(counts).withColumn("share", F.col("responses") / all_responses)
 
 
 def lead_conversion(leads: DataFrame, users: DataFrame, subscriptions: DataFrame) -> DataFrame:

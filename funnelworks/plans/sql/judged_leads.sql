@@ -6,6 +6,7 @@ WITH picked AS (
            list_filter(answers, lambda a: a.field.ref = 'legal_age')[-1] AS age,
            list_filter(answers, lambda a: a.field.ref = 'abs_contraindications')[-1] AS ill,
            list_filter(answers, lambda a: a.field.ref = 'pregnancy_breastfeeding')[-1] AS expecting,
+           list_filter(answers, lambda a: a.field.ref = 'related_condition')[-1] AS related,
            list_filter(answers, lambda a: a.field.ref = 'contact_email')[-1] AS contact
     FROM form_responses
 )
@@ -14,6 +15,7 @@ SELECT token, day,
        CASE WHEN bmi_entry.type = 'number' AND NOT isnan(bmi_entry.number) THEN bmi_entry.number END AS bmi,
        (age.type = 'boolean' AND NOT age.boolean) IS TRUE AS under18,
        (expecting.type = 'boolean' AND expecting.boolean) IS TRUE AS pregnant,
+       CASE WHEN related.type = 'boolean' THEN related.boolean END AS related_condition,
        CASE ill.type
            WHEN 'boolean' THEN ill.boolean
            WHEN 'number' THEN ill.number <> 0

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # The member that names an entry of each list, and the value members not named like their tag.
 _NAME_MEMBERS = {"answers": "field.ref", "variables": "key"}
 _VALUE_MEMBERS = {"choice": "choice.label", "choices": "choices.labels"}
+_TAGS = {
+    "answers": ("boolean", "choice", "choices", "number", "text", "email"),
+    "variables": ("number", "text"),
+}
 
 # The value columns of a decoded field, each with the tag that fills it.
 _ANSWER_COLUMNS = {
@@ -78,6 +82,31 @@ def decoded_fields(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return answers.unionByName(variables, allowMissingColumns=True)
 
 
+def field_tags(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``tag`` of each named answer and variable, and whether the member it names has a value.
+
+    A response counts once however often it was delivered, and has one more row with a null
+    ``kind``. No value is shuffled.
+    """
+
+    def described(entries: str, kind: str) -> str:
+        tests = " ".join(
+            f"WHEN '{tag}' THEN entry.{_VALUE_MEMBERS.get(tag, tag)} IS NOT NULL"
+            for tag in _TAGS[entries]
+        )
+        return f"""transform(coalesce(reverse({entries}), array()), entry -> struct(
+            '{kind}' AS kind, entry.{_NAME_MEMBERS[entries]} AS name, entry.type AS tag,
+            CASE entry.type {tests} ELSE false END AS has_value)) AS {entries}"""
+
+    def last_of_each(entries: str) -> str:
+        return f"filter({entries}, (one, at) -> array_position({entries}.name, one.name) = at + 1)"
+
+    fields = described("answers", "answer"), described("variables", "variable")
+    unique = responses.selectExpr("token", *keep, *fields).dropDuplicates(["token"])
+    listed = f"concat(array(NULL), {last_of_each('answers')}, {last_of_each('variables')})"
+    return unique.selectExpr(*keep, f"inline({listed})")
+
+
 def _member_lists(entries: str, tags: Iterable[str]) -> dict[str, Column]:
     return {
         f"_{entries}_names_backwards": F.reverse(f"{entries}.{_NAME_MEMBERS[entries]}"),

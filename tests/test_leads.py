@@ -88,6 +88,30 @@ def test_drift_shows_a_question_whose_type_was_changed(spark, tables):
     }
 
 
+def test_a_bmi_under_thirty_conflicts_only_with_a_clear_answer_on_conditions(spark, tables):
+    leads = [
+        response(variable("bmi", 28), answer("related_condition", related), *decision)
+        for related, times in [(False, 1), (True, 2), (None, 4), ("Sí", 8)]
+        for decision in [[YES], []] * times
+    ]
+    found = only_row(queries.eligibility_rule_conflicts(spark, tables(form_responses=leads)))
+    assert (found["eligible_bmi_2729"], found["refused_with_condition"]) == (1, 2)
+
+
+def test_drift_counts_a_filled_email_as_a_value_and_shows_a_dropped_question(spark, tables):
+    leads = [response(contact("a@mail.example")), response(contact(None)), response()]
+    leads += [leads[0], *(response(submitted_at=day) for day in ("2026-07-22", "2026-08-03"))]
+    drift = queries.form_field_drift(spark, tables(form_responses=leads)).drop("kind", "name")
+    assert_rows(
+        drift,
+        [
+            (day("2026-07-27"), True, "email", 2, 1, 2 / 3),
+            (day("2026-07-27"), False, None, 1, 1, 1 / 3),
+            (day("2026-08-03"), False, None, 1, 1, 1.0),
+        ],
+    )
+
+
 def test_a_lead_converts_through_a_signup_on_its_day_or_the_seven_after(spark, tables):
     signups = ["2026-07-31 23:59", "2026-08-01 00:00", "2026-08-08 23:59", "2026-08-09 00:00"]
     users = [user(n, created_at=ts) for n, ts in enumerate(signups)]
