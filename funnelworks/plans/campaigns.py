@@ -17,9 +17,6 @@ from funnelworks.sources.pulls import (
     read_campaign_totals,
 )
 
-# The catalog is configuration that every dashboard shows in full; no page could list more.
-MAX_CAMPAIGNS = 10_000
-
 # Each rate as its numerator and denominator.
 _RATES = {
     "delivery_pct": ("delivered", "sent"),
@@ -31,15 +28,8 @@ _RATES = {
 
 
 def catalog_per_dashboard(dashboards: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The configured campaigns, listed for each dashboard.
-
-    The catalog does not grow with the data, so it is sent to every task once its size is checked.
-    """
-    if not campaigns.offset(MAX_CAMPAIGNS).isEmpty():
-        raise ValueError(f"the campaign catalog has more than {MAX_CAMPAIGNS} rows")
-    catalog = campaigns.agg(F.collect_list(F.struct(*campaigns.columns))).scalar()
-    listed = dashboards.withColumn("catalog", catalog)
-    return listed.select(*dashboards.columns, F.inline("catalog"))
+    """The configured campaigns, listed for each dashboard: every dashboard shows them all."""
+    return dashboards.crossJoin(campaigns)
 
 
 def campaign_report(catalog: DataFrame, pulls: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.times import HOUR, elapsed
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, latest_per_key
+from funnelworks.operators.aggregates import latest_per_key
 from funnelworks.operators.skew import profile_keys
 from funnelworks.operators.timelines import Nearest, along_timelines
 from funnelworks.plans.traffic import MEASURES
@@ -49,18 +49,17 @@ def pulled_traffic(pulls: DataFrame, launch: Launch) -> DataFrame:
     """Each dashboard's daily traffic measures as the event service counted them.
 
     This is for dashboards whose raw events are not at hand. The two names of the form's page view
-    are added up, and a measure that no pull covers is 0.
+    are added up, and a measure is null on a day for which no pull holds it.
     """
     name = F.col("event_name")
     known = name.isin([event for measure in MEASURES.values() for event in measure.events])
     in_range = F.col("day").between(launch.start, launch.today)
     series = read_event_series(pulls).where(known & in_range)
     measures = (
-        F.when(name.isin(*measure.events), F.col("n")).alias(label)
+        F.sum(F.when(name.isin(*measure.events), F.col("n"))).alias(label)
         for label, measure in MEASURES.items()
     )
-    keys = ["segment", "day"]
-    return add_up([newest_event_counts(series).select(*keys, *measures)], keys)
+    return newest_event_counts(series).groupBy("segment", "day").agg(*measures)
 
 
 def pull_outages(pulls: DataFrame) -> DataFrame:

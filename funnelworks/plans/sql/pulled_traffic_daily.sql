@@ -2,7 +2,7 @@ WITH measures(measure, event_name) AS (
     FROM ${onboarding_steps}
     UNION ALL VALUES ('op', 'Lead form page view'), ('op', 'lead form page view'), ('web', 'Landing view')
 )
-SELECT segment, day, coalesce(COLUMNS(* EXCLUDE (segment, day)), 0)::BIGINT
+SELECT segment, day, COLUMNS(* EXCLUDE (segment, day))::BIGINT
 FROM (
     SELECT segment, day, measure, n FROM ${event_series_ingest} JOIN measures USING (event_name)
     WHERE day BETWEEN '2026-07-20' AND '2027-01-05'

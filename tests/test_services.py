@@ -1,10 +1,6 @@
 """Reports on the replies of outside services. All replies, also the broken ones, are made up."""
 
-import pytest
-
-from funnelworks.operators.frames import listed
 from funnelworks.plans import queries
-from funnelworks.plans.campaigns import MAX_CAMPAIGNS, catalog_per_dashboard
 from funnelworks.plans.traffic import FORM_VIEWS, SITE_VIEW
 from tests.support.comparing import assert_rows, by_key
 from tests.support.rows import at, campaign, campaign_pull, day, opens_pull, pull
@@ -64,7 +60,7 @@ def test_pulled_traffic_adds_both_names_of_the_form_view_but_never_two_pulls(spa
     pulls = [counts(FORM_VIEWS[0], 3), counts(FORM_VIEWS[1], 4), counts(SITE_VIEW, 20)]
     folder = tables(api_pulls=[*pulls, counts(SITE_VIEW, 50, **EARLIER)])
     traffic = queries.pulled_traffic_daily(spark, folder).select("day", "op", "web", "otp_sent")
-    assert_rows(traffic, [(day("2026-07-23"), 7, 20, 0)])
+    assert_rows(traffic, [(day("2026-07-23"), 7, 20, None)])
 
 
 def test_an_outage_runs_from_the_first_bad_reply_to_the_next_good_one(spark, tables):
@@ -73,8 +69,3 @@ def test_an_outage_runs_from_the_first_bad_reply_to_the_next_good_one(spark, tab
     folder = tables(api_pulls=[*pulls, opens_pull(1, segment="north", fetched_at="2027-01-03")])
     outages = by_key(queries.pull_outages(spark, folder), "started_at", "failures", "hours")
     assert outages == {(at("2027-01-02"), 2): 48.0, (at("2027-01-05"), 1): None}
-
-
-def test_a_catalog_too_large_to_send_to_every_task_is_refused(spark):
-    with pytest.raises(ValueError, match="catalog"):
-        catalog_per_dashboard(listed(spark, "segment", ["all"]), spark.range(MAX_CAMPAIGNS + 1))
