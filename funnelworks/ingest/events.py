@@ -9,55 +9,73 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.rules import first_match, holds
 from funnelworks.functions.times import dated_between, duration, period_start
+from funnelworks.operators.aggregates import add_up
 from funnelworks.operators.skew import condense_hot_keys
 from funnelworks.plans.traffic import daily_event_counts
-from funnelworks.runtime import concurrently
+from funnelworks.runtime import concurrently, materialize
 from funnelworks.sources.stored import StoredTable
 
 # A day is first published in full at 06:00 on the next morning.
 PUBLISHED_AFTER = timedelta(days=1, hours=6)
 
+_EVENT_KEY = ["day", "event_id"]
+
 
 class EventLog:
-    """Every event once: in ``loaded``, one folder per day, or in ``quarantine`` with its outcome.
+    """Every event once: in ``loaded``, laid out by day, or in ``quarantine`` with its outcome.
 
-    ``copies`` keeps the highest number of times that an event came in any one load.
+    A load only adds the events that are new, with the number of ``copies`` in which they came. If
+    a later load brings an event more often than that, ``repeats`` holds how many times more.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self._spark = spark
         self.loaded = StoredTable(
-            spark,
-            f"{store}/events",
-            partition="day",
-            merge=partial(_once_each_by_day, tally=F.max),
-            arrange=lambda already_by_day: already_by_day,
-        )
-        self.quarantine = StoredTable(
-            spark, f"{store}/quarantine", merge=partial(_once_each, tally=F.max)
+            spark, f"{store}/events", partition="day", arrange=lambda already_by_day: already_by_day
         )
+        most_copies = partial(_once_each, tally=F.max)
+        self.quarantine = StoredTable(spark, f"{store}/quarantine", merge=most_copies)
+        self.repeats = StoredTable(spark, f"{store}/repeats", merge=most_copies)
 
     def load(self, events: DataFrame) -> None:
-        """Merge raw events in, rewriting only the days they fall on. None is too late or early."""
+        """Add raw events, reading only the ids of the days they fall on. None is too late."""
         deliveries = events.withColumns({"day": F.to_date("ts"), "copies": F.expr("1L")})
         deliveries = condense_hot_keys(deliveries, ["event_id"], _once_each)
         is_usable = F.col("ts").isNotNull() & holds(F.col("event_name") != "")
         outcome = first_match({"no_time": F.col("ts").isNull()}, "no_name")
         unusable = deliveries.where(~is_usable).withColumn("outcome", outcome)
         writes = {
-            "loaded": lambda: self.loaded.upsert(_once_each_by_day(deliveries.where(is_usable))),
-            "quarantine": lambda: self.quarantine.upsert(_once_each(unusable)),
+            "loaded": lambda: self._add_usable(deliveries.where(is_usable)),
+            "quarantine": lambda: self.quarantine.add_batch(_once_each(unusable)),
         }
         concurrently(self._spark, writes)
 
     def summary(self) -> DataFrame:
-        """Per outcome and day, the stored ``events`` and the ``extra_copies`` that were dropped."""
-        loaded = self.loaded.read().withColumn("outcome", F.lit("loaded"))
-        return (
-            loaded.unionByName(self.quarantine.read())
-            .groupBy("outcome", "day")
-            .agg(F.count("*").alias("events"), F.expr("sum(copies - 1) AS extra_copies"))
-        )
+        """Per outcome and day, the stored ``events`` and the ``extra_copies`` that were dropped.
+
+        Of the loads that brought an event, the one with the most copies counts.
+        """
+        counts = "1 AS events", "copies - 1 AS extra_copies"
+        parts = [
+            self.loaded.read().selectExpr("'loaded' AS outcome", "day", *counts),
+            self.quarantine.read().selectExpr("outcome", "day", *counts),
+        ]
+        if self.repeats.version:
+            more = self.repeats.read()
+            parts.append(more.selectExpr("'loaded' AS outcome", "day", "copies AS extra_copies"))
+        return add_up(parts, ["outcome", "day"])
+
+    def _add_usable(self, deliveries: DataFrame) -> None:
+        if self.loaded.version:
+            tallies = materialize(_once_each(deliveries.select(*_EVENT_KEY, "copies")))
+            stored = self.loaded.read_matching(tallies.select(*_EVENT_KEY))
+            first_time = stored.selectExpr(*_EVENT_KEY, "copies AS stored")
+            known = materialize(tallies.join(first_time, _EVENT_KEY))
+            more = known.selectExpr(*_EVENT_KEY, "copies - stored AS copies")
+            self.repeats.add_batch(more.where("copies > 0"))
+            deliveries = deliveries.join(known, _EVENT_KEY, "left_anti").select(*deliveries.columns)
+        # A single shuffle brings copies together and hands each writer an even run of few days.
+        self.loaded.add_batch(_once_each(deliveries.repartitionByRange(*_EVENT_KEY)))
 
 
 class DailyEventCounts:
@@ -101,12 +119,6 @@ def is_late() -> Column:
 
 def _once_each(events: DataFrame, tally: Callable[[str], Column] = F.sum) -> DataFrame:
     """One row per event, with the ``tally`` of its ``copies``."""
-    keys = ["day", "event_id"]
-    values = (F.first(name).alias(name) for name in events.drop(*keys, "copies").columns)
-    unique = events.groupBy(*keys).agg(*values, tally("copies").alias("copies"))
+    values = (F.first(name).alias(name) for name in events.drop(*_EVENT_KEY, "copies").columns)
+    unique = events.groupBy(*_EVENT_KEY).agg(*values, tally("copies").alias("copies"))
     return unique.select(*events.columns)
-
-
-def _once_each_by_day(events: DataFrame, tally: Callable[[str], Column] = F.sum) -> DataFrame:
-    """A single shuffle brings copies together and hands each writer an even run of few days."""
-    return _once_each(events.repartitionByRange("day", "event_id"), tally)

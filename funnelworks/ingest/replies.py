@@ -54,14 +54,18 @@ def upsert_form_responses(initial: DataFrame, pulls: DataFrame, store: str) -> D
     """Merge pulled pages into a table with one row per token, which starts as ``initial``.
 
     The last pulled item of a token replaces the whole row, in whatever order pages are loaded.
-    ``action`` tells whether a row was kept, replaced or inserted since the start.
+    ``action`` tells whether a row was kept, replaced or inserted since the start. A merge writes
+    only the items of pages that are new; they are folded into the older rows now and then.
     """
     table = StoredTable(pulls.sparkSession, store, merge=_last_item_per_token)
-    pulled = read_form_items(pulls).where("token IS NOT NULL")
+    merged_pages = StoredTable(pulls.sparkSession, f"{store}/pages")
+    pages = _not_yet_in(merged_pages, pulls.where("endpoint = 'form_pages'"))
+    pulled = read_form_items(pages).where("token IS NOT NULL")
     changes = [pulled.withColumn("initial", F.lit(False))]
     if not table.version:
         changes.append(initial.withColumn("initial", F.lit(True)))
-    table.upsert(_last_item_per_token(union_all(changes)))
+    table.add_batch(_last_item_per_token(union_all(changes)))
+    merged_pages.add_batch(pages.select("pull_id"))
     action = first_match({"kept": F.col("pull_id").isNull(), "replaced": "initial"}, "inserted")
     return table.read().select(*initial.columns, action.alias("action"))
 

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,6 +67,11 @@ class StoredTable:
         """The number of the current version, 0 before the first write."""
         return self._log.last_version()
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the last batch that was added, -1 before the first."""
+        return self._load().batch
+
     def folders(self, version: int | None = None) -> list[str]:
         """The folders that make up a version. Retention rules may clear any others."""
         return [f"{self._data}/{folder}" for folder in self._load(version).folders]
@@ -80,14 +85,15 @@ class StoredTable:
 
         These must include the partition column, so that other partitions are not read.
         """
-        wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
-        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
-        touched = F.lit(True)
-        if self._partition:
-            label = F.col(self._partition).cast("string")
-            labels = [row[0] for row in keys.select(label).distinct().collect()]
-            touched = label.isin(labels) | (label.isNull() & F.lit(None in labels))
-        return self._read(None, lambda rows: rows.where(touched).join(wanted, same, "left_semi"))
+        touched = self._in_partitions_of(keys)
+        return self._read(None, lambda rows: _sift(rows.where(touched), keys, "left_semi"))
+
+    def unknown(self, keys: DataFrame) -> DataFrame:
+        """Those of the ``keys``, which include the partition column, that no row equals yet."""
+        if not self.version:
+            return keys
+        known = self.read().where(self._in_partitions_of(keys)).select(*keys.columns)
+        return _sift(keys, known, "left_anti")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -114,14 +120,15 @@ class StoredTable:
             folders = self._fold(folders, touched, changes.schema)
         self._commit(last, folders, changes.schema)
 
-    def add_batch(self, changes: DataFrame, batch: int) -> None:
-        """Take one batch of a stream, one row per key, unless that batch is already in.
+    def add_batch(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Take the next batch, one row per key, or a stream's numbered one unless it is already in.
 
         Batches pile up and are merged on reading. Every :data:`FOLD_AT` of them are folded into
         one folder, as many of those into one again, and so on. A stream thus pays for its changes
         and not for the table, and the number of folders grows only logarithmically.
         """
         last = self._load()
+        batch = last.batch + 1 if batch is None else batch
         if batch <= last.batch:
             return
         folders, generation = [*last.folders, *self._write_files(changes)], 0
@@ -130,6 +137,13 @@ class StoredTable:
             folders = self._fold(folders, due, changes.schema, generation)
         self._commit(last, folders, changes.schema, batch)
 
+    def _in_partitions_of(self, keys: DataFrame) -> Column:
+        if not self._partition:
+            return F.lit(True)
+        label = F.col(self._partition).cast("string")
+        labels = [row[0] for row in keys.select(label).distinct().collect()]
+        return label.isin(labels) | (label.isNull() & F.lit(None in labels))
+
     def _load(self, version: int | None = None) -> _Version:
         entry = self._log.newest() if version is None else self._log.entry(version)
         return _Version(**entry or {})
@@ -175,6 +189,12 @@ class StoredTable:
         return [f"{name}/{child}" for child in Folder(self._spark, path).names() if "=" in child]
 
 
+def _sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which nulls are equal."""
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_{name}" for name in keys.columns)), same, how)
+
+
 def _prefix(generation: int) -> str:
     return f"write=g{generation}-"
 

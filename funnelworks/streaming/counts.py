@@ -40,7 +40,7 @@ class DailyDistinctCounts(StreamJob):
         arrived = materialize(tally.withColumn("week", first_day_of("week", "day")))
         new = arrived.drop("count")
         if self._seen.version:
-            new = materialize(new.subtract(self._seen.read_matching(new)))
+            new = materialize(self._seen.unknown(new))
         gains = [
             arrived.selectExpr(*self._keys, "count AS deliveries"),
             new.selectExpr(*self._keys, "1 AS identities"),

@@ -103,7 +103,7 @@ def test_in_the_campaign_history_a_zero_overwrites_and_a_null_does_not(spark, ta
     assert sent == {day(f"2027-01-0{d}"): n for d, n in enumerate([1, 0, 3, 4], start=1)}
 
 
-def test_events_are_stored_once_by_day_and_a_new_load_rewrites_only_its_days(spark, store):
+def test_events_are_stored_once_by_day_and_a_new_load_writes_only_what_is_new(spark, store):
     repeated = event(1, "view", "2026-08-01")
     unusable = [event(1, None, None), event(1, "", "2026-08-02")]
     log = EventLog(spark, store)
@@ -113,6 +113,8 @@ def test_events_are_stored_once_by_day_and_a_new_load_rewrites_only_its_days(spa
 
     assert days_in(log.loaded.folders()) == {"1999-12-31", "2026-08-01"}
     assert days_in(set(log.loaded.folders()) - set(log.loaded.folders(1))) == {"2026-08-01"}
+    assert set(log.loaded.folders()) > set(log.loaded.folders(1))
+    assert spark.read.parquet(f"{store}/events/data").count() == 3
     assert_rows(
         log.summary(),
         [
@@ -124,6 +126,24 @@ def test_events_are_stored_once_by_day_and_a_new_load_rewrites_only_its_days(spa
     )
 
 
+def test_a_growing_log_loaded_again_and_again_equals_one_load(spark, awkward, tmp_path, store):
+    events = pq.read_table(f"{awkward}/product_events.parquet")
+    for arrival in (events[:1500], events[1500:], events[:0]):
+        add_file(tmp_path, "product_events", arrival)
+        summary = queries.product_events_load(spark, str(tmp_path), store)
+    assert_matches_sql(summary, awkward, definition("product_events_load"))
+
+
+def test_a_merge_of_responses_writes_only_the_items_of_new_pages(spark, tables, store):
+    folder = tables(form_responses=[response(token=token) for token in "abc"])
+    queries.form_responses_upsert(spark, folder, store)
+    add_file(folder, "api_pulls", [pull("form_pages", {"items": [response(token="b")]})])
+    for _ in range(2):
+        merged = queries.form_responses_upsert(spark, folder, store)
+    assert by_key(merged, "token", "action") == {"a": "kept", "b": "replaced", "c": "kept"}
+    assert spark.read.parquet(f"{store}/data").count() == 3 + 1
+
+
 def test_late_events_restate_only_their_days_and_known_visitors_count_once(spark, tables, store):
     events = [
         event(1, "view", "2026-08-01 10:00", received_at="2026-08-02 05:59"),
