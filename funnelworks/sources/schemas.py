@@ -31,6 +31,12 @@ SCHEMAS = {
         side string, metric_value double, refreshed_at timestamp_ntz""",
     "published_trend": """segment string, trend_date date, side string, op bigint, web bigint,
         ld bigint, el bigint, ac bigint, acr bigint, tr bigint, bk bigint, md bigint, rx bigint""",
+    "metric_corrections": """correction_id bigint, segment string, block string, metric string,
+        side string, metric_value double, entered_at timestamp_ntz""",
+    "campaign_deliveries": """delivery_id bigint, campaign_id bigint, email string,
+        sent_at timestamp_ntz, opened_at timestamp_ntz, clicked_at timestamp_ntz""",
+    "subscription_changes": """change_id bigint, subscription_id bigint, active boolean,
+        changed_at timestamp_ntz""",
 }
 
 # What accounts have done, and all tables of the two operational databases.

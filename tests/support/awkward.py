@@ -51,7 +51,7 @@ BROKEN_BODIES = [None, "", " ", "{}", "[]", "<html>", '{"items":[', '{"items":{}
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all source tables, the same for the same seed."""
     make = _Maker(seed)
-    return {
+    tables = {
         "users": [make.user(user_id) for user_id in range(1, USERS)] + [rows.user(USERS)],
         "subscriptions": [make.subscription() for _ in range(330)],
         "meetings": [make.meeting(meeting_id) for meeting_id in range(360)],
@@ -74,6 +74,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "published_trend": [row for name in ("all", "direct", "gone") for row in make.trend(name)],
     }
+    trials = [row["id"] for row in tables["subscriptions"]]
+    return tables | {
+        "api_pulls": tables["api_pulls"] + [make.series() for _ in range(50)],
+        "subscription_changes": make.with_copies([make.change(trials) for _ in range(600)], 50),
+        "campaign_deliveries": [make.delivery() for _ in range(6000)],
+        "metric_corrections": [make.correction() for _ in range(200)],
+    }
 
 
 class _Maker(Random):
@@ -210,6 +217,30 @@ class _Maker(Random):
             error_text=None if status == 200 else self.pick("é" * 200, "busy", None),
         )
 
+    def series(self) -> dict:
+        name = self.choice([SITE_VIEW, *FORM_VIEWS, *STEP_EVENTS.values()])
+        counts = {self.known_time().date().isoformat(): self.count() for _ in range(3)}
+        segment = self.pick("all", "all", "all", "direct", "direct", "unknown")
+        return rows.series_pull(name, counts, segment=segment, http_status=self.pick(200, 200, 503))
+
+    def change(self, trials: list[int]) -> dict:
+        subscription = self.hot_or(trials[0], self.choice([*trials, 5]))
+        return rows.change(subscription, self.pick(True, True, False, None), self.time())
+
+    def delivery(self) -> dict:
+        return rows.delivery(self.pick(428, 428, 405, 409, 415, 1, None), self.email(), self.time())
+
+    def correction(self) -> dict:
+        block = self.pick("funnel", "funnel", "funnel", "cohort", "marker", "Funnel")
+        return rows.correction(
+            block,
+            self.pick("accounts", "completed", "qualified", "no_show_rate", "sub_qual", "stamp"),
+            self.pick(0, 1, 7.5, 9000.9, -3, None, float("nan")),
+            segment=self.pick("all", "all", "direct", "south", "gone", "misspelt"),
+            side=self.pick("new", "new", "old"),
+            entered_at=self.pick("2027-01-03 05:59", "2027-01-03 06:00", "2027-01-04", rows.AS_OF),
+        )
+
     def run(self, segment: str, run_id: int) -> list[dict]:
         keys = {**REQUIRED_KEYS, "cohort": ("trials", "sub_qual", *KEPT_BY_HAND), "notes": ("x",)}
         values = [0, 0.5, 3, 3, 40.9, 5000.7, -2, None, float("nan"), float("inf")]

@@ -155,6 +155,26 @@ def campaign_pull(campaign_id: int | None, series, **changes) -> dict:
     return pull("campaign_metrics", body, campaign_id=campaign_id) | changes
 
 
+def series_pull(name: str, counts: dict[str, int], **changes) -> dict:
+    return pull("event_series", {"data": {"values": {name: counts}}}, event_name=name) | changes
+
+
+def change(subscription_id: int | None, active: bool | None, changed_at, **changes) -> dict:
+    state = {"subscription_id": subscription_id, "active": active, "changed_at": changed_at}
+    return {"change_id": next(_ids)} | state | changes
+
+
+def delivery(campaign_id: int | None, person: int | str | None, sent_at) -> dict:
+    email = address(person) if isinstance(person, int) else person
+    return dict(delivery_id=next(_ids), campaign_id=campaign_id, email=email, sent_at=sent_at)
+
+
+def correction(block: str, name: str, value: float | None, **changes) -> dict:
+    key = {"segment": "all", "block": block, "metric": name, "side": "new"}
+    entry = {"correction_id": next(_ids), "metric_value": value, "entered_at": "2027-01-04 12:00"}
+    return key | entry | changes
+
+
 def metric(run_id: int, block: str, name: str, value: float | None, **changes) -> dict:
     return {
         "run_id": run_id,
