@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import add_up, conditional_counts
 from funnelworks.operators.frames import listed, to_rows
-from funnelworks.operators.joins import attach_flags, flags_per_key
-from funnelworks.plans.meetings import meeting_status
+from funnelworks.operators.joins import attach_flags
+from funnelworks.plans.meetings import meeting_summary
 from funnelworks.plans.population import join_on_email
-from funnelworks.plans.trials import trial_subscriptions
+from funnelworks.plans.trials import trial_flags
 
 STAGES = (
     "accounts",
@@ -79,8 +79,7 @@ def _flag_accounts(
     """The accounts with a flag for each stage that is known by user id."""
     facts = []
     if subscriptions is not None:
-        states = ("true AS trials", "active AS in_trial", "NOT active AS cancelled")
-        facts.append(trial_subscriptions(subscriptions).selectExpr("user_id", *states))
+        facts.append(trial_flags(subscriptions))
     if prescriptions is not None:
         issued = prescriptions.where("issued_at IS NOT NULL")
         facts.append(issued.selectExpr("patient_id AS user_id", "true AS prescribed"))
@@ -100,10 +99,10 @@ def _count_stages(
     flags = {stage: stage for stage in STAGES if stage in flagged.columns}
     if meetings is None:
         return conditional_counts(flagged, flags, by)
-    met = meeting_status(meetings, launch).selectExpr(
+    met = meeting_summary(meetings, launch).selectExpr(
         "email", "true AS booked", "attended AS meeting_done"
     )
     people = conditional_counts(flagged, flags, [*by, "email"])
-    emails = join_on_email(people, flags_per_key([met], "email"), "left", accounts=accounts, by=by)
+    emails = join_on_email(people, met, "left", accounts=accounts, by=by)
     counts = (F.col(stage).cast("bigint") for stage in STAGES if stage in emails.columns)
     return add_up([emails.select(*by, *counts)], by)

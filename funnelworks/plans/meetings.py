@@ -8,7 +8,7 @@ from funnelworks.functions.times import HOUR, elapsed, instant
 from funnelworks.launch import Launch
 from funnelworks.operators.graphs import trace_to_roots
 from funnelworks.operators.joins import lookup
-from funnelworks.plans.population import email_key
+from funnelworks.plans.population import email_key, since_launch
 
 # A meeting that was held keeps the state "scheduled".
 SCHEDULED = "scheduled"
@@ -30,11 +30,25 @@ def meeting_status(meetings: DataFrame, launch: Launch) -> DataFrame:
     )
 
 
-def meeting_activity(meetings: DataFrame, launch: Launch) -> DataFrame:
-    """One row per email: how many meetings it has, and whether any carries each flag."""
+def meeting_summary(meetings: DataFrame, launch: Launch) -> DataFrame:
+    """One row per email with all that reports need of its meetings.
+
+    Beside :func:`meeting_activity`, these are its first booking ``bk`` and first attended consult
+    ``md`` since the launch. A summary is returned as it is, so it can stand in for the meetings.
+    """
+    if "meeting_count" in meetings.columns:
+        return meetings
     flags = (F.expr(f"bool_or({flag}) AS {flag}") for flag in ("attended", "upcoming", "no_show"))
+    booked = F.when(since_launch(launch), F.col("created_at"))
+    seen = F.when(F.col("attended") & since_launch(launch, "starts_at"), F.col("starts_at"))
+    firsts = F.min(booked).alias("bk"), F.min(seen).alias("md")
     people = meeting_status(meetings, launch).groupBy("email")
-    return people.agg(F.expr("count(*) AS meeting_count"), *flags)
+    return people.agg(F.expr("count(*) AS meeting_count"), *flags, *firsts)
+
+
+def meeting_activity(meetings: DataFrame, launch: Launch) -> DataFrame:
+    """One row per email: how many meetings it has, and whether any carries each flag."""
+    return meeting_summary(meetings, launch).drop("bk", "md")
 
 
 def planned_times(meetings: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from funnelworks.launch import Launch
 from funnelworks.operators.aggregates import conditional_counts, earliest_per_key
 from funnelworks.operators.frames import union_all
 from funnelworks.operators.joins import lookup
-from funnelworks.operators.series import active_days, count_by_day, fill_calendar, first_times
-from funnelworks.plans.meetings import meeting_times
-from funnelworks.plans.population import join_on_email, since_launch
-from funnelworks.plans.trials import trial_subscriptions
+from funnelworks.operators.series import count_by_day, fill_calendar, first_times
+from funnelworks.plans.meetings import meeting_summary, meeting_times
+from funnelworks.plans.population import join_on_email
+from funnelworks.plans.trials import trial_days, trial_subscriptions
 
 # New accounts, trial starts, first bookings, first attended consults and first prescriptions.
 DAILY_MEASURES = ("ac", "tr", "bk", "md", "rx")
@@ -38,14 +38,12 @@ def milestone_counts(
     A person can start trials on several days, so ``tr`` may add up to more than the funnel's
     trials. The last three count each person once, on their first day since the launch.
     """
-    trials = trial_subscriptions(subscriptions).where(since_launch(launch))
     issued = prescriptions.selectExpr("patient_id AS user_id", "issued_at AS rx")
     by_id = [
-        active_days(trials, "user_id", "created_at").withColumnRenamed("day", "tr"),
+        trial_days(subscriptions, launch).withColumnRenamed("day", "tr"),
         first_times(issued, "user_id", launch.start),
     ]
-    met = meeting_times(meetings, launch).toDF("email", "bk", "md")
-    by_email = first_times(met, "email", launch.start)
+    by_email = meeting_summary(meetings, launch).select("email", "bk", "md")
     people = accounts.select(*by, "email").distinct()
 
     times = [

@@ -4,15 +4,20 @@
 cluster's shared folder.
 """
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.functions.times import UNITS
 from funnelworks.launch import DEFAULT, OVERALL, Launch
 from funnelworks.plans import (
     accounts,
     attribution,
     audiences,
     audits,
+    billing,
     campaigns,
     comparisons,
     consults,
@@ -21,13 +26,17 @@ from funnelworks.plans import (
     meetings,
     milestones,
     population,
+    recovery,
     refills,
+    robots,
+    segmentation,
     services,
     sketches,
     traffic,
     trials,
 )
 from funnelworks.runtime import new_folder
+from funnelworks.sources.arrivals import new_arrivals
 from funnelworks.sources.responses import decoded_fields
 from funnelworks.sources.schemas import DATABASE_TABLES, FACT_TABLES
 from funnelworks.sources.stored import StoredTable
@@ -102,6 +111,22 @@ def recovery_audiences(
     return lists.read()
 
 
+def campaign_recovery_effect(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+) -> DataFrame:
+    """Whether those who got a follow-up mail book, rebook or install more often than the others."""
+    people = "users", "subscriptions", "subscription_changes", "health_profiles", "device_tokens"
+    tables = Sources(spark, folder).several(*people, "meetings", "campaign_deliveries")
+    return recovery.recovery_effect(launch, **tables)
+
+
+def trial_paid_conversion(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+    """How many trials, and subscriptions without one, are paying when billing starts and after."""
+    tables = Sources(spark, folder)
+    changes = tables.subscription_changes
+    return billing.paid_conversion(tables.users, tables.subscriptions, changes, launch)
+
+
 # Meetings
 
 
@@ -280,18 +305,49 @@ def onboarding_step_totals(spark: SparkSession, folder: str, launch: Launch = DE
     return traffic.step_totals(Sources(spark, folder).product_events, launch)
 
 
-def event_segmentation(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def event_segmentation(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, units: Sequence[str] = UNITS
+) -> DataFrame:
     """Counts and unique visitors of each of the flow's events, by hour, day, week and month."""
     events = Sources(spark, folder).product_events
-    return traffic.event_segmentation(traffic.filter_events(events, launch, flow_only=True))
+    return traffic.event_segmentation(traffic.filter_events(events, launch, flow_only=True), units)
 
 
 def event_property_segmentation(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    where: Mapping[str, str] | None = None,
+    breakdown: str = "channel",
 ) -> DataFrame:
-    """Daily counts of the events from iOS devices, by marketing channel."""
+    """Daily counts of the events with some properties by another; by default, iOS by channel."""
     events = traffic.filter_events(Sources(spark, folder).product_events, launch)
-    return traffic.property_segmentation(events, where={"platform": "ios"}, breakdown="channel")
+    wanted = {"platform": "ios"} if where is None else where
+    return traffic.property_segmentation(events, wanted, breakdown)
+
+
+def segmentation_requests(
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    requests: Sequence[segmentation.Request] = (),
+) -> DataFrame:
+    """Count any event over any days, by any unit of time and under any filters.
+
+    Requests are numbered from 1. Without any, four standing ones are answered.
+    """
+    ask, steps = segmentation.Request, traffic.STEP_EVENTS
+    flow = {"landing_source": launch.flow}
+    social = {"props.platform": "android", "props.channel": "social"}
+    release = {"segment": "direct", "props.app.version": "3.6"}
+    requests = requests or [
+        ask(traffic.FORM_VIEWS[1], launch.start, launch.today, filters=flow),
+        ask(traffic.SITE_VIEW, launch.baseline_start, launch.today, "month", "unique"),
+        ask(steps["reg_started"], date(2026, 8, 5), date(2026, 11, 19), "week", "unique", social),
+        ask(steps["otp_sent"], date(2026, 11, 9), date(2026, 11, 30), "hour", filters=release),
+    ]
+    events = Sources(spark, folder).product_events
+    return segmentation.answer_requests(events, dict(enumerate(requests, start=1)))
 
 
 def rolling_site_visitors(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
@@ -307,12 +363,21 @@ def weekly_visitor_retention(
 
 
 def approx_unique_visitors(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    store: str | None = None,
+    load: bool = True,
 ) -> DataFrame:
-    """Merge the events into stored daily sketches and estimate unique visitors from these alone."""
+    """Sketch the files of events that are new, and estimate unique visitors from stored sketches.
+
+    Without ``load``, it only answers from the sketches that are there.
+    """
     store = store or new_folder(spark, "visitor-sketches")
     daily = StoredTable(spark, store, merge=sketches.merge_sketches)
-    daily.upsert(sketches.daily_visitor_sketches(Sources(spark, folder).product_events, launch))
+    if load:
+        with new_arrivals(Sources(spark, folder).product_events, f"{store}/files") as events:
+            daily.add_batch(sketches.daily_visitor_sketches(events))
     return sketches.estimate_visitors(daily.read(), launch)
 
 
@@ -323,7 +388,7 @@ def approx_heavy_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 def robot_traffic_daily(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """How much of each day's published form views and site visitors is probes and crawlers."""
-    return sketches.robot_traffic(Sources(spark, folder).product_events, launch)
+    return robots.robot_traffic(Sources(spark, folder).product_events, launch)
 
 
 # Journeys

@@ -5,13 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.numbers import percent
 from funnelworks.functions.times import first_day_of
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up
 from funnelworks.operators.frames import to_rows
 from funnelworks.operators.skew import frequent_candidates
-from funnelworks.plans.traffic import PAGE_MEASURES, daily_traffic, filter_events
 from funnelworks.runtime import checkpoint
 
 # HyperLogLog with 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
@@ -19,9 +16,9 @@ LOG_REGISTERS = 14
 HEAVY_SHARE = Fraction(1, 1000)
 
 
-def daily_visitor_sketches(events: DataFrame, launch: Launch) -> DataFrame:
-    """One mergeable ``sketch`` of the visitors of each event name and day."""
-    visits = filter_events(events, launch).where("visitor_id IS NOT NULL")
+def daily_visitor_sketches(events: DataFrame) -> DataFrame:
+    """One mergeable ``sketch`` of the visitors of each event name and day, future days included."""
+    visits = events.where("visitor_id IS NOT NULL AND event_name IS NOT NULL AND ts IS NOT NULL")
     sketch = F.hll_sketch_agg("visitor_id", LOG_REGISTERS).alias("sketch")
     return visits.groupBy(F.to_date("ts").alias("day"), "event_name").agg(sketch)
 
@@ -61,14 +58,3 @@ def heavy_visitors(events: DataFrame, share: Fraction = HEAVY_SHARE) -> DataFram
         .withColumn("total_rows", summaries.agg(F.sum("total")).scalar())
         .where(F.col("rows_estimate") * share.denominator >= F.col("total_rows") * share.numerator)
     )
-
-
-def robot_traffic(events: DataFrame, launch: Launch, share: Fraction = HEAVY_SHARE) -> DataFrame:
-    """Daily form views and site visitors, and how much of each the :func:`heavy_visitors` cause."""
-    # At most 1 / share visitors can each have that share, which bounds the broadcast.
-    robots = heavy_visitors(events, share).selectExpr("visitor_id", "true AS is_robot")
-    marked = events.join(F.broadcast(robots), "visitor_id", "left")
-    counts = daily_traffic(marked, launch, PAGE_MEASURES, by=["is_robot"])
-    by_robots = (f"IF(is_robot, {name}, 0) AS robot_{name}" for name in PAGE_MEASURES)
-    days = add_up([counts.selectExpr("day", *PAGE_MEASURES, *by_robots)], ["day"])
-    return days.withColumn("robot_op_pct", percent("robot_op", "op"))

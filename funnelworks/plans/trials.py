@@ -31,6 +31,8 @@ COHORT_COUNTS = {
     **{f"st_{reason}": f"stuck_reason = '{reason}'" for reason in STUCK_REASONS},
 }
 
+_FLAGS = {"trials": "true", "in_trial": "active", "cancelled": "NOT active"}
+
 
 def trial_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """The subscriptions that began as a trial, each with its id as ``subscription_id``."""
@@ -38,6 +40,36 @@ def trial_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return trials.withColumnRenamed("id", "subscription_id")
 
 
+def trial_summary(subscriptions: DataFrame) -> DataFrame:
+    """Each account's newest trial, with the :func:`trial_flags` and :func:`trial_days` of them all.
+
+    For those two and :func:`newest_trials`, it can stand in for the subscriptions.
+    """
+    trial = F.struct("created_at", "id", "active", "trial_end_at")
+    accounts = subscriptions.where("trial_end_at IS NOT NULL").groupBy("user_id")
+    return accounts.agg(
+        F.max(trial).alias("newest"),
+        *(F.bool_or(F.expr(test)).alias(flag) for flag, test in _FLAGS.items()),
+        F.collect_set(F.to_date("created_at")).alias("days"),
+    ).select("user_id", "newest.*", *_FLAGS, "days")
+
+
+def trial_flags(subscriptions: DataFrame) -> DataFrame:
+    """Rows that say of a ``user_id`` that it has a trial, a running one or a cancelled one."""
+    if "days" in subscriptions.columns:
+        return subscriptions.select("user_id", *_FLAGS)
+    flags = (f"{test} AS {flag}" for flag, test in _FLAGS.items())
+    return trial_subscriptions(subscriptions).selectExpr("user_id", *flags)
+
+
+def trial_days(subscriptions: DataFrame, launch: Launch) -> DataFrame:
+    """Each ``user_id`` once for every ``day`` since the launch on which it started a trial."""
+    recent = trial_subscriptions(subscriptions).where(since_launch(launch))
+    if "days" not in recent.columns:
+        return active_days(recent, "user_id", "created_at")
+    return recent.selectExpr("user_id", "explode(days) AS day").where(F.col("day") >= launch.start)
+
+
 def newest_trials(
     users: DataFrame, subscriptions: DataFrame, launch: Launch, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,15 +1,19 @@
 """The approximate reports against exact figures."""
 
 import math
+import os
 from collections import defaultdict
 from fractions import Fraction
+from pathlib import Path
+
+import pytest
 
 from funnelworks.definitions import definition
 from funnelworks.plans import queries
 from funnelworks.plans.sketches import heavy_visitors
 from funnelworks.plans.traffic import FORM_VIEWS, SITE_VIEW
 from tests.support.comparing import assert_rows, by_key, rows_of, run_duckdb
-from tests.support.rows import day, event
+from tests.support.rows import add_file, day, event
 
 
 def test_unique_visitors_are_within_five_percent(spark, medium):
@@ -56,8 +60,27 @@ def test_heavy_visitors_are_found_whether_spread_out_or_in_one_burst(spark):
     assert_rows(found, [(-1, 2000, 200_000), (-2, 2000, 200_000)])
 
 
-def test_robot_traffic_is_split_out_of_the_published_figures(spark, tables):
-    visitors = [*range(1, 1500), None, *[0] * 500]
-    views = [event(visitor, FORM_VIEWS[0], "2026-08-01") for visitor in visitors]
-    folder = tables(product_events=[*views, event(0, SITE_VIEW, "2026-08-01")])
-    assert_rows(queries.robot_traffic_daily(spark, folder).drop("day"), [(2000, 1, 500, 1, 25.0)])
+def test_sketched_files_are_not_read_again(spark, tables, tmp_path):
+    folder, store = tables(product_events=[event(1, SITE_VIEW, "2026-08-03")]), str(tmp_path / "s")
+    queries.approx_unique_visitors(spark, folder, store=store)
+    # Damage that is made up for the test, and that only reading the file would reveal.
+    (sketched,) = Path(folder).glob("product_events.parquet/*")
+    before = sketched.stat()
+    sketched.write_bytes(bytes(before.st_size))
+    os.utime(sketched, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    add_file(folder, "product_events", [event(2, SITE_VIEW, "2026-08-03")])
+    for load, visitors in [(False, 1), (True, 2), (True, 2)]:
+        estimates = queries.approx_unique_visitors(spark, folder, store=store, load=load)
+        assert by_key(estimates, "unit", "visitors")["total"] == visitors
+
+
+@pytest.mark.parametrize("others", [0, 5000])
+def test_robots_are_told_by_their_own_behaviour_however_many_others_come(spark, tables, others):
+    visitors = [*[-1] * 101, *[-2] * 100, *[None] * 199, *range(others)]
+    events = [event(visitor, FORM_VIEWS[0], "2026-08-01") for visitor in visitors]
+    for visitor, days in {-3: 21, -4: 20}.items():
+        events += [event(visitor, SITE_VIEW, f"2026-08-{n + 1:02}") for n in range(days)]
+    traffic = queries.robot_traffic_daily(spark, tables(product_events=events + events[:300]))
+    expected = (400 + others, 2, 101, 1, 100 * 101 / (400 + others))
+    assert_rows(traffic.where("day = '2026-08-01'").drop("day"), [expected])
