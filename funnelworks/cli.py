@@ -11,12 +11,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import catalog
+from funnelworks.dashboard.corrections import read_corrections
 from funnelworks.dashboard.refresh import refresh
 from funnelworks.dashboard.scope import Scope
-from funnelworks.dashboard.snapshots import check_required_keys, read_corrections
+from funnelworks.dashboard.snapshots import check_required_keys
 from funnelworks.dashboard.store import DashboardStore
+from funnelworks.functions.times import UNITS
 from funnelworks.launch import DEFAULT, Launch
-from funnelworks.operators.frames import union_all
+from funnelworks.plans.queries import segmentation_requests
+from funnelworks.plans.segmentation import COUNTED, Request
 from funnelworks.runtime import session_builder, temporary_intermediates
 from funnelworks.sources.exports import load_exports, profile_columns
 from funnelworks.sources.queries import source_sql_query
@@ -45,9 +48,14 @@ def _run(options: Namespace) -> None:
     """Run one ready-made query."""
     query = catalog.QUERIES[options.name]
     offered = {"launch": _launch(options), "store": options.store}
-    taken = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
+    parameters = inspect.signature(query).parameters
+    taken = {name: offered[name] for name in offered.keys() & parameters}
     if options.store and "store" not in taken:
         raise SystemExit(f"{options.name} keeps no tables; use --output to save its result")
+    for name, value in options.set:
+        if name not in parameters:
+            raise SystemExit(f"{options.name} has no parameter {name}")
+        taken[name] = _json_or_text(value)
     spark = _session()
     with temporary_intermediates(spark):
         _deliver(query(spark, options.sources, **taken), options)
@@ -60,6 +68,14 @@ def _sql(options: Namespace) -> None:
     _deliver(result, options)
 
 
+def _count(options: Namespace) -> None:
+    """Count an event, or its unique visitors, from --start to --as-of."""
+    days = options.start, options.as_of.date()
+    request = Request(options.event, *days, options.unit, options.type, dict(options.where))
+    counts = segmentation_requests(_session(), options.sources, requests=[request])
+    _deliver(counts.drop("request_id").orderBy("period_start"), options)
+
+
 def _refresh(options: Namespace) -> None:
     """Publish a daily run; show its quality notes, then a summary as one line of JSON."""
     spark, launch, scope = _session(), _launch(options), Scope(options.scope)
@@ -70,18 +86,26 @@ def _refresh(options: Namespace) -> None:
         extras["stand_ins"] = incremental_builders(tables, options.store, launch, scope)
     if options.corrections:
         extras["corrections"] = read_corrections(spark, options.corrections)
+    if options.entered:
+        extras["corrections"] = tables.metric_corrections
+    if options.import_history:
+        store.import_history(tables)
     run = refresh(tables, store, launch, scope, **extras)
 
     run.read("notes").select("segment", "kind", "message", "error").show(ROWS_SHOWN, truncate=False)
-    changed = run.data_changed()
-    print(json.dumps({"run_id": run.run_id, "data_changed": changed, "export": run.export_folder}))
+    summary = {
+        "run_id": run.run_id,
+        "data_changed": run.data_changed(),
+        "failed_builders": run.failed_builders,
+        "export": run.export_folder,
+    }
+    print(json.dumps(summary))
 
 
 def _check(options: Namespace) -> int:
     """Check that every dashboard holds each required key exactly once; exit with 1 if not."""
     if options.store:
-        store = DashboardStore(_session(), options.store)
-        metrics = union_all(store.current("metrics", scope) for scope in Scope)
+        metrics = DashboardStore(_session(), options.store).current("metrics")
     else:
         metrics = Sources(_session(), options.history).published_metrics
     if metrics.isEmpty():
@@ -121,6 +145,13 @@ def _parser() -> ArgumentParser:
     run = add("run", _run, reading, output)
     run.add_argument("name", choices=sorted(catalog.QUERIES), metavar="name")
     run.add_argument("--store", help="the folder in which the job keeps its tables between runs")
+    run.add_argument("--set", metavar="NAME=VALUE", help="a parameter, as JSON or text", **pairs)
+
+    count = add("count", _count, reading, output)
+    count.add_argument("event", help="the event's exact name")
+    count.add_argument("--unit", choices=UNITS, default="day")
+    count.add_argument("--type", choices=list(COUNTED), default="general")
+    count.add_argument("--where", metavar="NAME=TEXT", help="as in props.app.version=3", **pairs)
 
     sql = add("sql", _sql, reading, output)
     sql.add_argument("statement", help="SQL in which :name stands for a parameter")
@@ -130,9 +161,13 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--store", required=True, help="the folder of the published runs")
     daily.add_argument("--scope", choices=[s.value for s in Scope], default=Scope.OVERALL.value)
     daily.add_argument("--table", metavar="NAME=PATH", help="a table that lies elsewhere", **pairs)
-    daily.add_argument("--corrections", help="a CSV file of values entered by hand")
+    by_hand = daily.add_mutually_exclusive_group()
+    by_hand.add_argument("--corrections", help="a CSV file of values entered by hand")
+    by_hand.add_argument("--entered", action="store_true", help="apply metric_corrections")
     daily.add_argument("--incremental", action="store_true", help="read only new events and forms")
-    daily.add_argument("--no-history", action="store_true", help="ignore the published_* tables")
+    history = daily.add_mutually_exclusive_group()
+    history.add_argument("--no-history", action="store_true", help="ignore the published_* tables")
+    history.add_argument("--import-history", action="store_true", help="copy them to the store")
 
     published = add("check", _check).add_mutually_exclusive_group(required=True)
     published.add_argument("--store", help="the folder of the published runs")
@@ -176,6 +211,13 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _json_or_text(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text
+
+
 def _session() -> SparkSession:
     return session_builder().getOrCreate()
 

@@ -1,26 +1,29 @@
 """The fresh figures of a run. Each builder reads its own sources, so it can fail by itself."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.dashboard.notes import failed_pull_notes
+from funnelworks.dashboard import feeds
+from funnelworks.dashboard.notes import failed_feed_notes, failed_pull_notes
 from funnelworks.dashboard.scope import Scope
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up
+from funnelworks.operators.aggregates import add_up, conditional_counts
 from funnelworks.plans.accounts import STAGES, account_funnel
 from funnelworks.plans.campaigns import campaign_report, catalog_per_dashboard
-from funnelworks.plans.consults import OUTCOME_COUNTS, consult_outcomes
+from funnelworks.plans.consults import OUTCOME_COUNTS, consult_outcomes, with_verdicts
 from funnelworks.plans.leads import BUCKETS, bucket_counts, classify_leads
+from funnelworks.plans.meetings import meeting_summary
 from funnelworks.plans.milestones import milestone_counts
 from funnelworks.plans.population import flow_population
-from funnelworks.plans.services import form_opens
+from funnelworks.plans.services import form_opens, pulled_traffic
 from funnelworks.plans.traffic import MEASURES, STEP_MEASURES, Measure, daily_traffic
-from funnelworks.plans.trials import COHORT_COUNTS, trial_cohort, trial_members
+from funnelworks.plans.trials import COHORT_COUNTS, trial_cohort, trial_members, trial_summary
 from funnelworks.runtime import checkpoint, concurrently, materialize, once
 from funnelworks.sources.schemas import FACT_TABLES
 from funnelworks.sources.tables import Sources
@@ -53,27 +56,43 @@ class Builders:
     stand_ins: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def everything(self) -> dict[str, Callable[[], DataFrame]]:
-        """All builders of a daily run by name. The two that need the trial members share them."""
-        members = once(lambda: materialize(self.members()))
-        return {
+        """All builders of a daily run by name.
+
+        What several of them need is computed by the first to ask, so a source that fails takes
+        down exactly the builders that depend on it.
+        """
+        build = self._on_summaries()
+        members = once(lambda: materialize(build.members()))
+        builders = {
             "cohort": lambda: self.cohort(members()),
             "outcomes": lambda: self.outcomes(members()),
-            "funnel": self.funnel,
-            "milestones": self.milestones,
+            "funnel": build.funnel,
+            "milestones": build.milestones,
             "leads": self.leads,
             "traffic": self.traffic,
             "opens": self.opens,
             "campaigns": self.campaigns,
             "pull_notes": self.pull_notes,
-            **self.stand_ins,
         }
+        if self.scope is Scope.PULLED:
+            builders |= self._from_event_service()
+        if unknown := sorted(self.stand_ins.keys() - builders.keys()):
+            raise ValueError(f"there are no such builders to stand in for: {', '.join(unknown)}")
+        return {**builders, **self.stand_ins}
 
     def members(self) -> DataFrame:
         """The trial members, in the columns that the tree and the verdicts are counted from."""
-        sources = self.tables.several("users", "subscriptions", "meetings")
-        members = trial_members(**sources, launch=self.launch, by=self.scope.by)
+        facts = self.tables.several("subscriptions", "meetings")
+        users = self.scope.assign(self.tables.users)
+        members = trial_members(users, **facts, launch=self.launch, by=self.scope.by)
         return members.select(*self.scope.by, "user_id", "active", "bucket", "stuck_reason")
 
+    def tree(self) -> DataFrame:
+        """:meth:`cohort` and :meth:`outcomes` in one pass, where they need not fail apart."""
+        judged = with_verdicts(self.members(), self.tables.health_profiles)
+        outcomes = {name: f"bucket = 'seen' AND {test}" for name, test in OUTCOME_COUNTS.items()}
+        return self.scope.label(conditional_counts(judged, COHORT_COUNTS | outcomes, self.scope.by))
+
     def cohort(self, members: DataFrame) -> DataFrame:
         """The ten counts of the trial tree."""
         return self.scope.label(trial_cohort(members, self.scope.by))
@@ -97,13 +116,13 @@ class Builders:
 
     def leads(self) -> DataFrame:
         """Leads per day and bucket. Undated leads have a null day."""
-        classified = classify_leads(self.tables.form_responses, self.launch)
+        classified = self.scope.assign(classify_leads(self.tables.form_responses, self.launch))
         return self.scope.label(bucket_counts(classified, [*self.scope.by, "day"]))
 
     def traffic(self, measures: Mapping[str, Measure] = MEASURES) -> DataFrame:
         """Form views, site visitors and the onboarding steps per day."""
-        counts = daily_traffic(self.tables.product_events, self.launch, measures, self.scope.by)
-        return self.scope.label(counts)
+        events = self.scope.assign(self.tables.product_events)
+        return self.scope.label(daily_traffic(events, self.launch, measures, self.scope.by))
 
     def opens(self) -> DataFrame:
         """Form opens, as the form service counts them for each dashboard."""
@@ -120,7 +139,24 @@ class Builders:
         return notes.join(self.dashboards, "segment", "left_semi")
 
     def _accounts(self) -> DataFrame:
-        return flow_population(self.tables.users, self.launch)
+        return self.scope.assign(flow_population(self.tables.users, self.launch))
+
+    def _on_summaries(self) -> "Builders":
+        """These builders, on meetings and subscriptions that are reduced per person only once."""
+        summaries = self.tables.replacing(
+            meetings=lambda: materialize(meeting_summary(self.tables.meetings, self.launch)),
+            subscriptions=lambda: materialize(trial_summary(self.tables.subscriptions)),
+        )
+        return replace(self, tables=summaries)
+
+    def _from_event_service(self) -> dict[str, Callable[[], DataFrame]]:
+        traffic = once(lambda: materialize(pulled_traffic(self.tables.api_pulls, self.launch)))
+        health = once(lambda: checkpoint(feeds.feed_health(self.tables.api_pulls)))
+        return {
+            "traffic": lambda: feeds.pulled_steps(traffic(), health()),
+            "pages": lambda: feeds.pulled_pages(traffic(), health()),
+            "feed_notes": lambda: failed_feed_notes(health()),
+        }
 
 
 def build_in_isolation(
@@ -150,20 +186,22 @@ def build_in_isolation(
 def combine_totals(dashboards: DataFrame, **fresh: DataFrame) -> DataFrame:
     """One row per dashboard, with a struct of totals for each builder, as in ``funnel.trials``.
 
-    A total is 0 for a dashboard without data, and null if it is not among the ``fresh`` results at
-    all: a source that is down is not an empty one.
+    A total is 0 for a dashboard without data. It is null if it is not among the ``fresh`` results,
+    or if they count the dashboard as ``failed``: a source that is down is not an empty one. A frame
+    that is given for several builders is read once.
     """
-    parts = [dashboards.selectExpr("segment", "1 AS listed")]
-    structs = []
+    picked, structs = defaultdict(list), []
     for builder, names in _TOTALS.items():
-        built = [name for name in names if builder in fresh and name in fresh[builder].columns]
-        if built:
-            prefixed = (f"{name} AS {builder}_{name}" for name in built)
-            parts.append(fresh[builder].selectExpr("segment", *prefixed))
-        values = {name: f"{builder}_{name}" if name in built else "bigint(NULL)" for name in names}
-        fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
-        structs.append(f"struct({fields}) AS {builder}")
-    return add_up(parts, ["segment"]).where("listed > 0").selectExpr("segment", *structs)
+        found = fresh[builder].columns if builder in fresh else []
+        for name in filter(found.__contains__, [*names, "failed"]):
+            picked[fresh[builder]].append(f"{name} AS {builder}_{name}")
+        is_known = f"{builder}_failed = 0" if "failed" in found else "true"
+        values = {name: f"{builder}_{name}" if name in found else "NULL" for name in names}
+        fields = (f"IF({is_known}, bigint({value}), NULL) AS {n}" for n, value in values.items())
+        structs.append(f"struct({', '.join(fields)}) AS {builder}")
+    parts = [rows.selectExpr("segment", *columns) for rows, columns in picked.items()]
+    totals = add_up([dashboards.selectExpr("segment", "1 AS listed"), *parts], ["segment"])
+    return totals.where("listed > 0").selectExpr("segment", *structs)
 
 
 def _describe(error: Exception) -> str:

@@ -41,6 +41,13 @@ def failed_builder_notes(dashboards: DataFrame, errors: Mapping[str, str]) -> Da
     return _notes(failed, "SOURCE", wording, subject="builder", observed="1", error="error")
 
 
+def failed_feed_notes(health: DataFrame) -> DataFrame:
+    """A SOURCE note for each dashboard and feed of the event service that lacks a good pull."""
+    failed = health.where("missing > 0")
+    wording = "%s: no good pull of %.0f of its events; kept the last values"
+    return _notes(failed, "SOURCE", wording, subject="feed", observed="missing")
+
+
 def sanity_notes(funnel: DataFrame) -> DataFrame:
     """A SANITY note for each stage of the funnel that the guard held."""
     held, wording = funnel.where("held"), "%s: counted only %.0f; kept %.0f"

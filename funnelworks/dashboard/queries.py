@@ -4,11 +4,16 @@ Unless they say otherwise, blocks are those of the overall dashboard. ``store``
 a job publishes to; without one, it takes a new folder in the cluster's shared folder.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelworks.dashboard import blocks, export, notes, quality, snapshots, trend
 from funnelworks.dashboard.figures import Builders, combine_totals
-from funnelworks.dashboard.layout import GUARDED_STAGES
+from funnelworks.dashboard.layout import GUARDED_STAGES, METRIC_KEY
 from funnelworks.dashboard.refresh import refresh
 from funnelworks.dashboard.replay import replay_opens_guard
 from funnelworks.dashboard.scope import Scope
@@ -18,7 +23,8 @@ from funnelworks.launch import DEFAULT, Launch
 from funnelworks.operators.aggregates import add_up
 from funnelworks.operators.frames import union_all
 from funnelworks.plans.traffic import PAGE_MEASURES, STEP_MEASURES
-from funnelworks.runtime import checkpoint, materialize, new_folder
+from funnelworks.runtime import checkpoint, new_folder
+from funnelworks.sources.files import Folder
 from funnelworks.sources.stored import StoredTable
 from funnelworks.sources.tables import Location, Sources
 
@@ -51,14 +57,68 @@ def segment_refresh(
     return refresh(tables, runs, launch, Scope.SEGMENTS).values()
 
 
+def daily_refresh_corrected(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
+    """The daily run of every dashboard, after the values entered by hand since its last one.
+
+    Beside each published value are the one that was ``entered`` and whether the guard ``held`` it.
+    """
+    tables = Sources(spark, folder)
+    runs = DashboardStore(spark, store or new_folder(spark, "dashboards"), history=tables)
+    run = refresh(tables, runs, launch, Scope.EVERY, corrections=tables.metric_corrections)
+    key = ["segment", *METRIC_KEY]
+    entered = run.read("corrections").withColumnRenamed("metric_value", "entered")
+    stage = "segment", "'funnel' AS block", "subject AS metric", "'new' AS side"
+    held = run.read("notes").where("kind = 'SANITY'").selectExpr(*stage, "true AS held")
+    return run.values().join(entered, key, "left").join(held, key, "left").fillna(False, ["held"])
+
+
+def pulled_traffic_refresh(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
+    """The daily run with traffic from the event service's replies, without any raw events.
+
+    It returns the published metrics, and the daily form views and site visitors as block "trend".
+    """
+    tables = Sources(spark, folder)
+    runs = DashboardStore(spark, store or new_folder(spark, "dashboards"), history=tables)
+    run = refresh(tables, runs, launch, Scope.PULLED)
+    is_live = (F.col("side") == "new") & F.col("trend_date").between(launch.start, launch.today)
+    days = run.read("trend").where(is_live).withColumn("block", F.lit("trend"))
+    cells = days.unpivot([*trend.TREND_KEY, "block"], list(PAGE_MEASURES), "metric", "metric_value")
+    published = union_all([run.values(), cells])
+    return published.select("segment", *METRIC_KEY, "trend_date", "metric_value")
+
+
+def quiet_run_history(
+    spark: SparkSession,
+    folder: str,
+    launch: Launch = DEFAULT,
+    store: str | None = None,
+    minutes_later: Sequence[int] = (0, 365, 370),
+) -> DataFrame:
+    """Refresh every dashboard at several moments of a day, and tell what each run had to store."""
+    tables = Sources(spark, folder)
+    runs = DashboardStore(spark, store or new_folder(spark, "dashboards"))
+    runs.import_history(tables)
+    columns = "metrics_changed", "trend_changed", "data_changed", "refreshed_at", "versions"
+    reports = []
+    for number, minutes in enumerate(minutes_later, start=1):
+        moment = replace(launch, as_of=launch.as_of + timedelta(minutes=minutes))
+        heads = refresh(tables, runs, moment, Scope.EVERY).refreshed()
+        reports.append(heads.select(F.lit(number).alias("run_number"), "segment", *columns))
+    return union_all(reports)
+
+
 # Blocks
 
 
 def cohort_tree(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
     """The trial tree: fresh counts and verdicts beside the comparison values kept by hand."""
     build = _overall(spark, folder, launch)
-    members = materialize(build.members())
-    totals = _beside_last(build, cohort=build.cohort(members), outcomes=build.outcomes(members))
+    counts = build.tree()
+    totals = _beside_last(build, cohort=counts, outcomes=counts)
     return blocks.cohort_tree(totals).drop("segment", "fresh")
 
 
@@ -130,7 +190,8 @@ def segment_trend_upsert(
 
 def segment_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign table of every segment's dashboard, with zeros where no good pull is newest."""
-    return _segments(spark, folder, DEFAULT, "users", "api_pulls").campaigns()
+    named_in = "users", "api_pulls", "published_metrics", "published_trend"
+    return _segments(spark, folder, DEFAULT, *named_in).campaigns()
 
 
 def dashboard_json_export(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -177,49 +238,67 @@ def opens_guard_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_opens_guard(Sources(spark, folder).api_pulls)
 
 
-# What has been published
+# What has been published: the folder's published tables, and the runs in ``store`` if one is given
 
 
-def last_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def last_snapshot(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each dashboard's last completely published values."""
-    return snapshots.last_snapshot(Sources(spark, folder).published_metrics)
+    return snapshots.last_snapshot(_published(spark, folder, store, "metrics"))
 
 
-def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """For every finished run, whether it changed any data or only moved the stamp."""
+    if store:
+        return snapshots.run_changes(_filled_store(spark, folder, store).metric_history())
     return snapshots.run_changes(Sources(spark, folder).published_metrics)
 
 
-def snapshot_key_check(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_key_check(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The required keys that a dashboard's last snapshot lacks or doubles; none if all is well."""
-    return snapshots.check_required_keys(Sources(spark, folder).published_metrics)
+    return snapshots.check_required_keys(_published(spark, folder, store, "metrics"))
 
 
 def snapshot_reconciliation(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
 ) -> DataFrame:
     """Whether each dashboard's daily series still add up to its published funnel."""
-    tables = Sources(spark, folder)
-    totals = snapshots.published_stages(snapshots.last_snapshot(tables.published_metrics), "total")
-    return quality.reconcile_totals(tables.published_trend, totals, launch)
+    totals = snapshots.published_stages(last_snapshot(spark, folder, store), "total")
+    return quality.reconcile_totals(_published(spark, folder, store, "trend"), totals, launch)
 
 
-def dashboard_freshness(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
-    """How stale each dashboard is, and how many of its runs have stopped early since."""
-    tables = Sources(spark, folder)
-    return snapshots.freshness(tables.published_metrics, tables.published_trend, launch)
+def dashboard_freshness(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
+    """How stale each dashboard is: its age, the values it had to keep, and its stopped runs."""
+    tables = (_published(spark, folder, store, table) for table in ("metrics", "trend"))
+    return snapshots.freshness(*tables, launch)
 
 
 def trend_period_comparison(
-    spark: SparkSession, folder: str, launch: Launch = DEFAULT
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
 ) -> DataFrame:
     """Monthly totals of every trend measure, the new flow beside the baseline."""
-    return trend.period_comparison(Sources(spark, folder).published_trend, launch)
+    return trend.period_comparison(_published(spark, folder, store, "trend"), launch)
 
 
-def trend_anomalies(spark: SparkSession, folder: str, launch: Launch = DEFAULT) -> DataFrame:
+def trend_anomalies(
+    spark: SparkSession, folder: str, launch: Launch = DEFAULT, store: str | None = None
+) -> DataFrame:
     """Sudden drops and spikes in every dashboard's daily measures, such as tracking outages."""
-    return trend.anomalies(Sources(spark, folder).published_trend, launch)
+    return trend.anomalies(_published(spark, folder, store, "trend"), launch)
+
+
+def _published(spark: SparkSession, folder: str, store: str | None, table: str) -> DataFrame:
+    if store:
+        return _filled_store(spark, folder, store).current(table)
+    return Sources(spark, folder).read(f"published_{table}")
+
+
+def _filled_store(spark: SparkSession, folder: str, root: str) -> DashboardStore:
+    """A mistyped location is an error, since it would silently show only the history."""
+    if not Folder(spark, root).names():
+        raise FileNotFoundError(f"there is no store of dashboards at {root}")
+    return DashboardStore(spark, root, history=Sources(spark, folder))
 
 
 def _overall(spark: SparkSession, folder: str, launch: Launch) -> Builders:
@@ -241,8 +320,7 @@ def _beside_last(build: Builders, **fresh: DataFrame) -> DataFrame:
 
 
 def _merge_trend(build: Builders, published: DataFrame, **fresh: DataFrame) -> DataFrame:
-    series = trend.fresh_series(fresh, build.dashboards, build.launch)
-    return trend.upsert_trend(published, series, build.dashboards)
+    return trend.merge_fresh_series(published, fresh, build.dashboards, build.launch)
 
 
 def _store_trend(build: Builders, initial: DataFrame, store: str | None) -> DataFrame:

@@ -2,28 +2,28 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.dashboard import blocks, export, notes, quality, snapshots
+from funnelworks.dashboard.corrections import due_corrections
+from funnelworks.dashboard.feeds import event_pulls
 from funnelworks.dashboard.figures import Builders, build_in_isolation, combine_totals
-from funnelworks.dashboard.layout import BLOCK_MARKERS
+from funnelworks.dashboard.layout import BLOCK_MARKERS, METRIC_KEY
 from funnelworks.dashboard.scope import Scope
-from funnelworks.dashboard.store import DashboardStore, Run, with_stamps
-from funnelworks.dashboard.trend import fresh_series, upsert_trend
+from funnelworks.dashboard.store import DATA_TABLES, DashboardStore, Run, with_stamps
+from funnelworks.dashboard.trend import merge_fresh_series
 from funnelworks.functions.times import instant
 from funnelworks.launch import Launch
 from funnelworks.operators.frames import union_all
-from funnelworks.operators.joins import attach_flags
-from funnelworks.runtime import checkpoint, concurrently, temporary_intermediates
+from funnelworks.runtime import checkpoint, concurrently, materialize, temporary_intermediates
 from funnelworks.sources.tables import Sources
 
 logger = logging.getLogger(__name__)
 
-_MERGED_TABLES = ("metrics", "trend", "campaigns")
 _PROBLEMS_SHOWN = 5
 
 Tables = Mapping[str, DataFrame]
@@ -38,11 +38,11 @@ class _Draft:
     """What a run is about to publish, with the funnel and the notes so far."""
 
     dashboards: DataFrame
-    values: DataFrame
-    trend: DataFrame
-    campaigns: DataFrame
+    data: Tables
     funnel: DataFrame
     notes: list[DataFrame]
+    corrections: DataFrame | None
+    failed_builders: tuple[str, ...]
 
 
 def refresh(
@@ -54,39 +54,55 @@ def refresh(
     stand_ins: Mapping[str, Callable[[], DataFrame]] | None = None,
     corrections: DataFrame | None = None,
 ) -> Run:
-    """Refresh the overall dashboard, or all segments' at once, and return the published run.
+    """Refresh all dashboards of a scope at once, and return the published run.
 
     Whatever depends on a source that cannot be read keeps its last values, and a note says so.
-    Everything is recomputed from the launch on, so late data simply restates past days.
+    Everything is recomputed from the launch on, so late data simply restates past days. A
+    dashboard whose data stay the same only gets a new stamp.
 
     Args:
         stand_ins: Other ways to the figures of some builders, by the builders' names.
-        corrections: Values entered by hand, as from :func:`snapshots.read_corrections`, which
-            count as if the last run had published them. This is how a baseline is updated, and
-            how the guard is told that a steep drop is real.
+        corrections: Values entered by hand. Those that are due count as if the last run had
+            published them. This is how a baseline is updated, and how the guard is told that a
+            steep drop is real.
 
     Raises:
         IncompleteRunError: If the new run fails the check of its required keys.
         FileExistsError: If another run was published in the meantime.
     """
     tables, run = tables.verified(), store.begin(scope)
-    last = {table: store.current(table, scope) for table in _MERGED_TABLES}
+    last = {table: store.current(table, scope) for table in DATA_TABLES}
     with temporary_intermediates(tables.spark):
-        dashboards = _find_dashboards(tables, scope, last)
+        dashboards = _find_dashboards(tables, store, scope, last)
+        if scope is Scope.PULLED:
+            last = {name: last[name].join(dashboards, "segment", "left_semi") for name in last}
         builders = Builders(tables, launch, scope, dashboards, stand_ins or {})
-        _write(_draft(builders, last, corrections), last, store, run, launch)
+        run = _write(_draft(builders, last, corrections), last, store, run, launch)
     store.commit(run)
     logger.info("published run %d as %s", run.run_id, run.name)
     return run
 
 
-def _find_dashboards(tables: Sources, scope: Scope, last: Tables) -> DataFrame:
+def _find_dashboards(
+    tables: Sources, store: DashboardStore, scope: Scope, last: Tables
+) -> DataFrame:
+    """If the table that names them is down, its builders say so and the known ones carry on."""
     spark = tables.spark
     if scope is Scope.OVERALL:
         return scope.dashboards(spark)
-    # If the users cannot be read, their builders say so, and the known dashboards carry on.
-    found, _ = build_in_isolation(spark, {"users": lambda: scope.dashboards(spark, tables.users)})
-    return checkpoint(scope.dashboards(spark, last["metrics"], last["trend"], *found.values()))
+
+    def named() -> DataFrame:
+        source = event_pulls(tables.api_pulls) if scope is Scope.PULLED else tables.users
+        return scope.dashboards(spark, source)
+
+    found, errors = build_in_isolation(spark, {"dashboards": named})
+    if scope is not Scope.PULLED:
+        return checkpoint(scope.dashboards(spark, last["metrics"], last["trend"], *found.values()))
+    if found:
+        return found["dashboards"]
+    if earlier := next((run for run in store.runs() if run.scope is scope), None):
+        return earlier.refreshed().select("segment")
+    raise OSError(f"no dashboards with pulled traffic are known: {errors['dashboards']}")
 
 
 def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _Draft:
@@ -94,8 +110,9 @@ def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _
     spark, dashboards = builders.tables.spark, builders.dashboards
     snapshot = snapshots.last_snapshot(last["metrics"])
     if corrections is not None:
-        own = corrections.join(dashboards, "segment", "left_semi")
-        snapshot = snapshots.upsert_metrics(snapshot, own)
+        due = due_corrections(corrections, last["metrics"], builders.launch)
+        corrections = checkpoint(due.join(dashboards, "segment", "left_semi"))
+        snapshot = snapshots.upsert_metrics(snapshot, corrections.withColumn("kept", F.lit(False)))
     reads = {
         "fresh": partial(build_in_isolation, spark, builders.everything()),
         "snapshot": partial(checkpoint, snapshot),
@@ -105,40 +122,75 @@ def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _
     totals = checkpoint(blocks.with_last_values(combine_totals(dashboards, **fresh), snapshot))
     funnel = blocks.full_funnel(totals)
     values = snapshots.upsert_metrics(snapshot, blocks.metric_updates(totals, funnel))
-    series = fresh_series(fresh, dashboards, builders.launch)
-    trend = upsert_trend(last["trend"], series, dashboards)
-    campaigns = last["campaigns"]
+    data = {
+        "metrics": union_all([values.drop("published"), _block_markers(dashboards)]),
+        "trend": merge_fresh_series(last["trend"], fresh, dashboards, builders.launch),
+        "campaigns": last["campaigns"],
+    }
     if "campaigns" in fresh:
-        campaigns = quality.keep_last_good_campaigns(fresh["campaigns"], campaigns)
+        data["campaigns"] = quality.keep_last_good_campaigns(fresh["campaigns"], last["campaigns"])
 
-    log = [notes.sanity_notes(funnel)]
-    if "pull_notes" in fresh:
-        log.append(fresh["pull_notes"])
+    log = [notes.sanity_notes(funnel), *(fresh[name] for name in fresh if name.endswith("_notes"))]
     if errors:
         log.append(notes.failed_builder_notes(dashboards, errors))
-    return _Draft(dashboards, values, trend, campaigns, funnel, log)
+    return _Draft(dashboards, data, funnel, log, corrections, tuple(errors))
 
 
-def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch: Launch) -> None:
-    """Write the merged tables; then check, export and compare them as they were written."""
+def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch: Launch) -> Run:
+    """Compute the merged tables once; then check and compare them, and store what has changed."""
+    merges = {name: partial(materialize, rows) for name, rows in draft.data.items()}
+    data = concurrently(run.spark, merges)
     stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
-    metrics = union_all([draft.values, _block_markers(draft.dashboards)]).withColumns(stamp)
-    writes = {
-        "metrics": partial(store.write, run, "metrics", metrics),
-        "trend": partial(store.write, run, "trend", draft.trend),
-        "campaigns": partial(store.write, run, "campaigns", draft.campaigns),
-    }
-    written = concurrently(run.spark, writes)
-
-    log = [*draft.notes, notes.invariant_notes(draft.funnel, written["trend"], launch)]
     stamps = draft.dashboards.withColumns(stamp)
+    heads = _heads(data, last["campaigns"], store.heads(), run).withColumns(stamp)
+
+    # In a store's first run every dashboard is new, so there is nothing to sort out.
+    changed, dashboards, data_runs = data, draft.dashboards, [run.name]
+    if run.version > 1:
+        carried = store.heads().join(draft.dashboards, "segment", "left_anti")
+        heads = materialize(heads.unionByName(carried))
+        data_runs = sorted(name for (name,) in heads.select("data_run").distinct().collect())
+        dashboards = heads.where(F.col("data_run") == run.name).select("segment")
+        changed = {name: data[name].join(dashboards, "segment", "left_semi") for name in data}
+
+    log = union_all([*draft.notes, notes.invariant_notes(draft.funnel, data["trend"], launch)])
+    tables = {**changed, "heads": heads, "notes": log, "corrections": draft.corrections}
     finishing = {
-        "keys": lambda: _require_keys(with_stamps(written["metrics"], stamps)),
-        "notes": lambda: store.write(run, "notes", union_all(log)),
-        "export": lambda: _export(written, draft.dashboards, run.export_folder),
-        "stamps": lambda: store.write(run, "stamps", _flag_changes(stamps, last, written)),
+        **{n: partial(store.write, run, n, rows) for n, rows in tables.items() if rows is not None},
+        "keys": lambda: _require_keys(with_stamps(data["metrics"].withColumns(stamp), stamps)),
+        "export": lambda: _export(changed, dashboards, run.export_folder),
     }
     concurrently(run.spark, finishing)
+    return replace(run, data_runs=tuple(data_runs), failed_builders=draft.failed_builders)
+
+
+def _heads(data: Tables, last_campaigns: DataFrame, before: DataFrame, run: Run) -> DataFrame:
+    """What the run changes on each dashboard. One that no run has stored yet has changed."""
+    key = F.when(F.col("kept"), F.struct(*METRIC_KEY)).alias("kept_key")
+    evidence = [
+        data["metrics"].select("segment", F.col("changed").alias("metric"), key),
+        data["trend"].where("changed").selectExpr("segment", "true AS day"),
+        snapshots.changed_rows(last_campaigns, data["campaigns"]).select("segment", "gained"),
+    ]
+    changes = (
+        union_all(evidence)
+        .groupBy("segment")
+        .agg(
+            F.count_if("metric").alias("metrics_changed"),
+            F.count_if("day").alias("trend_changed"),
+            F.count("gained").alias("campaigns_changed"),
+            F.collect_list("kept_key").alias("kept_keys"),
+        )
+    )
+    differs = F.expr("metrics_changed + trend_changed + campaigns_changed > 0")
+    has_changed = differs | F.isnull("versions")
+    stored = {
+        "data_changed": has_changed,
+        "data_run": F.when(has_changed, run.name).otherwise(F.col("data_run")),
+        "versions": F.zeroifnull("versions") + has_changed.cast("bigint"),
+    }
+    known = changes.join(before.select("segment", "data_run", "versions"), "segment", "left")
+    return known.withColumns(stored).drop("campaigns_changed")
 
 
 def _block_markers(dashboards: DataFrame) -> DataFrame:
@@ -154,21 +206,10 @@ def _require_keys(metrics: DataFrame) -> None:
         raise IncompleteRunError(f"nothing was published: {'; '.join(found)}")
 
 
-def _export(written: Tables, dashboards: DataFrame, folder: str) -> None:
+def _export(data: Tables, dashboards: DataFrame, folder: str) -> None:
     payloads = [
-        export.metric_payloads(written["metrics"]),
-        export.trend_payloads(written["trend"]),
-        export.email_payloads(written["campaigns"], dashboards),
+        export.metric_payloads(data["metrics"]),
+        export.trend_payloads(data["trend"]),
+        export.email_payloads(data["campaigns"], dashboards),
     ]
     export.write_payloads(union_all(payloads), folder)
-
-
-def _flag_changes(stamps: DataFrame, last: Tables, written: Tables) -> DataFrame:
-    """Add ``data_changed`` to each dashboard's stamp. Run ids and refresh times are not data."""
-    changes = [
-        written["metrics"].where("changed"),
-        written["trend"].where("changed"),
-        snapshots.changed_rows(last["campaigns"], written["campaigns"]),
-    ]
-    flags = [rows.selectExpr("segment", "true AS data_changed") for rows in changes]
-    return attach_flags(stamps, flags, "segment")

@@ -10,27 +10,40 @@ from funnelworks.operators.frames import listed, union_all
 
 
 class Scope(Enum):
-    """The overall dashboard, which counts everybody, or the dashboard of every segment."""
+    """The overall dashboard counts everybody, and a segment's only that segment."""
 
     OVERALL = "overall"
     SEGMENTS = "segments"
+    EVERY = "every"
+    # The dashboards for which the event service is asked, with their traffic from its replies.
+    PULLED = "pulled"
 
     @property
     def by(self) -> list[str]:
         """The columns by which source rows are grouped."""
-        return ["segment"] if self is Scope.SEGMENTS else []
+        return [] if self is Scope.OVERALL else ["segment"]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Source rows, once under each ``segment`` of this scope on whose dashboard they count."""
+        if self in (Scope.OVERALL, Scope.SEGMENTS):
+            return rows
+        shown_on = F.array_distinct(F.array(F.lit(OVERALL), F.coalesce("segment", F.lit(OVERALL))))
+        return rows.withColumn("segment", F.explode(shown_on))
 
     def label(self, counts: DataFrame) -> DataFrame:
         """Assign counts that were grouped :attr:`by` this scope to their dashboards."""
         return self.own(counts) if self.by else counts.withColumn("segment", F.lit(OVERALL))
 
     def own(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to the dashboards of this scope."""
-        is_overall = F.col("segment") == OVERALL
-        return rows.where(is_overall if self is Scope.OVERALL else ~is_overall)
+        """The rows that can belong to the dashboards of this scope."""
+        segment = F.col("segment")
+        tests = {Scope.OVERALL: segment == OVERALL, Scope.SEGMENTS: segment != OVERALL}
+        return rows.where(tests.get(self, segment.isNotNull()))
 
     def dashboards(self, spark: SparkSession, *tables: DataFrame) -> DataFrame:
-        """One row per dashboard; for segments, each that is named in any of the tables."""
+        """One row per dashboard; beside the overall one, each that any of the tables names."""
+        overall = listed(spark, "segment", [OVERALL])
         if self is Scope.OVERALL:
-            return listed(spark, "segment", [OVERALL])
-        return self.own(union_all(table.select("segment") for table in tables)).distinct()
+            return overall
+        named = [overall, *tables] if self is Scope.EVERY else tables
+        return self.own(union_all(table.select("segment") for table in named)).distinct()

@@ -1,6 +1,6 @@
 """Reading and comparing published runs. A segment's run is finished only if it has a stamp."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.dashboard.layout import METRIC_KEY, REQUIRED_KEYS, STAMP
@@ -24,7 +24,8 @@ def last_finished_runs(metrics: DataFrame) -> DataFrame:
 
 def last_snapshot(metrics: DataFrame) -> DataFrame:
     """The values of each segment's last finished run. Other runs never fill in a missing key."""
-    values = _greatest_values(metrics, _RUN).join(last_finished_runs(metrics), _RUN)
+    last_runs = metrics.drop("refreshed_at").join(last_finished_runs(metrics), _RUN)
+    values = _greatest_values(last_runs, [*_RUN, "refreshed_at"])
     return values.select("segment", *METRIC_KEY, "run_id", "metric_value", "refreshed_at")
 
 
@@ -34,16 +35,6 @@ def published_stages(snapshot: DataFrame, name: str) -> DataFrame:
     return funnel.selectExpr("segment", "metric AS stage", f"metric_value AS {name}")
 
 
-def read_corrections(spark: SparkSession, path: str) -> DataFrame:
-    """Values entered by hand, from CSV with the header segment,block,metric,side,metric_value.
-
-    A malformed row is an error. If a key is given twice, its greatest value counts.
-    """
-    schema = "segment string, block string, metric string, side string, metric_value double"
-    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
-    return _greatest_values(rows.dropna(), ["segment"]).withColumn("kept", F.lit(False))
-
-
 def upsert_metrics(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite or add the updated keys. All others stay, as do those whose update is null.
 
@@ -107,19 +98,25 @@ def check_required_keys(metrics: DataFrame) -> DataFrame:
     """The required keys that a segment's last finished run does not hold exactly once."""
     last_run = F.expr(f"max(run_id) FILTER (WHERE {_IS_STAMP}) AS run_id")
     blocks = ({"block": block, "metric": list(names)} for block, names in REQUIRED_KEYS.items())
-    required = to_rows(metrics.groupBy("segment").agg(last_run), _RUN, blocks)
-    required = required.withColumn("metric", F.explode("metric"))
+    last_runs = metrics.groupBy("segment").agg(last_run)
+    required = to_rows(last_runs, _RUN, blocks).withColumn("metric", F.explode("metric"))
     live = metrics.where((F.col("side") == "new") & F.col("block").isin(*REQUIRED_KEYS))
+    counts = live.join(last_runs, _RUN, "left_semi").groupBy(*required.columns).count()
     return (
-        required.join(live.groupBy(*required.columns).count(), required.columns, "left")
+        required.join(counts, required.columns, "left")
         .selectExpr("segment", "block", "metric", "coalesce(count, 0) AS found", "1L AS expected")
         .where("found <> expected")
     )
 
 
 def freshness(metrics: DataFrame, trend: DataFrame, launch: Launch) -> DataFrame:
-    """How old each dashboard's figures are, and how many runs have stopped early since."""
-    runs = metrics.select(*_RUN).distinct()
+    """How old each dashboard's figures are, and how many runs have stopped early since.
+
+    A run gets a new stamp even with its sources down, so ``kept_values`` says how many values the
+    last one could not refresh. It is null where the metrics do not record that.
+    """
+    kept = F.col("kept") if "kept" in metrics.columns else F.lit(None)
+    runs = metrics.groupBy(*_RUN).agg(F.sum(kept.cast("bigint")).alias("kept_values"))
     finished = last_finished_runs(metrics).withColumnRenamed("run_id", "last_run_id")
     stopped = "run_id IS NOT NULL AND (last_run_id IS NULL OR run_id > last_run_id)"
     days = trend.where("side = 'new'").select("segment", "trend_date")
@@ -132,6 +129,7 @@ def freshness(metrics: DataFrame, trend: DataFrame, launch: Launch) -> DataFrame
             elapsed(F.max("refreshed_at"), instant(launch.as_of), HOUR).alias("hours_old"),
             F.count_if(F.expr(stopped)).alias("stopped_runs_since"),
             F.datediff(F.lit(launch.today), F.max("trend_date")).alias("trend_days_behind"),
+            F.expr("max(kept_values) FILTER (WHERE run_id = last_run_id) AS kept_values"),
         )
     )
 

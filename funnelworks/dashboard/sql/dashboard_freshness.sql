@@ -11,5 +11,6 @@ SELECT s.segment, l.run_id AS last_run_id, l.refreshed_at,
        (
            SELECT DATE '2027-01-05' - max(trend_date) FROM published_trend t
            WHERE t.segment = s.segment AND side = 'new'
-       ) AS trend_days_behind
+       ) AS trend_days_behind,
+       NULL::BIGINT AS kept_values
 FROM segments s LEFT JOIN last_runs l ON l.segment = s.segment

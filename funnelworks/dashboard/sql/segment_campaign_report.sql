@@ -3,7 +3,10 @@ SELECT segment, campaigns.*,
        coalesce(opened, 0) AS opened, coalesce(clicked, 0) AS clicked,
        coalesce(converted, 0) AS converted, coalesce(unsubscribed, 0) AS unsubscribed,
        sent IS NOT NULL AS ok
-FROM (SELECT segment FROM users UNION SELECT segment FROM api_pulls)
+FROM (
+    SELECT segment FROM users UNION SELECT segment FROM api_pulls
+    UNION SELECT segment FROM published_metrics UNION SELECT segment FROM published_trend
+)
 JOIN campaigns ON segment <> 'all'
 LEFT JOIN (
     SELECT segment, campaign_id, last(pull_id ORDER BY fetched_at, pull_id) AS pull_id

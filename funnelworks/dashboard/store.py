@@ -1,8 +1,13 @@
-"""Where runs are published. Readers see a run with all its tables, or not at all."""
+"""Where runs are published. Readers see a run with all its tables, or not at all.
+
+A run stores data only for the dashboards that it changed. Its table ``heads`` has a row for every
+dashboard that any run has refreshed so far: the newest stamp, and the run that holds the data.
+"""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +17,37 @@ from funnelworks.dashboard.layout import METRIC_KEY, STAMP
 from funnelworks.dashboard.notes import NOTE_SCHEMA
 from funnelworks.dashboard.scope import Scope
 from funnelworks.operators.frames import no_rows, union_all
-from funnelworks.sources.files import STRICT_FILES, CommitLog
+from funnelworks.runtime import concurrently
+from funnelworks.sources.files import STRICT_FILES, CommitLog, Folder
 from funnelworks.sources.pulls import CAMPAIGN_TOTALS
 from funnelworks.sources.schemas import SCHEMAS
+from funnelworks.sources.stored import StoredTable
 from funnelworks.sources.tables import Sources
 
+DATA_TABLES = ("metrics", "trend", "campaigns")
+RUN_TABLES = (*DATA_TABLES, "notes", "corrections", "stamps")
+
+_INHERITED = ("metrics", "trend")
+_VALUE = "segment string, block string, metric string, side string, metric_value double"
+_STAMP = "run_id bigint, segment string, refreshed_at timestamp_ntz, data_changed boolean"
 _TOTALS = ", ".join(f"{name} bigint" for name in CAMPAIGN_TOTALS)
-RUN_TABLES = {
-    "metrics": f"{SCHEMAS['published_metrics']}, kept boolean, changed boolean",
-    "trend": f"{SCHEMAS['published_trend']}, changed boolean",
-    "campaigns": f"segment string, {SCHEMAS['campaigns']}, {_TOTALS}, ok boolean",
+_STORED = {
+    "metrics": f"{_VALUE}, changed boolean, data_run string",
+    "trend": f"{SCHEMAS['published_trend']}, changed boolean, data_run string",
+    "campaigns": f"segment string, {SCHEMAS['campaigns']}, {_TOTALS}, ok boolean, data_run string",
     "notes": NOTE_SCHEMA,
-    "stamps": "run_id bigint, segment string, refreshed_at timestamp_ntz, data_changed boolean",
+    "corrections": _VALUE,
+    "heads": f"""{_STAMP}, metrics_changed bigint, trend_changed bigint, versions bigint,
+        data_run string, kept_keys array<struct<block: string, metric: string, side: string>>""",
 }
 
 
 @dataclass(frozen=True)
 class Run:
-    """The folder of one attempt at a run. It counts once the store has committed it."""
+    """The folder of one attempt at a run. It counts once the store has committed it.
+
+    ``data_runs`` names the runs to which its heads point.
+    """
 
     spark: SparkSession
     root: str
@@ -37,19 +55,34 @@ class Run:
     scope: Scope
     run_id: int
     version: int
+    data_runs: tuple[str, ...] = ()
+    failed_builders: tuple[str, ...] = ()
 
     @property
     def export_folder(self) -> str:
-        """Where the run's blocks lie as JSON."""
+        """Where the blocks of the dashboards that the run changed lie as JSON."""
         return self.path("export")
 
     def path(self, table: str) -> str:
         """The folder of one of the run's tables."""
-        return f"{self.root}/runs/{self.name}/{table}"
+        return _path(self.root, self.name, table)
+
+    def heads(self) -> DataFrame:
+        """Every dashboard's head as of this run, also of those that it did not refresh."""
+        return _read(self.spark, self.root, "heads", [self.name])
+
+    def refreshed(self) -> DataFrame:
+        """The heads of this run's dashboards, which tell how much of each it changed."""
+        return self.heads().where(F.col("run_id") == self.run_id)
 
     def read(self, table: str) -> DataFrame:
-        """One of :data:`RUN_TABLES`."""
-        return _read(self.spark, table, [self])
+        """One of :data:`RUN_TABLES` for all of the run's dashboards, changed or not."""
+        if table in DATA_TABLES:
+            return _shown(self.refreshed(), _read(self.spark, self.root, table, self.data_runs))
+        if table == "stamps":
+            return self.refreshed().select(*StructType.fromDDL(_STAMP).names)
+        has_any = table != "corrections" or Folder(self.spark, self.path(table)).has_data()
+        return _read(self.spark, self.root, table, [self.name] if has_any else [])
 
     def values(self) -> DataFrame:
         """The figures that the run put on its dashboards."""
@@ -58,13 +91,14 @@ class Run:
 
     def data_changed(self) -> bool:
         """Whether the run changed more than the stamp of any dashboard."""
-        return not self.read("stamps").where("data_changed").isEmpty()
+        return self.name in self.data_runs
 
 
 class DashboardStore:
-    """Published runs under one root, which carry on from the ``history``'s published tables.
+    """Published runs under one root, which carry on from earlier published tables.
 
-    The history is only read. Without one, the first run starts from nothing.
+    These are the store's own copies, if it has imported any, or else those of ``history``, which
+    are only read. Without either, the first run starts from nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: Sources | None = None) -> None:
@@ -73,25 +107,57 @@ class DashboardStore:
         self._history = history
         self._log = CommitLog(spark, root)
 
+    def import_history(self, history: Sources) -> None:
+        """Copy the earlier published tables, unless that was done, so the store stands alone."""
+        copies = {
+            table: partial(self._copy_of(table).replace, history.read(f"published_{table}"))
+            for table in _INHERITED
+            if not self._copy_of(table).version
+        }
+        concurrently(self._spark, copies)
+
     def runs(self) -> Iterator[Run]:
         """The finished runs, newest first."""
         for entry in self._log.newest_first():
-            yield Run(self._spark, self._root, **entry | {"scope": Scope(entry["scope"])})
+            lists = {name: tuple(entry[name]) for name in ("data_runs", "failed_builders")}
+            yield Run(self._spark, self._root, **entry | lists | {"scope": Scope(entry["scope"])})
 
-    def current(self, table: str, scope: Scope) -> DataFrame:
-        """What the scope's dashboards show now. Metrics come with their stamp rows."""
-        run = next((run for run in self.runs() if run.scope is scope), None)
-        if run is None:
+    def heads(self) -> DataFrame:
+        """The newest head of every dashboard that a finished run has refreshed."""
+        last = next(self.runs(), None)
+        return last.heads() if last else no_rows(self._spark, _STORED["heads"])
+
+    def current(self, table: str, scope: Scope = Scope.EVERY) -> DataFrame:
+        """One of :data:`RUN_TABLES` as the dashboards show it now; metrics with stamp rows."""
+        if not (last := next(self.runs(), None)):
             return scope.own(self._inherited(table))
+        heads = scope.own(last.heads())
+        if table not in DATA_TABLES:
+            newest = {run_id for (run_id,) in heads.select("run_id").distinct().collect()}
+            logs = (
+                run.read(table).join(heads.where(heads.run_id == run.run_id), "segment", "semi")
+                for run in self.runs()
+                if run.run_id in newest or run == last
+            )
+            return union_all(logs)
+        parts = [_shown(heads, _read(self._spark, self._root, table, last.data_runs))]
         if table == "metrics":
-            return with_stamps(run.read(table), run.read("stamps"))
-        return run.read(table)
+            parts = [with_stamps(*parts, heads)]
+        if table in _INHERITED and not self._has_taken_over(scope):
+            parts.append(scope.own(self._inherited(table)).join(heads, "segment", "left_anti"))
+        return union_all(parts)
 
     def metric_history(self) -> DataFrame:
         """The metrics of the history and of all finished runs, as one table."""
-        runs = list(self.runs())
-        metrics, stamps = (_read(self._spark, table, runs) for table in ("metrics", "stamps"))
-        return union_all([with_stamps(metrics, stamps), self._inherited("metrics")])
+        names = [run.name for run in self.runs()]
+        heads = _read(self._spark, self._root, "heads", names).dropDuplicates(["segment", "run_id"])
+        metrics = _shown(heads, _read(self._spark, self._root, "metrics", names))
+        return union_all([with_stamps(metrics, heads), self._inherited("metrics")])
+
+    def export_folder(self, segment: str) -> str | None:
+        """The export that holds a dashboard's current blocks, if any run has published it."""
+        head = self.heads().where(F.col("segment") == segment).first()
+        return head and _path(self._root, head.data_run, "export")
 
     def begin(self, scope: Scope) -> Run:
         """Start an attempt in a folder of its own, whatever earlier attempts left behind."""
@@ -104,16 +170,38 @@ class DashboardStore:
 
     def write(self, run: Run, table: str, rows: DataFrame) -> DataFrame:
         """Write one table of an attempt and return it as read back."""
-        rows.select(*StructType.fromDDL(RUN_TABLES[table]).names).write.parquet(run.path(table))
-        return run.read(table)
+        if table in DATA_TABLES:
+            rows = rows.withColumn("data_run", F.lit(run.name))
+        rows.select(*StructType.fromDDL(_STORED[table]).names).write.parquet(run.path(table))
+        return _read(self._spark, self._root, table, [run.name])
 
     def commit(self, run: Run) -> None:
         """Make an attempt visible. This fails if another run has finished since it began."""
-        self._log.commit(run.version, name=run.name, scope=run.scope.value, run_id=run.run_id)
+        self._log.commit(
+            run.version,
+            name=run.name,
+            scope=run.scope.value,
+            run_id=run.run_id,
+            data_runs=run.data_runs,
+            failed_builders=run.failed_builders,
+        )
+
+    def _has_taken_over(self, scope: Scope) -> bool:
+        """Whether runs have refreshed all of the scope's dashboards, so that none is inherited."""
+        halves = (Scope.OVERALL, Scope.SEGMENTS)
+        parts = [scope] if scope in halves else halves
+        return all(any(run.scope in (part, Scope.EVERY) for run in self.runs()) for part in parts)
+
+    def _copy_of(self, table: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._root}/history/{table}")
 
     def _inherited(self, table: str) -> DataFrame:
-        if self._history is None or table not in ("metrics", "trend"):
-            return no_rows(self._spark, RUN_TABLES[table])
+        if table not in _INHERITED:
+            return no_rows(self._spark, _STORED.get(table, _STAMP)).drop("data_run")
+        if (copy := self._copy_of(table)).version:
+            return copy.read()
+        if self._history is None:
+            return no_rows(self._spark, SCHEMAS[f"published_{table}"])
         return self._history.read(f"published_{table}")
 
 
@@ -123,8 +211,23 @@ def with_stamps(metrics: DataFrame, stamps: DataFrame) -> DataFrame:
     return union_all([metrics, stamps.selectExpr("run_id", "segment", "refreshed_at", *marker)])
 
 
-def _read(spark: SparkSession, table: str, runs: list[Run]) -> DataFrame:
-    if not runs:
-        return no_rows(spark, RUN_TABLES[table])
-    reader = spark.read.schema(RUN_TABLES[table]).options(**STRICT_FILES)
-    return reader.parquet(*(run.path(table) for run in runs))
+def _shown(heads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows to which the heads point, as the heads' own runs show them."""
+    columns = {name: F.col(name) for name in stored.columns if name != "data_run"}
+    if "changed" in columns:
+        columns["changed"] &= F.col("data_changed")
+    if "metric_value" in columns:
+        kept = F.array_contains("kept_keys", F.struct(*METRIC_KEY))
+        columns |= {"run_id": F.col("run_id"), "refreshed_at": F.col("refreshed_at"), "kept": kept}
+    rows = stored.join(heads, ["segment", "data_run"])
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
+
+
+def _read(spark: SparkSession, root: str, table: str, runs: Iterable[str]) -> DataFrame:
+    if not (paths := [_path(root, name, table) for name in runs]):
+        return no_rows(spark, _STORED[table])
+    return spark.read.schema(_STORED[table]).options(**STRICT_FILES).parquet(*paths)
+
+
+def _path(root: str, run: str, table: str) -> str:
+    return f"{root}/runs/{run}/{table}"

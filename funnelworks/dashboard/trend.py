@@ -29,12 +29,15 @@ MIN_BASELINE_VALUES = 7
 NOISE_ALLOWANCE = 2
 
 
-def fresh_series(
-    fresh: Mapping[str, DataFrame], dashboards: DataFrame, launch: Launch
-) -> list[DataFrame]:
-    """The daily series among the results of the builders, under the trend's names."""
-    series = []
-    if "traffic" in fresh:
+def merge_fresh_series(
+    published: DataFrame, fresh: Mapping[str, DataFrame], dashboards: DataFrame, launch: Launch
+) -> DataFrame:
+    """:func:`upsert_trend` with the daily series among the results of the builders."""
+    series, as_given = [], DAILY_MEASURES
+    if "pages" in fresh:
+        series.append(fresh["pages"])
+        as_given += ("op", "web")
+    if "traffic" in fresh and "op" in fresh["traffic"].columns:
         series.append(fresh["traffic"].where("op + web > 0").select("segment", "day", "op", "web"))
     if "leads" in fresh:
         dated = fresh["leads"].where("day IS NOT NULL")
@@ -43,16 +46,19 @@ def fresh_series(
         zeros = dict.fromkeys(DAILY_MEASURES, F.lit(0))
         calendar = date_spine(dashboards, launch.start, launch.today).withColumns(zeros)
         series += [fresh["milestones"], calendar]
-    return series
+    return upsert_trend(published, series, dashboards, as_given)
 
 
 def upsert_trend(
-    published: DataFrame, series: Sequence[DataFrame], dashboards: DataFrame
+    published: DataFrame,
+    series: Sequence[DataFrame],
+    dashboards: DataFrame,
+    as_given: Sequence[str] = DAILY_MEASURES,
 ) -> DataFrame:
     """Merge the dashboards' fresh daily series into the published trend, cell by cell.
 
-    A day that any series has gets its missing sides as zeros. On its new side, the database
-    measures are restated where their series has that day. The others are restated, with 0 for a
+    A day that any series has gets its missing sides as zeros. On its new side, the measures
+    ``as_given`` are restated where their series has that day. The others are restated, with 0 for a
     gap, unless they are nowhere above 0: a series that vanished altogether is taken to be broken.
     Nothing else is touched or deleted. ``changed`` marks the rows that are new or differ.
     """
@@ -62,7 +68,7 @@ def upsert_trend(
     measures = [name for name in TREND_MEASURES if name in rows.columns]
 
     def restated(name: str) -> Column:
-        if name in DAILY_MEASURES:
+        if name in as_given:
             return F.col(name)
         is_alive = F.max(name).over(Window.partitionBy("segment")) > 0
         return F.when(is_alive, F.zeroifnull(name)).alias(name)

@@ -10,7 +10,7 @@ from funnelworks.catalog import QUERIES, purpose
 from funnelworks.cli import main
 from funnelworks.sources.schemas import DATABASE_TABLES
 from tests.support.comparing import assert_rows, by_key
-from tests.support.rows import arrow_table, day, metric, user
+from tests.support.rows import arrow_table, at, day, event, metric, user
 
 
 @pytest.fixture
@@ -47,6 +47,20 @@ def test_sql_takes_named_parameters(spark, command, tables, tmp_path):
     assert_rows(spark.read.parquet(str(output)), [(2,)])
 
 
+def test_events_are_counted_by_the_callers_own_rules(spark, command, tables, tmp_path):
+    props = ['{"app":{"version":"2"},"os":"a"}', '{"app":{"version":"3"},"os":"b"}']
+    folder = tables(product_events=[event(1, "tap", "2026-08-05", props=text) for text in props])
+    days = ["--start", "2026-08-01", "--as-of", "2026-09-01", "--unit", "month"]
+    sources, output = ["--sources", folder, "--output"], tmp_path / "out"
+    command("count", "tap", *days, "--where", "props.app.version=3", *sources, output)
+    counts = by_key(spark.read.parquet(str(output)), "period_start", "n")
+    assert counts == {at("2026-08-01"): 1, at("2026-09-01"): 0}
+
+    settings = ["--set", "where={}", "--set", "breakdown=os"]
+    command("run", "event_property_segmentation", *settings, *sources, f"{output}-os")
+    assert by_key(spark.read.parquet(f"{output}-os"), "os", "events") == {"a": 1, "b": 1}
+
+
 def test_a_refresh_reports_its_run_and_then_passes_the_check(command, tables, tmp_path):
     store = tmp_path / "store"
     assert command("check", "--store", store) == (1, ["FAILED: nothing has been published"])
@@ -55,7 +69,7 @@ def test_a_refresh_reports_its_run_and_then_passes_the_check(command, tables, tm
     status, lines = command("refresh", "--sources", tables(), "--store", store, *outage)
     summary = json.loads(lines[-1])
     assert (status, summary["run_id"], summary["data_changed"]) == (0, 1, True)
-    assert Path(summary["export"]).is_dir()
+    assert Path(summary["export"]).is_dir() and summary["failed_builders"] == ["outcomes"]
     assert any("outcomes: could not be built" in line for line in lines)
     assert command("check", "--store", store)[0] == 0
 

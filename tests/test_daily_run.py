@@ -8,10 +8,11 @@ import pytest
 
 from funnelworks import Sources
 from funnelworks.dashboard import blocks
+from funnelworks.dashboard.corrections import read_corrections
 from funnelworks.dashboard.export import read_payloads
 from funnelworks.dashboard.refresh import IncompleteRunError, refresh
 from funnelworks.dashboard.scope import Scope
-from funnelworks.dashboard.snapshots import check_required_keys, last_snapshot, read_corrections
+from funnelworks.dashboard.snapshots import check_required_keys, last_snapshot
 from funnelworks.dashboard.store import DashboardStore
 from funnelworks.definitions import definition
 from funnelworks.launch import DEFAULT
@@ -24,7 +25,17 @@ from tests.support.comparing import (
     only_row,
     rows_of,
 )
-from tests.support.rows import campaign, campaign_pull, event, metric, stamp, trend_row, trial, user
+from tests.support.rows import (
+    campaign,
+    campaign_pull,
+    event,
+    metric,
+    series_pull,
+    stamp,
+    trend_row,
+    trial,
+    user,
+)
 
 
 @pytest.fixture
@@ -92,6 +103,7 @@ def test_what_depends_on_a_damaged_source_keeps_its_last_values(sources, store,
 @pytest.mark.parametrize("scope", Scope)
 def test_with_every_source_down_a_complete_run_repeats_the_last(spark, sources, store, scope):
     pulls = [campaign_pull(1, {"sent": [5]}, segment=segment) for segment in ("all", "north")]
+    pulls.append(series_pull(FORM_VIEWS[0], {}))
     tables = sources(
         users=[user(1)], subscriptions=[trial(1)], campaigns=[campaign(1)], api_pulls=pulls
     )
@@ -99,8 +111,9 @@ def test_with_every_source_down_a_complete_run_repeats_the_last(spark, sources,
     run = refresh(Sources(spark, f"{before.root}/nowhere"), store, DEFAULT, scope)
     assert not run.data_changed()
     assert_rows(run.values(), rows_of(before.values()))
-    assert only_row(run.read("campaigns"))["sent"] == 5
-    assert run.read("notes").where("kind = 'SOURCE'").count() == 9
+    dashboards, builders = {Scope.EVERY: (2, 9), Scope.PULLED: (1, 11)}.get(scope, (1, 9))
+    assert_rows(run.read("campaigns").select("sent"), [(5,)] * dashboards)
+    assert run.read("notes").where("kind = 'SOURCE'").count() == dashboards * builders
 
 
 def test_a_bad_campaign_pull_does_not_overwrite_published_totals(sources, store):
