@@ -59,11 +59,16 @@ class Sources:
         """The named tables by name, as reports take them in keyword arguments."""
         return {name: self.read(name) for name in names}
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a plain Parquet table as a stream, each once, in the order they land."""
+    def streamable_path(self, name: str) -> str:
+        """Where a table lies, provided that it is set up as plain files. They may be missing."""
         path = self._locations[name]
         if not isinstance(path, str) or StoredTable(self.spark, path).version:
             raise ValueError(f"{name} must be plain Parquet files to be read as a stream")
+        return path
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files of a plain Parquet table as a stream, each once, in the order they land."""
+        path = self.streamable_path(name)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STRICT_FILES)
         # By default Spark skips a file whose time stamp is a week older than the newest one's.
         reader = reader.option("maxFileAge", "36500d")

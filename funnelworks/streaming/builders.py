@@ -1,7 +1,9 @@
 """Builders for the daily run that read only the events and responses that are new."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from funnelworks.dashboard.scope import Scope
@@ -17,16 +19,28 @@ def incremental_builders(
 
     Each catches a stream up, with its state under ``<store>/streams``, and gives the same figures
     as a full scan. The two tables must only ever gain files: a rewritten one would be read again.
+
+    Raises:
+        ValueError: If the tables or the stored state do not suit a stream. Within a run, that
+            would look like an outage and freeze the figures day after day.
     """
+    if scope is Scope.PULLED:
+        raise ValueError("dashboards with pulled traffic have no events to read incrementally")
+    folder = f"{store}/streams/{scope.value}"
+    events = EventTrend(tables.spark, f"{folder}/traffic", launch, scope.by)
+    responses = LeadBuckets(tables.spark, f"{folder}/leads", launch, scope.by)
+    for table, job in {"product_events": events, "form_responses": responses}.items():
+        # A file system that does not answer is an outage, which the builder will report.
+        with suppress(Py4JJavaError):
+            tables.streamable_path(table)
+        job.claim_folder()
 
     def traffic() -> DataFrame:
-        job = EventTrend(tables.spark, f"{store}/streams/{scope.value}/traffic", launch, scope.by)
-        job.catch_up(tables.stream("product_events"))
-        return scope.label(job.daily_traffic())
+        events.catch_up(scope.assign(tables.stream("product_events")))
+        return scope.label(events.daily_traffic())
 
     def leads() -> DataFrame:
-        job = LeadBuckets(tables.spark, f"{store}/streams/{scope.value}/leads", launch, scope.by)
-        job.catch_up(tables.stream("form_responses"))
-        return scope.label(job.bucket_counts())
+        responses.catch_up(scope.assign(tables.stream("form_responses")))
+        return scope.label(responses.bucket_counts())
 
     return {"traffic": traffic, "leads": leads}

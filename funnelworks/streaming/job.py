@@ -43,11 +43,17 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The report as it stands after the last finished batch."""
+        """The report as it stands after the last finished batch, or the last :meth:`settle`."""
+
+    def settle(self) -> None:
+        """Do the work that is due once per catch-up, being too dear to do for every batch.
+
+        Beside a stream that keeps going, call this whenever the result is wanted.
+        """
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "10 minutes"."""
-        self._claim_folder()
+        self.claim_folder()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -60,9 +66,11 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()
+        with temporary_intermediates(self._spark):
+            self.settle()
         return self.result()
 
-    def _claim_folder(self) -> None:
+    def claim_folder(self) -> None:
         """Refuse to add to tables that another job, or other settings, have filled."""
         launch, folder = self._launch, Folder(self._spark, self._folder)
         measured = [str(launch.start), launch.flow, launch.user_type, launch.test_domain]

@@ -1,4 +1,8 @@
-"""Per-person state from streams of meetings and subscriptions, beside a fixed table of users."""
+"""Per-person state from streams of meetings and subscriptions.
+
+Batches are reduced per email or account and stored for everybody. Who is measured is only looked up
+when the results are settled, so no batch reads the users, and a user may arrive after their facts.
+"""
 
 from functools import partial
 
@@ -7,14 +11,14 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.times import instant
 from funnelworks.launch import Launch
-from funnelworks.operators.aggregates import add_up, earliest_per_key
+from funnelworks.operators.aggregates import earliest_per_key, latest_per_key
 from funnelworks.operators.frames import union_all
 from funnelworks.operators.series import count_by_day, first_times
 from funnelworks.plans.meetings import planned_times
 from funnelworks.plans.population import flow_population, since_launch
-from funnelworks.plans.trials import TRIAL_ORDER, lifecycle_bucket, newest_trials
-from funnelworks.runtime import materialize
+from funnelworks.plans.trials import lifecycle_bucket, newest_trials
 from funnelworks.streaming.job import StreamJob
+from funnelworks.streaming.revisions import RevisedTable
 
 
 class FirstMeetings(StreamJob):
@@ -24,43 +28,37 @@ class FirstMeetings(StreamJob):
         super().__init__(spark, folder, launch)
         self._emails = flow_population(users, launch).select("email").distinct()
         self._people = self._table("people", merge=partial(earliest_per_key, key="email"))
-        self._counts = self._table("counts", merge=lambda rows: add_up([rows], ["day"]))
+        self._counts = self._table("counts")
 
     def prepare(self, meetings: DataFrame) -> DataFrame:
         return planned_times(meetings).selectExpr("email", "booking_at AS bk", "consult_at AS md")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        firsts = first_times(batch, "email", self._launch.start)
-        after = materialize(firsts.join(self._emails, "email"))
-        before = after.limit(0)
-        if self._people.version:
-            before = materialize(self._people.read_matching(after.select("email")))
-            after = earliest_per_key(before.unionByName(after), "email")
-
-        gained = count_by_day(after, ["bk", "md"])
-        lost = count_by_day(before, ["bk", "md"]).selectExpr("day", "-bk AS bk", "-md AS md")
-        # The counts go first: once the people are stored, a replay would find nobody moved.
-        self._counts.add_batch(add_up([gained, lost], ["day"]), number)
-        self._people.add_batch(after, number)
+        self._people.add_batch(first_times(batch, "email", self._launch.start), number)
+
+    def settle(self) -> None:
+        attended = F.when(F.col("md") < instant(self._launch.as_of), F.col("md"))
+        people = self._people.read().join(self._emails, "email").withColumn("md", attended)
+        counts = count_by_day(people, ["bk", "md"])
+        self._counts.replace(counts.where(F.col("day") <= self._launch.today))
 
     def result(self) -> DataFrame:
-        still_ahead = self._people.read().where(F.col("md") >= instant(self._launch.as_of))
-        not_yet = still_ahead.selectExpr("to_date(md) AS day", "-1 AS md")
-        counts = add_up([self._counts.read(), not_yet], ["day"])
-        return counts.where(F.expr("bk + md > 0") & (F.col("day") <= self._launch.today))
+        return self._counts.read()
 
 
 class TrialMembers(StreamJob):
     """The trial members and their buckets, from two streams.
 
-    Every email with a trial or a scheduled meeting is kept, so meetings may come first. Its newest
-    trial, first consult and last scheduled start are enough to tell its bucket at any moment.
+    An account's newest trial, and an email's first consult and last scheduled start, are enough to
+    tell a member's bucket at any moment, in whatever order they arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, launch: Launch) -> None:
         super().__init__(spark, folder, launch)
         self._users = users
-        self._people = self._table("people", merge=_one_row_per_person)
+        self._trials = self._table("trials", merge=_newest_per_account)
+        self._meetings = self._table("meetings", merge=_times_per_email)
+        self._members = RevisedTable(spark, f"{folder}/members", ["email"])
 
     def prepare(self, subscriptions: DataFrame, meetings: DataFrame) -> DataFrame:
         trials = subscriptions.where(F.col("trial_end_at").isNotNull() & since_launch(self._launch))
@@ -69,25 +67,29 @@ class TrialMembers(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         subscriptions = batch.where("subscription IS NOT NULL").select("subscription.*")
-        trial = F.struct(*TRIAL_ORDER, "active").alias("trial")
-        trials = newest_trials(self._users, subscriptions, self._launch).select("email", trial)
-        changes = union_all([trials, batch.where("subscription IS NULL")])
-        self._people.add_batch(_one_row_per_person(changes), number)
+        self._trials.add_batch(_newest_per_account(subscriptions), number)
+        self._meetings.add_batch(_times_per_email(batch.where("subscription IS NULL")), number)
 
-    def result(self) -> DataFrame:
+    def settle(self) -> None:
         now = instant(self._launch.as_of)
-        state = {
-            "active": F.col("trial.active"),
-            "attended": F.col("consult_at") < now,
-            "upcoming": F.col("scheduled_at") >= now,
-        }
-        members = self._people.read().where("trial IS NOT NULL").withColumns(state)
-        return members.select("email", "trial.subscription_id", lifecycle_bucket().alias("bucket"))
-
-
-def _one_row_per_person(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("email").agg(
-        F.max("trial").alias("trial"),
-        F.min("consult_at").alias("consult_at"),
-        F.max("scheduled_at").alias("scheduled_at"),
+        flags = {"attended": F.col("consult_at") < now, "upcoming": F.col("scheduled_at") >= now}
+        members = (
+            newest_trials(self._users, self._trials.read(), self._launch)
+            .join(self._meetings.read(), "email", "left")
+            .withColumns(flags)
+            .select("email", "subscription_id", lifecycle_bucket().alias("bucket"))
+        )
+        self._members.restate(members, self._members.revision + 1)
+
+    def result(self) -> DataFrame:
+        return self._members.read()
+
+
+def _newest_per_account(trials: DataFrame) -> DataFrame:
+    return latest_per_key(trials, ["user_id"], ["created_at", "id"])
+
+
+def _times_per_email(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("email").agg(
+        F.min("consult_at").alias("consult_at"), F.max("scheduled_at").alias("scheduled_at")
     )

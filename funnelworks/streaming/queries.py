@@ -18,6 +18,7 @@ from funnelworks.streaming.codes import CodeVerification
 from funnelworks.streaming.counts import EventTrend, LeadBuckets
 from funnelworks.streaming.landing import land_new_arrivals
 from funnelworks.streaming.people import FirstMeetings, TrialMembers
+from funnelworks.streaming.subscriptions import SubscriptionHistory
 
 
 def stream_landing_refresh(
@@ -87,3 +88,11 @@ def stream_campaign_totals(spark: SparkSession, folder: str, store: str | None =
     tables = Sources(spark, folder)
     job = CampaignTotals(spark, store or new_folder(spark, "campaign-totals"), tables.campaigns)
     return job.catch_up(tables.stream("api_pulls"))
+
+
+def stream_subscription_history(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
+    """Keep each subscription's active and cancelled periods current as billing changes arrive."""
+    job = SubscriptionHistory(spark, store or new_folder(spark, "subscription-history"))
+    return job.catch_up(Sources(spark, folder).stream("subscription_changes"))

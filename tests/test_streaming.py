@@ -21,19 +21,21 @@ from funnelworks.plans.traffic import SITE_VIEW, STEP_EVENTS
 from funnelworks.runtime import shared_folder
 from funnelworks.sources.files import CommitLog
 from funnelworks.sources.schemas import SCHEMAS
+from funnelworks.sources.stored import StoredTable
 from funnelworks.streaming import queries
 from funnelworks.streaming.builders import incremental_builders
 from funnelworks.streaming.counts import EventTrend
 from funnelworks.streaming.landing import LANDED_TABLES
 from tests.support.comparing import assert_matches_sql, assert_rows, by_key, only_row, rows_of
-from tests.support.rows import AS_OF, add_file, at, day, event, meeting, trial, user
+from tests.support.rows import AS_OF, add_file, at, change, day, event, meeting, trial, user
 
-# Each job with the tables that it reads as streams, and the number of tables that it keeps.
+# Each job with the tables that it reads as streams, and the number of tables that a batch writes.
 JOBS = [
     (queries.stream_event_trend, ["product_events"], 2),
     (queries.stream_lead_buckets, ["form_responses"], 2),
-    (queries.stream_first_meetings, ["meetings"], 2),
-    (queries.stream_trial_members, ["subscriptions", "meetings"], 1),
+    (queries.stream_first_meetings, ["meetings"], 1),
+    (queries.stream_trial_members, ["subscriptions", "meetings"], 2),
+    (queries.stream_subscription_history, ["subscription_changes"], 1),
     (queries.stream_otp_verification, ["product_events"], 2),
     (queries.stream_campaign_totals, ["api_pulls"], 1),
 ]
@@ -146,6 +148,51 @@ def test_a_meeting_may_come_first_and_an_older_trial_last(spark, tables, store):
         assert (member["subscription_id"], member["bucket"]) == (5, "seen")
 
 
+def test_a_user_may_arrive_after_their_trial_and_meeting_and_may_leave(spark, tables, tmp_path):
+    folder = tables(subscriptions=[trial(1)], meetings=[meeting(1)])
+
+    def counted() -> list[int]:
+        jobs = queries.stream_trial_members, queries.stream_first_meetings
+        return [job(spark, folder, store=str(tmp_path / job.__name__)).count() for job in jobs]
+
+    assert counted() == [0, 0]
+    add_file(folder, "users", [user(1)])
+    assert counted() == [1, 2]
+    max(Path(folder).glob("users.parquet/*")).unlink()
+    assert counted() == [0, 0]
+
+
+def test_late_changes_split_move_and_join_stored_periods(spark, tables, store):
+    folder = tables(subscription_changes=[change(2, True, "2026-08-01")])
+
+    def periods_after(*changes: tuple[bool, int]) -> list[tuple]:
+        arrival = [change(1, active, f"2026-08-0{n}") for active, n in changes]
+        add_file(folder, "subscription_changes", arrival)
+        stored = queries.stream_subscription_history(spark, folder, store)
+        days = "day(valid_from)", "day(valid_to)", "active"
+        return rows_of(stored.where("subscription_id = 1").selectExpr(*days))
+
+    assert periods_after((True, 2), (True, 8)) == [(2, None, True)]
+    assert periods_after((False, 5), (True, 1)) == [(1, 5, True), (5, 8, False), (8, None, True)]
+    assert periods_after((True, 5)) == [(1, None, True)]
+    written = spark.read.parquet(f"{store}/periods/data")
+    assert written.where("subscription_id = 2").count() == 1
+
+
+def test_an_unsuitable_set_up_fails_before_anything_is_published(spark, tables, tmp_path, store):
+    sources = Sources(spark, tables(product_events=[event(1, SITE_VIEW, "2026-08-01")]))
+    StoredTable(spark, loaded := str(tmp_path / "loaded")).replace(sources.product_events)
+    with pytest.raises(ValueError, match="plain Parquet"):
+        incremental_builders(sources.replacing(product_events=loaded), store, DEFAULT, Scope.EVERY)
+
+    missing = sources.replacing(product_events=f"{loaded}-nowhere")
+    builders = incremental_builders(missing, store, DEFAULT, Scope.EVERY)
+    with pytest.raises(ValueError, match="spring_flow"):
+        incremental_builders(missing, store, Launch(flow="spring_flow"), Scope.EVERY)
+    run = refresh(missing, DashboardStore(spark, store), DEFAULT, Scope.EVERY, stand_ins=builders)
+    assert (run.version, run.failed_builders) == (1, ("traffic",))
+
+
 def test_a_resumed_stream_reports_as_of_its_new_moment(spark, tables, tmp_path):
     folder = tables(
         users=[user(1)],
