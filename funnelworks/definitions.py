@@ -1,7 +1,8 @@
 """Plain-SQL definitions of the queries, in DuckDB's dialect, which the tests compare them with.
 
 Each lies in the ``sql`` folder of the package that holds the query and assumes the default
-launch. ``${other}`` in a file stands for the result of the definition named ``other``.
+launch. ``${other}`` in a file stands for the result of the definition named ``other``. The files
+are not installed with the package, so this module works only in a checkout.
 """
 
 from functools import cache
