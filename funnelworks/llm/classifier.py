@@ -4,6 +4,7 @@ It is trained on a bounded sample by stochastic gradient descent and calibrated
 sample which training does not see. Executors apply it to whole texts.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -130,9 +131,11 @@ def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> tuple[l
         raise ValueError(f"there are more labels than the {training.max_rows} rows of the sample")
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(1 << 53)) / (1 << 53)
     # Scaled by its label's size, a uniform draw is about the row's rank among those of its label.
+    rank = draw * F.col("count")
     chosen = (
         labelled.join(F.broadcast(counts), "label")
-        .orderBy(draw * F.col("count"), "doc_id", "label")
+        .where(rank < 2 * _quota(list(totals.values()), training.max_rows))
+        .orderBy(rank, "doc_id", "label")
         .limit(training.max_rows)
     )
     size = F.lit(training.passage_chars)
@@ -149,6 +152,11 @@ def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> tuple[l
     return sample.collect(), totals
 
 
+def _quota(sizes: list[int], rows: int) -> int:
+    """How many rows each label must give, if it has them, for so many in all."""
+    return bisect_left(range(rows), rows, key=lambda quota: np.minimum(sizes, quota).sum())
+
+
 def _descend(
     texts: Sequence[str], targets: np.ndarray, classes: int, training: Training
 ) -> np.ndarray:
