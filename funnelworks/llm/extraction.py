@@ -8,6 +8,7 @@ declares to be furniture is never content, but its links still tell what is usua
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -103,6 +104,8 @@ class _Page:
         content = [node for node in reversed(nodes) if self.chars[node.index]]
         self.headline_in = {node.parent: node.index for node in content if node.tag == "h1"}
         self.with_paragraphs = {node.parent for node in content if node.tag == "p"}
+        self.texts = [node.index for node in reversed(content) if not node.tag]
+        self.loose = [n.index for n in content if not n.parent and n.tag not in CONTAINERS]
 
     def article(self) -> Iterator[str]:
         """The article's pieces of text, with a space wherever a block starts or ends."""
@@ -145,6 +148,14 @@ class _Page:
         def holds(node: Node, name: str) -> int:
             return tallies[name][node.stop] - tallies[name][node.index]
 
+        def wraps_article(node: Node) -> bool:
+            """A form, or a layout class such as "with-sidebar", may be around the article."""
+            has_first_heading = holds(node, "heading") and not tallies["heading"][node.index]
+            has_headline = holds(node, "h1") if holds(nodes[0], "h1") else has_first_heading
+            is_most = 2 * holds(node, "chars") > holds(nodes[0], "chars")
+            is_story = holds(node, "h1") and (node.tag == "article" or holds(node, "p") > 2)
+            return bool(has_headline and holds(node, "p") and (is_most or is_story))
+
         def is_furniture(node: Node) -> bool:
             if node.tag in UNSEEN_TAGS or (node.attributes and _is_hidden(node)):
                 return True
@@ -153,10 +164,7 @@ class _Page:
                 return False
             if marks == {"header"} and self.article_of[node.index] and holds(node, "heading"):
                 return False
-            # A form or a layout class such as "with-sidebar" may wrap the article itself.
-            is_most = 2 * holds(node, "chars") > holds(nodes[0], "chars")
-            is_wrapper = is_most and holds(node, "h1") and holds(node, "p")
-            return node.tag in FURNITURE_TAGS or marks == {"header"} or not is_wrapper
+            return node.tag in FURNITURE_TAGS or marks == {"header"} or not wraps_article(node)
 
         excluded = [False] * len(nodes)
         for node in nodes[1:]:
@@ -197,7 +205,7 @@ class _Page:
                 continue
             if chosen[node.parent]:
                 is_menu = self._is_menu(node) and self.density[at] <= threshold
-                chosen[at] = not (is_menu or self._is_thread(node))
+                chosen[at] = not (is_menu or self._is_thread(node) or self._frames_loose_text(node))
             elif node.parent in reached and self._continues(node, heart):
                 chosen[at] = not self._is_menu(node)
             elif node.parent in reached and self.density[at] >= threshold:
@@ -248,6 +256,12 @@ class _Page:
             node, heart = self.nodes[node.parent], self.nodes[heart.parent]
         return node is heart
 
+    def _frames_loose_text(self, node: Node) -> bool:
+        """Whether a box stands before or after an article that lies directly in the body."""
+        is_loose = not node.parent and 0 in self.headline_in and 0 in self.with_paragraphs
+        is_small = 2 * self.chars[node.index] < self.chars[0]
+        return is_loose and is_small and not self.loose[-1] <= node.index <= self.loose[0]
+
     def _is_menu(self, node: Node) -> bool:
         at = node.index
         is_linked = self.links[at] > 1 and self.link_chars[at] > MAX_LINK_SHARE * self.chars[at]
@@ -261,9 +275,8 @@ class _Page:
         while at < node.stop:
             child = self.nodes[at]
             if self.chars[at] and child.tag not in HEADINGS:
-                inside = range(at, child.stop)
-                texts = (one for one in inside if self.chars[one] and not self.nodes[one].tag)
-                if child.tag not in ("article", "div") or not self.in_link[next(texts)]:
+                first_text = self.texts[bisect_left(self.texts, at)]
+                if child.tag not in ("article", "div") or not self.in_link[first_text]:
                     return False
                 boxes += 1
             at = child.stop

@@ -41,6 +41,9 @@ LAYOUTS = {
     "unclosed": f"<title>T</title><nav>{LINKS}</nav><article><h1>Title</h2><p><b>{ONE}<br><p>Short."
     f"<p>{TWO}",
     "bare": STORY,
+    "loose": f"<div>We use cookies.</div>{LINKS}{STORY}<div><p>Imprint</p></div>",
+    "lesser headline": f'<div class="with-sidebar">{STORY.replace("h1>", "h2>")}</div>',
+    "tagged": f'<article class="tag-social">{STORY}</article><p class="comment">{THREE * 9}</p>',
 }
 
 
