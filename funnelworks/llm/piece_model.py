@@ -2,12 +2,8 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from funnelworks.llm.batches import as_lists, bounds_of, list_lengths
-
 # The character by which model files write a space.
 SPACE_MARK = "▁"
 
@@ -37,9 +33,9 @@ class PieceModel:
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.byte_ids: dict[int, int] = {}
-        self._prefix = b" " if normalizer.get(_ADD_DUMMY_PREFIX, True) else b""
+        self.adds_space = bool(normalizer.get(_ADD_DUMMY_PREFIX, True))
         kinds = [dict(_fields(v)).get(_PIECE_TYPE, _NORMAL) for key, v in fields if key == _PIECES]
-        self._surfaces = pa.array([self._add(*piece) for piece in enumerate(kinds)], pa.binary())
+        self.surfaces = [self._add(*piece) for piece in enumerate(kinds)]
         self.longest = max(map(len, self.ids), default=1)
         self.splits_at_words = not any(" " in piece.lstrip(" ") for piece in self.ids)
 
@@ -47,15 +43,6 @@ class PieceModel:
         """The text after the model's own normalization rules, as it is segmented."""
         return self._processor.normalize(text).replace(SPACE_MARK, " ")
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of each list of ids. An id that is null or not in the model reads as unknown."""
-        ids = lists.flatten().fill_null(self.unknown_id).to_numpy().copy()
-        ids[(ids < 0) | (ids >= len(self._surfaces))] = self.unknown_id
-        surfaces = as_lists(self._surfaces.take(ids), bounds_of(list_lengths(lists)))
-        joined = pc.binary_join(surfaces, b"").to_pylist()
-        texts = [text.removeprefix(self._prefix).decode(errors="replace") for text in joined]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
     def _add(self, piece_id: int, kind: int) -> bytes:
         """Enter a piece in the tables and return the bytes that it stands for."""
         piece = self._processor.id_to_piece(piece_id).replace(SPACE_MARK, " ")

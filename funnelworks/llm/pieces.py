@@ -6,17 +6,19 @@ matrices tells where the best path crosses each boundary, after which every chun
 its own. A text of one chunk has known states at both ends, so it is backtraced where it is read.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.batches import list_lengths, runs, text_slices
-from funnelworks.llm.corpus import IDENTITY, identity, valid_text
+from funnelworks.llm.batches import text_slices
+from funnelworks.llm.corpus import IDENTITY, identity, let, valid_text
 from funnelworks.llm.lattice import Lattice, boundary_states
 from funnelworks.llm.piece_model import PieceModel
 from funnelworks.llm.word_cache import WordCache, encode_each
@@ -26,7 +28,6 @@ from funnelworks.runtime import materialize
 
 CHUNK_CHARS = 1 << 14
 
-_DECODED_AT_ONCE = 1 << 19
 _REMEMBERED_CHUNKS = 32
 _CHUNK = "digest STRING, chunk INT"
 
@@ -64,14 +65,17 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     encoding up to the model's normalization, in which U+2581 always becomes a space.
     """
     model = PieceModel(Path(model_file).read_bytes())
+    listing = json.dumps([b64encode(surface).decode() for surface in model.surfaces])
+    surfaces = F.from_json(F.lit(listing), "array<binary>").cast("array<string>")
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for rows in runs(list_lengths(lists), _DECODED_AT_ONCE):
-                yield model.decode(lists[rows])
+    def surface(piece: Column) -> Column:
+        is_known = piece.between(0, len(model.surfaces) - 1)
+        return surfaces[F.when(is_known, piece).otherwise(model.unknown_id)]
 
-    return encoded.withColumn("text", decode("ids"))
+    text = F.make_valid_utf8(F.array_join(F.transform("ids", surface), ""))
+    if model.adds_space:
+        text = let(text, lambda whole: F.substr(whole, 1 + whole.startswith(" ").cast("int")))
+    return encoded.withColumn("text", text)
 
 
 def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:

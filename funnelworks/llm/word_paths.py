@@ -15,7 +15,7 @@ from funnelworks.llm.word_cache import IDS
 _IN_STEP_CHARS = 64
 
 _CODE_POINTS = 0x110000
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
