@@ -82,7 +82,7 @@ class Builders:
 
     def members(self) -> DataFrame:
         """The trial members, in the columns that the tree and the verdicts are counted from."""
-        facts = self.tables.several("subscriptions", "meetings")
+        facts = self.tables.several("meetings", "subscriptions")
         users = self.scope.assign(self.tables.users)
         members = trial_members(users, **facts, launch=self.launch, by=self.scope.by)
         return members.select(*self.scope.by, "user_id", "active", "bucket", "stuck_reason")

@@ -138,15 +138,17 @@ def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _
 
 def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch: Launch) -> Run:
     """Compute the merged tables once; then check and compare them, and store what has changed."""
-    merges = {name: partial(materialize, rows) for name, rows in draft.data.items()}
-    data = concurrently(run.spark, merges)
+    # In a store's first run every dashboard is new, so the tables are stored as they come.
+    is_first = run.version == 1
+    compute = partial(store.write, run) if is_first else lambda _, rows: materialize(rows)
+    merges = {name: partial(compute, name, rows) for name, rows in draft.data.items()}
+    data = {name: rows.drop("data_run") for name, rows in concurrently(run.spark, merges).items()}
     stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
     stamps = draft.dashboards.withColumns(stamp)
     heads = _heads(data, last["campaigns"], store.heads(), run).withColumns(stamp)
 
-    # In a store's first run every dashboard is new, so there is nothing to sort out.
-    changed, dashboards, data_runs = data, draft.dashboards, [run.name]
-    if run.version > 1:
+    changed, dashboards, data_runs = {}, draft.dashboards, [run.name]
+    if not is_first:
         carried = store.heads().join(draft.dashboards, "segment", "left_anti")
         heads = materialize(heads.unionByName(carried))
         data_runs = sorted(name for (name,) in heads.select("data_run").distinct().collect())
@@ -158,7 +160,7 @@ def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch:
     finishing = {
         **{n: partial(store.write, run, n, rows) for n, rows in tables.items() if rows is not None},
         "keys": lambda: _require_keys(with_stamps(data["metrics"].withColumns(stamp), stamps)),
-        "export": lambda: _export(changed, dashboards, run.export_folder),
+        "export": lambda: _export(data | changed, dashboards, run.export_folder),
     }
     concurrently(run.spark, finishing)
     return replace(run, data_runs=tuple(data_runs), failed_builders=draft.failed_builders)

@@ -32,7 +32,7 @@ _VALUE = "segment string, block string, metric string, side string, metric_value
 _STAMP = "run_id bigint, segment string, refreshed_at timestamp_ntz, data_changed boolean"
 _TOTALS = ", ".join(f"{name} bigint" for name in CAMPAIGN_TOTALS)
 _STORED = {
-    "metrics": f"{_VALUE}, changed boolean, data_run string",
+    "metrics": f"{_VALUE}, kept boolean, changed boolean, data_run string",
     "trend": f"{SCHEMAS['published_trend']}, changed boolean, data_run string",
     "campaigns": f"segment string, {SCHEMAS['campaigns']}, {_TOTALS}, ok boolean, data_run string",
     "notes": NOTE_SCHEMA,
