@@ -21,8 +21,9 @@ from funnelworks.llm.subwords import BUCKETS, Subwords
 LETTER = r"\p{L}"
 
 _CALIBRATE_ONE_IN = 5
+_UNUSUAL_SHARE = 0.01
 _MIN_STEPS = 2000
-_SHARPNESSES = 2.0 ** np.arange(-2, 3.5, 0.5)
+_SHARPNESSES = 2.0 ** np.arange(-2, 6.5, 0.5)
 _HALF_TRUSTS = (0.0, *4.0 ** np.arange(1, 6))
 # Weights are multiples of this, so that their sums are exact in whatever order they are added.
 _WEIGHT_STEP = 2.0**-16
@@ -210,10 +211,12 @@ def _calibrated(
     # Where labels are noisy, no limit makes predictions surer than they are on whole passages.
     enough = np.flatnonzero(precision >= training.precision * right[:passages].mean())
     refused = order[enough[-1] + 1 :] if len(enough) else order
+    # One confident miss on a mislabelled excerpt must not get ordinary passages rejected.
+    ceiling = np.quantile(chances[:passages].max(axis=1), _UNUSUAL_SHARE) * training.precision
     return replace(
         model,
-        min_confidence=float(chances[refused].max(initial=0.5)),
-        min_familiarity=float(np.quantile(familiarity[:passages], 0.01)) / 2,
+        min_confidence=float(max(0.5, min(chances[refused].max(initial=0), ceiling))),
+        min_familiarity=float(np.quantile(familiarity[:passages], _UNUSUAL_SHARE)) / 2,
     )
 
 

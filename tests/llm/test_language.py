@@ -72,6 +72,24 @@ def test_scores_of_single_words_say_how_often_they_are_right(model):
     assert chances.max(axis=1).mean() == pytest.approx(right.mean(), abs=0.08)
 
 
+def test_the_limit_rises_for_languages_that_short_texts_do_not_tell_apart(spark, model):
+    def dialect(seed: int, lang: str, words: int) -> str:
+        own = np.random.default_rng(seed).random(words) < 0.2
+        return " ".join(prose(seed * 99 + n, 1, lang if own[n] else "en") for n in range(words))
+
+    truth = np.array(["de", "fr"] * 500)
+    rows = [(key, dialect(key, lang, 60), lang) for key, lang in enumerate(truth.tolist())]
+    close = fit_language_model(documents(spark, rows))
+    # The precision of 0.99 is promised for whole passages and excerpts together.
+    sizes = np.repeat([1, 2, 4, 8, 16, 60, 60, 60, 60, 60], 100).tolist()
+    unseen = [dialect(5000 + at, lang, sizes[at]) for at, lang in enumerate(truth)]
+    scores, _, counts = close.measure(pa.array(unseen))
+    chances = close.posteriors(scores, counts)
+    right = np.array(close.labels)[chances.argmax(axis=1)] == truth
+    assert close.min_confidence > model.min_confidence
+    assert right[chances.max(axis=1) > close.min_confidence].mean() > 0.97 > right.mean()
+
+
 def test_the_whole_text_decides_and_strange_ones_are_rejected(spark, model):
     verdicts = {
         f"{prose(1, 3000, 'en')} {prose(2, 30_000, 'de')}": ("de", False),
