@@ -10,8 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.corpus import IDENTITY, SPACED_WORD, identity, let, text_or_empty
-from funnelworks.llm.corpus import unused_name, words_of
+from funnelworks.llm.corpus import (
+    IDENTITY,
+    SPACED_WORD,
+    identity,
+    let,
+    text_or_empty,
+    unused_name,
+    words_of,
+)
 from funnelworks.operators.joins import lookup
 from funnelworks.runtime import materialize
 

@@ -18,8 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.llm.batches import bounds_of, list_items, list_lengths, runs
-from funnelworks.llm.corpus import IDENTITY, identity, keep_listed, let, lower_ascii
-from funnelworks.llm.corpus import text_or_empty, words_of
+from funnelworks.llm.corpus import (
+    IDENTITY,
+    identity,
+    keep_listed,
+    let,
+    lower_ascii,
+    text_or_empty,
+    words_of,
+)
 from funnelworks.operators.graphs import connected_components
 from funnelworks.operators.joins import lookup
 from funnelworks.operators.skew import shuffle_width
