@@ -193,8 +193,9 @@ def combine_totals(dashboards: DataFrame, **fresh: DataFrame) -> DataFrame:
     picked, structs = defaultdict(list), []
     for builder, names in _TOTALS.items():
         found = fresh[builder].columns if builder in fresh else []
-        for name in filter(found.__contains__, [*names, "failed"]):
-            picked[fresh[builder]].append(f"{name} AS {builder}_{name}")
+        for name in (*names, "failed"):
+            if name in found:
+                picked[fresh[builder]].append(f"{name} AS {builder}_{name}")
         is_known = f"{builder}_failed = 0" if "failed" in found else "true"
         values = {name: f"{builder}_{name}" if name in found else "NULL" for name in names}
         fields = (f"IF({is_known}, bigint({value}), NULL) AS {n}" for n, value in values.items())
