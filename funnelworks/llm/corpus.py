@@ -75,6 +75,7 @@ def keep_listed(docs: DataFrame, listed: DataFrame, once: bool = False) -> DataF
     With ``once``, only one of several rows with the same id and text stays.
     """
     key = unused_name(docs, "identity")
-    keys = listed.select(F.struct(*IDENTITY).alias(key))
-    kept = docs.withColumn(key, F.struct(*identity())).join(keys, key, "left_semi")
+    # A struct would be cast for the join, and the texts then be shuffled again to drop repeats.
+    keys = listed.select(F.concat_ws(":", *IDENTITY).alias(key))
+    kept = docs.withColumn(key, F.concat_ws(":", *identity())).join(keys, key, "left_semi")
     return (kept.dropDuplicates([key]) if once else kept).drop(key)

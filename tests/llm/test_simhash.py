@@ -7,7 +7,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from funnelworks.llm.corpus import identity, keep_listed, read_table
 from funnelworks.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from funnelworks.runtime import materialize
 from tests.llm.samples import documents, odd_rows, prose, with_clashes
 from tests.support.comparing import assert_rows, rows_of
 
@@ -75,6 +77,12 @@ def test_groups_of_documents_equal_those_of_all_pairs(at_scale):
     assert_rows(found.select("doc_id", "fingerprint", "component_id"), expected)
 
 
+def test_the_texts_and_the_list_of_keepers_are_shuffled_once_each(at_scale, tiny, capsys):
+    docs = read_table(at_scale, tiny, "documents")
+    keep_listed(docs, materialize(docs.select(*identity())), once=True).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = odd_rows()
     kept = drop_near_duplicates(with_clashes(documents(spark, rows + [(None, rows[4][1])])))
