@@ -153,3 +153,5 @@ def _backtrace(model: PieceModel, batches: Batches) -> Batches:
             encode = WordCache(trace) if model.splits_at_words else partial(encode_each, trace)
         ids = pc.if_else(batch["text"].is_valid(), encode(batch["text"].fill_null("")), None)
         yield batch.drop_columns("text").append_column("ids", ids)
+        # Arrow's allocator would otherwise keep the cache's earlier copies in the worker.
+        pa.default_memory_pool().release_unused()
