@@ -160,14 +160,17 @@ class _Page:
             if node.tag in UNSEEN_TAGS or (node.attributes and _is_hidden(node)):
                 return True
             marks = _marks(node)
-            if not marks or holds(node, "main"):
+            if not marks or in_code[node.index] or holds(node, "main"):
                 return False
             if marks == {"header"} and self.article_of[node.index] and holds(node, "heading"):
                 return False
             return node.tag in FURNITURE_TAGS or marks == {"header"} or not wraps_article(node)
 
-        excluded = [False] * len(nodes)
+        # Within code, class names such as "comment" only colour the syntax.
+        excluded, in_code = [False] * len(nodes), [False] * len(nodes)
         for node in nodes[1:]:
+            in_code[node.index] = in_code[node.parent] or nodes[node.parent].tag in ("pre", "code")
+            in_code[node.index] &= node.tag not in BLOCKS
             excluded[node.index] = excluded[node.parent] or bool(node.tag and is_furniture(node))
         return excluded
 
@@ -199,6 +202,7 @@ class _Page:
         threshold = min(self.density[at] for at in path)
         chosen, reached = [False] * len(self.nodes), set(path)
         chosen[heart.index] = True
+        alike = self._laid_out_like([self.nodes[at] for at in sorted(path)])
         for node in self.nodes[1:]:
             at = node.index
             if self.excluded[at] or at in path:
@@ -212,7 +216,7 @@ class _Page:
                 reached.add(at)
                 is_large = self.density_sum[at] >= MIN_PART_SHARE * self.density_sum[heart.index]
                 is_prose = is_large and at in self.with_paragraphs
-                chosen[at] = is_prose and self._is_laid_out_like(node, heart)
+                chosen[at] = is_prose and at in alike
         return chosen
 
     def _heart(self) -> Node:
@@ -250,11 +254,14 @@ class _Page:
         is_alike = _kind(node) == _kind(heart) and node.index in self.with_paragraphs
         return is_alike and (in_same_text or heart.tag == "section" or "class" in heart.attributes)
 
-    def _is_laid_out_like(self, node: Node, heart: Node) -> bool:
-        """Whether the same tags and classes lead down to both from their common ancestor."""
-        while node is not heart and _kind(node) == _kind(heart):
-            node, heart = self.nodes[node.parent], self.nodes[heart.parent]
-        return node is heart
+    def _laid_out_like(self, path: list[Node]) -> set[int]:
+        """The nodes to which the same tags and classes lead down as to the end of this path."""
+        depths = {0: 0}
+        for node in self.nodes[1:]:
+            depth = depths.get(node.parent, len(path)) + 1
+            if depth < len(path) and _kind(node) == _kind(path[depth]):
+                depths[node.index] = depth
+        return {at for at, depth in depths.items() if depth == len(path) - 1}
 
     def _frames_loose_text(self, node: Node) -> bool:
         """Whether a box stands before or after an article that lies directly in the body."""
@@ -302,4 +309,4 @@ def _marks(node: Node) -> set[str]:
         words = _NAME_WORD.findall(" ".join(filter(None, names)))
         marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
         marks |= FURNITURE_ROLES & {found.get("role")}
-    return marks
+    return marks - {"header"} if node.tag in ("thead", "tr", "th") else marks

@@ -1,6 +1,7 @@
 """A forgiving element tree of a web page, built on the standard library's tokenizer."""
 
-from collections import Counter
+import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -15,6 +16,7 @@ BLOCKS = (CONTAINERS | HEADINGS).union(
     summary table tbody tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 # An opening tag ends an open element of the first set, unless one of the second is open within it.
 _IMPLIED_ENDS = {
@@ -45,9 +47,13 @@ class Node:
 
 
 def parse_page(html: str) -> list[Node]:
-    """The nodes of a page with character references decoded. The first is the body."""
+    """The nodes of a page with character references decoded. The first is the body.
+
+    As in a browser, a tag or comment that the page's end cuts off is dropped.
+    """
+    cut_off = _MARKUP_START.search(html, html.rfind(">") + 1)
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(html[: cut_off.start()] if cut_off else html)
     builder.close()
     return builder.nodes
 
@@ -57,7 +63,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", 0, 0, 1)]
         self._open = self.nodes[:]
-        self._open_tags = Counter()
+        self._open_by_tag: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
@@ -70,18 +76,23 @@ class _TreeBuilder(HTMLParser):
         node.attributes.update(attrs)
         if tag not in _VOID:
             self._open.append(node)
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(node.index)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             tag = self._open[-1].tag
-        if tag in ("p", "br") and not self._open_tags[tag]:
+        if tag in ("p", "br") and not self._open_by_tag[tag]:
             self._append("br")
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
         self._append(None).text = data
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """The page is fed whole, so a comment without an end takes all the rest."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
@@ -97,17 +108,19 @@ class _TreeBuilder(HTMLParser):
         return self.nodes[index]
 
     def _end_sibling(self, siblings: set[str], walls: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in siblings):
-            tags = (node.tag for node in reversed(self._open))
-            nearest = next(tag for tag in tags if tag in siblings or tag in walls)
-            if nearest in siblings:
-                self._end(nearest)
+        sibling = self._innermost(siblings)
+        if sibling and sibling > self._innermost(walls):
+            self._end(self.nodes[sibling].tag)
+
+    def _innermost(self, tags: set[str]) -> int:
+        """The index of the innermost open element with one of these tags, or else the body's."""
+        return max((at for tag in tags for at in self._open_by_tag[tag][-1:]), default=0)
 
     def _end(self, tag: str) -> None:
         """End the innermost open element with this tag, if any, and all that is open within it."""
-        while self._open_tags[tag]:
+        while self._open_by_tag[tag]:
             node = self._open.pop()
             node.stop = len(self.nodes)
-            self._open_tags[node.tag] -= 1
+            self._open_by_tag[node.tag].pop()
             if node.tag == tag:
                 return

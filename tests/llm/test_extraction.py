@@ -1,6 +1,7 @@
 """Main-text extraction on hand-written pages, with and without hints in their markup."""
 
 import math
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -64,13 +65,34 @@ def test_the_article_and_nothing_else_is_found(layout):
         ("<p>a<![if x]>b<![nonsense]>&#" + "9" * 5000 + ";</p>", "ab\ufffd"),
         ("<nav>menu</nav><script>x</script>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ('<p>1 < 2 <a href="/cut', "1 < 2"),
+        ("<p>a<!-- never closed <p>b", "a"),
+        ('<pre><code>x <span class="hljs-comment"># why</span></code></pre>', "x # why"),
+        ('<article><p>a<table><tr class="header"><th>b<tr><td>c</table></article>', "a b c"),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_text_is_decoded_and_joined(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "start, repeated",
+    [
+        ("<ul><li><ul>", ["<b>", "<li>x</li>"]),
+        ("<a href=x><div>", ["<b>", "<a href=y>x</a>"]),
+        ("", ["<div><p>some words</p>", "</div>", "<div><p>some words</p>"]),
+        ("<p>x", ["<a "]),
+        ("<p>x", ["<!-- x>"]),
+    ],
+    ids=range(5),
+)
+def test_hostile_markup_does_not_take_quadratic_time(start, repeated):
+    began = time.thread_time()
+    main_text(start + "".join(part * 20_000 for part in repeated))
+    assert time.thread_time() - began < 10
+
+
 def test_links_lower_the_density():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(25 * math.log(5 * 2, base))
