@@ -5,7 +5,7 @@ Parquet table ``index``, written last, says where each block lies in its file an
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, groupby
 from pathlib import Path
 
@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from funnelworks.llm.batches import as_lists, bounds_of, list_items, runs, text_slices
+from funnelworks.llm.batches import as_lists, bounds_of, list_items, runs, text_slices, utf8_bytes
 from funnelworks.llm.corpus import text_or_empty
 from funnelworks.llm.dac import Block, encode_block
 from funnelworks.llm.task_files import claim_folder, create_file, full_uri, open_file
-from funnelworks.llm.word_cache import WordCache, encode_each
+from funnelworks.llm.word_cache import WordCache, encode_each, phrases
 from funnelworks.runtime import materialize
 from funnelworks.sources.files import STRICT_FILES
 
 BLOCK_TOKENS = 1 << 21
 
+# Common characters that byte-level splitting always parts from a letter or digit before them.
+_MARKS = frozenset('.,;:!?)"\n')
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -106,7 +109,9 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**STRICT_FILES).parquet(f"{folder}/index")
 
 
+@lru_cache(maxsize=1)
 def _encoder(definition: str, match_special_tokens: bool) -> Callable[[pa.Array], pa.ListArray]:
+    """A worker keeps its encoder, so that each task finds the words of those before it cached."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -124,7 +129,10 @@ def _encoder(definition: str, match_special_tokens: bool) -> Callable[[pa.Array]
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and not any(token.rstrip or token.single_word or " " in token.content for token in added)
     )
-    return WordCache(_word_encoder(tokenizer)) if splits_at_words else partial(encode_each, encode)
+    if not splits_at_words:
+        return partial(encode_each, encode)
+    marks = _MARKS.difference(*(token.content for token in added))
+    return WordCache(_word_encoder(tokenizer), marks)
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray]:
@@ -136,11 +144,9 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray]:
         sizes[token_id] = len(token.content.encode())
 
     def encode(words: list[str]) -> pa.ListArray:
-        (all_words,) = tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(all_words.ids, np.int32)
-        word_bounds = bounds_of([len(word.encode()) for word in words])
+        data, word_bounds = utf8_bytes(pa.array(words, pa.string()))
+        encoded = tokenizer.encode_batch_fast(phrases(data, word_bounds), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(phrase.ids for phrase in encoded), np.int32)
         return as_lists(ids, bounds_of(sizes[ids]).searchsorted(word_bounds))
 
     return encode

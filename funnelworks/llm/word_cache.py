@@ -12,11 +12,13 @@ CACHE_BYTES = 24 << 20
 IDS = pa.list_(pa.int32())
 
 _CALL_BYTES = 1 << 17
+_PHRASE_WORDS = 64
 _SPACE = ord(" ")
 
 # False for each byte that can be the last of a white-space character in UTF-8.
 _ENDS_WORD = np.ones(256, bool)
 _ENDS_WORD[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 Encode = Callable[[list[str]], Iterable[list[int]] | pa.ListArray]
 
@@ -28,14 +30,26 @@ def encode_each(encode: Encode, texts: pa.Array) -> pa.ListArray:
     return pa.chunked_array([pa.array(encode(call), IDS) for call in calls], IDS).combine_chunks()
 
 
+def phrases(data: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """Words that lie end to end, joined into fewer texts wherever a space still parts them."""
+    inner = bounds[1:-1]
+    starts_phrase = np.ones(len(bounds), bool)
+    starts_phrase[1:-1] = (data[inner] != _SPACE) | ~_ENDS_WORD[data[inner - 1]]
+    starts_phrase[::_PHRASE_WORDS] = True
+    return _cut(data, bounds[starts_phrase]).to_pylist()
+
+
 class WordCache:
     """Tokenizes texts word by word, where a word starts with the spaces in front of it.
 
-    The cache stops growing at ``CACHE_BYTES``, by which time it has met the frequent words.
+    After an ASCII letter or digit, each of the ASCII ``marks`` starts a word too, so that "end"
+    and "end." share an entry. The cache stops growing at ``CACHE_BYTES``, by which time it has met
+    the frequent words.
     """
 
-    def __init__(self, encode: Encode) -> None:
+    def __init__(self, encode: Encode, marks: Iterable[str] = ()) -> None:
         self._encode = encode
+        self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], IDS)
 
@@ -44,10 +58,11 @@ class WordCache:
         data, bounds = utf8_bytes(texts)
         starts_word = np.zeros(len(data) + 1, bool)
         starts_word[1:-1] = (data[1:] == _SPACE) & _ENDS_WORD[data[:-1]]
+        marks = 1 + np.flatnonzero(self._is_mark[data[1:]])
+        starts_word[marks] = _IS_ALPHANUMERIC[data[marks - 1]]
         starts_word[bounds] = True
         cuts = np.flatnonzero(starts_word)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        words = _cut(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
@@ -64,3 +79,8 @@ class WordCache:
         if words.nbytes + ids.nbytes <= CACHE_BYTES:
             self._words, self._ids = words, ids
         return ids.take(slots)
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)

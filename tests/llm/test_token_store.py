@@ -47,6 +47,22 @@ def test_encoding_word_by_word_changes_no_id(encoders, parts):
     assert by_word(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_cached_words_and_long_phrases_change_no_id(encoders):
+    library, by_word = encoders
+    marks = [". ", ", ", ".\n\n", '?" ', "'s ", "  ", ");", " \n"]
+    texts = [prose(seed, 500).replace("g ", f"g{mark}") for seed, mark in enumerate(marks)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for _ in range(2):
+        assert by_word(pa.array(texts)).to_pylist() == expected
+
+
+def test_an_added_token_is_not_cut_at_its_punctuation():
+    library, text = Tokenizer.from_file(TOKENIZER), "see <tool.call>, then <tool.end>."
+    library.add_special_tokens(["<tool.call>"])
+    found = _encoder(library.to_str(), True)(pa.array([text])).to_pylist()
+    assert found == [library.encode(text, add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("size, distinct", [(1, 1), (512, 300), (513, 513), (150_000, 2**31)])
 def test_every_range_of_a_block_reads_back(size, distinct):
     draw = np.random.default_rng(size)
