@@ -19,7 +19,7 @@ from funnelworks.dashboard.trend import merge_fresh_series
 from funnelworks.functions.times import instant
 from funnelworks.launch import Launch
 from funnelworks.operators.frames import union_all
-from funnelworks.runtime import checkpoint, concurrently, materialize, temporary_intermediates
+from funnelworks.runtime import checkpoint, concurrently, materialize, once, temporary_intermediates
 from funnelworks.sources.tables import Sources
 
 logger = logging.getLogger(__name__)
@@ -35,12 +35,15 @@ class IncompleteRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Draft:
-    """What a run is about to publish, with the funnel and the notes so far."""
+    """What a run is about to publish.
+
+    The ``merges`` give the data tables and do not wait for each other. The ``notes`` follow from
+    the merged trend.
+    """
 
     dashboards: DataFrame
-    data: Tables
-    funnel: DataFrame
-    notes: list[DataFrame]
+    merges: Mapping[str, Callable[[], DataFrame]]
+    notes: Callable[[DataFrame], DataFrame]
     corrections: DataFrame | None
     failed_builders: tuple[str, ...]
 
@@ -107,7 +110,7 @@ def _find_dashboards(
 
 def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _Draft:
     """Compute the fresh figures, and plan their merge into the last run."""
-    spark, dashboards = builders.tables.spark, builders.dashboards
+    spark, dashboards, launch = builders.tables.spark, builders.dashboards, builders.launch
     snapshot = snapshots.last_snapshot(last["metrics"])
     if corrections is not None:
         due = due_corrections(corrections, last["metrics"], builders.launch)
@@ -119,30 +122,48 @@ def _draft(builders: Builders, last: Tables, corrections: DataFrame | None) -> _
     }
     (fresh, errors), snapshot = concurrently(spark, reads).values()
 
-    totals = checkpoint(blocks.with_last_values(combine_totals(dashboards, **fresh), snapshot))
-    funnel = blocks.full_funnel(totals)
-    values = snapshots.upsert_metrics(snapshot, blocks.metric_updates(totals, funnel))
-    data = {
-        "metrics": union_all([values.drop("published"), _block_markers(dashboards)]),
-        "trend": merge_fresh_series(last["trend"], fresh, dashboards, builders.launch),
-        "campaigns": last["campaigns"],
+    @once
+    def totals() -> DataFrame:
+        return checkpoint(blocks.with_last_values(combine_totals(dashboards, **fresh), snapshot))
+
+    @once
+    def funnel() -> DataFrame:
+        return blocks.full_funnel(totals())
+
+    def metrics() -> DataFrame:
+        values = snapshots.upsert_metrics(snapshot, blocks.metric_updates(totals(), funnel()))
+        return union_all([values.drop("published"), _block_markers(dashboards)])
+
+    def campaigns() -> DataFrame:
+        if "campaigns" not in fresh:
+            return last["campaigns"]
+        return quality.keep_last_good_campaigns(fresh["campaigns"], last["campaigns"])
+
+    def log(trend: DataFrame) -> DataFrame:
+        parts = [notes.sanity_notes(funnel()), notes.invariant_notes(funnel(), trend, launch)]
+        parts += [rows for name, rows in fresh.items() if name.endswith("_notes")]
+        if errors:
+            parts.append(notes.failed_builder_notes(dashboards, errors))
+        return union_all(parts)
+
+    merges = {
+        "metrics": metrics,
+        "trend": partial(merge_fresh_series, last["trend"], fresh, dashboards, launch),
+        "campaigns": campaigns,
     }
-    if "campaigns" in fresh:
-        data["campaigns"] = quality.keep_last_good_campaigns(fresh["campaigns"], last["campaigns"])
-
-    log = [notes.sanity_notes(funnel), *(fresh[name] for name in fresh if name.endswith("_notes"))]
-    if errors:
-        log.append(notes.failed_builder_notes(dashboards, errors))
-    return _Draft(dashboards, data, funnel, log, corrections, tuple(errors))
+    return _Draft(dashboards, merges, log, corrections, tuple(errors))
 
 
 def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch: Launch) -> Run:
     """Compute the merged tables once; then check and compare them, and store what has changed."""
     # In a store's first run every dashboard is new, so the tables are stored as they come.
     is_first = run.version == 1
-    compute = partial(store.write, run) if is_first else lambda _, rows: materialize(rows)
-    merges = {name: partial(compute, name, rows) for name, rows in draft.data.items()}
-    data = {name: rows.drop("data_run") for name, rows in concurrently(run.spark, merges).items()}
+
+    def merge(table: str) -> DataFrame:
+        rows = draft.merges[table]()
+        return (store.write(run, table, rows) if is_first else materialize(rows)).drop("data_run")
+
+    data = concurrently(run.spark, {table: partial(merge, table) for table in draft.merges})
     stamp = {"run_id": F.lit(run.run_id).cast("bigint"), "refreshed_at": instant(launch.as_of)}
     stamps = draft.dashboards.withColumns(stamp)
     heads = _heads(data, last["campaigns"], store.heads(), run).withColumns(stamp)
@@ -155,10 +176,10 @@ def _write(draft: _Draft, last: Tables, store: DashboardStore, run: Run, launch:
         dashboards = heads.where(F.col("data_run") == run.name).select("segment")
         changed = {name: data[name].join(dashboards, "segment", "left_semi") for name in data}
 
-    log = union_all([*draft.notes, notes.invariant_notes(draft.funnel, data["trend"], launch)])
-    tables = {**changed, "heads": heads, "notes": log, "corrections": draft.corrections}
+    tables = {**changed, "heads": heads, "corrections": draft.corrections}
     finishing = {
         **{n: partial(store.write, run, n, rows) for n, rows in tables.items() if rows is not None},
+        "notes": lambda: store.write(run, "notes", draft.notes(data["trend"])),
         "keys": lambda: _require_keys(with_stamps(data["metrics"].withColumns(stamp), stamps)),
         "export": lambda: _export(data | changed, dashboards, run.export_folder),
     }
