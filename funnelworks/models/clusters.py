@@ -8,6 +8,7 @@ Several tries share each pass over the profiles, and only their centres are coll
 
 import json
 import logging
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,24 @@ SEED = 7
 TOLERANCE = 1e-3
 MAX_PASSES = 100
 
+# A task holds the events whose copies it drops in memory, so it is given about this many.
+EVENTS_PER_TASK = 500_000
 
-def visitor_activity(events: DataFrame) -> DataFrame:
-    """Each visitor's number of distinct ``events``, in all and for each activity."""
-    known = events.where("visitor_id IS NOT NULL")
-    unique = known.select("visitor_id", "event_id", "event_name").distinct()
+# A visitor's events stay in one task if their ids differ only in this many last bits.
+_NEIGHBOUR_BITS = 12
+
+
+def visitor_activity(events: DataFrame, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
+    """Each visitor's number of distinct ``events``, in all and for each activity.
+
+    A longer log gets more tasks and not larger ones. Events are dealt out by visitor and range of
+    ids, so copies meet and a robot's events are spread over all tasks.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(events.count() / events_per_task))
+    known = events.where("visitor_id IS NOT NULL").select("visitor_id", "event_id", "event_name")
+    ranged = known.withColumn("id_range", F.shiftright("event_id", _NEIGHBOUR_BITS))
+    unique = ranged.repartition(tasks, "visitor_id", "id_range").distinct()
     counts = {activity: F.col("event_name").isin(*names) for activity, names in ACTIVITIES.items()}
     return conditional_counts(unique, {"events": "true", **counts}, ["visitor_id"])
 

@@ -8,11 +8,12 @@ import pytest
 
 from funnelworks.launch import DEFAULT
 from funnelworks.models import cases, queries
-from funnelworks.models.clusters import ACTIVITIES, learn_centres
+from funnelworks.models.clusters import ACTIVITIES, learn_centres, visitor_activity
 from funnelworks.models.forecast import forecast_series
 from funnelworks.models.risk import RiskModel
 from tests.support.comparing import assert_rows, by_key, only_row, rows_of, run_duckdb
 from tests.support.rows import AS_OF, at, device, event, frame, meeting, trial, user
+from tests.support.stages import stages_of
 
 
 def area_under_curve(outcomes: pd.Series, risks: pd.Series) -> float:
@@ -137,3 +138,12 @@ def test_rare_profiles_far_from_thousands_of_common_ones_get_centres_of_their_ow
     centres = np.array(learn_centres(activity, clusters=4, max_passes=1))
     assert (centres[:, 4:] > 30).sum(axis=0).tolist() == [1, 1, 1]
     assert "still moved" in caplog.text
+
+
+def test_a_long_log_is_counted_in_many_small_tasks_even_if_one_robot_sent_it(spark):
+    ids = "IF(id = 2000000, 2L, 1L) AS visitor_id", "id % 5000000 AS event_id"
+    log = spark.range(6_000_000, numPartitions=2).selectExpr(*ids, "'help page view' AS event_name")
+    activity = visitor_activity(log)
+    expected = [(visitor, n, 0, 0, 0, 0, 0, 0, n) for visitor, n in [(1, 4_999_999), (2, 1)]]
+    stages = stages_of(spark, lambda: assert_rows(activity, expected))
+    assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 500_000
