@@ -121,8 +121,9 @@ class Builders:
 
     def traffic(self, measures: Mapping[str, Measure] = MEASURES) -> DataFrame:
         """Form views, site visitors and the onboarding steps per day."""
-        events = self.scope.assign(self.tables.product_events)
-        return self.scope.label(daily_traffic(events, self.launch, measures, self.scope.by))
+        events, by = self.tables.product_events, self.scope.by
+        counts = daily_traffic(events, self.launch, measures, by, assign=self.scope.assign)
+        return self.scope.label(counts)
 
     def opens(self) -> DataFrame:
         """Form opens, as the form service counts them for each dashboard."""

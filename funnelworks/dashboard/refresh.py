@@ -76,7 +76,7 @@ def refresh(
     tables, run = tables.verified(), store.begin(scope)
     last = {table: store.current(table, scope) for table in DATA_TABLES}
     with temporary_intermediates(tables.spark):
-        dashboards = _find_dashboards(tables, store, scope, last)
+        dashboards = _find_dashboards(tables, store, scope)
         if scope is Scope.PULLED:
             last = {name: last[name].join(dashboards, "segment", "left_semi") for name in last}
         builders = Builders(tables, launch, scope, dashboards, stand_ins or {})
@@ -86,9 +86,7 @@ def refresh(
     return run
 
 
-def _find_dashboards(
-    tables: Sources, store: DashboardStore, scope: Scope, last: Tables
-) -> DataFrame:
+def _find_dashboards(tables: Sources, store: DashboardStore, scope: Scope) -> DataFrame:
     """If the table that names them is down, its builders say so and the known ones carry on."""
     spark = tables.spark
     if scope is Scope.OVERALL:
@@ -100,7 +98,7 @@ def _find_dashboards(
 
     found, errors = build_in_isolation(spark, {"dashboards": named})
     if scope is not Scope.PULLED:
-        return checkpoint(scope.dashboards(spark, last["metrics"], last["trend"], *found.values()))
+        return checkpoint(scope.dashboards(spark, store.segments(scope), *found.values()))
     if found:
         return found["dashboards"]
     if earlier := next((run for run in store.runs() if run.scope is scope), None):

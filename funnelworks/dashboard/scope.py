@@ -27,8 +27,8 @@ class Scope(Enum):
         """Source rows, once under each ``segment`` of this scope on whose dashboard they count."""
         if self in (Scope.OVERALL, Scope.SEGMENTS):
             return rows
-        shown_on = F.array_distinct(F.array(F.lit(OVERALL), F.coalesce("segment", F.lit(OVERALL))))
-        return rows.withColumn("segment", F.explode(shown_on))
+        shown_on = F.stack(F.lit(2), F.lit(OVERALL), F.nullif("segment", F.lit(OVERALL)))
+        return self.own(rows.withColumn("segment", shown_on))
 
     def label(self, counts: DataFrame) -> DataFrame:
         """Assign counts that were grouped :attr:`by` this scope to their dashboards."""

@@ -127,6 +127,11 @@ class DashboardStore:
         last = next(self.runs(), None)
         return last.heads() if last else no_rows(self._spark, _STORED["heads"])
 
+    def segments(self, scope: Scope) -> DataFrame:
+        """Each ``segment`` of the :meth:`current` metrics and trend, at least once."""
+        inherited = () if self._has_taken_over(scope) else map(self._inherited, _INHERITED)
+        return scope.own(union_all(rows.select("segment") for rows in (self.heads(), *inherited)))
+
     def current(self, table: str, scope: Scope = Scope.EVERY) -> DataFrame:
         """One of :data:`RUN_TABLES` as the dashboards show it now; metrics with stamp rows."""
         if not (last := next(self.runs(), None)):

@@ -34,17 +34,15 @@ def conditional_counts(
 def distinct_counts(rows: DataFrame, measures: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact number of distinct integers ``identity`` under each ``measure``.
 
-    Every 64 neighbouring ids share one shuffled row, in which each sets its own bit. Ids that
-    were handed out in sequence, as those of events are, so shrink many times over before the
-    shuffle, and scattered ids cost what they would in a plain distinct count.
+    Every 64 neighbouring ids share one shuffled row, in which each sets its own bit per measure.
+    Ids that were handed out in sequence, as those of events are, so shrink many times over before
+    the shuffle, and a scattered id takes one row however many measures count it.
     """
-    words = rows.groupBy(*by, "measure", F.shiftright("identity", 6)).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(identity & 63)))) AS _ids")
-    )
-    counts = (
-        F.expr(f"coalesce(sum(IF(measure = '{name}', _ids, 0)), 0) AS `{name}`")
-        for name in measures
-    )
+    bit, ids, counts = "shiftleft(1L, int(identity & 63))", [], []
+    for place, name in enumerate(measures):
+        ids.append(F.expr(f"bit_count(bit_or(IF(measure = '{name}', {bit}, 0))) AS _ids{place}"))
+        counts.append(F.expr(f"coalesce(sum(_ids{place}), 0) AS `{name}`"))
+    words = rows.groupBy(*by, F.shiftright("identity", 6)).agg(*ids)
     return words.groupBy(*by).agg(*counts)
 
 

@@ -5,7 +5,7 @@ Wherever a window runs per visitor, the events have been reduced to one row per
 first, so a robot has no more rows there than the calendar has periods.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -118,10 +118,14 @@ def daily_traffic(
     measures: Mapping[str, Measure] = MEASURES,
     by: Sequence[str] = (),
     local: bool = False,
+    assign: Callable[[DataFrame], DataFrame] = lambda hits: hits,
 ) -> DataFrame:
-    """One column per measure, for each day on which any is above 0, from a single scan."""
+    """One column per measure, for each day on which any is above 0, from a single scan.
+
+    Where an event counts in several groups, ``assign`` repeats its hit under each of them.
+    """
     hits = measure_hits(events, launch, measures, by, local)
-    return distinct_counts(hits, measures, [*by, "day"])
+    return distinct_counts(assign(hits), measures, [*by, "day"])
 
 
 def local_day_traffic(events: DataFrame, launch: Launch) -> DataFrame:

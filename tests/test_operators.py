@@ -29,6 +29,7 @@ from funnelworks.operators.timelines import (
 )
 from tests.support.comparing import assert_rows, by_key
 from tests.support.rows import day, frame
+from tests.support.stages import stages_of
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 waits = st.integers(-3, 3) | st.integers(-(2**50), 2**50)
@@ -57,6 +58,15 @@ def test_distinct_counts_are_exact_for_any_integers(spark, ids):
     assert_rows(counts, [(len(set(ids) - {None}), 8, 0)])
 
 
+def test_an_id_is_shuffled_once_however_many_measures_count_it(spark):
+    ids = spark.range(100, numPartitions=2).selectExpr("id * 1000 AS identity")
+    hits = ids.selectExpr("identity", "explode(array('a', 'b', 'b', 'c')) AS measure")
+    counts = distinct_counts(hits, ["a", "b", "c"])
+    stages = stages_of(spark, counts.collect)
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 100
+    assert_rows(counts, [(100, 100, 100)])
+
+
 def test_the_latest_row_is_kept_whole_even_if_its_values_are_null(spark):
     rows = [("a", 1, 1, "old"), ("a", 2, 2, "tied"), ("a", 2, 3, None), ("a", None, 4, "undated")]
     table = frame(spark, "key string, at int, id int, value string", rows)

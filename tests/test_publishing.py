@@ -21,6 +21,7 @@ from tests.support.rows import (
     campaign,
     correction,
     day,
+    event,
     meeting,
     metric,
     opens_pull,
@@ -68,6 +69,31 @@ def test_only_dashboards_that_changed_are_stored_again(spark, tables, root):
         assert shown == {"all": done, "north": done, "south": 0}
 
 
+def test_dashboards_are_listed_without_reading_their_stored_data(spark, tables, root):
+    folder = tables(
+        users=[user(1)],
+        published_metrics=[stamp(1, segment="east")],
+        published_trend=[trend_row("2026-08-01", segment="west")],
+    )
+    sources = Sources(spark, folder)
+    store = DashboardStore(spark, root, sources)
+    assert_rows(store.segments(Scope.EVERY), [("east",), ("west",)])
+    refresh(sources, store, DEFAULT, Scope.EVERY)
+    known = store.segments(Scope.SEGMENTS)
+    assert_rows(known, [("east",), ("north",), ("west",)])
+    assert {Path(file).parent.name for file in known.inputFiles()} == {"heads"}
+
+
+def test_a_visitor_counts_once_overall_and_once_in_each_of_their_segments(spark, tables):
+    visits = [(1, "north"), (1, "north"), (1, "south"), (2, None), (3, "all")]
+    events = [event(visitor, SITE_VIEW, "2026-08-01", segment=name) for visitor, name in visits]
+    sources = Sources(spark, tables(product_events=events))
+    traffic = Builders(sources, DEFAULT, Scope.EVERY, Scope.EVERY.dashboards(spark)).traffic()
+    assert by_key(traffic, "segment", "web") == {"all": 3, "north": 1, "south": 1}
+    assigned = Scope.EVERY.assign(sources.product_events).groupBy("segment").count()
+    assert_rows(assigned, [("all", 5), ("north", 2), ("south", 1)])
+
+
 def test_entries_release_and_cause_holds_and_apply_only_once(spark, tables, root):
     entries = [
         correction("funnel", "accounts", 500),
